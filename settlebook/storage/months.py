@@ -1,0 +1,17 @@
+"""Choosing the months of a stored table that a job has to rewrite."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_months(rows: DataFrame) -> list[str | None]:
+    """The values of `month_key` in `rows`. The calendar, not the number of rows, bounds the length of the list."""
+    return [row.month_key for row in rows.select("month_key").distinct().collect()]
+
+
+def in_months(month_keys: Collection[str | None]) -> Column:
+    """A row of one of these months, where None stands for undated rows. On a stored table it skips the other files."""
+    listed = F.col("month_key").isin([month for month in month_keys if month is not None])
+    return listed | F.col("month_key").isNull() if None in month_keys else listed
