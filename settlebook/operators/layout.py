@@ -7,9 +7,13 @@ from settlebook.profiles import Profile
 
 ITEM_ORDER = ("shipment_id", "order_id", "sku")
 MONTH_ITEM_ORDER = ("month_key", *ITEM_ORDER)
-SUMMARY_ORDER = ("month_key", "is_total", "amount_type")
 
-_LINE_ORDER = ("country", "month_key", "is_shipping_line", "master_sku", "tax_code")
+# Each kind of report is known by a column that the other kinds lack.
+_ORDER_BY_MARKER = {
+    "is_total": ("country", "month_key", "is_total", "amount_type"),
+    "is_shipping_line": ("country", "month_key", "is_shipping_line", "master_sku", "tax_code"),
+    "shipment_id": (*MONTH_ITEM_ORDER, "country", "file_id", "line_no"),
+}
 
 
 def for_profile(report: DataFrame, profile: Profile) -> DataFrame:
@@ -17,9 +21,15 @@ def for_profile(report: DataFrame, profile: Profile) -> DataFrame:
     return report.drop("country", *(() if profile.tax_codes else ("tax_location", "tax_code")))
 
 
-def sort_import_lines(lines: DataFrame) -> DataFrame:
-    """Import lines by month and master SKU, with each month's shipping lines last."""
-    return lines.orderBy([name for name in _LINE_ORDER if name in lines.columns])
+def in_report_order(report: DataFrame) -> DataFrame:
+    """Sort a summary with its grand totals last, an import with its shipping lines last and items by shipment.
+
+    Any other table is returned as it is.
+    """
+    for marker, order in _ORDER_BY_MARKER.items():
+        if marker in report.columns:
+            return report.orderBy([name for name in order if name in report.columns])
+    return report
 
 
 def preview(report: DataFrame, rows_per_month: int = 5) -> DataFrame:

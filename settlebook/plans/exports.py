@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from settlebook.operators import details, estimates, items, layout, summary
+from settlebook.operators import details, estimates, items, summary
+from settlebook.operators.layout import in_report_order
 from settlebook.operators.postings import postings_of
 from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import PROFILES, US, Profile
@@ -16,18 +17,18 @@ from settlebook.storage.scratch import materialize
 def export_quantities(ledger: DataFrame, path: str, profile: Profile = US, period: Period = ALL_TIME) -> DataFrame:
     """The units of every order item over the whole `period`, sorted by shipment."""
     quantities = items.item_quantities(postings_of(ledger, profile), period, key=ITEM_KEY)
-    return export_parquet(quantities.orderBy(*layout.ITEM_ORDER), path)
+    return export_parquet(in_report_order(quantities), path)
 
 
 def export_flat_rate_estimate(ledger: DataFrame, path: str, profile: Profile = US) -> DataFrame:
     """`estimates.flat_rate_estimate`, sorted by shipment. The line is part of the order, so a huge item is divided."""
     estimate = estimates.flat_rate_estimate(postings_of(ledger, profile))
-    return export_parquet(estimate.orderBy(*layout.ITEM_ORDER, "file_id", "line_no"), path)
+    return export_parquet(in_report_order(estimate), path)
 
 
 def export_net_item_amounts(rows: DataFrame, path: str, profile: Profile = US) -> DataFrame:
     """`estimates.net_item_amounts` of a ledger, or of items with a column per component, sorted by shipment."""
-    return export_parquet(estimates.net_item_amounts(rows, profile).orderBy(*layout.ITEM_ORDER), path)
+    return export_parquet(in_report_order(estimates.net_item_amounts(rows, profile)), path)
 
 
 def export_summary(
@@ -35,7 +36,7 @@ def export_summary(
 ) -> tuple[DataFrame, DataFrame]:
     """All months as one cross-table, in order and with each grand total last. Also returns the cells behind it."""
     cells = materialize(summary.summary_cells(ledger, profiles, period), "cells")
-    return export_parquet(summary.cross_table(cells).orderBy("country", *layout.SUMMARY_ORDER), path), cells
+    return export_parquet(in_report_order(summary.cross_table(cells)), path), cells
 
 
 def export_order_details(
@@ -48,4 +49,4 @@ def export_order_details(
 ) -> DataFrame:
     """The order details of all months and countries as CSV that reads back unchanged, sorted by month and shipment."""
     report = details.order_details(ledger, sku_map, profiles, tax_locations, period)
-    return export_csv(report.orderBy(*layout.MONTH_ITEM_ORDER, "country"), path)
+    return export_csv(in_report_order(report), path)

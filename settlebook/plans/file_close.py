@@ -1,27 +1,44 @@
-"""Closes that follow the delivered files: straight from raw files, or one import per file."""
+"""Closes that follow the delivered files: straight from raw files, or one import per file.
 
-from collections.abc import Sequence
-from dataclasses import asdict, replace
+A close from raw files treats all accepted files as one ledger. It publishes the loaded rows, the
+quarantines and each file's comparison with its declared total (`FILE_CHECKS`) together with the reports.
+An unbalanced file is still booked: the check is for a person to act on.
+"""
+
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlebook.controls.settlements import file_preflight
 from settlebook.operators import imports, layout
 from settlebook.operators.lookups import Lookups
-from settlebook.plans import ingest
-from settlebook.plans.monthly_close import ORDER_IMPORT
+from settlebook.periods import ALL_TIME, Period
+from settlebook.plans import ingest, monthly_close
 from settlebook.profiles import PROFILES, Profile
 from settlebook.sources import settlement_files, tax_files
 from settlebook.storage.concurrent import side_by_side
 from settlebook.storage.keyed import KeyedTable
-from settlebook.storage.store import Store
+from settlebook.storage.store import StagedWrite, Store
 from settlebook.validation import require_columns
 
+logger = logging.getLogger(__name__)
+
 FILE_CHECKS = "file_checks"
 FILE_IMPORTS = KeyedTable("file_imports", ("file_id", *imports.LINE_KEY))
 
 
+def read_folders(
+    spark: SparkSession, settlement_folder: str, tax_folder: str | None, profiles: Sequence[Profile] = PROFILES
+) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of a folder of tab-separated settlement files and of an optional one of comma-separated tax files."""
+    settlement_lines = settlement_files.read_lines(spark, settlement_folder, profiles)
+    return settlement_lines, tax_files.read_lines(spark, tax_folder) if tax_folder else None
+
+
 def close_folders(
     spark: SparkSession,
     settlement_folder: str,
@@ -30,44 +47,76 @@ def close_folders(
     output: str,
     profiles: Sequence[Profile] = PROFILES,
 ) -> Store:
-    """`close_lines` for a folder of tab-separated settlement files and an optional one of comma-separated tax files.
-
-    Settlement files lie in folders such as `country=CA`; with a single profile they may lie anywhere.
-    """
-    only_country = profiles[0].country if len(profiles) == 1 else ""
-    settlement_lines = settlement_files.read_lines(spark, settlement_folder, only_country)
-    tax_lines = tax_files.read_lines(spark, tax_folder) if tax_folder else settlement_lines.limit(0)
-    return close_lines(settlement_lines, tax_lines, lookups, output, profiles)
+    """`close_lines` for the files that `read_folders` finds."""
+    return close_lines(*read_folders(spark, settlement_folder, tax_folder, profiles), lookups, output, profiles)
 
 
 def close_lines(
     settlement_lines: DataFrame,
-    tax_lines: DataFrame,
+    tax_lines: DataFrame | None,
     lookups: Lookups,
     output: str,
     profiles: Sequence[Profile] = PROFILES,
 ) -> Store:
-    """Load raw files as one ledger and one tax report, and publish the import by country and month.
-
-    The loaded rows, both quarantines and each file's comparison with its declared total (`FILE_CHECKS`)
-    are published with it. An unbalanced file is still booked: the check is for a person to act on.
-    """
+    """From raw files to the import of all the profiles' countries, stored by country and month."""
     store = Store(settlement_lines.sparkSession, output)
-    loaded, (states, tax_rejects, tax_counts) = side_by_side(
+
+    def stage_import(ledger: DataFrame, with_tax: Lookups) -> list[StagedWrite]:
+        lines = layout.in_report_order(imports.order_import(ledger, with_tax, profiles))
+        return [store.stage(monthly_close.ORDER_IMPORT, lines, partition_by=["country", "month_key"], keep_order=True)]
+
+    store.publish(*_load_and_report(store, settlement_lines, tax_lines, lookups, profiles, stage_import))
+    return store
+
+
+def close_marketplace(
+    settlement_lines: DataFrame,
+    tax_lines: DataFrame | None,
+    lookups: Lookups,
+    profile: Profile,
+    output: str,
+    period: Period = ALL_TIME,
+) -> Store:
+    """From raw files to all the reports of `monthly_close.close`."""
+    store = monthly_close.open_books(settlement_lines.sparkSession, profile, output)
+    stage_reports = partial(monthly_close.stage_reports, store, profile=profile, period=period)
+    writes = _load_and_report(store, settlement_lines, tax_lines, lookups, [profile], stage_reports)
+    store.publish(*writes, marketplace=profile.marketplace)
+    return store
+
+
+def _load_and_report(
+    store: Store,
+    settlement_lines: DataFrame,
+    tax_lines: DataFrame | None,
+    lookups: Lookups,
+    profiles: Sequence[Profile],
+    stage_reports: Callable[[DataFrame, Lookups], list[StagedWrite]],
+) -> list[StagedWrite]:
+    loaded, tax_load = side_by_side(
         store.spark,
         partial(ingest.stage_settlement_files, store, settlement_lines, profiles),
-        partial(ingest.stage_tax_files, store, tax_lines),
+        lambda: None if tax_lines is None else ingest.stage_tax_files(store, tax_lines),
     )
+    writes = [loaded]
+    if tax_load:
+        writes += [tax_load.state_rows, tax_load.rejects]
+        lookups = replace(lookups, tax_states=ingest.as_tax_report(store.read_staged(tax_load.state_rows)))
+
     parsed = store.read_staged(loaded)
-    lookups = replace(lookups, tax_states=ingest.as_tax_report(store.read_staged(states)))
-    lines = layout.sort_import_lines(imports.order_import(settlement_files.ledger_rows(parsed), lookups, profiles))
-    results = side_by_side(
+    reports, checks = side_by_side(
         store.spark,
-        partial(store.stage, ORDER_IMPORT, lines, partition_by=["country", "month_key"], keep_order=True),
-        partial(store.stage, FILE_CHECKS, file_preflight(parsed)),
+        partial(stage_reports, settlement_files.ledger_rows(parsed), lookups),
+        partial(_stage_file_checks, store, parsed),
     )
-    store.publish(loaded, states, tax_rejects, *results, tax_load=asdict(tax_counts))
-    return store
+    return [*writes, *reports, checks]
+
+
+def _stage_file_checks(store: Store, parsed: DataFrame) -> StagedWrite:
+    checks = store.stage(FILE_CHECKS, file_preflight(parsed))
+    if not store.read_staged(checks).where(F.col("status") != "ok").isEmpty():
+        logger.warning("some settlement files are refused, undated or do not balance; see the table %s", FILE_CHECKS)
+    return checks
 
 
 def close_each_file(ledger: DataFrame, lookups: Lookups, output: str, profiles: Sequence[Profile] = PROFILES) -> Store:

@@ -39,7 +39,7 @@ def add_load(
     A `load_id` that was added before is ignored. Only the months that the load can affect are rewritten.
     The ledger, the details and the load's id are published together.
     """
-    store = open_books(load, profile, output)
+    store = open_books(load.sparkSession, profile, output)
     loads = store.notes.get("loads", [])
     if load_id in loads:
         logger.info("load %s is already in the ledger", load_id)

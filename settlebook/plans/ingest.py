@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -66,42 +66,45 @@ def quarantine_settlement_files(lines: DataFrame, output: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TaxLoad:
-    """What a load of tax files did with their data lines."""
+    """The staged tables of a load of tax files, and the `counts` of lines `read`, `kept` and `rejected`."""
 
-    rows_read: int
-    rows_kept: int
-    rows_rejected: int
+    state_rows: StagedWrite
+    rejects: StagedWrite
+    counts: dict[str, int]
 
 
 def load_tax_files(lines: DataFrame, output: str) -> Store:
     """Publish the state rows and the rejects of tax report files, from a table or `tax_files.read_lines`.
 
-    The counts of the `TaxLoad` are logged and kept in the store's notes under `tax_load`.
+    The counts of the `TaxLoad` are logged and kept in the store's notes under `tax_rows`.
     """
     store = Store(lines.sparkSession, output)
-    states, rejects, counts = stage_tax_files(store, lines)
-    store.publish(states, rejects, tax_load=asdict(counts))
+    load = stage_tax_files(store, lines)
+    store.publish(load.state_rows, load.rejects, tax_rows=load.counts)
     return store
 
 
-def stage_tax_files(store: Store, lines: DataFrame) -> tuple[StagedWrite, StagedWrite, TaxLoad]:
+def stage_tax_files(store: Store, lines: DataFrame) -> TaxLoad:
     """Write the state rows, with unknown columns in `other_columns`, and the rejects."""
     parsed = materialize(tax_files.parse_lines(lines), "tax-lines")
-    is_data, is_bad = F.col("is_data_line"), F.col("reason").isNotNull()
     kept = parsed.where(is_state_row()).select("file_id", "line_no", *TAX_REPORT_COLUMNS, "other_columns")
-    states, rejects, counted = side_by_side(
+    tally = parsed.agg(
+        F.count_if("is_data_line").alias("read"),
+        F.count_if(is_state_row()).alias("kept"),
+        F.count("reason").alias("rejected"),
+    )
+    states, rejects, counts = side_by_side(
         store.spark,
         partial(store.stage, TAX_STATE_ROWS, kept),
         partial(store.stage, TAX_REJECTS, text_files.rejects(parsed)),
-        parsed.agg(F.count_if(is_data & ~is_bad), F.count_if(is_state_row()), F.count_if(is_data & is_bad)).first,
+        tally.first,
     )
-    counts = TaxLoad(*counted)
-    logger.info("tax files: %d rows read, %d State rows kept", counts.rows_read, counts.rows_kept)
-    if counts.rows_rejected:
-        logger.warning("tax files: %d lines set aside; see the table %s", counts.rows_rejected, TAX_REJECTS)
-    if not counts.rows_kept:
+    logger.info("tax files: %d rows read, %d State rows kept", counts.read, counts.kept)
+    if counts.rejected:
+        logger.warning("tax files: %d lines set aside; see the table %s", counts.rejected, TAX_REJECTS)
+    if not counts.kept:
         logger.warning("the tax files have no State row: all tax locations and codes are empty")
-    return states, rejects, counts
+    return TaxLoad(states, rejects, counts.asDict())
 
 
 def as_tax_report(states: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import total
@@ -37,30 +37,36 @@ def close(ledger: DataFrame, lookups: Lookups, profile: Profile, output: str, pe
     The summary, quantities, orders, order details and import are stored by month; stored months outside
     `period` stay as they are. A profile with tax codes also gets the tax report's state rows.
     """
+    store = open_books(ledger.sparkSession, profile, output)
+    store.publish(*stage_reports(store, ledger, lookups, profile, period), marketplace=profile.marketplace)
+    return store
+
+
+def stage_reports(
+    store: Store, ledger: DataFrame, lookups: Lookups, profile: Profile, period: Period = ALL_TIME
+) -> list[StagedWrite]:
+    """Write the reports of `close` without publishing them."""
     postings = postings_of(ledger, profile)
-    store = open_books(ledger, profile, output)
     steps = [
         partial(_stage_item_reports, store, postings, lookups, profile, period),
         partial(_stage_summary, store, postings, period),
     ]
     if profile.tax_codes:
         steps.append(partial(_stage_tax_rows, store, lookups.tax_states))
-    writes = [write for staged in side_by_side(store.spark, *steps) for write in staged]
-    store.publish(*writes, marketplace=profile.marketplace)
-    return store
+    return [write for staged in side_by_side(store.spark, *steps) for write in staged]
 
 
 def close_import(ledger: DataFrame, lookups: Lookups, profile: Profile, output: str, period: Period = ALL_TIME) -> Store:
     """Publish only the import, with the days that each line covers. Stored months outside `period` stay as they are."""
-    store = open_books(ledger, profile, output)
+    store = open_books(ledger.sparkSession, profile, output)
     lines = imports.with_period_bounds(imports.order_import(ledger, lookups, [profile], period), period)
     store.publish(_stage_import(store, lines, profile, period), marketplace=profile.marketplace)
     return store
 
 
-def open_books(ledger: DataFrame, profile: Profile, output: str) -> Store:
+def open_books(spark: SparkSession, profile: Profile, output: str) -> Store:
     """The store under `output`, unless it already holds the reports of another marketplace."""
-    store = Store(ledger.sparkSession, output)
+    store = Store(spark, output)
     owner = store.notes.get("marketplace", profile.marketplace)
     if owner != profile.marketplace:
         raise InputError(f"{output} holds the reports of {owner}; give {profile.marketplace} a folder of its own")
@@ -111,7 +117,7 @@ def _stage_item_reports(
 
 
 def _stage_import(store: Store, lines: DataFrame, profile: Profile, period: Period) -> StagedWrite:
-    report = layout.sort_import_lines(layout.for_profile(lines, profile))
+    report = layout.in_report_order(layout.for_profile(lines, profile))
     return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, replaces=months_of(period), keep_order=True)
 
 
@@ -121,7 +127,7 @@ def _stage_summary(store: Store, postings: DataFrame, period: Period) -> list[St
     if _SUMMARY_CELLS in store:
         cells = cells.unionByName(store.read(_SUMMARY_CELLS).where(~F.col("month_key").between(*period.month_range())))
     staged_cells = store.stage(_SUMMARY_CELLS, cells)
-    table = summary.cross_table(store.read_staged(staged_cells)).drop("country").orderBy(*layout.SUMMARY_ORDER)
+    table = layout.in_report_order(summary.cross_table(store.read_staged(staged_cells)).drop("country"))
     return [staged_cells, store.stage(SUMMARY, table, partition_by=BY_MONTH, keep_order=True)]
 
 

@@ -43,7 +43,7 @@ def publish_import(
         should_stop: Asked before each month, with the number of months that this run has published and
             the number it set out to. True ends the run with `RunStopped`, say when a deadline has passed.
     """
-    store = open_books(ledger, profile, output)
+    store = open_books(ledger.sparkSession, profile, output)
     # A run that was killed could not record its failure, so the next one does.
     earlier = [FAILED if status == RUNNING else status for status in store.notes.get("runs", [])]
 
@@ -73,5 +73,5 @@ def _stage_unfinished(store: Store, ledger: DataFrame, lookups: Lookups, profile
     rows = with_posting_day(ledger, [profile]).where(is_open | is_withheld_tax())
     rows = rows.withColumn("posting_day", F.when(is_open, F.col("posting_day")))
     lines = layout.for_profile(imports.order_import(rows, lookups, [profile]), profile)
-    report = layout.sort_import_lines(lines.withColumn("run_no", F.lit(run_no)))
+    report = layout.in_report_order(lines.withColumn("run_no", F.lit(run_no)))
     return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, keep_order=True)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.queries import analyses, checks, jobs, reports, streams
+from settlebook.queries import analyses, checks, jobs, predictions, reports, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules under its own name."""
     return {
         name: function
-        for module in (reports, jobs, checks, analyses, streams)
+        for module in (reports, jobs, checks, analyses, predictions, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

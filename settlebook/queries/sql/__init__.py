@@ -9,6 +9,11 @@ from importlib.resources import files
 _USES = "-- uses:"
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is SQL for a query. Estimates and learned results have none."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def definition(name: str) -> str:
     """The file `<name>.sql` as one self-contained statement."""
     tables: dict[str, str] = {}

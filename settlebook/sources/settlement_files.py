@@ -30,21 +30,22 @@ _WELL_FORMED = {AMOUNT: r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z", "bigint": r"\A-?[
 _NUMBER_COLUMNS = sorted(name for name, kind in REPORT_COLUMNS.items() if kind in _WELL_FORMED)
 
 
-def read_lines(spark: SparkSession, folder: str, country: str = "", store_code: str = "") -> DataFrame:
-    """The lines of the UTF-8 settlement files below `folder`; see `label_lines`."""
-    return label_lines(text_files.scan_text(spark, folder), country, store_code)
+def read_lines(spark: SparkSession, folder: str, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
+    """The lines of one UTF-8 settlement file or of all below a folder; see `label_lines`."""
+    return label_lines(text_files.scan_text(spark, folder), profiles)
 
 
-def label_lines(scan: DataFrame, country: str = "", store_code: str = "") -> DataFrame:
+def label_lines(scan: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
     """Turn a text scan into `file_id`, `line_no`, `store_code`, `country` and `raw_line`.
 
-    A report does not say whose it is. Folders named `country=CA` or `store_code=north` on its path do;
-    where there are none, the arguments apply.
+    A report does not say whose it is; folders named like `country=CA` and `store_code=north` on its path
+    do. Without them the value is '', except that a run with a single profile assumes its country.
     """
+    country = profiles[0].country if len(profiles) == 1 else ""
     return text_files.number_lines(scan).select(
         "file_id",
         "line_no",
-        F.coalesce(text_files.folder_label("store_code"), F.lit(store_code)).alias("store_code"),
+        or_empty(text_files.folder_label("store_code")).alias("store_code"),
         F.coalesce(text_files.folder_label("country"), F.lit(country)).alias("country"),
         "raw_line",
     )

@@ -29,10 +29,9 @@ def watch_folder(
     Files must appear complete, for instance by being moved into place, and lie in folders such as
     `country=CA` unless there is a single profile.
     """
-    only_country = profiles[0].country if len(profiles) == 1 else ""
 
     def load(store: Store, scan: DataFrame) -> list[StagedWrite]:
-        return [stage_settlement_files(store, settlement_files.label_lines(scan, only_country), profiles, nothing)]
+        return [stage_settlement_files(store, settlement_files.label_lines(scan, profiles), profiles, nothing)]
 
     return sink.start(text_files.stream_text(spark, folder, files_per_batch), output, load, once=once)
 
