@@ -21,8 +21,9 @@ from settlebook.profiles import PROFILES, Profile
 from settlebook.queries.catalog import all_queries
 from settlebook.session import build_session
 from settlebook.sources import settlement_files
-from settlebook.sources.sheets import read_sheet
+from settlebook.sources.sheets import read_sheet, read_tax_report
 from settlebook.storage.exports import export_csv, export_parquet
+from settlebook.storage.scratch import scratch_scope
 from settlebook.storage.store import Store
 from settlebook.streaming.ingest import watch_folder
 from settlebook.validation import InputError
@@ -36,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
-        args.command(args)
+        with scratch_scope():
+            args.command(args)
     except (InputError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
@@ -116,7 +118,7 @@ def _read_profile(name: str) -> Profile:
 
 def _lookups(spark: SparkSession, args: argparse.Namespace, tax_report: str | None = None) -> Lookups:
     sheets = (read_sheet(spark, path) for path in (args.sku_mapping, args.landed_costs, args.fallback_costs))
-    return Lookups.from_sheets(*sheets, read_sheet(spark, tax_report) if tax_report else None)
+    return Lookups.from_sheets(*sheets, read_tax_report(spark, tax_report) if tax_report else None)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

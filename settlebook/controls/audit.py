@@ -7,6 +7,7 @@ from settlebook.distributed.joins import lookup_join
 from settlebook.distributed.running import with_running_totals
 from settlebook.functions.money import divide_half_even, total
 from settlebook.functions.rows import is_sale
+from settlebook.operators.deliveries import each_line_once
 from settlebook.schemas import AMOUNT, TOTAL
 
 
@@ -35,7 +36,7 @@ def unit_price_outliers(postings: DataFrame, factor: int = 3, min_lines: int = 5
     return outliers.select(*lines.columns, "median_price").distinct()
 
 
-def monetary_unit_sample(ledger: DataFrame, sample_size: int = 200, block_bits: int = 14) -> DataFrame:
+def monetary_unit_sample(ledger: DataFrame, sample_size: int = 200, block_bits: int = 12) -> DataFrame:
     """A repeatable sample of lines per country in which every unit of money has the same chance.
 
     Lines are laid end to end by absolute amount, in file order, and `sample_size` evenly spaced points
@@ -46,7 +47,7 @@ def monetary_unit_sample(ledger: DataFrame, sample_size: int = 200, block_bits:
         "country", "file_id", F.shiftright("line_no", block_bits).alias("block"), "line_no", "amount"
     )
     block_key = ["country", "file_id", "block"]
-    blocks = lines.distinct().groupBy(block_key).agg(total(F.abs("amount")).alias("money"))
+    blocks = each_line_once(lines).groupBy(block_key).agg(total(F.abs("amount")).alias("money"))
     blocks = with_running_totals(blocks, ["country"], ["file_id", "block"], {"money": F.col("money")})
 
     def points_between(start: Column, end: Column) -> Column:

@@ -20,7 +20,7 @@ from settlebook.functions.rows import (
 )
 from settlebook.operators import lookups
 from settlebook.operators.details import item_totals
-from settlebook.operators.items import is_item_amount
+from settlebook.operators.items import is_item_amount, is_shipping_amount
 from settlebook.profiles import BUYER_AMOUNT_TYPES
 from settlebook.schemas import TOTAL
 
@@ -96,7 +96,7 @@ def ledger_to_import_bridge(postings: DataFrame, sku_map: DataFrame) -> DataFram
         .when(~F.col("is_home").eqNullSafe(True), "other_marketplace")
         .when(~_is_complete(), "missing_key")
         .when(F.col("measure").isNull(), "unused_component")
-        .when(F.col("measure").isin("shipping", "shipping_tax"), "imported_shipping")
+        .when(is_shipping_amount(), "imported_shipping")
     )
     per_sku = (
         postings.withColumn("bucket", without_mapping)

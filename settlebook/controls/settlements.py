@@ -11,14 +11,13 @@ from settlebook.functions.dates import utc_midnight
 from settlebook.functions.money import total, total_units
 from settlebook.functions.rows import has_item, is_dated, is_order, is_summary
 from settlebook.functions.rules import leading_day
+from settlebook.operators.deliveries import DELIVERY_KEY, repeated_deliveries
 from settlebook.operators.postings import with_posting_day
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import ITEM_KEY, REPORT_COLUMNS, TOTAL
 from settlebook.sources.text_files import MISSING_COLUMNS
 from settlebook.storage.scratch import materialize
 
-_DELIVERY = ["settlement_id", "file_id"]
-
 
 def control_totals() -> list[Column]:
     """Aggregates: the payout that the summary rows declare, and the sum of all amounts with no filter at all."""
@@ -76,25 +75,17 @@ def redelivery_differences(ledger: DataFrame) -> DataFrame:
 
     Only the lines of settlements that came more than once are shuffled, each as a SHA-256 digest.
     """
-    rows = ledger.where(F.col("settlement_id").isNotNull())
-    in_order = Window.partitionBy("settlement_id").orderBy("file_id")
-    neighbours = (
-        rows.select(_DELIVERY)
-        .distinct()
-        .withColumns({"before": F.lag("file_id").over(in_order), "after": F.lead("file_id").over(in_order)})
-        .where(F.col("before").isNotNull() | F.col("after").isNotNull())
-    )
     digest = F.unhex(F.sha2(F.to_json(F.struct(*REPORT_COLUMNS)), 256))
     lines = (
-        lookup_join(rows, neighbours, _DELIVERY, "inner")
-        .select(*_DELIVERY, "line_no", "before", "after", "amount", digest.alias("digest"))
+        lookup_join(ledger, repeated_deliveries(ledger), DELIVERY_KEY, "inner")
+        .select(*DELIVERY_KEY, "line_no", "before", "after", "amount", digest.alias("digest"))
         .distinct()
     )
 
     def role(later: str, earlier: str, sign: int) -> Column:
         return F.struct(F.col(later).alias("file_id"), F.col(earlier).alias("previous_file_id"), F.lit(sign).alias("sign"))
 
-    comparison = [*_DELIVERY, "previous_file_id"]
+    comparison = [*DELIVERY_KEY, "previous_file_id"]
     roles = F.inline(F.array(role("file_id", "before", 1), role("after", "file_id", -1)))
     surplus = F.col("surplus")
     return (

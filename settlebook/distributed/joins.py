@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.distributed.sizing import fits_broadcast, shuffle_partitions
 from settlebook.storage.scratch import materialize
 
 # No key below this share of the rows is salted, so at most 1,000 are. Adaptive execution splits lesser skew.
@@ -12,12 +13,6 @@ _MIN_HOT_SHARE = 0.001
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size statistic for `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -26,7 +21,7 @@ def lookup_join(
     keys_from: DataFrame | None = None,
     is_stored: bool = False,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has one row per key, without sending a common key to one task.
+    """Append the columns of a `lookup` with one row per key to `rows`, without sending a common key to one task.
 
     A lookup within the session's broadcast limit is broadcast. If its estimated size is over the limit,
     it is written to scratch space and measured, since the estimate after a filter or an aggregation is
@@ -44,13 +39,15 @@ def lookup_join(
     if not is_stored and not fits_broadcast(lookup):
         lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, on, how, rows if keys_from is None else keys_from)
+        joined = rows.join(F.broadcast(lookup), list(on), how)
+    else:
+        joined = _salted_join(rows, lookup, on, how, rows if keys_from is None else keys_from)
+    return joined.select(*rows.columns, *(name for name in lookup.columns if name not in on))
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, keys_from: DataFrame) -> DataFrame:
     """Spread each common key over all shuffle partitions and repeat only its lookup row in each."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*on)
     hot_share = max(0.5 / salts, _MIN_HOT_SHARE)
     (hot_hashes,) = keys_from.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()
@@ -58,4 +55,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     # The input partition splits even identical rows and, unlike a random salt, is the same when a task is retried.
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % copies)
     salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted_rows.join(salted_lookup, [*on, _SALT], how).drop(_SALT)
+    return salted_rows.join(salted_lookup, [*on, _SALT], how)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from settlebook.storage.scratch import checkpoint
 
-_SLICE = "_slice"
+_ALL, _SLICE = "_all", "_slice"
 
 
 def with_running_totals(
@@ -19,6 +19,9 @@ def with_running_totals(
     slice sums its own rows and adds the subtotals of the slices before it. Summing the value 1 gives a
     rank. `order_by` must leave no ties in a group; group columns and values must not be null.
     """
+    if not group_by:
+        return with_running_totals(rows.withColumn(_ALL, F.lit(0)), [_ALL], order_by, values).drop(_ALL)
+
     # Range boundaries come from a sample, so they are fixed before the slices are read twice.
     sliced = checkpoint(rows.repartitionByRange(*group_by, *order_by).withColumn(_SLICE, F.spark_partition_id()))
     slice_key = [*group_by, _SLICE]
@@ -33,5 +36,7 @@ def with_running_totals(
     )
 
     so_far = Window.partitionBy(slice_key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in values.items()}
+    running = {
+        f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in values.items()
+    }
     return sliced.join(offsets, slice_key).withColumns(running).drop(_SLICE)

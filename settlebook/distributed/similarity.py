@@ -9,6 +9,7 @@ blocks. A crowded bucket is not compared but passed on with its blocks halved, u
 masks hide single characters. No match is lost on the way.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations_with_replacement, product
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
+from settlebook.distributed.sizing import shuffle_partitions
 from settlebook.storage.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -34,9 +36,8 @@ def near_matches(probes: DataFrame, known: DataFrame, max_bucket: int = 32) -> D
     Both inputs hold distinct texts in the column `text`. `max_bucket` affects only the speed.
     """
     blocks = _FIRST_BLOCK_COUNT
-    masks = _each_pair(combinations_with_replacement(range(blocks), 2), "first", "second")
-    probes = probes.select("text", masks).select("*", _each_pair(_SHIFTS, "first_shift", "second_shift"))
-    known = known.select("text", masks, F.lit(0).alias("first_shift"), F.lit(0).alias("second_shift"))
+    probes = _first_masks(probes).select("*", _each_pair(_SHIFTS, "first_shift", "second_shift"))
+    known = _first_masks(known).withColumns({"first_shift": F.lit(0), "second_shift": F.lit(0)})
 
     meetings = []
     while True:
@@ -53,7 +54,14 @@ def near_matches(probes: DataFrame, known: DataFrame, max_bucket: int = 32) -> D
         blocks *= 2
 
 
-def _each_pair(pairs, first_name: str, second_name: str) -> Column:
+def _first_masks(texts: DataFrame) -> DataFrame:
+    """A row per text and mask. The texts are spread out first, as Spark cannot foresee how many rows follow."""
+    masks = combinations_with_replacement(range(_FIRST_BLOCK_COUNT), 2)
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession))
+    return spread.select("text", _each_pair(masks, "first", "second"))
+
+
+def _each_pair(pairs: Iterable[tuple[int, int]], first_name: str, second_name: str) -> Column:
     """A generator of one row per pair of integers."""
     firsts, seconds = zip(*pairs, strict=True)
     return F.inline(F.arrays_zip(F.lit(list(firsts)), F.lit(list(seconds)))).alias(first_name, second_name)
@@ -74,9 +82,9 @@ def _bucket(blocks: int) -> Column:
 
 
 def _confirm(probes: DataFrame, known: DataFrame) -> DataFrame:
-    pairs = probes.select("bucket", F.col("text").alias("probe")).join(
-        known.select("bucket", F.col("text").alias("match")), "bucket"
-    )
+    # Spark sizes these sides by their texts, not by their many masks, and might otherwise broadcast one.
+    matches = known.select("bucket", F.col("text").alias("match")).hint("merge")
+    pairs = probes.select("bucket", F.col("text").alias("probe")).join(matches, "bucket")
     distance = F.levenshtein("probe", "match", MAX_DISTANCE)
     return pairs.select("probe", "match", distance.alias("distance")).where(F.col("distance") >= 0)
 

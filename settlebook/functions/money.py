@@ -1,8 +1,9 @@
 """Exact decimal arithmetic for money, units and rates."""
 
+from collections.abc import Collection
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.schemas import TOTAL, UNIT_COST
@@ -20,6 +21,11 @@ def total_units(quantity: Column | str = "quantity_purchased", where: Column | N
     return _sum_or_zero(quantity, where)
 
 
+def sums_of_other_columns(totals: DataFrame, key: Collection[str]) -> list[Column]:
+    """Aggregates: the sum of every column of `totals` outside `key`, under its own name and type."""
+    return [F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in key]
+
+
 def _sum_or_zero(value: Column | str, where: Column | None) -> Column:
     if where is not None:
         value = F.when(where, F.col(value) if isinstance(value, str) else value)

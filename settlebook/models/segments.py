@@ -1,5 +1,7 @@
 """Clustering listings by size and by what refunds, fees and discounts take from their sales."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +10,17 @@ from settlebook.functions.money import ratio, total
 from settlebook.functions.rows import is_booked, is_order, is_principal, is_refund, of_type
 from settlebook.models.features import with_features
 from settlebook.profiles import ITEM_FEES, PROMOTION
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.storage.scratch import materialize
 
 FEATURES = ("log_sales", "refund_share", "fee_share", "discount_share")
 
 
-def sku_segments(postings: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def sku_segments(postings: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """The `FEATURES` of each country's SKUs with positive sales, and their k-means `segment`, from 0.
 
-    Features are scaled to equal variance, so none dominates the distance by its unit alone.
+    Features are scaled to equal variance, so none dominates the distance by its unit alone. K-means can
+    settle on a poor grouping, so the tightest of several `starts` is kept.
     """
     listings = materialize(_listings(postings), "listings")
     count, *spreads = listings.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
@@ -25,7 +29,8 @@ def sku_segments(postings: DataFrame, segments: int = 5, seed: int = 1) -> DataF
 
     scaled = {f"scaled_{name}": F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads, strict=True)}
     points = with_features(listings.withColumns(scaled), list(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    fits = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(starts)]
+    model = min(side_by_side(listings.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).select(*listings.columns, F.col("prediction").alias("segment"))
 
 

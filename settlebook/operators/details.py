@@ -5,20 +5,27 @@ never, the units are recovered from the item's withheld-tax order rows, of any m
 or none. Every such row counts, so two of them double the units.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
-from settlebook.functions.money import total, total_units
+from settlebook.functions.money import sums_of_other_columns, total_units
 from settlebook.functions.rows import has_item, is_order, is_principal, of_type
 from settlebook.functions.rules import by_country, tax_code
 from settlebook.functions.text import or_empty
-from settlebook.operators.items import MONTH_ITEM_KEY, is_item_amount, measure_totals, posted_in, with_amount_columns
+from settlebook.operators.items import (
+    EACH_MEASURE,
+    MONTH_ITEM_KEY,
+    is_item_amount,
+    measure_totals,
+    posted_in,
+    with_amount_columns,
+)
 from settlebook.operators.postings import postings_of
 from settlebook.periods import ALL_TIME, Period
-from settlebook.profiles import MEASURE_NAMES, PROFILES, WITHHELD_TAX, Profile
+from settlebook.profiles import PROFILES, WITHHELD_TAX, Profile
 from settlebook.schemas import ITEM_KEY
 from settlebook.validation import require_columns
 
@@ -34,8 +41,12 @@ def order_details(
 ) -> DataFrame:
     """The order amounts of the profiles' countries with `qty`, `master_sku` and, where taxed, the tax columns."""
     postings = postings_of(ledger, *profiles)
-    items = settle_items(item_totals(postings, period)).drop("is_recovered", "withheld_rows")
-    return with_lookups(items, postings, sku_map, profiles, tax_locations)
+    return with_lookups(order_items(postings, period).drop("is_recovered"), postings, sku_map, profiles, tax_locations)
+
+
+def order_items(postings: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """The order amounts with `qty`, and `is_recovered` where that does not come from a principal row."""
+    return with_amount_columns(settle_units(item_totals(postings, period)), MONTH_ITEM_KEY, "qty", "is_recovered")
 
 
 def is_withheld_tax() -> Column:
@@ -43,11 +54,16 @@ def is_withheld_tax() -> Column:
     return is_order() & of_type(WITHHELD_TAX) & has_item()
 
 
-def item_totals(postings: DataFrame, period: Period = ALL_TIME, scope: Sequence[str] = ()) -> DataFrame:
+def item_totals(
+    postings: DataFrame,
+    period: Period = ALL_TIME,
+    scope: Sequence[str] = (),
+    money: Mapping[str, Sequence[str]] = EACH_MEASURE,
+) -> DataFrame:
     """Everything that the details need from the ledger, in one pass, per item and month.
 
-    Besides the measures there are `principal_units`, null without a principal row, `withheld_units` and
-    `withheld_rows`. Withheld-tax rows that are not on the order report stand under a null `month_key`.
+    Besides the `money` columns there are `principal_units`, null without a principal row, `withheld_units`
+    and `withheld_rows`. Withheld-tax rows that are not on the order report stand under a null `month_key`.
     All columns are sums, so the totals of two sets of rows can be combined with `merge_totals`.
     Columns in `scope`, such as `file_id`, divide the ledger into parts that do not see each other.
     """
@@ -58,7 +74,7 @@ def item_totals(postings: DataFrame, period: Period = ALL_TIME, scope: Sequence[
         .withColumn("month_key", report_month)
         .groupBy(*scope, *MONTH_ITEM_KEY)
         .agg(
-            *measure_totals(),
+            *measure_totals(money),
             F.sum(F.when(is_principal(), F.coalesce("quantity_purchased", F.lit(0)))).alias("principal_units"),
             total_units(where=is_withheld).alias("withheld_units"),
             F.count_if(is_withheld).alias("withheld_rows"),
@@ -67,33 +83,27 @@ def item_totals(postings: DataFrame, period: Period = ALL_TIME, scope: Sequence[
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
-    """Add up `item_totals` that were computed apart, such as those of several loads."""
-    return totals.groupBy(*MONTH_ITEM_KEY).agg(
-        *(total(name).alias(name) for name in MEASURE_NAMES),
-        *(F.sum(name).alias(name) for name in ("principal_units", "withheld_units", "withheld_rows")),
-    )
+    """Add up `item_totals` that were computed apart, such as those of several batches."""
+    return totals.groupBy(*MONTH_ITEM_KEY).agg(*sums_of_other_columns(totals, MONTH_ITEM_KEY))
 
 
-def settle_items(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Turn `item_totals` into order amounts with `qty`, `is_recovered` and the item's `withheld_rows` of all months.
+def settle_units(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The `item_totals` on the order report, with `qty`, `is_recovered` and the withheld totals of all months.
 
     The window holds one row per month of an item, however many ledger rows the item has.
     """
     all_months = Window.partitionBy(*scope, *COUNTRY_ITEM_KEY)
-    settled = totals.withColumns(
-        {
-            "qty": F.coalesce("principal_units", F.sum("withheld_units").over(all_months)),
-            "is_recovered": F.col("principal_units").isNull(),
-            "withheld_rows": F.sum("withheld_rows").over(all_months),
-        }
-    ).where(F.col("month_key").isNotNull())
-    return with_amount_columns(settled, [*scope, *MONTH_ITEM_KEY], "qty", "is_recovered", "withheld_rows")
+    principal_units = F.col("principal_units")
+    return (
+        totals.withColumns({name: F.sum(name).over(all_months) for name in ("withheld_units", "withheld_rows")})
+        .where(F.col("month_key").isNotNull())
+        .withColumns({"qty": F.coalesce(principal_units, "withheld_units"), "is_recovered": principal_units.isNull()})
+    )
 
 
 def recovered_quantities(postings: DataFrame) -> DataFrame:
     """The order items without a principal row in their month, with the `withheld_rows` that gave their `qty`."""
-    items = settle_items(item_totals(postings))
-    return items.where("is_recovered").select(*MONTH_ITEM_KEY, "withheld_rows", "qty")
+    return settle_units(item_totals(postings)).where("is_recovered").select(*MONTH_ITEM_KEY, "withheld_rows", "qty")
 
 
 def join_quantities(amounts: DataFrame, quantities: DataFrame) -> DataFrame:
@@ -123,22 +133,21 @@ def fill_missing_quantities(items: DataFrame, postings: DataFrame) -> DataFrame:
 
 def with_lookups(
     items: DataFrame,
-    postings: DataFrame,
+    keys_from: DataFrame,
     sku_map: DataFrame,
     profiles: Sequence[Profile],
     tax_locations: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `master_sku` to items made from `postings`, and the tax columns if any profile has tax codes."""
-    details = with_master_sku(items, sku_map, keys_from=postings)
+    """Add `master_sku`, and the tax columns if any profile has tax codes. See `lookup_join` for `keys_from`."""
+    details = with_master_sku(items, sku_map, keys_from)
     if any(profile.tax_codes for profile in profiles):
-        details = with_tax_code(details, tax_locations, profiles, keys_from=postings)
+        details = with_tax_code(details, tax_locations, profiles, keys_from)
     return details
 
 
 def with_master_sku(rows: DataFrame, sku_map: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the `master_sku` of the row's exact, unstripped `sku`; null if it is unmapped."""
-    mapped = lookup_join(rows, sku_map.select("sku", "master_sku"), ["sku"], keys_from=keys_from)
-    return mapped.select(*rows.columns, "master_sku")
+    return lookup_join(rows, sku_map.select("sku", "master_sku"), ["sku"], keys_from=keys_from)
 
 
 def with_tax_code(

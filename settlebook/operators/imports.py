@@ -13,8 +13,8 @@ from settlebook.functions.dates import clipped_month, month_start
 from settlebook.functions.money import divide_half_even, total, total_units
 from settlebook.functions.rules import SHIPPING_SKU, by_country, is_shipping_sku
 from settlebook.functions.text import or_empty
-from settlebook.operators.details import item_totals, settle_items, with_tax_code
-from settlebook.operators.items import order_amounts, refund_amounts
+from settlebook.operators.details import item_totals, settle_units, with_tax_code
+from settlebook.operators.items import BOOKED_TOTALS, is_shipping_amount, order_amounts, refund_amounts
 from settlebook.operators.lookups import Lookups
 from settlebook.operators.postings import postings_of
 from settlebook.periods import ALL_TIME, Period
@@ -35,7 +35,7 @@ def order_import(
 ) -> DataFrame:
     """The priced import lines of the profiles' countries. With a `scope`, each part of the ledger gets its own."""
     postings = postings_of(ledger, *profiles)
-    items = settle_items(item_totals(postings, period, scope), scope)
+    items = settle_units(item_totals(postings, period, scope, BOOKED_TOTALS), scope)
     coded = with_tax_code(items, lookups.tax_locations, profiles, keys_from=postings)
     return import_from_details(sku_totals(coded, lookups.sku_map, scope), lookups.costs, profiles, scope)
 
@@ -64,7 +64,7 @@ def refund_import(
 def shipping_by_tax_code(ledger: DataFrame, tax_locations: DataFrame | None, profile: Profile = CA) -> DataFrame:
     """The breakdown of the import's shipping lines into fees and tax, with the number of items charged."""
     postings = postings_of(ledger, profile)
-    shipping_rows = postings.where(F.col("measure").isin("shipping", "shipping_tax"))
+    shipping_rows = postings.where(is_shipping_amount())
     items = with_tax_code(order_amounts(shipping_rows), tax_locations, [profile], keys_from=shipping_rows)
     totals = items.groupBy("month_key", "tax_code").agg(
         F.count_if(F.col("total_shipping") != 0).alias("charged_items"),
@@ -141,4 +141,4 @@ def _with_book_code(rows: DataFrame) -> DataFrame:
 
 
 def _sums() -> list[Column]:
-    return [total_units("qty").alias("qty"), *(total(name).alias(name) for name in ("total_amount", "total_shipping"))]
+    return [total_units("qty").alias("qty"), *(total(name).alias(name) for name in BOOKED_TOTALS)]

@@ -33,6 +33,13 @@ AMOUNT_COLUMNS = (
     "total_amount",
 )
 
+# Columns to sum, each with the measures it covers: the six measures apart, or just the two totals that are booked.
+EACH_MEASURE = {name: (name,) for name in MEASURE_NAMES}
+BOOKED_TOTALS = {
+    "total_amount": ("product_amount", "product_tax", "giftwrap", "giftwrap_tax"),
+    "total_shipping": ("shipping", "shipping_tax"),
+}
+
 # The columns of the working paper behind the Canadian order amounts, and the components that each sums.
 COMPONENT_COLUMNS = {
     "principal": ("Principal:ItemPrice",),
@@ -62,19 +69,20 @@ def posted_in(period: Period) -> Column:
     return period.contains(F.col("posting_day"))
 
 
-def measure_totals(names: Sequence[str] = MEASURE_NAMES) -> list[Column]:
-    """Aggregates: the sum of each named measure's postings."""
-    return [total(where=F.col("measure") == name).alias(name) for name in names]
+def is_shipping_amount() -> Column:
+    """A row whose component is booked on a shipping line."""
+    return F.col("measure").isin(*BOOKED_TOTALS["total_shipping"])
+
+
+def measure_totals(columns: Mapping[str, Sequence[str]] = EACH_MEASURE) -> list[Column]:
+    """Aggregates: for each of `columns`, the sum of the postings of its measures."""
+    return [total(where=F.col("measure").isin(*measures)).alias(name) for name, measures in columns.items()]
 
 
 def with_amount_columns(measures: DataFrame, key: Sequence[str], *trailing: str) -> DataFrame:
     """Complete the six measures to the `AMOUNT_COLUMNS`. Shipping is booked apart, so `total_amount` omits it."""
-    goods = F.col("product_amount") + F.col("product_tax") + F.col("giftwrap") + F.col("giftwrap_tax")
-    derived = {
-        "tax_rate": percent_text(F.col("product_tax"), F.col("product_amount")),
-        "total_shipping": (F.col("shipping") + F.col("shipping_tax")).cast(TOTAL),
-        "total_amount": goods.cast(TOTAL),
-    }
+    derived = {name: reduce(add, map(F.col, parts)).cast(TOTAL) for name, parts in BOOKED_TOTALS.items()}
+    derived["tax_rate"] = percent_text(F.col("product_tax"), F.col("product_amount"))
     return measures.withColumns(derived).select(*key, *AMOUNT_COLUMNS, *trailing)
 
 

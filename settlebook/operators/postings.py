@@ -13,16 +13,15 @@ from settlebook.schemas import ITEM_KEY
 from settlebook.validation import require_columns
 
 DATE_COLUMNS = ("country", "posted_date")
-REQUIRED_COLUMNS = (
+LABELLED_COLUMNS = (
     *DATE_COLUMNS,
     "transaction_type",
     "marketplace_name",
     "amount_type",
     "amount_description",
     "amount",
-    *ITEM_KEY,
-    "quantity_purchased",
 )
+REQUIRED_COLUMNS = (*LABELLED_COLUMNS, *ITEM_KEY, "quantity_purchased")
 
 
 def with_posting_day(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
@@ -48,7 +47,7 @@ def classify(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataF
     - `component`: `description:type`, null if either part is.
     - `measure`: the measure that sums the component in the row's country, if any.
     """
-    require_columns(ledger, REQUIRED_COLUMNS, "the ledger")
+    require_columns(ledger, LABELLED_COLUMNS, "the ledger")
     is_home = holds_in_country(profiles, lambda profile: F.col("marketplace_name") == profile.marketplace)
     is_covered = holds_in_country(profiles, lambda profile: of_type(*profile.order_amount_types))
     labelled = with_posting_day(ledger, profiles).withColumns(
@@ -63,5 +62,6 @@ def classify(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataF
 
 
 def postings_of(ledger: DataFrame, *profiles: Profile) -> DataFrame:
-    """`classify`, for the rows of the profiles' countries only."""
+    """The postings to close: `classify` for the profiles' countries only, with every column that a close reads."""
+    require_columns(ledger, REQUIRED_COLUMNS, "the ledger")
     return classify(ledger, profiles).where(F.col("country").isin([profile.country for profile in profiles]))

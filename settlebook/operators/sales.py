@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from settlebook.functions.money import total, total_units
+from settlebook.functions.money import sums_of_other_columns, total, total_units
 from settlebook.functions.rows import is_sale
 
 
@@ -20,5 +19,5 @@ def roll_up_to_master(per_sku: DataFrame, sku_map: DataFrame, by: Sequence[str])
 
     Mapping sums instead of ledger rows means that a best seller weighs no more in the join than any other SKU.
     """
-    sums = [F.sum(name).cast(kind).alias(name) for name, kind in per_sku.dtypes if name not in (*by, "sku")]
+    sums = sums_of_other_columns(per_sku, [*by, "sku"])
     return per_sku.join(sku_map.select("sku", "master_sku"), "sku").groupBy(*by, "master_sku").agg(*sums)

@@ -1,6 +1,6 @@
 """The monthly summary: money by amount type and transaction type, over all marketplaces of a country."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from settlebook.schemas import TOTAL
 from settlebook.validation import InputError, require_columns
 
 GRAND_TOTAL = "Grand Total"
+SUMMED_COLUMNS = (*DATE_COLUMNS, "transaction_type", "amount_type", "amount")
 CELL_KEY = ("country", "month_key", "amount_type", "transaction_type")
 
 # More distinct transaction types than this means that some other text has slipped into the column.
@@ -24,13 +25,13 @@ _MONTH = ["country", "month_key"]
 _FIXED_COLUMNS = (*_MONTH, "amount_type", "is_total", "grand_total", "write_id")
 
 
-def summary_cells(ledger: DataFrame, profiles: Iterable[Profile] = PROFILES, period: Period = ALL_TIME) -> DataFrame:
+def summary_cells(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES, period: Period = ALL_TIME) -> DataFrame:
     """`row_count` and `amount` per `CELL_KEY` that has rows. Works on a stream too.
 
     This is the only step that reads the ledger; the layouts below work on its few rows.
     """
-    require_columns(ledger, [*DATE_COLUMNS, "transaction_type", "amount_type", "amount"], "the ledger")
-    rows = with_posting_day(ledger, tuple(profiles)).where(is_categorised() & period.contains(F.col("posting_day")))
+    require_columns(ledger, SUMMED_COLUMNS, "the ledger")
+    rows = with_posting_day(ledger, profiles).where(is_categorised() & period.contains(F.col("posting_day")))
     return rows.groupBy(*CELL_KEY).agg(F.count("*").alias("row_count"), total().alias("amount"))
 
 

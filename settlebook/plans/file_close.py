@@ -20,7 +20,7 @@ from settlebook.periods import ALL_TIME, Period
 from settlebook.plans import ingest, monthly_close
 from settlebook.profiles import PROFILES, Profile
 from settlebook.sources import settlement_files, tax_files
-from settlebook.storage.concurrent import side_by_side
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.storage.keyed import KeyedTable
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.validation import require_columns
@@ -63,7 +63,7 @@ def close_lines(
 
     def stage_import(ledger: DataFrame, with_tax: Lookups) -> list[StagedWrite]:
         lines = layout.in_report_order(imports.order_import(ledger, with_tax, profiles))
-        return [store.stage(monthly_close.ORDER_IMPORT, lines, partition_by=["country", "month_key"], keep_order=True)]
+        return [store.stage(monthly_close.ORDER_IMPORT, lines, partition_by=["country", "month_key"], rebalance=False)]
 
     store.publish(*_load_and_report(store, settlement_lines, tax_lines, lookups, profiles, stage_import))
     return store

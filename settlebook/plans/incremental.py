@@ -1,6 +1,7 @@
 """Keeping stored order details current without closing every month again."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +10,18 @@ from settlebook.distributed.joins import lookup_join
 from settlebook.operators import details, layout
 from settlebook.operators.items import MONTH_ITEM_KEY, is_item_amount, with_amount_columns
 from settlebook.operators.lookups import keyed_mapping_entries
-from settlebook.operators.postings import postings_of, with_posting_day
-from settlebook.plans.ledger_merge import LEDGER
+from settlebook.operators.postings import REQUIRED_COLUMNS, postings_of
 from settlebook.plans.monthly_close import ORDER_DETAILS, open_books
 from settlebook.profiles import US, Profile
 from settlebook.schemas import ITEM_KEY
-from settlebook.storage.months import distinct_months, in_months
+from settlebook.distributed.concurrent import side_by_side
+from settlebook.storage.partitions import BY_MONTH, PartitionTest, nothing, partitions_of
 from settlebook.storage.scratch import materialize
-from settlebook.storage.store import BY_MONTH, Store, months_in, nothing
+from settlebook.storage.store import Store
 
 logger = logging.getLogger(__name__)
 
+LOADED_ROWS = "loaded_rows"
 MOVED_ITEMS = "moved_items"
 
 # The items whose units were recovered from withheld tax: the only ones that a row of another month can change.
@@ -34,10 +36,10 @@ def add_load(
     profile: Profile = US,
     tax_locations: DataFrame | None = None,
 ) -> Store:
-    """Append the profile's rows of `load` to the stored ledger and bring the stored order details up to date.
+    """Append `load` to the stored ledger and bring the stored order details up to date, both in one publication.
 
-    A `load_id` that was added before is ignored. Only the months that the load can affect are rewritten.
-    The ledger, the details and the load's id are published together.
+    The stored ledger, `LOADED_ROWS`, keeps the profile's country and the columns that a close reads. A
+    `load_id` that was added before is ignored. Only the months that the load can affect are rewritten.
     """
     store = open_books(load.sparkSession, profile, output)
     loads = store.notes.get("loads", [])
@@ -45,36 +47,35 @@ def add_load(
         logger.info("load %s is already in the ledger", load_id)
         return store
 
-    rows = with_posting_day(load.where(F.col("country") == profile.country), [profile])
-    appended = store.stage(LEDGER, rows, partition_by=BY_MONTH, replaces=nothing)
-    months = _affected_months(store, postings_of(store.read_staged(appended), profile))
-
-    postings = postings_of(store.read_with(appended), profile)
-    totals = details.item_totals(postings.where(in_months(months) & is_item_amount()))
-    items = materialize(with_amount_columns(totals.withColumnRenamed("principal_units", "qty"), MONTH_ITEM_KEY, "qty"), "items")
-    recovered = items.where(F.col("qty").isNull()).select(*MONTH_ITEM_KEY)
-    if _RECOVERED_ITEMS in store:
-        recovered = recovered.unionByName(store.read(_RECOVERED_ITEMS).where(~in_months(months)))
-    report = details.with_lookups(details.fill_missing_quantities(items, postings), items, sku_map, [profile], tax_locations)
-
-    store.publish(
-        appended,
-        store.stage(ORDER_DETAILS, layout.for_profile(report, profile), partition_by=BY_MONTH, replaces=months_in(months)),
-        store.stage(_RECOVERED_ITEMS, recovered),
-        loads=[*loads, load_id],
-        marketplace=profile.marketplace,
+    rows = postings_of(load, profile).select("file_id", "line_no", *REQUIRED_COLUMNS, "posting_day", "month_key")
+    # A load comes file by file and so nearly month by month; it needs no shuffle to be stored that way.
+    appended = store.stage(LOADED_ROWS, rows, partition_by=BY_MONTH, replaces=nothing, rebalance=False)
+    affected = _affected_months(store, postings_of(store.read_staged(appended), profile))
+
+    totals = details.item_totals(postings_of(store.read_with(appended, affected), profile).where(is_item_amount()))
+    items = materialize(totals.withColumnRenamed("principal_units", "qty"), "items")
+    filled = details.fill_missing_quantities(items, postings_of(store.read_with(appended), profile))
+    amounts = with_amount_columns(filled, MONTH_ITEM_KEY, "qty")
+    report = layout.for_profile(details.with_lookups(amounts, items, sku_map, [profile], tax_locations), profile)
+
+    stage = partial(store.stage, partition_by=BY_MONTH, replaces=affected)
+    rewritten = side_by_side(
+        store.spark,
+        partial(stage, ORDER_DETAILS, report),
+        partial(stage, _RECOVERED_ITEMS, items.where(F.col("qty").isNull()).select("month_key", *ITEM_KEY)),
     )
+    store.publish(appended, *rewritten, loads=[*loads, load_id], marketplace=profile.marketplace)
     return store
 
 
-def _affected_months(store: Store, new_postings: DataFrame) -> list[str]:
+def _affected_months(store: Store, new_postings: DataFrame) -> PartitionTest:
     """The months with new order rows, and those with an item whose recovered units the load adds to."""
     affected = new_postings.where(is_item_amount()).select("month_key").dropna()
     if _RECOVERED_ITEMS in store:
         withheld = new_postings.where(details.is_withheld_tax() & (F.col("quantity_purchased") != 0))
         revised = store.read(_RECOVERED_ITEMS).join(withheld.select(*ITEM_KEY).distinct(), list(ITEM_KEY))
         affected = affected.union(revised.select("month_key"))
-    return distinct_months(affected)
+    return partitions_of(affected)
 
 
 def store_details(report: DataFrame, output: str) -> Store:
@@ -105,22 +106,22 @@ def correct_master_skus(corrections: DataFrame, output: str) -> DataFrame:
     The ledger is not read, and months in which nothing moves are not rewritten.
     """
     store = Store(corrections.sparkSession, output)
-    stored = store.read(ORDER_DETAILS)
     corrections = corrections.select("sku", F.col("master_sku").alias("new_master_sku"))
     moved = (
-        lookup_join(stored.withColumnRenamed("master_sku", "old_master_sku"), corrections, ["sku"], "inner")
+        lookup_join(store.read(ORDER_DETAILS), corrections, ["sku"], "inner")
+        .withColumnRenamed("master_sku", "old_master_sku")
         .where(~F.col("new_master_sku").eqNullSafe(F.col("old_master_sku")))
         .select("month_key", *ITEM_KEY, "old_master_sku", "new_master_sku", "qty", "total_amount")
     )
     staged_moves = store.stage(MOVED_ITEMS, moved)
     moved = store.read_staged(staged_moves)
 
-    if months := distinct_months(moved):
+    if not moved.isEmpty():
+        affected = partitions_of(moved)
         corrected = (
-            lookup_join(stored.where(in_months(months)), corrections, ["sku"])
+            lookup_join(store.read(ORDER_DETAILS, affected), corrections, ["sku"])
             .withColumn("master_sku", F.coalesce("new_master_sku", "master_sku"))
-            .select(stored.columns)
+            .drop("new_master_sku")
         )
-        rewritten = store.stage(ORDER_DETAILS, corrected, partition_by=BY_MONTH, replaces=months_in(months))
-        store.publish(rewritten, staged_moves)
+        store.publish(store.stage(ORDER_DETAILS, corrected, partition_by=BY_MONTH, replaces=affected), staged_moves)
     return moved

@@ -12,9 +12,10 @@ from settlebook.operators.lookups import is_state_row
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import TAX_REPORT_COLUMNS
 from settlebook.sources import settlement_files, tax_files, text_files
-from settlebook.storage.concurrent import side_by_side
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.storage.scratch import materialize
-from settlebook.storage.store import PartitionTest, StagedWrite, Store, everything
+from settlebook.storage.partitions import PartitionTest, everything
+from settlebook.storage.store import StagedWrite, Store
 
 logger = logging.getLogger(__name__)
 

@@ -1,6 +1,7 @@
 """A stored ledger that holds each settlement once, in its latest delivery.
 
-Summary rows and rows without a settlement id are not part of it.
+Summary rows and rows without a settlement id are not part of it. It is stored by month and, once it is
+large, by a hash bucket of the settlement, so that replacing a few settlements rewrites only a small part.
 """
 
 from collections.abc import Sequence
@@ -10,60 +11,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
+from settlebook.distributed.sizing import estimated_bytes
 from settlebook.functions.money import total
 from settlebook.functions.rows import is_summary
+from settlebook.operators.deliveries import DELIVERY_KEY, each_line_once, latest_deliveries
 from settlebook.operators.postings import with_posting_day
 from settlebook.plans.ingest import SETTLEMENT_REJECTS
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import ORIGIN_COLUMNS, REPORT_COLUMNS
 from settlebook.sources import settlement_files
-from settlebook.storage.concurrent import side_by_side
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.storage.keyed import KeyedTable
-from settlebook.storage.months import distinct_months, in_months
+from settlebook.storage.partitions import partitions_of
 from settlebook.storage.scratch import materialize
-from settlebook.storage.store import BY_MONTH, Store, months_in
+from settlebook.storage.store import Store
 from settlebook.validation import require_columns
 
 LEDGER = "ledger"
 LAST_MERGE = "last_merge"
 QUARANTINE = KeyedTable(SETTLEMENT_REJECTS, ("file_id", "line_no"))
 
+_LAYOUT = ("month_key", "bucket")
+_BYTES_PER_BUCKET = 16 * 2**30
+_MAX_BUCKETS = 1024
 
-def store_ledger(ledger: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES) -> Store:
-    """Start the stored ledger from loaded rows. A line that was loaded twice is stored once."""
+
+def store_ledger(
+    ledger: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES, buckets: int | None = None
+) -> Store:
+    """Start the stored ledger from loaded rows, which may be none. `buckets` defaults to what suits their size."""
     columns = [*ORIGIN_COLUMNS, *REPORT_COLUMNS]
     require_columns(ledger, columns, "the ledger")
+    buckets = buckets or min(1 + estimated_bytes(ledger) // _BYTES_PER_BUCKET, _MAX_BUCKETS)
     store = Store(ledger.sparkSession, output)
-    rows = _latest_deliveries(ledger.where(~is_summary())).select(columns).distinct()
-    store.publish(store.stage(LEDGER, with_posting_day(rows, profiles), partition_by=BY_MONTH))
+    lines = each_line_once(latest_deliveries(ledger.where(~is_summary()).select(columns)))
+    rows = _with_bucket(with_posting_day(lines, profiles), buckets)
+    # Loaded rows come file by file and so nearly month by month. Only buckets would scatter a task's output.
+    store.publish(store.stage(LEDGER, rows, partition_by=_LAYOUT, rebalance=buckets > 1), buckets=buckets)
     return store
 
 
 def merge_files(lines: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES) -> Store:
     """Merge raw settlement files into the stored ledger: each settlement in them is added, or replaced whole.
 
-    Only the months that hold rows of a replaced settlement are rewritten. The ledger, the `QUARANTINE` and
-    the outcome are published together, so a merge that stops midway changes nothing and can be run again.
+    The ledger, the `QUARANTINE` and the outcome are published together, so a merge that stops midway
+    changes nothing and can be run again.
     """
     store = Store(lines.sparkSession, output)
+    places = store.read(LEDGER).select("settlement_id", *_LAYOUT).distinct()
     parsed = materialize(settlement_files.parse_lines(lines, profiles), "settlement-lines")
-    delivered = settlement_files.ledger_rows(parsed)
-    stored = store.read(LEDGER) if LEDGER in store else delivered.limit(0)
-
-    arrivals = delivered.select("settlement_id").dropna().distinct()
-    old_months = stored.select("settlement_id", "month_key").distinct().join(arrivals, "settlement_id", "left_semi")
-    old_months = materialize(old_months, "replaced")
-    months = distinct_months(old_months)
-    replaced = old_months.select("settlement_id", F.lit("replaced").alias("outcome")).distinct()
-    outcomes = arrivals.join(replaced, "settlement_id", "left").fillna("added", ["outcome"])
-
-    staying = lookup_join(stored.where(in_months(months)), replaced, ["settlement_id"]).where(F.col("outcome").isNull())
-    rows = staying.select(stored.columns).unionByName(_latest_deliveries(delivered))
+    delivered = settlement_files.ledger_rows(parsed).where(F.col("settlement_id").isNotNull())
+
+    arrivals = delivered.groupBy("settlement_id").agg(F.max("file_id").alias("file_id"))
+    old_places = materialize(arrivals.join(places, "settlement_id", "left"), "arrivals")
+    was_stored = F.col("bucket").isNotNull()
+    outcome = F.when(was_stored, "replaced").otherwise("added")
+    outcomes = old_places.select(*DELIVERY_KEY, outcome.alias("outcome")).distinct()
+
+    rewritten = partitions_of(old_places.where(was_stored), _LAYOUT)
+    old_rows = lookup_join(store.read(LEDGER, rewritten), outcomes.drop("file_id"), ["settlement_id"])
+    new_rows = _with_bucket(lookup_join(delivered, outcomes, DELIVERY_KEY, "inner"), store.notes["buckets"])
+    # The rows that stay are read partition by partition and need no shuffle to be written the same way.
+    rows = old_rows.where(F.col("outcome").isNull()).unionByName(new_rows.hint("rebalance", *_LAYOUT)).drop("outcome")
+
+    files = parsed.select("file_id").distinct()
     writes = side_by_side(
         store.spark,
-        partial(store.stage, LEDGER, rows, partition_by=BY_MONTH, replaces=months_in(months)),
+        partial(store.stage, LEDGER, rows, partition_by=_LAYOUT, replaces=rewritten, rebalance=False),
         partial(store.stage, LAST_MERGE, outcomes),
-        partial(QUARANTINE.stage_replacement, store, settlement_files.rejects(parsed), parsed.select("file_id").distinct()),
+        partial(QUARANTINE.stage_replacement, store, settlement_files.rejects(parsed), matching=files),
     )
     store.publish(*writes)
     return store
@@ -71,14 +87,13 @@ def merge_files(lines: DataFrame, output: str, profiles: Sequence[Profile] = PRO
 
 def held_settlements(store: Store) -> DataFrame:
     """Each stored settlement with its delivery, size and the `outcome` of the last merge: kept, replaced or added."""
-    held = store.read(LEDGER).groupBy("settlement_id", "file_id").agg(F.count("*").alias("row_count"), total().alias("amount"))
+    held = store.read(LEDGER).groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"), total().alias("amount"))
     if LAST_MERGE in store:
-        held = held.join(store.read(LAST_MERGE), "settlement_id", "left").fillna("kept", ["outcome"])
+        held = held.join(store.read(LAST_MERGE), list(DELIVERY_KEY), "left").fillna("kept", ["outcome"])
     else:
         held = held.withColumn("outcome", F.lit("kept"))
     return held.select("settlement_id", "outcome", "file_id", "row_count", "amount")
 
 
-def _latest_deliveries(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("settlement_id").agg(F.max("file_id").alias("file_id"))
-    return lookup_join(rows, latest, ["settlement_id", "file_id"], "inner")
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("settlement_id"), F.lit(buckets)))

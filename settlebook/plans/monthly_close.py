@@ -14,9 +14,10 @@ from settlebook.operators.postings import postings_of
 from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import Profile
 from settlebook.schemas import ITEM_KEY, TOTAL
-from settlebook.storage.concurrent import side_by_side
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.storage.scratch import checkpoint
-from settlebook.storage.store import BY_MONTH, StagedWrite, Store, months_of
+from settlebook.storage.partitions import BY_MONTH, months_of
+from settlebook.storage.store import StagedWrite, Store
 from settlebook.validation import InputError
 
 logger = logging.getLogger(__name__)
@@ -96,13 +97,13 @@ def _stage_item_reports(
     store: Store, postings: DataFrame, lookups: Lookups, profile: Profile, period: Period
 ) -> list[StagedWrite]:
     """The four reports that share their items come from one pass over the ledger and one range shuffle."""
-    items = details.settle_items(details.item_totals(postings, period)).drop("withheld_rows")
+    items = details.order_items(postings, period)
     items = details.with_lookups(items, postings, lookups.sku_map, [profile], lookups.tax_locations)
     items = checkpoint(items.repartitionByRange(*layout.MONTH_ITEM_ORDER))
 
     def stage(table: str, report: DataFrame) -> StagedWrite:
         in_order = report.sortWithinPartitions(*layout.MONTH_ITEM_ORDER)
-        return store.stage(table, in_order, partition_by=BY_MONTH, replaces=months_of(period), keep_order=True)
+        return store.stage(table, in_order, partition_by=BY_MONTH, replaces=months_of(period), rebalance=False)
 
     key = ["month_key", *ITEM_KEY]
     quantities = items.where(~F.col("is_recovered")).select(*key, F.col("qty").alias("quantity_purchased"))
@@ -118,7 +119,7 @@ def _stage_item_reports(
 
 def _stage_import(store: Store, lines: DataFrame, profile: Profile, period: Period) -> StagedWrite:
     report = layout.in_report_order(layout.for_profile(lines, profile))
-    return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, replaces=months_of(period), keep_order=True)
+    return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, replaces=months_of(period), rebalance=False)
 
 
 def _stage_summary(store: Store, postings: DataFrame, period: Period) -> list[StagedWrite]:
@@ -128,7 +129,7 @@ def _stage_summary(store: Store, postings: DataFrame, period: Period) -> list[St
         cells = cells.unionByName(store.read(_SUMMARY_CELLS).where(~F.col("month_key").between(*period.month_range())))
     staged_cells = store.stage(_SUMMARY_CELLS, cells)
     table = layout.in_report_order(summary.cross_table(store.read_staged(staged_cells)).drop("country"))
-    return [staged_cells, store.stage(SUMMARY, table, partition_by=BY_MONTH, keep_order=True)]
+    return [staged_cells, store.stage(SUMMARY, table, partition_by=BY_MONTH, rebalance=False)]
 
 
 def _stage_tax_rows(store: Store, states: DataFrame | None) -> list[StagedWrite]:

@@ -15,8 +15,8 @@ from settlebook.operators.lookups import Lookups
 from settlebook.operators.postings import with_posting_day
 from settlebook.plans.monthly_close import ORDER_IMPORT, open_books
 from settlebook.profiles import CA, Profile
-from settlebook.storage.months import in_months
-from settlebook.storage.store import BY_MONTH, StagedWrite, Store, months_in, nothing
+from settlebook.storage.partitions import BY_MONTH, months_in, nothing
+from settlebook.storage.store import StagedWrite, Store
 
 RUNNING, COMPLETE, FAILED = "running", "complete", "failed"
 
@@ -69,9 +69,9 @@ def publish_import(
 
 def _stage_unfinished(store: Store, ledger: DataFrame, lookups: Lookups, profile: Profile, run_no: int) -> StagedWrite:
     # Withheld tax of a finished month can still supply units to an open one, so its rows stay, as undated rows.
-    is_open = ~in_months(store.months(ORDER_IMPORT))
+    is_open = ~F.col("month_key").isin(store.months(ORDER_IMPORT))
     rows = with_posting_day(ledger, [profile]).where(is_open | is_withheld_tax())
     rows = rows.withColumn("posting_day", F.when(is_open, F.col("posting_day")))
     lines = layout.for_profile(imports.order_import(rows, lookups, [profile]), profile)
     report = layout.in_report_order(lines.withColumn("run_no", F.lit(run_no)))
-    return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, keep_order=True)
+    return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, rebalance=False)

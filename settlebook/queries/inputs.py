@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from settlebook.operators.lookups import Lookups, clean_sku_mapping, order_locations, state_rows, unit_costs
 from settlebook.operators.postings import classify, postings_of
 from settlebook.profiles import Profile
+from settlebook.sources.sheets import read_tax_report
 from settlebook.sources.tables import Tables
 
 
@@ -39,5 +40,5 @@ class Inputs(Tables):
 
     def lookups(self, *, with_tax_report: bool = False) -> Lookups:
         """The checked lookups for an import; an unusable sheet raises an `InputError`."""
-        tax_report = self.tax_report if with_tax_report else None
+        tax_report = read_tax_report(self.spark, self.path("tax_report")) if with_tax_report else None
         return Lookups.from_sheets(self.sku_mapping, self.landed_costs, self.fallback_costs, tax_report)

@@ -1,75 +1,77 @@
 """Queries that replay the input tables through a streaming job, in several batches, and return its stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.operators import layout
-from settlebook.operators.postings import DATE_COLUMNS, REQUIRED_COLUMNS
+from settlebook.operators.postings import LABELLED_COLUMNS, REQUIRED_COLUMNS
+from settlebook.operators.summary import SUMMED_COLUMNS
 from settlebook.profiles import US
 from settlebook.queries.inputs import Inputs
 from settlebook.schemas import REQUIRED_TAX_COLUMNS
 from settlebook.storage.scratch import scratch_path
 from settlebook.storage.store import Store
 from settlebook.streaming import ingest, lookups, order_import, totals
-from settlebook.streaming.replay import Feed, replay
+from settlebook.streaming.replay import Feed, grouped_feed, replay, table_feed
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw settlement files as they land; return what the ledger holds of each file and month."""
-    files = Feed(Inputs(spark, data_dir).settlement_file_lines, ["file_id"])
+    files = grouped_feed(Inputs(spark, data_dir).settlement_file_lines, ["file_id"])
     return ingest.loaded_totals(_run(spark, ingest.load_lines, files))
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals by amount type and transaction type, kept current as ledger rows arrive."""
-    rows = Feed(Inputs(spark, data_dir).ledger, ["file_id"], [*DATE_COLUMNS, "transaction_type", "amount_type", "amount"])
+    rows = _ledger_feed(spark, data_dir, SUMMED_COLUMNS)
     return totals.MONTHLY_TOTALS.read(_run(spark, totals.track_monthly_totals, rows))
 
 
 def stream_settlement_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each settlement's latest delivery balances, tracked while its lines arrive in any order."""
-    line = ["file_id", "line_no"]
-    rows = Feed(Inputs(spark, data_dir).ledger, line, [*line, "settlement_id", "transaction_type", "total_amount", "amount"])
+    """Whether each settlement's latest delivery balances, tracked while its lines arrive."""
+    rows = _ledger_feed(spark, data_dir, totals.SETTLEMENT_COLUMNS)
     return totals.SETTLEMENT_STATUS.read(_run(spark, totals.track_settlements, rows))
 
 
 def stream_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales and refunds over rolling seven-day periods, kept current as postings arrive."""
-    rows = Feed(Inputs(spark, data_dir).ledger, ["file_id"], ["store_code", *REQUIRED_COLUMNS])
+    rows = _ledger_feed(spark, data_dir, [*LABELLED_COLUMNS, "store_code", "quantity_purchased"])
     return totals.ROLLING_SALES.read(_run(spark, totals.track_rolling_sales, rows))
 
 
 def stream_over_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts still open for purchases that were refunded for more than they sold."""
-    rows = Feed(Inputs(spark, data_dir).ledger, ["file_id"], REQUIRED_COLUMNS)
+    rows = _ledger_feed(spark, data_dir, [*LABELLED_COLUMNS, "order_id", "sku"])
     return totals.OVER_REFUNDS.read(_run(spark, totals.track_over_refunds, rows))
 
 
 def stream_order_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The US accounting import, with published lines revised as ledger rows arrive."""
-    inputs = Inputs(spark, data_dir)
-    job = partial(order_import.track_order_import, lookups=inputs.lookups())
-    store = _run(spark, job, Feed(inputs.ledger, ["file_id"], REQUIRED_COLUMNS))
+    job = partial(order_import.track_order_import, lookups=Inputs(spark, data_dir).lookups())
+    store = _run(spark, job, _ledger_feed(spark, data_dir, REQUIRED_COLUMNS))
     return layout.for_profile(order_import.IMPORT_LINES.read(store), US)
 
 
 def stream_order_tax_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Canadian order's tax location, matched as sales and tax reports arrive separately."""
-    inputs = Inputs(spark, data_dir)
-    sales = Feed(inputs.ledger, ["file_id"], REQUIRED_COLUMNS)
-    tax_rows = Feed(inputs.tax_report, ["row_seq"], ["row_seq", *REQUIRED_TAX_COLUMNS])
+    sales = _ledger_feed(spark, data_dir, [*LABELLED_COLUMNS, "order_id"])
+    tax_rows = table_feed(spark, Inputs(spark, data_dir).path("tax_report"), ["row_seq", *REQUIRED_TAX_COLUMNS])
     return lookups.ORDER_LOCATIONS.read(_run(spark, lookups.track_order_locations, sales, tax_rows))
 
 
 def stream_mapping_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current SKU mapping from a stream of sheet rows, with the entry that each one replaced."""
-    entries = Feed(Inputs(spark, data_dir).sku_mapping, ["row_seq"])
+    entries = table_feed(spark, Inputs(spark, data_dir).path("sku_mapping"))
     return lookups.CURRENT_MAPPING.read(_run(spark, lookups.track_mapping, entries)).drop("previous_row_seq")
 
 
+def _ledger_feed(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Feed:
+    return table_feed(spark, Inputs(spark, data_dir).path("settlement_ledger"), columns)
+
+
 def _run(spark: SparkSession, job: Callable[..., StreamingQuery], *feeds: Feed) -> Store:
     output = scratch_path(spark, "stream")
     replay(partial(job, output=output), *feeds)

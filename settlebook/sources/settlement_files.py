@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
-from settlebook.functions.dates import month_key
 from settlebook.functions.rows import is_summary
-from settlebook.functions.rules import country_day
 from settlebook.functions.text import or_empty
+from settlebook.operators.postings import with_posting_day
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import AMOUNT, ORIGIN_COLUMNS, REPORT_COLUMNS
 from settlebook.sources import text_files
@@ -62,50 +61,41 @@ def parse_lines(lines: DataFrame, profiles: Sequence[Profile] = PROFILES) -> Dat
     names = list(REPORT_COLUMNS)
     layouts = text_files.header_layouts(lines, _split, names, required=names).drop("names")
     laid_out = lookup_join(text_files.split_lines(lines, _split), layouts, ["file_id"], keys_from=lines)
-    texts = laid_out.withColumns({**text_files.fields_by_name(names), "missing": text_files.missing_columns(names)})
-    judged = _with_verdict(texts)
 
     is_quarantined = F.col("reason").isNotNull()
     is_good = F.col("is_data_line") & ~is_quarantined
-    typed = judged.select(
-        *ORIGIN_COLUMNS,
-        *(F.when(is_good, _typed(name)).alias(name) for name in names),
-        "is_data_line",
-        "reason",
-        "detail",
-        F.when(is_quarantined, F.col("raw_line")).alias("raw_line"),
+    judged = _with_verdict(laid_out).withColumns(
+        {"fields": F.when(is_good, F.col("fields")), "raw_line": F.when(is_quarantined, F.col("raw_line"))}
     )
+    typed = judged.select(*ORIGIN_COLUMNS, *map(_typed, names), "is_data_line", "reason", "detail", "raw_line")
     record_type = F.when(is_quarantined, QUARANTINE).when(~is_good, SKIPPED).when(is_summary(), SUMMARY)
-    return typed.withColumns(
-        {"record_type": record_type.otherwise(POSTING), "posting_day": country_day(F.col("posted_date"), profiles)}
-    ).withColumn("month_key", month_key("posting_day"))
+    return with_posting_day(typed.withColumn("record_type", record_type.otherwise(POSTING)), profiles)
 
 
 def _split(text: Column) -> Column:
     return F.split(text, "\t")
 
 
-def _with_verdict(texts: DataFrame) -> DataFrame:
-    malformed = F.concat_ws(
-        ",", *(F.when(~F.col(name).rlike(_WELL_FORMED[REPORT_COLUMNS[name]]), name) for name in _NUMBER_COLUMNS)
-    )
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    """Add the `reason` for rejecting a line, null if there is none, and in `detail` the columns at fault."""
+    missing, malformed = F.col("missing"), F.col("malformed")
+    bad_numbers = [
+        F.when(~text_files.field(name).rlike(_WELL_FORMED[REPORT_COLUMNS[name]]), name) for name in _NUMBER_COLUMNS
+    ]
+    findings = {"missing": text_files.missing_columns(REPORT_COLUMNS), "malformed": F.concat_ws(",", *bad_numbers)}
     reason = (
-        F.when(F.col("missing") != "", MISSING_COLUMNS)
+        F.when(missing != "", MISSING_COLUMNS)
         .when(~F.col("is_data_line"), None)
         .when(F.array_size("fields") != F.col("width"), FIELD_COUNT)
-        .when(F.col("malformed") != "", BAD_NUMBER)
-    )
-    detail = F.when(F.col("reason") == MISSING_COLUMNS, F.col("missing")).when(
-        F.col("reason") == BAD_NUMBER, F.col("malformed")
+        .when(malformed != "", BAD_NUMBER)
     )
-    return texts.withColumn("malformed", malformed).withColumn("reason", reason).withColumn("detail", detail)
+    detail = F.when(missing != "", missing).when(F.col("reason") == BAD_NUMBER, malformed)
+    return lines.withColumns(findings).withColumn("reason", reason).withColumn("detail", detail)
 
 
 def _typed(name: str) -> Column:
-    kind = REPORT_COLUMNS[name]
-    if kind == "string":
-        return F.col(name)
-    return (F.substring_index(name, ".", 1) if kind == "bigint" else F.col(name)).try_cast(kind)
+    text, kind = text_files.field(name), REPORT_COLUMNS[name]
+    return (F.substring_index(text, ".", 1) if kind == "bigint" else text).try_cast(kind).alias(name)
 
 
 def ledger_rows(parsed: DataFrame) -> DataFrame:

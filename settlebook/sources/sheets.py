@@ -1,12 +1,16 @@
 """Reading hand-kept sheets: the SKU mapping, the cost sheets and single tax reports."""
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.functions.text import named
 from settlebook.sources import text_files
 from settlebook.validation import InputError, require_columns
 
+logger = logging.getLogger(__name__)
+
 _SEPARATORS = {".csv": ",", ".tsv": "\t"}
 
 
@@ -31,5 +35,14 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     numbered = text_files.number_lines(text_files.with_origin(cells).toDF(*plain_names, "source_file", "block_start"))
     sheet = numbered.select(*plain_names, F.col("line_no") + text_files.HEADER_LINE).toDF(*cells.columns, "_row_seq")
     if "row_seq" in cells.columns:
-        return sheet.withColumn("row_seq", named("row_seq").cast("bigint")).drop("_row_seq")
+        return sheet.withColumn("row_seq", F.col("row_seq").cast("bigint")).drop("_row_seq")
     return sheet.withColumnRenamed("_row_seq", "row_seq")
+
+
+def read_tax_report(spark: SparkSession, path: str) -> DataFrame | None:
+    """`read_sheet` for a tax report. A close can do without one, so if it cannot be opened this only warns."""
+    try:
+        return read_sheet(spark, path)
+    except (AnalysisException, InputError) as error:
+        logger.warning("the tax report cannot be read: %s", error)
+        return None

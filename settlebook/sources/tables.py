@@ -47,5 +47,9 @@ class Tables:
         """The text lines of tax reports that are not loaded yet."""
         return self._read("tax_file_lines")
 
+    def path(self, name: str) -> str:
+        """Where the table called `name` lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))

@@ -41,8 +41,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.array_size("fields") != F.col("width"), FIELD_COUNT)
     )
     values = {
-        **text_files.fields_by_name(TAX_REPORT_COLUMNS),
-        "other_columns": F.transform_values("other_positions", lambda _, index: or_null(F.get("fields", index))),
+        **{name: text_files.field(name) for name in TAX_REPORT_COLUMNS},
+        "other_columns": F.transform_values("other_positions", lambda _, index: F.get("fields", index)),
     }
     is_good = F.col("is_data_line") & F.col("reason").isNull()
     return laid_out.withColumns({"reason": reason, "detail": missing}).select(
@@ -70,4 +70,4 @@ def _unquote(field: Column) -> Column:
 
 def _other_positions() -> Column:
     others = F.array_except("names", F.lit(list(TAX_REPORT_COLUMNS)))
-    return F.map_from_arrays(others, F.transform(others, lambda name: (F.array_position("names", name) - 1).cast("int")))
+    return F.map_from_arrays(others, F.transform(others, text_files.position_of))

@@ -4,7 +4,7 @@ Spark's CSV reader binds columns by position and gives a whole folder one header
 column order from file to file, and a rejected line must be traceable, so they are read as text instead.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,17 +94,18 @@ def line_text() -> Column:
 
 
 def split_lines(lines: DataFrame, split: Splitter) -> DataFrame:
-    """Add each line's `fields`, and `is_data_line`: whether it comes after the header and is not empty."""
+    """Add each line's `fields`, null where empty, and `is_data_line`: it follows the header and is not empty."""
     is_data_line = (F.col("line_no") > HEADER_LINE) & ~F.col("raw_line").isin("", "\r")
-    return lines.withColumns({"fields": split(line_text()), "is_data_line": is_data_line})
+    # Done here for the whole array, not column by column, the generated code stays small enough for the JIT compiler.
+    fields = F.transform(split(line_text()), or_null)
+    return lines.withColumns({"fields": fields, "is_data_line": is_data_line})
 
 
 def header_layouts(lines: DataFrame, split: Splitter, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
     """One row per file that has a header line.
 
-    `names` are the header's column names and `width` their number. `positions` holds the index of each of
-    `columns` among them, -1 if absent; of equal names the first counts. `missing` lists the `required`
-    columns that are absent, as `missing_columns` describes.
+    `names` are the header's column names and `width` their number. Each of `columns` has its
+    `position_of` in `<name>_position`. `missing` lists the `required` columns that are absent.
     """
     header = F.regexp_replace(line_text(), rf"\A{_BYTE_ORDER_MARK}", "")
     names = F.coalesce(F.transform(split(header), header_name), F.array())
@@ -112,22 +113,25 @@ def header_layouts(lines: DataFrame, split: Splitter, columns: Sequence[str], re
     return headers.withColumns(
         {
             "width": F.array_size("names"),
-            "positions": F.transform(
-                F.lit(list(columns)), lambda column: (F.array_position("names", column) - 1).cast("int")
-            ),
+            **{f"{name}_position": position_of(F.lit(name)) for name in columns},
             "missing": F.array_join(F.array_except(F.lit(sorted(required)), "names"), ","),
         }
     )
 
 
-def missing_columns(required: Sequence[str]) -> Column:
+def position_of(name: Column) -> Column:
+    """The index of a column among a layout's `names`, or -1. Of equal names the first counts."""
+    return (F.array_position("names", name) - 1).cast("int")
+
+
+def missing_columns(required: Iterable[str]) -> Column:
     """For lines joined to their layout: the absent columns, sorted and comma-separated; empty if there are none."""
     return F.coalesce("missing", F.lit(",".join(sorted(required))))
 
 
-def fields_by_name(columns: Sequence[str]) -> dict[str, Column]:
-    """For lines joined to their layout: the text under each of `columns`; null if empty or absent."""
-    return {name: or_null(F.get("fields", F.get("positions", index))) for index, name in enumerate(columns)}
+def field(name: str) -> Column:
+    """For lines joined to their layout: the text in the column called `name`; null if it is empty or absent."""
+    return F.get("fields", f"{name}_position")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,13 +27,24 @@ class Folder:
         """The folders exactly `depth` levels below `name`, in order of their names."""
         if depth == 0:
             return [name]
-        children = [entry.getPath().getName() for entry in self._fs.listStatus(self._locate(name)) if entry.isDirectory()]
+        entries = self._fs.listStatus(self._locate(name))
+        children = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return [found for child in sorted(children) for found in self.subfolders(f"{name}/{child}", depth - 1)]
 
     def make(self, name: str) -> None:
         """Create the folder `name` and its parents."""
         self._fs.mkdirs(self._locate(name))
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[None]:
+        """Reserve an unused name, and remove whatever was written under it when the `with` block ends."""
+        if self.exists(name):
+            raise FileExistsError(self.path(name))
+        try:
+            yield
+        finally:
+            self._fs.delete(self._locate(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._locate(name))

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.storage.store import StagedWrite, Store, nothing
+from settlebook.storage.partitions import nothing
+from settlebook.storage.store import StagedWrite, Store
 
 _VERSION = "_version"
 _DELETED = "_deleted"

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.storage.filesystem import Folder
 from settlebook.validation import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back to a temporary one."""
@@ -25,7 +31,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder, grouped by application so that old runs are easy to expire."""
-    return f"{shared_folder(spark)}/settlebook-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    name = f"settlebook-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    if scope := _open_scope.get():
+        scope.enter_context(Folder(spark, shared).temporary(name))
+    return f"{shared}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside a `with` block when it ends.
+
+    Wrap work whose results are published or printed by then. Scratch tables made outside a scope stay,
+    since a DataFrame that was handed to the caller may still read them.
+    """
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

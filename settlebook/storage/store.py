@@ -14,7 +14,7 @@ changed in place. A store takes one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import unquote
@@ -23,39 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from settlebook.functions.text import named
-from settlebook.periods import Period
 from settlebook.storage.filesystem import Folder
+from settlebook.storage.partitions import Partition, PartitionTest, everything
 from settlebook.validation import InputError
 
-BY_MONTH = ("month_key",)
-
-Partition = dict[str, str | None]
-PartitionTest = Callable[[Partition], bool]
-
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def everything(_partition: Partition) -> bool:
-    """For `replaces`: the new rows become the whole table."""
-    return True
-
-
-def nothing(_partition: Partition) -> bool:
-    """For `replaces`: the new rows are appended."""
-    return False
-
-
-def months_in(month_keys: Collection[str | None]) -> PartitionTest:
-    """For `replaces`: the stored rows of these months give way, even where no new rows follow."""
-    return lambda partition: partition["month_key"] in month_keys
-
-
-def months_of(period: Period) -> PartitionTest:
-    """For `replaces`: like `months_in`, for every month that the period touches."""
-    return lambda partition: period.touches_month(partition["month_key"])
-
-
 @dataclass(frozen=True)
 class StagedWrite:
     """Rows that are written but not yet visible. `folders` are partition folders, relative to the store."""
@@ -71,7 +46,7 @@ class StagedWrite:
 
     def only(self, test: PartitionTest) -> "StagedWrite":
         """The part of this write that passes `test`, replacing just those partitions."""
-        return replace(self, folders=tuple(f for f in self.folders if test(_partition(f))), replaces=test)
+        return replace(self, folders=_passing(self.folders, test), replaces=test)
 
 
 class Store:
@@ -96,19 +71,19 @@ class Store:
         """The published months of a table that is stored by month, earliest first."""
         return _months(self.folders(table))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, only: PartitionTest = everything) -> DataFrame:
         """The published rows of a table. The result stays readable, and the same, after later publications."""
         if table not in self:
             raise InputError(f"{self.folder.root} has no table {table!r}; it has {sorted(self._tables)}")
-        return self._scan(table, self._schema(table), self.folders(table))
+        return self._scan(table, self._schema(table), _passing(self.folders(table), only))
 
     def read_staged(self, write: StagedWrite) -> DataFrame:
         """The rows of a staged write, for deriving further tables without computing them again."""
         return self._scan(write.table, write.schema, write.folders)
 
-    def read_with(self, write: StagedWrite) -> DataFrame:
-        """The whole table as it will be once a staged write is published."""
-        return self._scan(write.table, write.schema, self._folders_with(write))
+    def read_with(self, write: StagedWrite, only: PartitionTest = everything) -> DataFrame:
+        """What `read` will give once a staged write is published."""
+        return self._scan(write.table, write.schema, _passing(self._folders_with(write), only))
 
     def stage(
         self,
@@ -117,7 +92,7 @@ class Store:
         *,
         partition_by: Sequence[str] = (),
         replaces: PartitionTest = everything,
-        keep_order: bool = False,
+        rebalance: bool = True,
     ) -> StagedWrite:
         """Write `rows` to a new folder of `table` without showing them to readers.
 
@@ -126,11 +101,11 @@ class Store:
             rows: What to write.
             partition_by: The columns to store the rows by.
             replaces: Which published partitions the rows will replace.
-            keep_order: The rows are already sorted, by `partition_by` first. Otherwise they are rebalanced
-                into evenly sized files, which also spreads a large partition over many tasks.
+            rebalance: Shuffle the rows into evenly sized files per partition, which also spreads a large
+                partition over many tasks. Turn it off for rows that are sorted or grouped by partition.
         """
         target = f"{table}/{_WRITE_ID}={uuid.uuid4().hex}"
-        arranged = rows.hint("rebalance", *partition_by) if partition_by and not keep_order else rows
+        arranged = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
         arranged.write.partitionBy(*partition_by).parquet(self.folder.path(target))
         return StagedWrite(table, rows.schema, tuple(self.folder.subfolders(target, len(partition_by))), replaces)
 
@@ -189,6 +164,10 @@ def _partition(folder: str) -> Partition:
     return {column: None if value == _NULL_PARTITION else unquote(value) for column, value in pairs}
 
 
+def _passing(folders: Sequence[str], test: PartitionTest) -> tuple[str, ...]:
+    return tuple(folder for folder in folders if test(_partition(folder)))
+
+
 def _months(folders: Sequence[str]) -> list[str | None]:
     return sorted({_partition(folder)["month_key"] for folder in folders}, key=lambda month: month or "")
 

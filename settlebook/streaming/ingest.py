@@ -11,7 +11,8 @@ from settlebook.functions.text import or_empty
 from settlebook.plans.ingest import stage_settlement_files, stored_ledger
 from settlebook.profiles import PROFILES, Profile
 from settlebook.sources import settlement_files, text_files
-from settlebook.storage.store import StagedWrite, Store, nothing
+from settlebook.storage.partitions import nothing
+from settlebook.storage.store import StagedWrite, Store
 from settlebook.streaming import sink
 
 

@@ -9,7 +9,7 @@ from settlebook.functions.rows import is_sale
 from settlebook.functions.rules import tax_code
 from settlebook.functions.text import or_empty
 from settlebook.operators.lookups import keyed_mapping_entries, location_entries, state_rows
-from settlebook.operators.postings import postings_of
+from settlebook.operators.postings import classify
 from settlebook.profiles import CA, Profile
 from settlebook.storage.keyed import KeyedTable
 from settlebook.storage.store import StagedWrite, Store
@@ -59,7 +59,7 @@ def track_order_locations(
     Both streams feed one aggregation by order. Unlike a stream-stream join, it keeps one state row per
     order, needs no watermark and revises an order whenever either side brings news.
     """
-    sales = postings_of(ledger, profile).where(is_sale() & F.col("order_id").isNotNull())
+    sales = classify(ledger, [profile]).where(is_sale() & F.col("order_id").isNotNull())
     news = sales.select("order_id", "posting_day", "amount").unionByName(
         location_entries(state_rows(tax_report)), allowMissingColumns=True
     )

@@ -14,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.money import total, total_units
 from settlebook.operators import details, imports
+from settlebook.operators.items import BOOKED_TOTALS
 from settlebook.operators.lookups import Lookups
 from settlebook.operators.postings import postings_of
 from settlebook.profiles import US, Profile
 from settlebook.storage.keyed import KeyedTable
 from settlebook.storage.scratch import materialize
-from settlebook.storage.store import StagedWrite, Store, nothing
+from settlebook.storage.partitions import nothing
+from settlebook.storage.store import StagedWrite, Store
 from settlebook.streaming import sink
 
 IMPORT_LINES = KeyedTable("order_import", imports.LINE_KEY)
@@ -33,11 +35,12 @@ def track_order_import(
     """Insert, revise and delete the lines of `IMPORT_LINES` after each batch. The `lookups` must stay fixed."""
 
     def revise(store: Store, batch: DataFrame) -> list[StagedWrite]:
-        arrived = store.stage(_ITEM_TOTALS, details.item_totals(postings_of(batch, *profiles)), replaces=nothing)
+        batch_totals = details.item_totals(postings_of(batch, *profiles), money=BOOKED_TOTALS)
+        arrived = store.stage(_ITEM_TOTALS, batch_totals, replaces=nothing)
         new_totals = store.read_staged(arrived)
-        movements = details.with_tax_code(_item_movements(store, new_totals), lookups.tax_locations, profiles, new_totals)
-        totals = _add_to_stored_lines(store, imports.line_totals(imports.sku_totals(movements, lookups.sku_map)))
-        lines = imports.price_lines(totals, lookups.costs, profiles)
+        moved = details.with_tax_code(_item_movements(store, new_totals), lookups.tax_locations, profiles, new_totals)
+        changes = imports.line_totals(imports.sku_totals(moved, lookups.sku_map))
+        lines = imports.price_lines(_add_to_stored_lines(store, changes), lookups.costs, profiles)
         return [arrived, IMPORT_LINES.stage(store, lines, delete_where=imports.is_empty_shipping_line())]
 
     return sink.start(ledger, output, revise, once=once)
@@ -46,12 +49,12 @@ def track_order_import(
 def _item_movements(store: Store, new_totals: DataFrame) -> DataFrame:
     """The touched items as they are now, plus the negative of what they were, so that sums give the change."""
     if _ITEM_TOTALS not in store:
-        return details.settle_items(new_totals)
+        return details.settle_units(new_totals)
     history = store.read(_ITEM_TOTALS).join(new_totals, list(details.COUNTRY_ITEM_KEY), "left_semi")
     history = materialize(history, "history")
-    before = details.settle_items(details.merge_totals(history))
-    after = details.settle_items(details.merge_totals(history.unionByName(new_totals)))
-    return after.unionByName(before.withColumns({name: -F.col(name) for name in ("qty", "total_amount", "total_shipping")}))
+    before = details.settle_units(details.merge_totals(history))
+    after = details.settle_units(details.merge_totals(history.unionByName(new_totals)))
+    return after.unionByName(before.withColumns({name: -F.col(name) for name in ("qty", *BOOKED_TOTALS)}))
 
 
 def _add_to_stored_lines(store: Store, changes: DataFrame) -> DataFrame:

@@ -1,60 +1,79 @@
 """Replaying stored tables through a streaming job, to backfill it or to compare it with the batch result."""
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from settlebook.distributed.sizing import estimated_bytes, shuffle_partitions
+from settlebook.session import session_settings
 from settlebook.storage.filesystem import Folder
 from settlebook.storage.scratch import scratch_path
 
-_WAITING, _LANDED = "waiting", "landed"
+_BYTES_PER_STATE_PARTITION = 32 * 2**20
 
 
+@dataclass(frozen=True)
 class Feed:
-    """All rows of a table, divided into deliveries that appear on `stream` one at a time.
+    """All rows of a table as a `stream`. Each of the `later_deliveries` makes more of them appear on it."""
 
-    Args:
-        table: The rows to deliver.
-        kept_together: Rows that agree in these columns arrive in the same delivery.
-        columns: The columns that the job reads, if not all. The feed is a copy, so fewer are cheaper.
-        deliveries: How many deliveries to make.
+    stream: DataFrame
+    size_in_bytes: int
+    later_deliveries: Sequence[Callable[[], None]] = field(default_factory=list)
+
+
+def table_feed(spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> Feed:
+    """The `columns` of a Parquet table, divided among batches in any way.
+
+    A table with enough files is streamed where it lies. One with fewer has to be copied to be divided.
     """
+    table = spark.read.parquet(path)
+    files = len(table.inputFiles())
+    if files < batches:
+        return grouped_feed(table, table.columns[:1], columns, batches)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    return Feed(reader.parquet(path).select(*columns), estimated_bytes(table))
+
+
+def grouped_feed(table: DataFrame, group_by: Sequence[str], columns: Sequence[str] = ("*",), batches: int = 3) -> Feed:
+    """A copy of the `columns` of a table, in which rows that agree in `group_by` arrive in the same batch."""
+    spark = table.sparkSession
+    folder = Folder(spark, scratch_path(spark, "feed"))
+    batch = F.pmod(F.xxhash64(*group_by), F.lit(batches)).alias("batch")
+    table.select(*columns, batch).write.partitionBy("batch").parquet(folder.path("waiting"))
 
-    def __init__(
-        self, table: DataFrame, kept_together: Sequence[str], columns: Sequence[str] = ("*",), deliveries: int = 3
-    ) -> None:
-        spark = table.sparkSession
-        self._folder = Folder(spark, scratch_path(spark, "feed"))
-        delivery = F.pmod(F.xxhash64(*kept_together), F.lit(deliveries)).alias("delivery")
-        table.select(*columns, delivery).write.partitionBy("delivery").parquet(self._folder.path(_WAITING))
-        table = table.select(*columns)
-        self._waiting = self._folder.subfolders(_WAITING)
-        if self._waiting:
-            self._folder.make(_LANDED)
-        else:
-            # One empty file still makes one batch, so the job publishes its empty tables.
-            table.limit(0).write.parquet(self._folder.path(_LANDED))
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._folder.path(_LANDED))
-
-    def deliver(self) -> bool:
-        """Land the next delivery. Returns whether there was one."""
-        if not self._waiting:
-            return False
-        self._folder.rename(self._waiting.pop(), f"{_LANDED}/{len(self._waiting)}")
-        return True
+    deliveries = [
+        partial(folder.rename, waiting, f"landed/{number}")
+        for number, waiting in enumerate(folder.subfolders("waiting"))
+    ]
+    if deliveries:
+        folder.make("landed")
+        deliveries[0]()
+    else:
+        # One empty file still makes one batch, so the job publishes its empty tables.
+        table.select(*columns).limit(0).write.parquet(folder.path("landed"))
+    reader = spark.readStream.schema(table.select(*columns).schema).option("recursiveFileLookup", True)
+    return Feed(reader.parquet(folder.path("landed")), estimated_bytes(table), deliveries[1:])
 
 
 def replay(start_job: Callable[..., StreamingQuery], *feeds: Feed) -> None:
-    """Call `start_job` with the feeds' streams and run it until it has processed every delivery."""
-    for feed in feeds:
-        feed.deliver()
-    query = start_job(*(feed.stream for feed in feeds))
+    """Call `start_job` with the feeds' streams and run it until it has processed every row."""
+    spark = feeds[0].stream.sparkSession
+    # Spark never merges state partitions, and each costs a commit per batch, so small input gets only a few.
+    needed = sum(feed.size_in_bytes for feed in feeds) // _BYTES_PER_STATE_PARTITION
+    partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        query = start_job(*(feed.stream for feed in feeds))
     try:
         query.processAllAvailable()
-        while any([feed.deliver() for feed in feeds]):
+        for deliveries in zip_longest(*(feed.later_deliveries for feed in feeds)):
+            for deliver in filter(None, deliveries):
+                deliver()
             query.processAllAvailable()
     finally:
         query.stop()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.session import session_settings
+from settlebook.storage.scratch import scratch_scope
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.validation import InputError
 
@@ -44,7 +45,8 @@ def start(rows: DataFrame, output: str, step: BatchStep, *, once: bool = False,
             # The stream's state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            store.publish(*step(store, batch), batch_id=batch_id)
+            with scratch_scope():
+                store.publish(*step(store, batch), batch_id=batch_id)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoint")
     if once:

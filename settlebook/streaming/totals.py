@@ -26,6 +26,8 @@ ROLLING_SALES = KeyedTable("rolling_sales", ("store_code", "period_start"))
 OVER_REFUNDS = KeyedTable("over_refunds", PURCHASE_KEY)
 SETTLEMENT_STATUS = KeyedTable("settlement_status", ("settlement_id",))
 
+SETTLEMENT_COLUMNS = ("settlement_id", "file_id", "line_no", "transaction_type", "total_amount", "amount")
+
 _DELIVERIES = KeyedTable("deliveries", ("settlement_id", "file_id"))
 
 
@@ -81,11 +83,10 @@ def track_over_refunds(
 
 def track_settlements(ledger: DataFrame, output: str, *, once: bool = False) -> StreamingQuery:
     """Keep in `SETTLEMENT_STATUS` whether each settlement's latest delivery balances. A repeated line counts once."""
-    lines = ledger.where(F.col("settlement_id").isNotNull()).select(
-        *_DELIVERIES.key, "line_no", "transaction_type", "total_amount", "amount"
-    )
     deliveries = (
-        lines.dropDuplicates(["file_id", "line_no"])
+        ledger.select(*SETTLEMENT_COLUMNS)
+        .where(F.col("settlement_id").isNotNull())
+        .dropDuplicates(["file_id", "line_no"])
         .groupBy(*_DELIVERIES.key)
         .agg(F.count("*").alias("row_count"), *control_totals())
     )

@@ -10,7 +10,7 @@ from settlebook import CA, US, DateForm, InputError, Measures, Period
 from settlebook.controls.diagnostics import ledger_to_import_bridge
 from settlebook.operators import details, estimates, imports, items, summary
 from settlebook.operators.lookups import Lookups, clean_sku_mapping, unit_costs
-from settlebook.operators.postings import classify
+from settlebook.operators.postings import classify, postings_of
 from settlebook.queries import sql
 from settlebook.queries.inputs import Inputs
 from tests.builders import cost_sheet, frame, ledger, mapping, posting, simple_lookups, tax_report
@@ -209,4 +209,4 @@ class TestSettings:
 
     def test_all_missing_ledger_columns_are_named(self, spark):
         with pytest.raises(InputError, match="posted_date, amount_type, sku"):
-            classify(ledger(spark).drop("sku", "posted_date", "amount_type"))
+            postings_of(ledger(spark).drop("sku", "posted_date", "amount_type"), US)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.distributed.graphs import connected_components, follow_chains
-from settlebook.distributed.joins import fits_broadcast, lookup_join
+from settlebook.distributed.joins import lookup_join
 from settlebook.distributed.running import with_running_totals
 from settlebook.distributed.similarity import near_matches
+from settlebook.distributed.sizing import fits_broadcast
 from settlebook.session import session_settings
 from settlebook.storage.scratch import materialize
 from tests.builders import frame

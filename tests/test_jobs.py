@@ -30,7 +30,7 @@ def output(tmp_path):
 
 def month_folders(store, table):
     """Each month's folder. A month whose folder is the same as before was not rewritten."""
-    return {folder.rpartition("=")[2]: folder for folder in store.folders(table)}
+    return {folder.split("month_key=")[1].split("/")[0]: folder for folder in store.folders(table)}
 
 
 def stored_order(folder, *columns):
@@ -146,6 +146,16 @@ def test_a_merge_replaces_settlements_whole_and_can_be_run_again_after_failing(s
     assert rows_of(ledger_merge.QUARANTINE.read(again), "file_id", "line_no", "reason") == [(8, 4, "field_count")]
 
 
+def test_a_merge_into_a_bucketed_ledger_rewrites_one_bucket_of_the_month(spark, output):
+    rows = ledger(spark, *(posting(settlement_id=number) for number in range(20)))
+    before = ledger_merge.store_ledger(rows, output, buckets=4)
+
+    store = ledger_merge.merge_files(file_lines(spark, {7: settlement_file(posting(amount="1"))}), output)
+
+    assert len(set(before.folders("ledger")) & set(store.folders("ledger"))) == 3
+    assert rows_of(store.read("ledger"), "settlement_id", "amount") == [(n, 1 if n == 1 else 10) for n in range(20)]
+
+
 def test_a_load_is_added_once_and_rewrites_only_the_months_it_can_affect(spark, lookups, output):
     first = ledger(spark, posting("Shipping:ItemPrice", day=JANUARY), posting(day=FEBRUARY), posting(day=MARCH))
     before = incremental.add_load(first, "first", lookups.sku_map, output)
@@ -156,7 +166,7 @@ def test_a_load_is_added_once_and_rewrites_only_the_months_it_can_affect(spark,
 
     assert rows_of(store.read("order_details"), "month_key", "qty") == [("202501", 4), ("202502", 1), ("202503", 2)]
     assert month_folders(store, "order_details")["202502"] == month_folders(before, "order_details")["202502"]
-    assert store.read("ledger").count() == 5
+    assert store.read(incremental.LOADED_ROWS).count() == 5
 
 
 def test_corrections_move_stored_items_once_and_leave_other_months_alone(spark, lookups, output):

@@ -3,6 +3,7 @@
 from decimal import Decimal as D
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from settlebook import InputError
 from settlebook.storage import scratch
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.storage.exports import export_csv, export_parquet
 from settlebook.storage.keyed import KeyedTable
-from settlebook.storage.store import BY_MONTH, Store, months_in, nothing
+from settlebook.storage.partitions import BY_MONTH, months_in, nothing
+from settlebook.storage.store import Store
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -103,6 +106,19 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert written.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_scratch_scope_removes_what_was_made_inside_it_and_nothing_else(spark):
+    def scratch_file():
+        (written,) = scratch.materialize(spark.range(1, numPartitions=1), "test").inputFiles()
+        return Path(urlparse(written).path)
+
+    outside = scratch_file()
+    with scratch.scratch_scope():
+        inside = [scratch_file(), *side_by_side(spark, scratch_file)]
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert outside.exists()
+
+
 def test_a_cluster_session_may_not_fall_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
