@@ -62,7 +62,9 @@ def overhead_allocation(postings: DataFrame) -> DataFrame:
     rows = postings.where((has_sku & is_sale()) | (~has_sku & F.col("order_id").isNull() & is_dated()))
     sums = rows.groupBy(*store_month, "sku").agg(total().alias("amount")).where(~has_sku | (F.col("amount") > 0))
     sums = materialize(sums, "sales")
-    stores = sums.groupBy(store_month).agg(total(where=~has_sku).alias("overhead"), total(where=has_sku).alias("all_sales"))
+    stores = sums.groupBy(store_month).agg(
+        total(where=~has_sku).alias("overhead"), total(where=has_sku).alias("all_sales")
+    )
 
     claim, all_sales = _cents(F.abs("overhead")) * _cents(F.col("amount")), _cents(F.col("all_sales"))
     shares = lookup_join(sums.where(has_sku), stores, store_month).withColumn("remainder", claim % all_sales)
@@ -70,6 +72,7 @@ def overhead_allocation(postings: DataFrame) -> DataFrame:
         shares, store_month, [F.desc("remainder"), "sku"], {"rank": F.lit(1), "remainder": F.col("remainder")}
     )
     rounded_down = ((claim - F.col("remainder")) / all_sales).cast("decimal(28,0)")
+    # The remainders add up to `all_sales` times the number of spare cents.
     gets_spare_cent = F.col("running_rank") * all_sales <= F.col("group_remainder")
     size = (rounded_down + gets_spare_cent.cast("int")) * F.lit(_CENT)
     allocated = F.when(F.col("overhead") < 0, -size).otherwise(size).cast(TOTAL)
@@ -83,8 +86,9 @@ def _cents(amount: Column) -> Column:
 def tax_liability(ledger: DataFrame, tax_locations: DataFrame | None, profile: Profile = CA) -> DataFrame:
     """Per month and tax code: revenue, the tax collected, refunded and withheld, and what is left `payable`."""
     is_tax = F.col("component").isin(*COLLECTED_TAX)
+    is_revenue = F.col("amount_description").isin("Principal", "Shipping", "GiftWrap")
     figures = {
-        "net_revenue": of_type(ITEM_PRICE, PROMOTION) & F.col("amount_description").isin("Principal", "Shipping", "GiftWrap"),
+        "net_revenue": is_revenue & of_type(ITEM_PRICE, PROMOTION),
         "collected": is_tax & is_order(),
         "refunded": is_tax & is_refund(),
         "withheld": of_type(WITHHELD_TAX),
@@ -103,13 +107,15 @@ def tax_liability(ledger: DataFrame, tax_locations: DataFrame | None, profile: P
 
 def month_end_receivable(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
     """What was posted but not yet deposited at each month end, per store. Files without a deposit day are ignored."""
-    deposits = ledger.where(is_summary()).groupBy("file_id").agg(F.max(leading_day("deposit_date", profiles)).alias("deposit_day"))
+    deposit_day = F.max(leading_day("deposit_date", profiles))
+    deposits = ledger.where(is_summary()).groupBy("file_id").agg(deposit_day.alias("deposit_day"))
     file_months = (
         with_posting_day(ledger, profiles)
         .where(is_dated())
         .groupBy("file_id", "store_code", "month_key")
         .agg(total().alias("amount"), F.min("posting_day").alias("oldest_day"))
     )
+    # The end of the deposit's own month is never before the deposit, so the month before it is the last open one.
     open_months = month_starts("oldest_day", F.add_months("deposit_day", -1))
     return (
         file_months.join(deposits, "file_id")

@@ -81,7 +81,8 @@ def promotion_costs(postings: DataFrame) -> DataFrame:
     is_promotion = of_type(PROMOTION)
     rows = postings.where(is_order() & (is_promotion | is_principal()) & F.col("order_id").isNotNull() & is_booked())
     # An order becomes one row per promotion, plus one with a null promotion for its sales.
-    uses = rows.groupBy("country", "order_id", F.when(is_promotion, or_empty("promotion_id")).alias("promotion_id")).agg(
+    promotion = F.when(is_promotion, or_empty("promotion_id")).alias("promotion_id")
+    uses = rows.groupBy("country", "order_id", promotion).agg(
         total().alias("amount"), total(where=F.col("amount_description") == "Shipping").alias("shipping"), *day_range()
     )
     is_sales = F.col("promotion_id").isNull()

@@ -46,7 +46,10 @@ def refund_sale_match(postings: DataFrame) -> DataFrame:
         F.last("sale_amount", ignorenulls=True).over(so_far).alias("sale_amount"),
     )
     return matched.where(F.col("refund_amount").isNotNull()).withColumns(
-        {"days_since_sale": F.datediff("refund_day", "sale_day"), "crosses_month": months_apart("sale_day", "refund_day") != 0}
+        {
+            "days_since_sale": F.datediff("refund_day", "sale_day"),
+            "crosses_month": months_apart("sale_day", "refund_day") != 0,
+        }
     )
 
 
@@ -61,10 +64,12 @@ def refund_cohorts(postings: DataFrame) -> DataFrame:
     ages = (
         months.withColumn("first_sale", first_sale)
         .where(F.col("first_sale").isNotNull())
-        .withColumns({"cohort_month": month_key("first_sale"), "age": F.greatest(months_apart("first_sale", "month"), F.lit(0))})
+        .withColumn("cohort_month", month_key("first_sale"))
+        .withColumn("age", F.greatest(months_apart("first_sale", "month"), F.lit(0)))
         .groupBy(*cohort, "age")
         .agg(total("sale_amount").alias("sales"), (-F.sum("refund_amount")).alias("refunded"))
     )
+    # The map has one entry per calendar month at most.
     cohorts = ages.groupBy(cohort).agg(
         total("sales").alias("cohort_sales"),
         F.max(F.when(F.col("refunded").isNotNull(), F.col("age")).otherwise(0)).alias("last_age"),

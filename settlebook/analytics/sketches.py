@@ -32,8 +32,9 @@ def distinct_orders(postings: DataFrame, precision_bits: int = 14) -> DataFrame:
 
 
 def order_value_quantiles(postings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per country and month, each within `rank_error` of its rank."""
-    orders = postings.where(is_sale() & F.col("order_id").isNotNull()).groupBy(*_MONTH, "order_id").agg(total().alias("value"))
+    """The median, 90th and 99th percentile of order value per country and month, to within `rank_error` in rank."""
+    sales = postings.where(is_sale() & F.col("order_id").isNotNull())
+    orders = sales.groupBy(*_MONTH, "order_id").agg(total().alias("value"))
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), math.ceil(1 / rank_error))
     return orders.groupBy(_MONTH).agg(
         F.count("*").alias("order_count"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES))

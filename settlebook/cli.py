@@ -57,15 +57,15 @@ def _close(args: argparse.Namespace) -> None:
     """Close one marketplace: summary, quantities, orders, order details and accounting import."""
     (profile,) = _profiles(args)
     period = Period(args.start, args.end)
+    if args.ledger and args.tax_files:
+        raise InputError("--tax-files goes with --settlements; a loaded ledger takes --tax-report")
     spark = build_session()
+    lookups = _lookups(spark, args, args.tax_report)
     if args.ledger:
-        if args.tax_files:
-            raise InputError("--tax-files goes with --settlements; a loaded ledger takes --tax-report")
-        lookups = _lookups(spark, args, args.tax_report)
         store = monthly_close.close(spark.read.parquet(args.ledger), lookups, profile, args.output, period)
     else:
         lines = file_close.read_folders(spark, args.settlements, args.tax_files, [profile])
-        store = file_close.close_marketplace(*lines, _lookups(spark, args, args.tax_report), profile, args.output, period)
+        store = file_close.close_marketplace(*lines, lookups, profile, args.output, period)
     monthly_close.report_totals(store).orderBy("report", "month_key").show(args.rows, truncate=False)
 
 
@@ -73,7 +73,8 @@ def _import(args: argparse.Namespace) -> None:
     """Build the accounting import of all countries straight from raw files."""
     profiles = _profiles(args)
     spark = build_session()
-    store = file_close.close_folders(spark, args.settlements, args.tax_files, _lookups(spark, args), args.output, profiles)
+    lookups = _lookups(spark, args)
+    store = file_close.close_folders(spark, args.settlements, args.tax_files, lookups, args.output, profiles)
     layout.in_report_order(store.read(monthly_close.ORDER_IMPORT)).show(args.rows, truncate=False)
 
 
@@ -110,7 +111,7 @@ def _read_profile(name: str) -> Profile:
     try:
         settings = json.loads(Path(name).read_text(encoding="utf-8"))
     except (OSError, ValueError) as error:
-        raise InputError(f"the profile {name!r} is neither {' nor '.join(built_in)} nor a JSON file: {error}") from error
+        raise InputError(f"{name!r} is neither a built-in profile nor a JSON file: {error}") from error
     if not isinstance(settings, dict) or settings.get("based_on") not in list(built_in):
         raise InputError(f'{name} must hold a JSON object whose "based_on" is {" or ".join(built_in)}')
     return built_in[settings.pop("based_on")].with_settings(settings)
@@ -172,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _raw_file_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--settlements", required=True, help="the raw settlement files, in folders such as country=CA")
-    options.add_argument("--profile", action="append", help="US, CA or a JSON file, once per country (default: US and CA)")
+    options.add_argument("--profile", action="append", help="US, CA or a JSON file; repeatable (default: US and CA)")
 
 
 def _sheet_options(options: argparse.ArgumentParser) -> None:

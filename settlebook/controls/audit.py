@@ -32,8 +32,8 @@ def unit_price_outliers(postings: DataFrame, factor: int = 3, min_lines: int = 5
     )
 
     price, median = F.col("unit_price"), F.col("median_price")
-    outliers = lookup_join(lines, medians, product, "inner").where((price > median * factor) | (price * factor < median))
-    return outliers.select(*lines.columns, "median_price").distinct()
+    is_outlier = (price > median * factor) | (price * factor < median)
+    return lookup_join(lines, medians, product, "inner").where(is_outlier).distinct()
 
 
 def monetary_unit_sample(ledger: DataFrame, sample_size: int = 200, block_bits: int = 12) -> DataFrame:

@@ -26,18 +26,17 @@ def lookup_issues(sku_mapping: DataFrame, landed_costs: DataFrame, fallback_cost
         "landed_costs": cost_entries(landed_costs),
         "fallback_costs": cost_entries(fallback_costs),
     }
-    entries = reduce(
-        DataFrame.unionByName,
-        (rows.toDF("lookup_key", "cell_value", "row_seq").withColumn("sheet", F.lit(name)) for name, rows in sheets.items()),
-    )
+    labelled = (rows.withColumn("sheet", F.lit(name)) for name, rows in sheets.items())
+    entries = reduce(DataFrame.union, labelled).toDF("lookup_key", "cell_value", "row_seq", "sheet")
     key = ["sheet", "lookup_key"]
     first_rows = entries.groupBy(key).agg(F.min("row_seq").alias("first_seq"), F.count("*").alias("entries"))
     repeated_keys = first_rows.where(F.col("entries") > 1)
 
     value = F.col("cell_value")
+    is_invalid_cost = (F.col("sheet") != "sku_mapping") & parse_cost(value).isNull()
     keyed_issues = F.array(
         F.when(F.col("row_seq") > F.col("first_seq"), "duplicate_key"),
-        F.when(value == "", "blank_value").when((F.col("sheet") != "sku_mapping") & parse_cost(value).isNull(), "invalid_cost"),
+        F.when(value == "", "blank_value").when(is_invalid_cost, "invalid_cost"),
     )
     issues = F.when(F.col("lookup_key") == "", F.lit(["blank_key"])).otherwise(keyed_issues)
     return (
@@ -48,7 +47,10 @@ def lookup_issues(sku_mapping: DataFrame, landed_costs: DataFrame, fallback_cost
 
 
 def unmapped_skus(postings: DataFrame, sku_map: DataFrame) -> DataFrame:
-    """Sold SKUs without a usable master SKU. `reason` is `blank_master`, `spelling` (case or padding) or `not_listed`."""
+    """Sold SKUs without a usable master SKU, with the sales at stake.
+
+    `reason` is `blank_master`, `not_listed`, or `spelling` if the sheet has the SKU in another case or padding.
+    """
     sold = (
         postings.where(is_sale() & F.col("sku").isNotNull())
         .groupBy("country", "sku")
@@ -87,7 +89,8 @@ def suggest_mappings(ledger: DataFrame, sku_map: DataFrame) -> DataFrame:
         .groupBy(F.col("probe").alias("text"))
         .agg(F.min(F.struct("distance", "similar_sku", "suggested_master_sku")).alias("best"))
     )
-    return unmapped.join(nearest, "text", "left").select("sku", "best.similar_sku", "best.suggested_master_sku", "best.distance")
+    suggestions = unmapped.join(nearest, "text", "left")
+    return suggestions.select("sku", "best.similar_sku", "best.suggested_master_sku", "best.distance")
 
 
 def cost_gaps(postings: DataFrame, sku_map: DataFrame, costs: DataFrame) -> DataFrame:
@@ -102,12 +105,12 @@ def cost_gaps(postings: DataFrame, sku_map: DataFrame, costs: DataFrame) -> Data
         .agg(F.sum("units").alias("units"), F.count("*").alias("months"))
     )
     is_hidden = F.col("fallback_cost") > 0
-    reason = F.when(F.col("product_cost").isNull(), "no_cost").when(is_hidden, "hidden_fallback").otherwise("not_positive")
-    hidden_cost = F.when(is_hidden, F.col("fallback_cost") * F.col("units")).cast(TOTAL_COST)
+    reason = F.when(F.col("product_cost").isNull(), "no_cost").when(is_hidden, "hidden_fallback")
+    hidden_cost = F.when(is_hidden, F.col("fallback_cost") * F.col("units")).cast(TOTAL_COST).alias("hidden_cost")
     return (
         sold.join(costs, "master_sku", "left")
         .where(F.col("product_cost").isNull() | (F.col("product_cost") <= 0))
-        .select("master_sku", reason.alias("reason"), "units", "months", hidden_cost.alias("hidden_cost"))
+        .select("master_sku", reason.otherwise("not_positive").alias("reason"), "units", "months", hidden_cost)
     )
 
 

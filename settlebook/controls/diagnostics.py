@@ -34,17 +34,15 @@ def run_diagnostics(
 ) -> DataFrame:
     """One row per `check_name` with its `row_count`, and the `amount` involved where ledger rows are counted."""
     items = item_totals(postings.where(is_item_amount()))
-    states = lookups.state_rows(tax_report)
-    counted = {
-        "items_needing_quantity": items.where(F.col("month_key").isNotNull() & F.col("principal_units").isNull()),
-        "tax_rows": tax_report,
-        "tax_state_rows": states,
-        "tax_orders": lookups.order_locations(states),
-        "mapped_skus": lookups.clean_sku_mapping(sku_mapping),
-        "landed_skus": lookups.clean_cost_sheet(landed_costs),
-        "fallback_skus": lookups.clean_cost_sheet(fallback_costs),
-    }
-    counts = [_checks(rows, {name: (F.count("*"), None)}) for name, rows in counted.items()]
+    lacks_units = F.col("month_key").isNotNull() & F.col("principal_units").isNull()
+    costs = lookups.unit_costs(landed_costs, fallback_costs)
+    counts = [
+        _counts(items, items_needing_quantity=F.count_if(lacks_units)),
+        _counts(tax_report, tax_rows=F.count("*"), tax_state_rows=F.count_if(lookups.is_state_row())),
+        _counts(lookups.order_locations(lookups.state_rows(tax_report)), tax_orders=F.count("*")),
+        _counts(lookups.clean_sku_mapping(sku_mapping), mapped_skus=F.count("*")),
+        _counts(costs, landed_skus=F.count("landed_cost"), fallback_skus=F.count("fallback_cost")),
+    ]
     return reduce(DataFrame.unionByName, counts, _ledger_checks(postings))
 
 
@@ -72,6 +70,10 @@ def _ledger_checks(postings: DataFrame) -> DataFrame:
     return _checks(files, {**checks, "files_without_dates": (F.count_if(F.col("dated_rows") == 0), None)})
 
 
+def _counts(rows: DataFrame, **counts: Column) -> DataFrame:
+    return _checks(rows, {name: (count, None) for name, count in counts.items()})
+
+
 def _checks(rows: DataFrame, checks: Mapping[str, tuple[Column, Column | None]]) -> DataFrame:
     """Aggregate `rows` once and lay out each check's count and amount as a row."""
     results = [

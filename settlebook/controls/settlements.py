@@ -15,7 +15,7 @@ from settlebook.operators.deliveries import DELIVERY_KEY, repeated_deliveries
 from settlebook.operators.postings import with_posting_day
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import ITEM_KEY, REPORT_COLUMNS, TOTAL
-from settlebook.sources.text_files import MISSING_COLUMNS
+from settlebook.sources.text_files import MISSING_COLUMNS, path_column
 from settlebook.storage.scratch import materialize
 
 
@@ -38,7 +38,12 @@ def settlement_check(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES)
     files = (
         with_posting_day(ledger, profiles)
         .groupBy("file_id")
-        .agg(F.min("settlement_id").alias("settlement_id"), F.count("*").alias("row_count"), *control_totals(), *_date_bounds())
+        .agg(
+            F.min("settlement_id").alias("settlement_id"),
+            F.count("*").alias("row_count"),
+            *control_totals(),
+            *_date_bounds(),
+        )
     )
     difference = (F.col("computed_total") - F.col("declared_total")).cast(TOTAL)
     return files.select(
@@ -53,7 +58,7 @@ def settlement_check(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES)
 def file_preflight(parsed: DataFrame) -> DataFrame:
     """For each file of `settlement_files.parse_lines`: its line counts, totals, dates and the first thing wrong."""
     is_good = F.col("reason").isNull()
-    files = parsed.groupBy("file_id").agg(
+    files = parsed.groupBy("file_id", *path_column(parsed)).agg(
         F.bool_or(F.col("reason") == MISSING_COLUMNS).alias("is_refused"),
         F.count_if(F.col("is_data_line") & is_good).alias("good_lines"),
         F.count_if(F.col("is_data_line") & ~is_good).alias("bad_lines"),
@@ -82,14 +87,12 @@ def redelivery_differences(ledger: DataFrame) -> DataFrame:
         .distinct()
     )
 
-    def role(later: str, earlier: str, sign: int) -> Column:
-        return F.struct(F.col(later).alias("file_id"), F.col(earlier).alias("previous_file_id"), F.lit(sign).alias("sign"))
-
+    # A line counts plus one against the delivery before its own, and minus one against the delivery after it.
+    roles = F.stack(F.lit(2), "file_id", "before", F.lit(1), "after", "file_id", F.lit(-1))
     comparison = [*DELIVERY_KEY, "previous_file_id"]
-    roles = F.inline(F.array(role("file_id", "before", 1), role("after", "file_id", -1)))
     surplus = F.col("surplus")
     return (
-        lines.select("settlement_id", "digest", "amount", roles)
+        lines.select("settlement_id", "digest", "amount", roles.alias("file_id", "previous_file_id", "sign"))
         .dropna(subset=comparison)
         .groupBy(*comparison, "digest")
         .agg(F.sum("sign").alias("surplus"), total(F.col("amount") * F.col("sign")).alias("amount"))
@@ -173,5 +176,7 @@ def linked_settlements(ledger: DataFrame) -> DataFrame:
         .join(components.withColumnRenamed("node", "settlement_id"), "settlement_id", "left")
         .withColumn("component", F.coalesce("component", "settlement_id"))
     )
-    groups = members.groupBy("component").agg(F.min("settlement_id").alias("group_id"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(
+        F.min("settlement_id").alias("group_id"), F.count("*").alias("group_size")
+    )
     return lookup_join(members, groups, ["component"]).select("settlement_id", "group_id", "group_size", "shared_items")

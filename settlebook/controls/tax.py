@@ -48,7 +48,10 @@ def tax_report_reconciliation(postings: DataFrame, tax_report: DataFrame) -> Dat
 
 
 def tax_rate_exceptions(postings: DataFrame, tax_locations: DataFrame) -> DataFrame:
-    """Order items whose whole-percent tax rate, before withholding, is not the commonest of their province and month."""
+    """Order items whose tax rate is not the most frequent one of their province and month.
+
+    Rates are whole percents of the discounted price, before withholding. Of equally frequent ones the lowest wins.
+    """
     rows = postings.where(F.col("component").isin([name for listed in _TAXED_COLUMNS.values() for name in listed]))
     items = item_components(rows, _TAXED_COLUMNS).where(F.col("base") > 0)
     charged = lookup_join(items, tax_locations, ["order_id"], "inner", keys_from=rows).select(
@@ -67,5 +70,4 @@ def tax_rate_exceptions(postings: DataFrame, tax_locations: DataFrame) -> DataFr
         .groupBy(place)
         .agg(F.min(F.struct("rarity", "charged_percent"))["charged_percent"].alias("usual_percent"))
     )
-    exceptions = lookup_join(charged, usual, place).where(F.col("charged_percent") != F.col("usual_percent"))
-    return exceptions.select(*charged.columns, "usual_percent")
+    return lookup_join(charged, usual, place).where(F.col("charged_percent") != F.col("usual_percent"))

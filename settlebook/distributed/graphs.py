@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
+from settlebook.distributed.sizing import measured
 from settlebook.storage.scratch import materialize
 
 
@@ -28,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = materialize(_relabel(earlier, "component", labels), "components")
+        labels = measured(_relabel(earlier, "component", labels))
     return labels
 
 
@@ -45,13 +46,13 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
         F.least(left_hash, right_hash).alias("target_hash"),
     )
     best = F.min(F.struct("target_hash", "target"))["target"]
-    return materialize(offers.groupBy("node").agg(best.alias("component")), "merges")
+    return measured(offers.groupBy("node").agg(best.alias("component")))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in `column` with its component in `labels`, where it has one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
-    labelled = lookup_join(rows, lookup, [column], is_stored=True)
+    labelled = lookup_join(rows, lookup, [column], is_measured=True)
     return labelled.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
@@ -79,7 +80,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
     """Continue each walk with the `onward` walk that starts where it ends. Without one it has ended."""
     lookup = onward.select(F.col("node").alias("end"), F.struct("end", "hops", "has_ended").alias("onward"))
-    return lookup_join(walks, lookup, ["end"], is_stored=True).select(
+    return lookup_join(walks, lookup, ["end"], is_measured=True).select(
         "node",
         F.coalesce("onward.end", "end").alias("end"),
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),

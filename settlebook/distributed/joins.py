@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.distributed.sizing import fits_broadcast, shuffle_partitions
-from settlebook.storage.scratch import materialize
+from settlebook.distributed.sizing import fits_broadcast, measured, shuffle_partitions
 
 # No key below this share of the rows is salted, so at most 1,000 are. Adaptive execution splits lesser skew.
 _MIN_HOT_SHARE = 0.001
@@ -19,13 +18,12 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
-    is_stored: bool = False,
+    is_measured: bool = False,
 ) -> DataFrame:
     """Append the columns of a `lookup` with one row per key to `rows`, without sending a common key to one task.
 
-    A lookup within the session's broadcast limit is broadcast. If its estimated size is over the limit,
-    it is written to scratch space and measured, since the estimate after a filter or an aggregation is
-    far too high. One that really is larger is joined by shuffle, with the most common keys salted.
+    The lookup is broadcast if its measured size is within the session's limit. A larger one is joined by
+    shuffle, with the most common keys salted; finding those takes one pass over the key columns.
 
     Args:
         rows: The large side.
@@ -34,10 +32,10 @@ def lookup_join(
         how: `left` or `inner`.
         keys_from: A table with about the same spread of keys as `rows` that is cheaper to scan for the
             common ones, such as the ledger that `rows` were aggregated from.
-        is_stored: `lookup` is read straight from files, so its size is already known.
+        is_measured: `lookup` comes from `measured` or straight from files, so it need not be copied.
     """
-    if not is_stored and not fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
+    if not is_measured:
+        lookup = measured(lookup)
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(on), how)
     else:

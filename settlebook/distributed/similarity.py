@@ -47,9 +47,9 @@ def near_matches(probes: DataFrame, known: DataFrame, max_bucket: int = 32) -> D
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, meetings, _confirm(probes, known))
 
-        known = lookup_join(known, crowded, ["bucket"], is_stored=True)
+        known = lookup_join(known, crowded, ["bucket"], is_measured=True)
         meetings.append(_confirm(probes, known.where(F.col("size").isNull())))
-        probes = _halve_masks(lookup_join(probes, crowded, ["bucket"], "inner", is_stored=True))
+        probes = _halve_masks(lookup_join(probes, crowded, ["bucket"], "inner", is_measured=True))
         known = _halve_masks(known.where(F.col("size").isNotNull()))
         blocks *= 2
 

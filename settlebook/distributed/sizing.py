@@ -1,7 +1,9 @@
-"""What Spark knows about the size of a table before computing it."""
+"""Finding out how large a table is before deciding how to join or store it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlebook.storage.scratch import materialize
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size statistic: the size of the files for a plain scan, a generous guess for anything else."""
@@ -14,6 +16,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """`lookup` itself if it is surely small, else a scratch copy, whose real size Spark knows.
+
+    Estimates after a filter or an aggregation are far too high, so the copy can often be broadcast after
+    all. If not, it still lets adaptive execution split the skewed partitions of a join, which it does not
+    do when one side comes straight from an aggregation on the join key.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from settlebook.schemas import TOTAL, UNIT_COST
 
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Longer exponents give no usable cost either, and expanding one could take minutes.
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
 
 
 def total(amount: Column | str = "amount", where: Column | None = None) -> Column:
@@ -61,8 +62,8 @@ def percent_text(part: Column, whole: Column) -> Column:
 
 
 def ratio(part: Column, whole: Column) -> Column:
-    """`part / whole` as a double; null when `whole` is 0 or null."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    """`part / whole` as a double; null when `whole` is 0 or null. Adding 0 turns a negative zero into a plain one."""
+    return F.try_divide(part.cast("double"), whole.cast("double")) + 0.0
 
 
 def parse_cost(text: Column) -> Column:

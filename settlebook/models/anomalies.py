@@ -29,12 +29,13 @@ def unusual_settlements(postings: DataFrame, history_length: int = 26, min_histo
     usual may stray further by chance and is scored down accordingly. With fewer than `min_history`
     earlier settlements there is no score, and the settlement ranks last.
     """
-    shares = [f"{part}_share" for part in PARTS]
-    recent = Window.partitionBy("store_code").orderBy(F.asc_nulls_last("last_day"), "settlement_id")
+    figures = ["line_count", *(f"{part}_share" for part in PARTS)]
+    # The window holds one row per payout of a store: a few dozen a year, whatever the store sells.
+    in_order = Window.partitionBy("store_code").orderBy(F.asc_nulls_last("last_day"), "settlement_id")
+    history = F.collect_list(F.struct(*figures)).over(in_order.rowsBetween(-history_length, -1))
+    medians = F.struct(*(_median(F.col(f"history.{name}")).alias(name) for name in figures))
     settlements = _mixes(postings)
-    compared = settlements.withColumn(
-        "history", F.collect_list(F.struct("line_count", *shares)).over(recent.rowsBetween(-history_length, -1))
-    ).withColumn("usual", F.struct(*(_median(F.col(f"history.{name}")).alias(name) for name in ("line_count", *shares))))
+    compared = settlements.withColumn("history", history).withColumn("usual", medians)
 
     def deviation(part: str) -> Column:
         usual = F.col(f"usual.{part}_share")

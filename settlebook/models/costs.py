@@ -55,4 +55,5 @@ def estimate_costs(
     else:
         predicted = LinearRegression(solver="normal", regParam=0.005).fit(examples).transform(products)
     log_ratio = F.greatest(F.least("prediction", F.lit(_MAX_LOG_RATIO)), F.lit(-_MAX_LOG_RATIO))
-    return predicted.select("master_sku", "subset", "known_cost", F.exp(F.col("log_price") + log_ratio).alias("estimated_cost"))
+    estimate = F.exp(F.col("log_price") + log_ratio)
+    return predicted.select("master_sku", "subset", "known_cost", estimate.alias("estimated_cost"))

@@ -37,7 +37,8 @@ def demand_forecast(postings: DataFrame, sku_map: DataFrame, month: date) -> Dat
         .groupBy("country", months_apart("posting_day", F.lit(month)).alias("age"), "sku")
         .agg(total_units().alias("units"), F.count_if(F.col("quantity_purchased") > 0).alias("lines"))
     )
-    months = materialize(roll_up_to_master(per_sku, sku_map.where(F.col("master_sku") != ""), ["country", "age"]), "demand")
+    usable_mappings = sku_map.where(F.col("master_sku") != "")
+    months = materialize(roll_up_to_master(per_sku, usable_mappings, ["country", "age"]), "demand")
 
     age = F.col("age")
     weights = _line_weights(months)
@@ -53,15 +54,16 @@ def demand_forecast(postings: DataFrame, sku_map: DataFrame, month: date) -> Dat
         )
         .where(F.col("oldest") > _TARGET)
     )
+    forecast = _forecast(_TARGET, *_best_settings(products))
+    return products.select("country", "master_sku", "previous_units", "actual_units", forecast.alias("forecast_units"))
 
+
+def _best_settings(products: DataFrame) -> tuple[float, float]:
+    """The decay and allowance with the least absolute error on the last known month; of equals, the first listed."""
     choices = list(product(_DECAYS, _ALLOWANCES))
-    errors = products.agg(
-        *(F.sum(F.abs(_forecast(_LAST_KNOWN, *choice) - F.col("previous_units"))) for choice in choices)
-    ).first()
-    best = min(choices, key=lambda choice: round(errors[choices.index(choice)] or 0, 6))
-    return products.select(
-        "country", "master_sku", "previous_units", "actual_units", _forecast(_TARGET, *best).alias("forecast_units")
-    )
+    misses = (F.abs(_forecast(_LAST_KNOWN, *choice) - F.col("previous_units")) for choice in choices)
+    errors = products.agg(*(F.round(F.coalesce(F.sum(miss), F.lit(0)), 3) for miss in misses)).first()
+    return choices[errors.index(min(errors))]
 
 
 def _line_weights(months: DataFrame) -> DataFrame:

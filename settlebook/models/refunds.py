@@ -84,7 +84,8 @@ def _fit(settled: DataFrame) -> LogisticRegressionModel:
         F.count("*").alias("weight")
     )
     # Half a case of each outcome keeps the fit defined for a ledger that lacks one of them.
-    prior = settled.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight"))
+    outcomes = settled.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.select(F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight"))
     cases = cases.unionByName(prior, allowMissingColumns=True).fillna(0.0, _NUMBERS)
     return LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4).fit(with_features(cases, _NUMBERS, _LABELS))
 

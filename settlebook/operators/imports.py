@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.distributed.sizing import measured
 from settlebook.functions.dates import clipped_month, month_start
 from settlebook.functions.money import divide_half_even, total, total_units
 from settlebook.functions.rules import SHIPPING_SKU, by_country, is_shipping_sku
@@ -76,7 +77,7 @@ def shipping_by_tax_code(ledger: DataFrame, tax_locations: DataFrame | None, pro
 def sku_totals(items: DataFrame, sku_map: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Sum items per channel SKU and only then add the `master_sku`, so a best seller is a few rows in the join."""
     per_sku = _with_book_code(items).groupBy(*scope, *_BOOK_KEY, "sku").agg(*_sums())
-    return per_sku.join(sku_map.select("sku", "master_sku"), "sku", "left")
+    return per_sku.join(measured(sku_map.select("sku", "master_sku")), "sku", "left")
 
 
 def line_totals(details: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +113,7 @@ def price_lines(lines: DataFrame, costs: DataFrame, profiles: Sequence[Profile]
     rate = F.when(quantity > 0, divide_half_even(F.col("total_amount"), quantity)).otherwise(0)
     return (
         lines.withColumn("total_qty", F.when(F.col("is_shipping_line"), 1).otherwise(quantity))
-        .join(costs.select("master_sku", "product_cost"), "master_sku", "left")
+        .join(measured(costs.select("master_sku", "product_cost")), "master_sku", "left")
         .select(
             *lines.columns,
             rate.cast(TOTAL).alias("product_rate"),

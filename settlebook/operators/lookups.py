@@ -117,31 +117,31 @@ def check_cost_sheets(landed_costs: DataFrame, fallback_costs: DataFrame) -> Non
             raise InputError(f"{what} lists no SKU")
 
 
-def clean_cost_sheet(sheet: DataFrame) -> DataFrame:
-    """One `cost` per `master_sku`, with the `row_seq` it came from. A blank or invalid cell costs 0."""
-    cost = F.coalesce(parse_cost(F.col("cell")), F.lit(0)).cast(UNIT_COST)
-    entries = cost_entries(sheet).where(F.col("master_sku") != "").withColumn("cost", cost)
-    return latest_entries(entries, "master_sku", "cost")
-
-
 def unit_costs(landed_costs: DataFrame, fallback_costs: DataFrame) -> DataFrame:
     """Per `master_sku` of either sheet: both costs, the `product_cost` to book, its `cost_source` and `row_seq`.
 
-    A landed entry wins even when it is 0, and the shipping SKU never has a cost.
+    A blank or invalid cell costs 0. A landed entry wins even then, and the shipping SKU never has a cost.
     """
-    landed = clean_cost_sheet(landed_costs).toDF("master_sku", "landed_cost", "landed_row")
-    fallback = clean_cost_sheet(fallback_costs).toDF("master_sku", "fallback_cost", "fallback_row")
+    landed = _priced_entries(landed_costs).toDF("master_sku", "landed_cost", "landed_row")
+    fallback = _priced_entries(fallback_costs).toDF("master_sku", "fallback_cost", "fallback_row")
+    latest = (
+        landed.unionByName(fallback, allowMissingColumns=True)
+        .groupBy("master_sku")
+        .agg(
+            F.max_by("landed_cost", "landed_row").alias("landed_cost"),
+            F.max_by("fallback_cost", "fallback_row").alias("fallback_cost"),
+            F.coalesce(F.max("landed_row"), F.max("fallback_row")).alias("row_seq"),
+        )
+    )
     is_shipping = is_shipping_sku("master_sku")
     cost = F.when(is_shipping, 0).otherwise(F.coalesce("landed_cost", "fallback_cost"))
     source = F.when(is_shipping, "shipping").when(F.col("landed_cost").isNotNull(), "landed").otherwise("fallback")
-    return landed.join(fallback, "master_sku", "full").select(
-        "master_sku",
-        "landed_cost",
-        "fallback_cost",
-        cost.cast(UNIT_COST).alias("product_cost"),
-        source.alias("cost_source"),
-        F.coalesce("landed_row", "fallback_row").alias("row_seq"),
-    )
+    return latest.withColumns({"product_cost": cost.cast(UNIT_COST), "cost_source": source})
+
+
+def _priced_entries(sheet: DataFrame) -> DataFrame:
+    cost = F.coalesce(parse_cost(F.col("cell")), F.lit(0)).cast(UNIT_COST)
+    return cost_entries(sheet).where(F.col("master_sku") != "").select("master_sku", cost, "row_seq")
 
 
 def is_state_row() -> Column:
@@ -157,7 +157,8 @@ def state_rows(tax_report: DataFrame) -> DataFrame:
 
 def location_entries(states: DataFrame) -> DataFrame:
     """The `state_rows` that name both an order and a place, as stripped `order_id`, `tax_location` and `row_seq`."""
-    entries = states.select(_cell("order_id").alias("order_id"), _cell("jurisdiction_name").alias("tax_location"), "row_seq")
+    order_id, location = _cell("order_id").alias("order_id"), _cell("jurisdiction_name").alias("tax_location")
+    entries = states.select(order_id, location, "row_seq")
     return entries.where((F.col("order_id") != "") & (F.col("tax_location") != ""))
 
 

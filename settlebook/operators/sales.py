@@ -8,7 +8,9 @@ from settlebook.functions.money import sums_of_other_columns, total, total_units
 from settlebook.functions.rows import is_sale
 
 
-def master_sku_sales(postings: DataFrame, sku_map: DataFrame, by: Sequence[str] = ("country", "month_key")) -> DataFrame:
+def master_sku_sales(
+    postings: DataFrame, sku_map: DataFrame, by: Sequence[str] = ("country", "month_key")
+) -> DataFrame:
     """`units` and `sales` of the sale rows per `master_sku` and the columns in `by`. Unmapped SKUs are left out."""
     per_sku = postings.where(is_sale()).groupBy(*by, "sku").agg(total_units().alias("units"), total().alias("sales"))
     return roll_up_to_master(per_sku, sku_map, by)

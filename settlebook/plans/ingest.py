@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.operators.lookups import is_state_row
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import TAX_REPORT_COLUMNS
 from settlebook.sources import settlement_files, tax_files, text_files
-from settlebook.distributed.concurrent import side_by_side
-from settlebook.storage.scratch import materialize
 from settlebook.storage.partitions import PartitionTest, everything
+from settlebook.storage.scratch import materialize
 from settlebook.storage.store import StagedWrite, Store
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,8 @@ SETTLEMENT_REJECTS = "settlement_rejects"
 TAX_STATE_ROWS = "tax_state_rows"
 TAX_REJECTS = "tax_rejects"
 
+_LINE_LAYOUT = ("record_type", "country", "month_key")
+
 
 def load_settlement_files(lines: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES) -> Store:
     """Publish the parsed `lines` of settlement files, from a table or `settlement_files.read_lines`.
@@ -40,7 +42,7 @@ def stage_settlement_files(
 ) -> StagedWrite:
     """Parse and write in one pass. Postings, summary rows and the quarantine each get folders of their own."""
     parsed = settlement_files.parse_lines(lines, profiles)
-    return store.stage(SETTLEMENT_LINES, parsed, partition_by=["record_type", "country", "month_key"], replaces=replaces)
+    return store.stage(SETTLEMENT_LINES, parsed, partition_by=_LINE_LAYOUT, replaces=replaces)
 
 
 def stored_ledger(store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.functions.money import total
 from settlebook.operators import details, imports, layout, summary
 from settlebook.operators.items import AMOUNT_COLUMNS
@@ -14,9 +15,8 @@ from settlebook.operators.postings import postings_of
 from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import Profile
 from settlebook.schemas import ITEM_KEY, TOTAL
-from settlebook.distributed.concurrent import side_by_side
-from settlebook.storage.scratch import checkpoint
 from settlebook.storage.partitions import BY_MONTH, months_of
+from settlebook.storage.scratch import checkpoint
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.validation import InputError
 
@@ -57,7 +57,9 @@ def stage_reports(
     return [write for staged in side_by_side(store.spark, *steps) for write in staged]
 
 
-def close_import(ledger: DataFrame, lookups: Lookups, profile: Profile, output: str, period: Period = ALL_TIME) -> Store:
+def close_import(
+    ledger: DataFrame, lookups: Lookups, profile: Profile, output: str, period: Period = ALL_TIME
+) -> Store:
     """Publish only the import, with the days that each line covers. Stored months outside `period` stay as they are."""
     store = open_books(ledger.sparkSession, profile, output)
     lines = imports.with_period_bounds(imports.order_import(ledger, lookups, [profile], period), period)

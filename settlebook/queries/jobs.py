@@ -56,7 +56,8 @@ def close_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_file_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate accounting import for every settlement file, so that each payout can be booked on its own."""
     inputs = Inputs(spark, data_dir)
-    store = file_close.close_each_file(inputs.ledger, inputs.lookups(with_tax_report=True), scratch_path(spark, "close"))
+    lookups = inputs.lookups(with_tax_report=True)
+    store = file_close.close_each_file(inputs.ledger, lookups, scratch_path(spark, "close"))
     return file_close.FILE_IMPORTS.read(store)
 
 
@@ -87,7 +88,7 @@ def incremental_close(spark: SparkSession, data_dir: str, cutoffs: tuple[date, .
 
 
 def mapping_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the US order details under each SKU's first mapping, apply the later ones, and list the items that moved."""
+    """Store the US order details under each SKU's first mapping, apply the later ones, and list what moved."""
     inputs = Inputs(spark, data_dir)
     output = scratch_path(spark, "details")
     first_mapping, corrections = incremental.split_corrections(inputs.sku_mapping)

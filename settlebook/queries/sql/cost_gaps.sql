@@ -1,7 +1,8 @@
 -- uses: mapped_postings, unit_costs
 SELECT
     master_sku,
-    CASE WHEN cost_source IS NULL THEN 'no_cost' WHEN fallback_cost > 0 THEN 'hidden_fallback' ELSE 'not_positive' END AS reason,
+    CASE WHEN cost_source IS NULL THEN 'no_cost' WHEN fallback_cost > 0 THEN 'hidden_fallback'
+         ELSE 'not_positive' END AS reason,
     units,
     months,
     if(reason = 'hidden_fallback', fallback_cost * units::DECIMAL(20, 0), NULL)::DECIMAL(38, 6) AS hidden_cost

@@ -9,4 +9,5 @@ SELECT
     (a * 1.05)::DECIMAL(22, 4) AS total_shipping,
     if(a <> 0, 0.1::DOUBLE, NULL) AS tax_rate
 FROM (SELECT *, amount::DECIMAL(22, 4) AS a FROM postings)
-WHERE country = 'US' AND is_home AND transaction_type = 'Order' AND amount_type IN ('ItemPrice', 'ItemWithheldTax', 'Promotion')
+WHERE country = 'US' AND is_home AND transaction_type = 'Order'
+  AND amount_type IN ('ItemPrice', 'ItemWithheldTax', 'Promotion')

@@ -10,7 +10,8 @@ priced AS (
     SELECT
         *,
         (abs(money) * 100)::HUGEINT AS n,
-        if(units > 0, sign(money) * ((2 * n + units) // (2 * units) - (2 * n % (4 * units) = units)::INT), 0) AS rate_cents,
+        if(units > 0, sign(money) * ((2 * n + units) // (2 * units) - (2 * n % (4 * units) = units)::INT), 0)
+            AS rate_cents,
         if(lower(master_sku) = 'shipping', 0, coalesce(product_cost, default_cost))::DECIMAL(18, 6) AS cost
     FROM products
     JOIN (SELECT DISTINCT country, default_cost FROM close_rows) USING (country)

@@ -12,7 +12,8 @@ WITH deliveries AS (
 )
 SELECT
     settlement_id,
-    CASE WHEN NOT is_new THEN 'kept' WHEN bool_and(is_new) OVER (PARTITION BY settlement_id) THEN 'added' ELSE 'replaced' END
+    CASE WHEN NOT is_new THEN 'kept' WHEN bool_and(is_new) OVER (PARTITION BY settlement_id) THEN 'added'
+         ELSE 'replaced' END
         AS outcome,
     file_id, row_count, amount
 FROM deliveries

@@ -11,4 +11,5 @@ FROM (
     WHERE day IS NOT NULL AND amount_type NOT IN ('ItemPrice', 'ItemWithheldTax', 'Promotion', 'Tax')
     GROUP BY ALL
 ) AS expenses
-LEFT JOIN (SELECT country, month_key, sum(amount) AS sales FROM postings WHERE is_sale GROUP BY ALL) USING (country, month_key)
+LEFT JOIN (SELECT country, month_key, sum(amount) AS sales FROM postings WHERE is_sale GROUP BY ALL)
+    USING (country, month_key)

@@ -9,7 +9,8 @@ WITH claims AS (
         GROUP BY ALL
     )
     LEFT JOIN (
-        SELECT store_code, month_key, sum(amount) AS overhead FROM postings WHERE order_id IS NULL AND sku IS NULL GROUP BY ALL
+        SELECT store_code, month_key, sum(amount) AS overhead
+        FROM postings WHERE order_id IS NULL AND sku IS NULL GROUP BY ALL
     ) USING (store_code, month_key)
     WHERE sales > 0
 ),
@@ -19,5 +20,6 @@ shares AS (
     FROM claims
 )
 SELECT store_code, month_key, sku, sales,
-       ((sign(cents) * (claim // whole + (place <= left_over)::INT))::DECIMAL(28, 0) * 0.01)::DECIMAL(28, 2) AS allocated
+       ((sign(cents) * (claim // whole + (place <= left_over)::INT))::DECIMAL(28, 0) * 0.01)
+           ::DECIMAL(28, 2) AS allocated
 FROM shares

@@ -18,7 +18,8 @@ SELECT
                            'LowValueGoodsTax-Principal:ItemWithheldTax') THEN 'product_tax'
         WHEN component IN ('Shipping:ItemPrice', 'Shipping:Promotion') THEN 'shipping'
         WHEN component IN ('GiftWrap:ItemPrice', 'GiftWrap:Promotion') THEN 'giftwrap'
-        WHEN component IN ('GiftWrapTax:ItemPrice', 'MarketplaceFacilitatorTax-Other:ItemWithheldTax') THEN 'giftwrap_tax'
+        WHEN component IN ('GiftWrapTax:ItemPrice', 'MarketplaceFacilitatorTax-Other:ItemWithheldTax')
+            THEN 'giftwrap_tax'
         WHEN country = 'CA' AND component IN ('ShippingTax:ItemPrice', 'Shipping:Tax',
                                               'MarketplaceFacilitatorTax-Shipping:ItemWithheldTax') THEN 'shipping_tax'
     END AS measure

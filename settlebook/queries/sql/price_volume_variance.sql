@@ -11,7 +11,8 @@ compared AS (
         this.* EXCLUDE (month_no), previous.units AS previous_units, previous.sales AS previous_sales,
         (this.units - previous.units) * (previous.sales * 100)::HUGEINT AS n,
         previous.units::HUGEINT AS d,
-        ((sign(n) * ((2 * abs(n) + d) // (2 * d) - (2 * abs(n) % (4 * d) = d)::INT))::DECIMAL(28, 0) * 0.01)::DECIMAL(28, 2)
+        ((sign(n) * ((2 * abs(n) + d) // (2 * d) - (2 * abs(n) % (4 * d) = d)::INT))::DECIMAL(28, 0) * 0.01)
+            ::DECIMAL(28, 2)
             AS volume_effect
     FROM months AS this
     JOIN months AS previous USING (country, master_sku)

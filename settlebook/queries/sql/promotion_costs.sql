@@ -8,10 +8,13 @@ SELECT
     max(latest) AS last_day
 FROM (
     SELECT country, order_id, coalesce(promotion_id, '') AS promotion_id, sum(amount) AS given,
-           sum(if(amount_description = 'Shipping', amount, 0)) AS given_on_shipping, min(day) AS earliest, max(day) AS latest
+           sum(if(amount_description = 'Shipping',
+           amount, 0)) AS given_on_shipping, min(day) AS earliest, max(day) AS latest
     FROM postings
-    WHERE day IS NOT NULL AND is_home AND transaction_type = 'Order' AND order_id IS NOT NULL AND amount_type = 'Promotion'
+    WHERE day IS NOT NULL AND is_home AND transaction_type = 'Order' AND order_id IS NOT NULL
+      AND amount_type = 'Promotion'
     GROUP BY ALL
 )
-LEFT JOIN (SELECT country, order_id, sum(amount) AS sales FROM postings WHERE is_sale GROUP BY ALL) USING (country, order_id)
+LEFT JOIN (SELECT country, order_id, sum(amount) AS sales FROM postings WHERE is_sale GROUP BY ALL)
+    USING (country, order_id)
 GROUP BY ALL

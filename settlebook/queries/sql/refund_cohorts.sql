@@ -20,7 +20,8 @@ ages AS (
         USING (country, cohort_month)
 )
 SELECT
-    country, cohort_month, months_after::INT AS months_after, cohort_sales, coalesce(money, 0)::DECIMAL(28, 2) AS refunded,
+    country, cohort_month, months_after::INT AS months_after, cohort_sales,
+    coalesce(money, 0)::DECIMAL(28, 2) AS refunded,
     sum(coalesce(money, 0)) OVER (PARTITION BY country, cohort_month ORDER BY ages.months_after)::DOUBLE
         / nullif(cohort_sales, 0)::DOUBLE AS cumulative_rate
 FROM ages

@@ -5,7 +5,8 @@ WITH refunds AS (
     LEFT JOIN clean_sku_mapping USING (sku)
     LEFT JOIN order_tax_codes USING (order_id)
 )
-SELECT country, month_key, master_sku, tax_code, false AS is_shipping_line, sum(total_amount)::DECIMAL(28, 2) AS total_amount
+SELECT country, month_key, master_sku, tax_code, false AS is_shipping_line,
+       sum(total_amount)::DECIMAL(28, 2) AS total_amount
 FROM refunds
 WHERE master_sku IS NOT NULL
 GROUP BY country, month_key, master_sku, tax_code

@@ -11,4 +11,5 @@ SELECT
     refund.month_key <> sale.month_key AS crosses_month
 FROM (SELECT * FROM days WHERE transaction_type = 'Refund') AS refund
 ASOF LEFT JOIN (SELECT * FROM days WHERE transaction_type = 'Order') AS sale
-    ON refund.country = sale.country AND refund.order_id = sale.order_id AND refund.sku = sale.sku AND refund.day >= sale.day
+    ON refund.country = sale.country AND refund.order_id = sale.order_id AND refund.sku = sale.sku
+       AND refund.day >= sale.day

@@ -11,7 +11,8 @@ FROM (
     UNION ALL SELECT 'order_rows_lost', count(*), sum(amount) FROM lost WHERE transaction_type = 'Order'
     UNION ALL SELECT 'refund_rows_lost', count(*), sum(amount) FROM lost WHERE transaction_type = 'Refund'
 )
-UNION ALL SELECT 'files_without_dates', count(*), NULL FROM (SELECT file_id FROM postings GROUP BY ALL HAVING count(day) = 0)
+UNION ALL SELECT 'files_without_dates', count(*), NULL
+    FROM (SELECT file_id FROM postings GROUP BY ALL HAVING count(day) = 0)
 UNION ALL SELECT 'items_needing_quantity', count(*), NULL FROM recovered_quantities
 UNION ALL SELECT 'tax_rows', count(*), NULL FROM tax_report
 UNION ALL SELECT 'tax_state_rows', count(*), NULL FROM tax_report_state_rows

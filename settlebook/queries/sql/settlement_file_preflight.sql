@@ -12,7 +12,8 @@ good AS (
 )
 SELECT
     file_id,
-    CASE WHEN is_refused THEN 'refused' WHEN min_date IS NULL THEN 'no_dates' WHEN declared_total IS NULL THEN 'no_total'
+    CASE WHEN is_refused THEN 'refused' WHEN min_date IS NULL THEN 'no_dates'
+         WHEN declared_total IS NULL THEN 'no_total'
          WHEN declared_total <> money THEN 'unbalanced' ELSE 'ok' END AS status,
     coalesce(lines, 0) AS good_lines,
     data_lines - good_lines AS bad_lines,

@@ -32,7 +32,8 @@ SELECT
     line_no > 1 AND text <> '' AS is_data,
     len(fields) = len(names) AS has_all_fields,
     list_sort(
-        [name FOR name IN ['total_amount', 'amount'] IF NOT regexp_full_match(cell[name], '-?[0-9]{1,16}(\.[0-9]{1,2})?')]
+        [name FOR name IN ['total_amount', 'amount']
+         IF NOT regexp_full_match(cell[name], '-?[0-9]{1,16}(\.[0-9]{1,2})?')]
         || [name FOR name IN ['settlement_id', 'order_item_code', 'quantity_purchased']
             IF NOT regexp_full_match(cell[name], '-?[0-9]{1,18}(\.0)?')]
     ) AS malformed

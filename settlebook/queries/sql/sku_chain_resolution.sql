@@ -5,7 +5,8 @@ visited(sku, name) AS (
     UNION
     SELECT sku, next FROM visited JOIN steps USING (name)
 )
-SELECT sku, master_sku, final_sku, if(final_sku IS NULL, NULL, names - 1)::INT AS hops, final_sku IS NULL AS ends_in_loop
+SELECT sku, master_sku, final_sku, if(final_sku IS NULL, NULL, names - 1)::INT AS hops,
+       final_sku IS NULL AS ends_in_loop
 FROM (
     SELECT sku, max(name) FILTER (next IS NULL) AS final_sku, count(*) AS names
     FROM visited

@@ -2,7 +2,8 @@
 WITH RECURSIVE links AS (
     SELECT lookup_key AS name, cell_value AS other
     FROM sheet_entries
-    WHERE sheet = 'sku_mapping' AND lower(lookup_key) NOT IN ('', 'shipping') AND lower(cell_value) NOT IN ('', 'shipping')
+    WHERE sheet = 'sku_mapping' AND lower(lookup_key) NOT IN ('', 'shipping')
+          AND lower(cell_value) NOT IN ('', 'shipping')
 ),
 both_ways AS (SELECT name, other FROM links UNION SELECT other, name FROM links),
 reach(sku, name) AS (

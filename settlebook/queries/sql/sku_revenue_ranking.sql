@@ -13,6 +13,7 @@ WITH ranked AS (
 )
 SELECT
     country, master_sku, sales, sales_rank, reached::DOUBLE / whole::DOUBLE AS cumulative_share,
-    CASE WHEN (reached - sales) * 100 < whole * 80 THEN 'A' WHEN (reached - sales) * 100 < whole * 95 THEN 'B' ELSE 'C' END
+    CASE WHEN (reached - sales) * 100 < whole * 80 THEN 'A' WHEN (reached - sales) * 100 < whole * 95 THEN 'B'
+         ELSE 'C' END
         AS abc_class
 FROM ranked

@@ -10,7 +10,8 @@ WITH unmapped AS (
 candidates AS (SELECT sku, master_sku, lower(sku) AS text FROM clean_sku_mapping WHERE master_sku <> ''),
 wide AS (
     SELECT coalesce(string_agg(DISTINCT letter, '' ORDER BY letter), '') AS letters
-    FROM (SELECT unnest(string_split(text, '')) AS letter FROM (SELECT text FROM unmapped UNION SELECT text FROM candidates))
+    FROM (SELECT unnest(string_split(text, '')) AS letter
+        FROM (SELECT text FROM unmapped UNION SELECT text FROM candidates))
     WHERE unicode(letter) > 127
 ),
 spare AS (

@@ -9,7 +9,8 @@ FROM (
         sum(if(is_tax AND transaction_type = 'Refund', amount, 0))::DECIMAL(28, 2) AS refunded,
         sum(if(amount_type = 'ItemWithheldTax', amount, 0))::DECIMAL(28, 2) AS withheld
     FROM (
-        SELECT *, component IN ('Tax:ItemPrice', 'ShippingTax:ItemPrice', 'GiftWrapTax:ItemPrice', 'Shipping:Tax') AS is_tax
+        SELECT *, component IN ('Tax:ItemPrice', 'ShippingTax:ItemPrice', 'GiftWrapTax:ItemPrice', 'Shipping:Tax')
+            AS is_tax
         FROM postings
         WHERE country = 'CA' AND day IS NOT NULL AND is_home AND transaction_type IN ('Order', 'Refund')
     )

@@ -7,7 +7,8 @@ SELECT
 FROM (
     SELECT
         order_id,
-        sum(if(component IN ('Tax:ItemPrice', 'ShippingTax:ItemPrice', 'GiftWrapTax:ItemPrice', 'Shipping:Tax'), amount, 0))
+        sum(if(component IN ('Tax:ItemPrice', 'ShippingTax:ItemPrice', 'GiftWrapTax:ItemPrice', 'Shipping:Tax'),
+               amount, 0))
             ::DECIMAL(28, 2) AS ledger_tax
     FROM postings
     WHERE country = 'CA' AND is_home AND transaction_type = 'Order' AND order_id IS NOT NULL

@@ -4,7 +4,8 @@ SELECT
     sku,
     CASE
         WHEN master_sku = '' THEN 'blank_master'
-        WHEN lower(trim(sku, (SELECT chars FROM white_space))) IN (SELECT lower(sku) FROM clean_sku_mapping) THEN 'spelling'
+        WHEN lower(trim(sku, (SELECT chars FROM white_space))) IN (SELECT lower(sku) FROM clean_sku_mapping)
+            THEN 'spelling'
         ELSE 'not_listed'
     END AS reason,
     row_count, units, sales, first_day, last_day

@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, folder: str, profiles: Sequence[Profile] = P
 
 
 def label_lines(scan: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
-    """Turn a text scan into `file_id`, `line_no`, `store_code`, `country` and `raw_line`.
+    """Turn a text scan into `file_id`, `line_no`, `store_code`, `country`, `raw_line` and `source_file`.
 
     A report does not say whose it is; folders named like `country=CA` and `store_code=north` on its path
     do. Without them the value is '', except that a run with a single profile assumes its country.
@@ -47,6 +47,7 @@ def label_lines(scan: DataFrame, profiles: Sequence[Profile] = PROFILES) -> Data
         or_empty(text_files.folder_label("store_code")).alias("store_code"),
         F.coalesce(text_files.folder_label("country"), F.lit(country)).alias("country"),
         "raw_line",
+        "source_file",
     )
 
 
@@ -67,7 +68,8 @@ def parse_lines(lines: DataFrame, profiles: Sequence[Profile] = PROFILES) -> Dat
     judged = _with_verdict(laid_out).withColumns(
         {"fields": F.when(is_good, F.col("fields")), "raw_line": F.when(is_quarantined, F.col("raw_line"))}
     )
-    typed = judged.select(*ORIGIN_COLUMNS, *map(_typed, names), "is_data_line", "reason", "detail", "raw_line")
+    origin = [*ORIGIN_COLUMNS, *text_files.path_column(lines)]
+    typed = judged.select(*origin, *map(_typed, names), "is_data_line", "reason", "detail", "raw_line")
     record_type = F.when(is_quarantined, QUARANTINE).when(~is_good, SKIPPED).when(is_summary(), SUMMARY)
     return with_posting_day(typed.withColumn("record_type", record_type.otherwise(POSTING)), profiles)
 

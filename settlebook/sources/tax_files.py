@@ -18,8 +18,8 @@ _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_id`, `line_no` and `raw_line` of the UTF-8 tax report files below `folder`."""
-    return text_files.number_lines(text_files.scan_text(spark, folder)).select("file_id", "line_no", "raw_line")
+    """`file_id`, `line_no`, `raw_line` and `source_file` of one UTF-8 tax report or of all below a folder."""
+    return text_files.number_lines(text_files.scan_text(spark, folder))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return laid_out.withColumns({"reason": reason, "detail": missing}).select(
         "file_id",
         "line_no",
+        *text_files.path_column(lines),
         *(F.when(is_good, value).alias(name) for name, value in values.items()),
         "is_data_line",
         "reason",

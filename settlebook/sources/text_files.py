@@ -32,7 +32,8 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`scan_text` as a stream of the files that land below `folder`. A file is never divided between batches."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
+    # By default Spark skips files a week older than the newest, and a file that is moved here keeps its old date.
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return with_origin(reader.text(folder)).withColumnRenamed("value", "raw_line")
@@ -78,6 +79,11 @@ def _file_id() -> Column:
     return F.when(is_unique, preferred).otherwise(substitute)
 
 
+def path_column(lines: DataFrame) -> list[str]:
+    """`source_file` if the lines were read from a folder, so that findings can name the file; else nothing."""
+    return ["source_file"] if "source_file" in lines.columns else []
+
+
 def folder_label(name: str) -> Column:
     """The value of a `<name>=<value>` folder on the path of the line's file; null without one."""
     return or_null(F.regexp_extract(_decoded_path(), f"/{name}=([^/]*)/", 1))
@@ -140,7 +146,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
     raw_line = F.when(F.col("line_no") == line_no, F.col("raw_line"))
     return (
         parsed.where(F.col("reason").isNotNull())
-        .select("file_id", line_no.alias("line_no"), "reason", "detail", raw_line.alias("raw_line"))
-        .groupBy("file_id", "line_no", "reason", "detail")
+        .withColumns({"line_no": line_no, "raw_line": raw_line})
+        .groupBy("file_id", *path_column(parsed), "line_no", "reason", "detail")
         .agg(F.max("raw_line").alias("raw_line"))
     )

@@ -37,7 +37,9 @@ def watch_folder(
     return sink.start(text_files.stream_text(spark, folder, files_per_batch), output, load, once=once)
 
 
-def load_lines(lines: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES, *, once: bool = False) -> StreamingQuery:
+def load_lines(
+    lines: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES, *, once: bool = False
+) -> StreamingQuery:
     """Like `watch_folder`, for a stream of numbered lines in which each file arrives within one batch."""
 
     def load(store: Store, batch: DataFrame) -> list[StagedWrite]:

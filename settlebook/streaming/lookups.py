@@ -71,6 +71,7 @@ def track_order_locations(
 
     def update_orders(store: Store, changed: DataFrame) -> list[StagedWrite]:
         sold = changed.where(F.col("first_day").isNotNull())
-        return [ORDER_LOCATIONS.stage(store, sold.withColumn("tax_code", tax_code(F.col("tax_location"), profile.tax_codes)))]
+        coded = sold.withColumn("tax_code", tax_code(F.col("tax_location"), profile.tax_codes))
+        return [ORDER_LOCATIONS.stage(store, coded)]
 
     return sink.start(orders, output, update_orders, once=once, large_state=True)

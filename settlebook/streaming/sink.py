@@ -20,7 +20,9 @@ _STATE_ON_DISK = {
 }
 
 
-def start(rows: DataFrame, output: str, step: BatchStep, *, once: bool = False, large_state: bool = False) -> StreamingQuery:
+def start(
+    rows: DataFrame, output: str, step: BatchStep, *, once: bool = False, large_state: bool = False
+) -> StreamingQuery:
     """Start a stream that publishes what `step` stages from each batch of new or updated `rows`.
 
     The batch's id is published together with its writes, so a batch that Spark repeats after a restart is

@@ -15,11 +15,28 @@ from tests.builders import arrow_table, settlement_line, sheet_rows
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 PADDING = ["", "", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\n"]
-SKUS = ["A", "a", "A ", "B", "00123", "123", 'C, 24"', "É-新款", "", "\\N", "two\r\nlines", "#1", "😀x", "ｚ", "L" * 300, "L" * 299 + "x"]
+SKUS = [
+    *["A", "a", "A ", "B", "00123", "123", 'C, 24"', "É-新款", "", "\\N", "two\r\nlines", "#1", "😀x", "ｚ"],
+    *["L" * 300, "L" * 299 + "x"],
+]
 MASTERS = ["MA", "MB", "ma", "MC", "MD", "007", "Shipping", "shipping", "A", "B", "", None]
-PLACES = ["Ontario", "ONTARIO", "quebec", "québec", "Yukon", "Yukon Territory", "Nova Scotia", "New Brunswick", "", None]
-COSTS = ["1", "2.5", "+3.5", ".5", "5.", "1.25E+01", "1e-7", "0.0000005", "-1.50", "0", "", None, "n/a", "1,234.5", "nan",
-         "inf", "1e12", "999999999999.9999994", "999999999999.9999995", "1e400", "٣", "1d", "0x10"]
+PLACES = [
+    "Ontario",
+    "ONTARIO",
+    "quebec",
+    "québec",
+    "Yukon",
+    "Yukon Territory",
+    "Nova Scotia",
+    "New Brunswick",
+    "",
+    None,
+]
+COSTS = [
+    *["1", "2.5", "+3.5", ".5", "5.", "1.25E+01", "1e-7", "0.0000005", "-1.50", "0"],
+    *["", None, "n/a", "1,234.5", "nan", "inf"],
+    *["1e12", "999999999999.9999994", "999999999999.9999995", "1e400", "٣", "1d", "0x10"],
+]
 AMOUNTS = ["0", "0.01", "0.05", "1", "1", "2", "8", "8", "12.50", "40", "100", "-1", "-8", "-0.25", "33.33"]
 HUGE_AMOUNTS = ["9999999999999999.99", "-9999999999999999.99"]
 COMPONENTS = [
@@ -30,11 +47,19 @@ COMPONENTS = [
     *["Commission:ItemFees", "Levy:ItemPrice", "Other:Tax", "Storage:other-transaction", ":Coupons", "x:Grand Total"],
 ]
 TRANSACTIONS = [*["Order"] * 14, *["Refund"] * 4, "ServiceFee", "order", "Grand Total", "a.b `c`", "", "month_key"]
-DAYS = ["2024-02-14", "2024-02-15", "2024-02-20", "2024-02-29", "2024-03-01", "2024-12-31", "2025-01-01", "2025-01-10",
-        "2025-01-11", "2025-03-04", "2025-04-15", "2025-04-16"]
-BAD_DATES = ["2025-02-29", "31.04.2024", " 2025-01-01", "2025-01-01\n", "2025-01-01T00", "0000-01-01", "25-01-01",
-             "2025-01", "２０２５-01-01", "01.01.2025.", "2025-01-10", "10.01.2025", "pending", ""]
-BAD_NUMBERS = ["n/a", "1,204.50", "12.345", " 1", "+1", "1.", "2.0", "2.00", "two", "1e3", "-0", "007", "1" * 17, "1" * 19]
+DAYS = [
+    *["2024-02-14", "2024-02-15", "2024-02-20", "2024-02-29", "2024-03-01", "2024-12-31"],
+    *["2025-01-01", "2025-01-10", "2025-01-11", "2025-03-04", "2025-04-15", "2025-04-16"],
+]
+BAD_DATES = [
+    *["2025-02-29", "31.04.2024", " 2025-01-01", "2025-01-01\n", "2025-01-01T00", "0000-01-01", "25-01-01"],
+    *["2025-01", "２０２５-01-01", "01.01.2025.", "2025-01-10", "10.01.2025", "pending", ""],
+]
+BAD_NUMBERS = [
+    *["n/a", "1,204.50", "12.345", " 1", "+1", "1.", "2.0", "2.00", "two", "1e3", "-0", "007"],
+    *["1" * 17, "1" * 19],
+]
+CUTOFF_DAYS = [(2024, 3, 21), (2024, 10, 1), (2025, 2, 21), (2025, 3, 1)]
 
 
 def tables(seed):
@@ -119,7 +144,7 @@ def _ledger(random):
         country = ["US", "CA", "US", "CA", "MX"][settlement_id % 5]
         rows = _report_rows(random, country, settlement_id, random.choice([0, 1, 3, 100, 150]))
         rows = delivered[settlement_id] = rows + delivered.get(settlement_id, [])[random.randrange(2) :]
-        near_a_cutoff = datetime(*random.choice([(2024, 3, 21), (2024, 10, 1), (2025, 2, 21), (2025, 3, 1)]), tzinfo=UTC)
+        near_a_cutoff = datetime(*random.choice(CUTOFF_DAYS), tzinfo=UTC)
         origin = {
             "file_id": file_id,
             "country": country,

@@ -24,8 +24,16 @@ SCHEMAS = {
         "country": _TEXT,
         **{name: _REPORT_TYPES[kind] for name, kind in REPORT_COLUMNS.items()},
     },
-    "settlement_file_lines": {"file_id": _WHOLE, "line_no": _WHOLE, "store_code": _TEXT, "country": _TEXT, "raw_line": _TEXT},
-    "tax_report": {"row_seq": _WHOLE, **{name: _MONEY if name.endswith("_amount") else _TEXT for name in TAX_REPORT_COLUMNS}},
+    "settlement_file_lines": {
+        "file_id": _WHOLE,
+        "line_no": _WHOLE,
+        "store_code": _TEXT,
+        "country": _TEXT,
+        "raw_line": _TEXT,
+    },
+    "tax_report": {
+        "row_seq": _WHOLE, **{name: _MONEY if name.endswith("_amount") else _TEXT for name in TAX_REPORT_COLUMNS}
+    },
     "tax_file_lines": {"file_id": _WHOLE, "line_no": _WHOLE, "raw_line": _TEXT},
     "sku_mapping": {"row_seq": _WHOLE, "channel_sku": _TEXT, "sku_backup": _TEXT, "note": _TEXT},
     "landed_costs": _COST_SHEET,
@@ -49,7 +57,7 @@ def frame(spark, **columns):
 
 
 def posting(component="Principal:ItemPrice", amount="10.00", day="2025-01-15", *, country="US", units=1, **changes):
-    """A home order row of order O1, shipment S1 and SKU A. `day` is given year first and written in the country's form."""
+    """A home order row of order O1, shipment S1 and SKU A. `day` is rewritten in the country's form."""
     description, amount_type = component.split(":")
     return {
         "country": country,
@@ -83,7 +91,9 @@ def ledger(spark, *rows):
 
 
 def sheet_rows(columns, entries):
-    return [{"row_seq": row_seq, **dict(zip(columns, entry, strict=True))} for row_seq, entry in enumerate(entries, start=2)]
+    return [
+        {"row_seq": row_seq, **dict(zip(columns, entry, strict=True))} for row_seq, entry in enumerate(entries, start=2)
+    ]
 
 
 def mapping(spark, *entries):

@@ -42,7 +42,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
     missing, surplus = (sorted(rows.elements(), key=_without_doubles) for rows in (wanted - found, found - wanted))
     are_equal = len(missing) == len(surplus) and all(map(_is_close, missing, surplus))
-    assert are_equal, f"{len(missing)} rows missing, such as {missing[:3]}; {len(surplus)} too many, such as {surplus[:3]}"
+    assert are_equal, f"{len(missing)} rows missing: {missing[:3]}; {len(surplus)} too many: {surplus[:3]}"
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:

@@ -50,7 +50,9 @@ def test_a_range_inside_one_month_limits_amounts_and_units_alike(spark, lookups)
     rows = ledger(spark, *(posting(day=f"2025-01-{day}") for day in (9, 10, 20, 21)))
     period = Period(date(2025, 1, 10), date(2025, 1, 20))
     lines = imports.with_period_bounds(imports.order_import(rows, lookups, [US], period), period)
-    assert rows_of(lines, "period_start", "period_end", "total_qty", "total_amount") == [(period.start, period.end, 2, 20)]
+    assert rows_of(lines, "period_start", "period_end", "total_qty", "total_amount") == [
+        (period.start, period.end, 2, 20)
+    ]
 
 
 def test_only_months_with_net_shipping_get_a_shipping_line(spark, lookups):
@@ -68,7 +70,10 @@ def test_only_months_with_net_shipping_get_a_shipping_line(spark, lookups):
 def test_a_product_called_shipping_is_free_and_stays_apart_from_the_shipping_line(spark):
     sheets = Lookups.from_sheets(mapping(spark, ("A", "Shipping")), *[cost_sheet(spark, ("Shipping", "9"))] * 2)
     lines = imports.order_import(ledger(spark, posting(units=2), posting("Shipping:ItemPrice", "5")), sheets, [US])
-    assert rows_of(lines, "is_shipping_line", "total_qty", "total_amount", "total_cost") == [(False, 2, 10, 0), (True, 1, 5, 0)]
+    assert rows_of(lines, "is_shipping_line", "total_qty", "total_amount", "total_cost") == [
+        (False, 2, 10, 0),
+        (True, 1, 5, 0),
+    ]
 
 
 def test_a_negative_quantity_has_a_cost_but_no_unit_rate(spark, lookups):
@@ -78,7 +83,9 @@ def test_a_negative_quantity_has_a_cost_but_no_unit_rate(spark, lookups):
 
 def test_sums_may_exceed_what_a_single_amount_can_hold(spark, lookups):
     largest = D("9999999999999999.99")
-    lines = imports.order_import(ledger(spark, *[posting(amount=largest, units=0)] * 99, posting(amount=largest)), lookups, [US])
+    lines = imports.order_import(
+        ledger(spark, *[posting(amount=largest, units=0)] * 99, posting(amount=largest)), lookups, [US]
+    )
     assert rows_of(lines, "total_amount", "product_rate") == [(largest * 100, largest * 100)]
 
 
@@ -92,7 +99,14 @@ def test_transaction_types_that_would_clash_as_column_names_get_their_own_column
     kinds = ["Order", "order", "", "a.b `c`", "month_key"]
     rows = ledger(spark, *(posting(amount=str(2**power), transaction_type=kind) for power, kind in enumerate(kinds)))
     total_row = summary.cross_table(summary.summary_cells(rows)).where("is_total").first().asDict()
-    assert total_row.items() >= {"Order": 1, "order_": 2, "_": 4, "a.b `c`": 8, "month_key_": 16, "grand_total": 31}.items()
+    assert total_row.items() >= {
+        "Order": 1,
+        "order_": 2,
+        "_": 4,
+        "a.b `c`": 8,
+        "month_key_": 16,
+        "grand_total": 31,
+    }.items()
 
 
 def test_a_cross_table_refuses_more_types_than_it_can_show(spark, monkeypatch):
@@ -109,7 +123,8 @@ def test_net_amounts_of_items_that_have_a_column_per_component(spark):
         "LowValueGoodsTax-Shipping:ItemWithheldTax": [-0.15, None],
     }
     wide = frame(spark, order_id=["O1", "O2"], shipment_id=["S1", "S2"], sku=["A", "A"], **components)
-    assert rows_of(estimates.net_item_amounts(wide), "order_id", "tax_rate", "total_shipping", "giftwrap", "total_amount") == [
+    amounts = estimates.net_item_amounts(wide)
+    assert rows_of(amounts, "order_id", "tax_rate", "total_shipping", "giftwrap", "total_amount") == [
         ("O1", 0.125, D("0.50"), 0, 90),
         ("O2", None, 0, 0, 1),
     ]
@@ -131,7 +146,9 @@ def test_joining_the_reports_step_by_step_gives_the_same_details(spark, awkward_
 def test_the_bridge_accounts_for_the_whole_ledger_and_the_whole_import(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     bridge = ledger_to_import_bridge(inputs.postings, inputs.sku_map)
-    assert rows_of(bridge.agg(F.sum("row_count"), F.sum("amount"))) == rows_of(inputs.ledger.agg(F.count("*"), F.sum("amount")))
+    assert rows_of(bridge.agg(F.sum("row_count"), F.sum("amount"))) == rows_of(
+        inputs.ledger.agg(F.count("*"), F.sum("amount"))
+    )
 
     imported = bridge.where(F.col("bucket").startswith("imported")).groupBy("country", "month_key").sum("amount")
     lines = imports.order_import(inputs.ledger, inputs.lookups(with_tax_report=True))
@@ -140,7 +157,9 @@ def test_the_bridge_accounts_for_the_whole_ledger_and_the_whole_import(spark, aw
 
 class TestSheets:
     def test_mapping_headers_may_have_any_case_or_padding_and_skus_keep_their_zeros(self, spark):
-        sheet = mapping(spark, ("00123", "007"), ("123", None)).toDF("row_seq", " Channel_SKU", "SKU_BACKUP\t", "channel_sku")
+        sheet = mapping(spark, ("00123", "007"), ("123", None)).toDF(
+            "row_seq", " Channel_SKU", "SKU_BACKUP\t", "channel_sku"
+        )
         assert rows_of(clean_sku_mapping(sheet), "sku", "master_sku") == [("00123", "007"), ("123", "")]
 
     def test_a_missing_mapping_column_is_named(self, spark):
@@ -150,7 +169,10 @@ class TestSheets:
     def test_costs_are_found_by_position_and_a_bad_landed_cost_hides_the_fallback(self, spark):
         landed = cost_sheet(spark, ("MA", "1"), ("MA", "n/a")).toDF(*["same.title"] * 11, "row_seq")
         costs = unit_costs(landed, cost_sheet(spark, ("MA", "4"), ("MB", "6")))
-        assert rows_of(costs, "master_sku", "product_cost", "cost_source") == [("MA", 0, "landed"), ("MB", 6, "fallback")]
+        assert rows_of(costs, "master_sku", "product_cost", "cost_source") == [
+            ("MA", 0, "landed"),
+            ("MB", 6, "fallback"),
+        ]
 
     def test_a_narrow_or_empty_cost_sheet_stops_the_close(self, spark):
         usable = cost_sheet(spark, ("MA", "1"))
@@ -180,9 +202,13 @@ class TestSettings:
                 "tax_codes": {"Wales": "VAT 20"},
             }
         )
-        rows = ledger(spark, *(posting(each, day="2/3/2025", country="UK") for each in ("Principal:ItemPrice", "VAT:ItemPrice")))
+        rows = ledger(
+            spark, *(posting(each, day="2/3/2025", country="UK") for each in ("Principal:ItemPrice", "VAT:ItemPrice"))
+        )
         costs = cost_sheet(spark, ("other", "9"))
-        sheets = Lookups.from_sheets(mapping(spark, ("A", "MA")), costs, costs, tax_report(spark, ("O1", "State", "wales")))
+        sheets = Lookups.from_sheets(
+            mapping(spark, ("A", "MA")), costs, costs, tax_report(spark, ("O1", "State", "wales"))
+        )
         assert rows_of(imports.order_import(rows, sheets, [profile])) == [
             ("UK", "202503", "MA", "VAT 20", False, 1, 20, 20, D("1.5"), D("1.5"))
         ]

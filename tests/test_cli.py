@@ -5,7 +5,8 @@ import json
 import pytest
 
 from settlebook.cli import main
-from tests.builders import declared, posting, settlement_file, write_file
+from settlebook.storage.store import Store
+from tests.builders import declared, ledger, posting, settlement_file, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,6 +43,17 @@ def test_close_raw_files_and_export_the_import_by_month(tmp_path, sheets, settle
     ]
 
 
+def test_close_a_loaded_ledger_for_a_range_although_the_tax_report_is_missing(spark, tmp_path, sheets, caplog):
+    rows = ledger(spark, posting(day="2025-01-31", country="CA"), posting(day="2025-02-01", country="CA"))
+    rows.write.parquet(str(tmp_path / "ledger"))
+    inputs = ["--ledger", str(tmp_path / "ledger"), "--tax-report", str(tmp_path / "missing.csv"), *sheets]
+
+    assert main(["close", "--profile", "CA", *inputs, "--start", "2025-02-01", "--output", str(tmp_path / "out")]) == 0
+
+    assert "the tax report cannot be read" in caplog.text
+    assert Store(spark, str(tmp_path / "out")).months("order_import") == ["202502"]
+
+
 def test_import_with_a_profile_from_a_settings_file(tmp_path, sheets, settlements, capsys):
     profile = write_file(tmp_path / "profile.json", [json.dumps({"based_on": "CA", "measures": {"shipping": []}})])
     assert main(["import", *settlements, "--profile", profile, *sheets, "--output", str(tmp_path / "books")]) == 0
@@ -52,7 +64,9 @@ def test_import_with_a_profile_from_a_settings_file(tmp_path, sheets, settlement
 
 def test_check_prints_the_status_of_each_file(settlements, capsys):
     assert main(["check", *settlements]) == 0
-    assert "|17|ok|" in capsys.readouterr().out.replace(" ", "")
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|17|ok|" in printed
+    assert "payout-17.txt" in printed
 
 
 def test_watch_loads_the_files_that_are_there(tmp_path, settlements, capsys):

@@ -10,7 +10,7 @@ from settlebook.distributed.graphs import connected_components, follow_chains
 from settlebook.distributed.joins import lookup_join
 from settlebook.distributed.running import with_running_totals
 from settlebook.distributed.similarity import near_matches
-from settlebook.distributed.sizing import fits_broadcast
+from settlebook.distributed.sizing import fits_broadcast, measured
 from settlebook.session import session_settings
 from settlebook.storage.scratch import materialize
 from tests.builders import frame
@@ -20,15 +20,40 @@ from tests.comparison import rows_of
 @pytest.mark.usefixtures("no_broadcast", "many_tasks")
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_with_a_third_of_the_rows_does_not_overload_a_task(spark, hot_key):
-    rows = spark.range(24_000, numPartitions=8).select(F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(24_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    )
     lookup = spark.range(12_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
 
     joined = lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()).collect()
 
-    assert Counter((row.key, row.value) for row in joined) == Counter(map(tuple, rows.join(lookup, "key", "left").collect()))
+    assert Counter((row.key, row.value) for row in joined) == Counter(
+        map(tuple, rows.join(lookup, "key", "left").collect())
+    )
     assert max(Counter(row.task for row in joined).values()) < 24_000 / 4
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_measuring_an_aggregated_lookup_lets_spark_split_a_skewed_join(spark, capsys):
+    rows = spark.range(40_000, numPartitions=8).select("id", (F.col("id") % 2 * F.col("id")).alias("key"))
+    lookup = spark.range(100).groupBy((F.col("id") % 50).alias("key")).count()
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
+    }
+
+    def is_split(right_side):
+        joined = rows.join(right_side, "key", "left")
+        joined.collect()
+        joined.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    with session_settings(spark, small_partitions):
+        assert not is_split(lookup)
+        assert is_split(measured(lookup))
+
+
 def test_only_a_lookup_within_the_session_limit_counts_as_small(spark):
     lookup = materialize(spark.range(50_000), "test")
     assert fits_broadcast(lookup)
@@ -42,7 +67,10 @@ def test_running_totals_continue_across_tasks_and_through_ties(spark):
     rows = [(random.choice("aaaabc"), random.choice([5, 5, 5, -2, 9]), number) for number in range(600)]
     groups, values, numbers = zip(*rows, strict=True)
     totals = with_running_totals(
-        frame(spark, group=groups, value=values, number=numbers), ["group"], [F.desc("value"), "number"], {"sum": F.col("value")}
+        frame(spark, group=groups, value=values, number=numbers),
+        ["group"],
+        [F.desc("value"), "number"],
+        {"sum": F.col("value")},
     )
 
     so_far, expected = Counter(), {}

@@ -47,7 +47,8 @@ class TestSketches:
     def test_distinct_counts_are_within_five_percent(self, spark, data_dir):
         expected = exact(
             data_dir,
-            f"""SELECT coalesce(country, 'all'), coalesce(month_key, 'all'), count(*), count(DISTINCT order_id), count(DISTINCT sku)
+            f"""SELECT coalesce(country, 'all'), coalesce(month_key, 'all'),
+                       count(*), count(DISTINCT order_id), count(DISTINCT sku)
                 FROM {POSTINGS} WHERE is_sale GROUP BY ROLLUP (country, month_key) ORDER BY 1, 2""",
         )
         for found, wanted in zip(rows_of(analyses.approx_distinct_orders(spark, data_dir)), expected, strict=True):
@@ -92,18 +93,22 @@ class TestAccuracy:
         assert scored.risk.between(0, 1).all()
         settled = scored[scored.sale_day < date(2025, 3, 1)]
         refunded, kept = settled.refunded.sum(), (~settled.refunded).sum()
-        area_under_curve = (settled.risk.rank()[settled.refunded].sum() - refunded * (refunded + 1) / 2) / (refunded * kept)
+        rank_sum = settled.risk.rank()[settled.refunded].sum()
+        area_under_curve = (rank_sum - refunded * (refunded + 1) / 2) / (refunded * kept)
         assert area_under_curve >= 0.68
         assert settled.risk.mean() == pytest.approx(settled.refunded.mean(), rel=0.2)
 
     def test_the_forecast_beats_repeating_last_month_and_forecasting_nothing(self, spark, large_sample_dir):
         forecast = as_pandas(predictions.sku_demand_forecast(spark, large_sample_dir))
-        model, repeat, zero = ((guess - forecast.actual_units).abs().sum() for guess in (forecast.forecast_units, forecast.previous_units, 0))
+        guesses = (forecast.forecast_units, forecast.previous_units, 0)
+        model, repeat, zero = ((guess - forecast.actual_units).abs().sum() for guess in guesses)
         assert (forecast.forecast_units >= 0).all()
         assert model < 0.8 * min(repeat, zero)
 
     def test_expected_fees_are_far_closer_than_a_flat_rate(self, spark, large_sample_dir):
-        items = as_pandas(predictions.expected_item_fees(spark, large_sample_dir)).astype({"sales": float, "fees": float})
+        items = as_pandas(predictions.expected_item_fees(spark, large_sample_dir)).astype(
+            {"sales": float, "fees": float}
+        )
         flat = items.sales * items.fees.sum() / items.sales.sum()
         assert (items.expected_fees - items.fees).abs().sum() <= 0.3 * (flat - items.fees).abs().sum()
 
@@ -130,7 +135,8 @@ class TestAccuracy:
 
         calm = [row for n in range(1, 11) for row in settlement("calm", n, 600 if n == 8 else 50 + n)]
         used_to_refunds = [row for n in range(1, 11) for row in settlement("used to refunds", n, 700 + n)]
-        ranked = anomalies.unusual_settlements(classify(ledger(spark, *calm, *used_to_refunds))).orderBy("review_rank").collect()
+        postings = classify(ledger(spark, *calm, *used_to_refunds))
+        ranked = anomalies.unusual_settlements(postings).orderBy("review_rank").collect()
 
         assert [row.review_rank for row in ranked] == list(range(1, 21))
         assert (ranked[0].store_code, ranked[0].settlement_id) == ("calm", 8)
@@ -149,13 +155,22 @@ class TestNoLeaks:
 
     def test_refund_risk_ignores_later_refunds(self, inputs, categories):
         listings = features.describe_listings(inputs.sku_map, categories)
-        hidden = inputs.postings.where((F.col("posting_day") < TRAINING_CUTOFF) | (F.col("transaction_type") == "Order"))
-        self.assert_same("risk", *(refunds.refund_risk(rows, listings, TRAINING_CUTOFF) for rows in (inputs.postings, hidden)))
+        hidden = inputs.postings.where(
+            (F.col("posting_day") < TRAINING_CUTOFF) | (F.col("transaction_type") == "Order")
+        )
+        self.assert_same(
+            "risk", *(refunds.refund_risk(rows, listings, TRAINING_CUTOFF) for rows in (inputs.postings, hidden))
+        )
 
     def test_expected_fees_ignore_later_fees(self, inputs, categories):
         listings = features.describe_listings(inputs.sku_map, categories)
-        hidden = inputs.postings.where((F.col("posting_day") < TRAINING_CUTOFF) | ~F.col("amount_type").eqNullSafe("ItemFees"))
-        self.assert_same("expected_fees", *(fees.expected_fees(rows, listings, TRAINING_CUTOFF) for rows in (inputs.postings, hidden)))
+        hidden = inputs.postings.where(
+            (F.col("posting_day") < TRAINING_CUTOFF) | ~F.col("amount_type").eqNullSafe("ItemFees")
+        )
+        self.assert_same(
+            "expected_fees",
+            *(fees.expected_fees(rows, listings, TRAINING_CUTOFF) for rows in (inputs.postings, hidden)),
+        )
 
     def test_the_forecast_ignores_the_month_it_is_for(self, inputs):
         hidden = inputs.postings.where(F.col("posting_day") < FORECAST_MONTH)
@@ -163,8 +178,12 @@ class TestNoLeaks:
         self.assert_same("forecast_units", *forecasts)
 
     def test_cost_estimates_ignore_the_held_out_costs(self, inputs, categories):
-        hidden = inputs.costs.withColumn("product_cost", F.when(F.col("row_seq") % 5 == 0, D(999)).otherwise(F.col("product_cost")))
-        estimates = (costs.estimate_costs(inputs.postings, inputs.sku_map, known, categories) for known in (inputs.costs, hidden))
+        hidden = inputs.costs.withColumn(
+            "product_cost", F.when(F.col("row_seq") % 5 == 0, D(999)).otherwise(F.col("product_cost"))
+        )
+        estimates = (
+            costs.estimate_costs(inputs.postings, inputs.sku_map, known, categories) for known in (inputs.costs, hidden)
+        )
         self.assert_same("estimated_cost", *estimates)
 
 

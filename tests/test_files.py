@@ -20,7 +20,16 @@ from settlebook.session import session_settings
 from settlebook.sources import settlement_files, tax_files
 from settlebook.sources.sheets import read_sheet
 from tests.awkward import BYTE_ORDER_MARK
-from tests.builders import SETTLEMENT_HEADER, declared, file_lines, frame, posting, settlement_file, settlement_line, write_file
+from tests.builders import (
+    SETTLEMENT_HEADER,
+    declared,
+    file_lines,
+    frame,
+    posting,
+    settlement_file,
+    settlement_line,
+    write_file,
+)
 from tests.comparison import assert_matches_sql, connect, rows_of
 
 
@@ -29,7 +38,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     write_file(tmp_path / "report-7.txt", lines)
     write_file(tmp_path / "deeper" / "report 12.txt", ["carriage\rreturn"])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
-        found = rows_of(tax_files.read_lines(spark, str(tmp_path)))
+        found = rows_of(tax_files.read_lines(spark, str(tmp_path)), "file_id", "line_no", "raw_line")
     assert found == [*((7, number, line) for number, line in enumerate(lines, start=1)), (12, 1, "carriage\rreturn")]
 
 
@@ -49,14 +58,19 @@ def test_a_load_finds_columns_by_name_and_stores_rows_summaries_and_rejects_apar
     lines = [header, *(settlement_line(row, reordered) for row in rows), "", "cut\tshort"]
     write_file(tmp_path / "in" / "country=CA" / "store_code=maple leaf" / "9.txt", lines, ending="\r\n")
 
-    store = ingest.load_settlement_files(settlement_files.read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    store = ingest.load_settlement_files(
+        settlement_files.read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out")
+    )
 
-    assert rows_of(ingest.stored_ledger(store), "line_no", "store_code", "sku", "quantity_purchased", "posting_day") == [
+    loaded = ingest.stored_ledger(store)
+    assert rows_of(loaded, "line_no", "store_code", "sku", "quantity_purchased", "posting_day") == [
         (2, "maple leaf", "A", 2, date(2025, 4, 3)),
         (4, "maple leaf", '24" "x', 1, None),
     ]
     assert rows_of(ingest.stored_summary_rows(store), "line_no", "total_amount") == [(3, 20)]
-    assert rows_of(ingest.stored_rejects(store)) == [(9, 6, "field_count", None, "cut\tshort\r")]
+    ((file_id, path, *reject),) = rows_of(ingest.stored_rejects(store))
+    assert (file_id, *reject) == (9, 6, "field_count", None, "cut\tshort\r")
+    assert path.endswith("/9.txt")
     assert list(tmp_path.glob("out/*/*/record_type=posting/country=CA/month_key=202504/*.parquet"))
 
 
@@ -92,13 +106,18 @@ def test_tax_fields_split_as_a_csv_writer_joined_them(spark, records):
 
 def test_a_tax_load_keeps_unknown_columns_and_reports_what_it_set_aside(spark, tmp_path, caplog):
     header = " Order ID,Jurisdiction_Level,Jurisdiction_Name,Export Flag"
-    write_file(tmp_path / "in" / "1.csv", [header, 'O1,State,"Ontario",Y', "O1,Country,Canada,", 'O2,State,"open,N', "O3,State"])
+    write_file(
+        tmp_path / "in" / "1.csv",
+        [header, 'O1,State,"Ontario",Y', "O1,Country,Canada,", 'O2,State,"open,N', "O3,State"],
+    )
     write_file(tmp_path / "in" / "2.csv", ["Jurisdiction_Level", "State"])
 
     store = ingest.load_tax_files(tax_files.read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
 
     kept = store.read(ingest.TAX_STATE_ROWS)
-    assert rows_of(kept, "order_id", "jurisdiction_name", "sku", "other_columns") == [("O1", "Ontario", None, {"export_flag": "Y"})]
+    assert rows_of(kept, "order_id", "jurisdiction_name", "sku", "other_columns") == [
+        ("O1", "Ontario", None, {"export_flag": "Y"})
+    ]
     assert rows_of(store.read(ingest.TAX_REJECTS), "file_id", "line_no", "reason", "detail") == [
         (1, 4, "bad_quotes", None),
         (1, 5, "field_count", None),
@@ -120,7 +139,8 @@ def test_folders_of_files_close_like_the_tables_of_their_lines(spark, sample_dir
             """
             SELECT format('settlements/country={}/{}.txt', country, file_id), list(raw_line ORDER BY line_no)
             FROM settlement_file_lines GROUP BY ALL
-            UNION ALL SELECT format('tax/{}.csv', file_id), list(raw_line ORDER BY line_no) FROM tax_file_lines GROUP BY ALL
+            UNION ALL SELECT format('tax/{}.csv', file_id), list(raw_line ORDER BY line_no)
+            FROM tax_file_lines GROUP BY ALL
             """
         ).fetchall()
     for name, lines in files:
@@ -130,9 +150,10 @@ def test_folders_of_files_close_like_the_tables_of_their_lines(spark, sample_dir
     store = file_close.close_folders(spark, *folders, Inputs(spark, sample_dir).lookups(), str(tmp_path / "out"))
 
     assert_matches_sql(store.read("order_import"), sql.definition("close_from_files"), sample_dir)
-    assert_matches_sql(store.read(file_close.FILE_CHECKS), sql.definition("settlement_file_preflight"), sample_dir)
+    checks = store.read(file_close.FILE_CHECKS).drop("source_file")
+    assert_matches_sql(checks, sql.definition("settlement_file_preflight"), sample_dir)
     assert_matches_sql(
-        ingest.stored_rejects(store).drop("raw_line"),
+        ingest.stored_rejects(store).drop("raw_line", "source_file"),
         f"SELECT * EXCLUDE (raw_line) FROM ({sql.definition('settlement_file_rejects')})",
         sample_dir,
     )
@@ -144,7 +165,8 @@ def test_a_single_profile_supplies_the_country_of_unlabelled_files(spark, tmp_pa
 
 
 def test_a_sheet_exported_as_text_keeps_its_row_order_and_leading_zeros(spark, tmp_path):
-    lines = [BYTE_ORDER_MARK + "Channel_SKU,sku_backup,note v1.2", '00123,OLD,"two\nlines, ""quoted"""', "B,,", "00123,007,"]
+    header = BYTE_ORDER_MARK + "Channel_SKU,sku_backup,note v1.2"
+    lines = [header, '00123,OLD,"two\nlines, ""quoted"""', "B,,", "00123,007,"]
     sheet = read_sheet(spark, write_file(tmp_path / "mapping.csv", lines, ending="\r\n"))
     assert rows_of(clean_sku_mapping(sheet)) == [("00123", "007", 4), ("B", "", 3)]
 

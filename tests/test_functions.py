@@ -27,7 +27,10 @@ def assert_maps(spark, expression, cases):
     ("form", "cases"),
     [
         (YEAR_FIRST, {"2025-01-30": date(2025, 1, 30), "2024-2-29": date(2024, 2, 29), "0001-1-1": date.min}),
-        (YEAR_FIRST, dict.fromkeys(["2025-02-29", "0000-01-01", " 2025-01-30", "2025-01-30\n", "2025-01-30 UTC", "2025-01"])),
+        (
+            YEAR_FIRST,
+            dict.fromkeys(["2025-02-29", "0000-01-01", " 2025-01-30", "2025-01-30\n", "2025-01-30 UTC", "2025-01"]),
+        ),
         (YEAR_FIRST, dict.fromkeys(["30.01.2025", "25-01-30", "+2025-01-30", "2025-13-01", "2025-001-01", "", None])),
         (DAY_FIRST, {"03.04.2025": date(2025, 4, 3), "3.4.2025": date(2025, 4, 3), "31.12.2024": date(2024, 12, 31)}),
         (DAY_FIRST, dict.fromkeys(["31.04.2025", "2025-04-03", "03x04x2025", "03.04.25", "03.04.2025.", "٣.4.2025"])),
@@ -61,7 +64,9 @@ def test_headers_are_normalised_alike_in_rows_and_in_schemas(spark):
 
 def test_costs_are_plain_or_scientific_numbers(spark):
     valid = {"+3.5": D("3.5"), ".5": D("0.5"), "1.25E+01": D("12.5"), "-0.0000005": D("-0.000001"), "1e-400": 0}
-    invalid = dict.fromkeys(["", "n/a", "1,234.5", "$4.10", "nan", "inf", "1e12", "999999999999.9999995", "1e99999999999", "1d"])
+    invalid = dict.fromkeys(
+        ["", "n/a", "1,234.5", "$4.10", "nan", "inf", "1e12", "999999999999.9999995", "1e99999999999", "1d"]
+    )
     assert_maps(spark, money.parse_cost, valid | invalid)
 
 
@@ -73,7 +78,9 @@ def test_tax_codes_ignore_case_but_not_spelling(spark):
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(-(10**26), 10**26), st.integers(-(10**18), 10**18).filter(bool)), min_size=20))
 @example(list(product(range(-30, 31), [-4, -2, 1, 2, 3, 4, 10])))
-@example([(5 * 10**16 + nudge, 10**17) for nudge in (-1, 0, 1)] + [(15 * 10**16 + nudge, 10**17) for nudge in (-1, 0, 1)])
+@example(
+    [(5 * 10**16 + nudge, 10**17) for nudge in (-1, 0, 1)] + [(15 * 10**16 + nudge, 10**17) for nudge in (-1, 0, 1)]
+)
 def test_division_is_exact_with_ties_to_even(spark, pairs):
     cents, divisors = zip(*pairs, strict=True)
     rows = frame(spark, amount=pa.array([D(n).scaleb(-2) for n in cents], MONEY), units=divisors)

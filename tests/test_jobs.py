@@ -67,12 +67,18 @@ class TestMonthlyClose:
                 assert rows == sorted(rows), folder
 
     def test_closing_one_month_again_replaces_that_month_only(self, spark, lookups, output):
-        first = monthly_close.close(ledger(spark, *(posting(day=day) for day in (JANUARY, FEBRUARY, MARCH))), lookups, US, output)
-        corrected = ledger(spark, posting(amount="99", day=JANUARY), posting(amount="7", day=FEBRUARY, transaction_type="Refund"))
+        first = monthly_close.close(
+            ledger(spark, *(posting(day=day) for day in (JANUARY, FEBRUARY, MARCH))), lookups, US, output
+        )
+        corrected = ledger(
+            spark, posting(amount="99", day=JANUARY), posting(amount="7", day=FEBRUARY, transaction_type="Refund")
+        )
 
         second = monthly_close.close(corrected, lookups, US, output, Period(date(2025, 2, 1), date(2025, 2, 28)))
 
-        untouched = {month: folder for month, folder in month_folders(first, "order_import").items() if month != "202502"}
+        untouched = {
+            month: folder for month, folder in month_folders(first, "order_import").items() if month != "202502"
+        }
         assert month_folders(second, "order_import") == untouched
         assert rows_of(second.read("summary").where("is_total"), "month_key", "Order", "Refund") == [
             ("202501", 10, 0),
@@ -80,7 +86,9 @@ class TestMonthlyClose:
             ("202503", 10, 0),
         ]
 
-    def test_a_failed_close_publishes_nothing_and_a_repeated_one_changes_nothing(self, spark, lookups, output, monkeypatch):
+    def test_a_failed_close_publishes_nothing_and_a_repeated_one_changes_nothing(
+        self, spark, lookups, output, monkeypatch
+    ):
         rows = ledger(spark, posting())
         before = rows_of(monthly_close.report_totals(monthly_close.close(rows, lookups, US, output)))
         with monkeypatch.context() as patch:
@@ -118,9 +126,14 @@ def test_closing_one_file_again_replaces_its_lines_and_no_others(spark, lookups,
     rows = ledger(spark, posting(file_id=1), posting(file_id=1, sku="B"), posting(file_id=2), posting(file_id=3))
     file_close.close_each_file(rows, lookups, output)
 
-    store = file_close.close_each_file(ledger(spark, posting(amount="12", file_id=1), declared("0", file_id=3)), lookups, output)
+    store = file_close.close_each_file(
+        ledger(spark, posting(amount="12", file_id=1), declared("0", file_id=3)), lookups, output
+    )
 
-    assert rows_of(file_close.FILE_IMPORTS.read(store), "file_id", "master_sku", "total_amount") == [(1, "MA", 12), (2, "MA", 10)]
+    assert rows_of(file_close.FILE_IMPORTS.read(store), "file_id", "master_sku", "total_amount") == [
+        (1, "MA", 12),
+        (2, "MA", 10),
+    ]
 
 
 def test_a_merge_replaces_settlements_whole_and_can_be_run_again_after_failing(spark, output, monkeypatch):
@@ -135,11 +148,18 @@ def test_a_merge_replaces_settlements_whole_and_can_be_run_again_after_failing(s
         fail_when_staging(patch, ledger_merge.LAST_MERGE)
         with pytest.raises(OSError, match="disk is full"):
             ledger_merge.merge_files(file_lines(spark, files), output)
-    assert rows_of(ledger_merge.held_settlements(Store(spark, output))) == [(1, "kept", 90, 3, 30), (2, "kept", 1, 1, 10)]
+    assert rows_of(ledger_merge.held_settlements(Store(spark, output))) == [
+        (1, "kept", 90, 3, 30),
+        (2, "kept", 1, 1, 10),
+    ]
 
     store = ledger_merge.merge_files(file_lines(spark, files), output)
 
-    assert rows_of(ledger_merge.held_settlements(store)) == [(1, "replaced", 8, 1, 11), (2, "kept", 1, 1, 10), (3, "added", 9, 1, 10)]
+    assert rows_of(ledger_merge.held_settlements(store)) == [
+        (1, "replaced", 8, 1, 11),
+        (2, "kept", 1, 1, 10),
+        (3, "added", 9, 1, 10),
+    ]
     assert month_folders(store, "ledger")["202503"] == month_folders(before, "ledger")["202503"]
     again = ledger_merge.merge_files(file_lines(spark, files), output)
     assert rows_of(again.read("ledger")) == rows_of(store.read("ledger"))
@@ -188,7 +208,10 @@ class TestResumableImport:
     @pytest.fixture
     def rows(self, spark):
         months = [posting(day=day, country="CA") for day in (JANUARY, FEBRUARY, MARCH)]
-        recovered = [posting(WITHHELD, day=JANUARY, country="CA", units=5), posting("Tax:ItemPrice", day=APRIL, country="CA")]
+        recovered = [
+            posting(WITHHELD, day=JANUARY, country="CA", units=5),
+            posting("Tax:ItemPrice", day=APRIL, country="CA"),
+        ]
         return ledger(spark, *months, *recovered)
 
     def test_a_second_run_finishes_a_stopped_one_and_a_third_changes_nothing(self, spark, rows, lookups, output):
@@ -197,7 +220,7 @@ class TestResumableImport:
         stopped = Store(spark, output)
         assert stopped.notes["runs"] == ["failed"]
         assert rows_of(stopped.read("order_import"), "month_key") == [("202501",), ("202502",)]
-        assert list(Path(output).glob("order_import/*/month_key=202503/*.parquet")), "March is written but not published"
+        assert list(Path(output).glob("order_import/*/month_key=202503/*.parquet")), "written but not published"
 
         finished = resumable.publish_import(rows, lookups, output)
         assert finished.notes["runs"] == ["failed", "complete"]
@@ -221,7 +244,9 @@ class TestResumableImport:
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("export", [exports.export_quantities, exports.export_flat_rate_estimate, exports.export_net_item_amounts])
+@pytest.mark.parametrize(
+    "export", [exports.export_quantities, exports.export_flat_rate_estimate, exports.export_net_item_amounts]
+)
 def test_exports_are_sorted_by_shipment_across_their_files(spark, awkward_dir, output, export):
     export(Inputs(spark, awkward_dir).ledger, output)
     shipments = [shipment for (shipment,) in stored_order(output, "shipment_id") if shipment is not None]

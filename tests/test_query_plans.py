@@ -49,7 +49,9 @@ def test_number_of_shuffles(plan_of, query, shuffles):
     assert len(steps(plan_of(query), "Exchange")) == shuffles
 
 
-@pytest.mark.parametrize("query", [reports.order_import_ca, reports.refund_import, analyses.promotion_costs, analyses.refund_cohorts])
+@pytest.mark.parametrize(
+    "query", [reports.order_import_ca, reports.refund_import, analyses.promotion_costs, analyses.refund_cohorts]
+)
 def test_the_ledger_is_read_once(plan_of, query):
     assert len(ledger_scans(plan_of(query))) == 1
 

@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from settlebook import InputError
-from settlebook.storage import scratch
 from settlebook.distributed.concurrent import side_by_side
+from settlebook.storage import scratch
 from settlebook.storage.exports import export_csv, export_parquet
 from settlebook.storage.keyed import KeyedTable
 from settlebook.storage.partitions import BY_MONTH, months_in, nothing
@@ -56,7 +56,9 @@ def test_a_replaced_month_goes_even_if_no_new_rows_follow(spark, store):
 
 
 def test_rows_with_other_columns_cannot_join_a_table(spark, store):
-    staged = store.stage("sales", frame(spark, month_key=["202503"], value=["x"]), partition_by=BY_MONTH, replaces=nothing)
+    staged = store.stage(
+        "sales", frame(spark, month_key=["202503"], value=["x"]), partition_by=BY_MONTH, replaces=nothing
+    )
     with pytest.raises(InputError, match="differ in columns"):
         store.publish(staged)
 
@@ -78,14 +80,35 @@ def test_a_keyed_table_gives_the_same_rows_before_and_after_it_is_rewritten(spar
     table = KeyedTable("stock", ("sku",), max_appends=3)
     expected = {}
     for change in [{"A": 1, "B": 1}, {"A": 0, "C": 2}, {"B": 5}, {"C": 0, "D": 0}, {"A": 7}]:
-        store.publish(table.stage(store, frame(spark, sku=list(change), units=list(change.values())), F.col("units") == 0))
+        store.publish(
+            table.stage(store, frame(spark, sku=list(change), units=list(change.values())), F.col("units") == 0)
+        )
         expected = {sku: units for sku, units in (expected | change).items() if units}
         assert rows_of(table.read(store)) == sorted(expected.items())
     assert len(store.folders("stock")) == 2
 
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
-    texts = [None, "", " ", "007", " padded\t", "a,b", '"', '""', 'say "hi"', "a\nb", "a\r\nb", "a\rb", "\r", "\\", "\\N", "null", "#1", "é新😀"]
+    texts = [
+        None,
+        "",
+        " ",
+        "007",
+        " padded\t",
+        "a,b",
+        '"',
+        '""',
+        'say "hi"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\r",
+        "\\",
+        "\\N",
+        "null",
+        "#1",
+        "é新😀",
+    ]
     rows = frame(spark, first=texts, amount=[D("1.50")] * len(texts), last=texts)
     assert rows_of(export_csv(rows, str(tmp_path / "out"))) == rows_of(rows)
     written = "".join(path.read_text(encoding="utf-8") for path in tmp_path.glob("out/*.csv"))

@@ -1,5 +1,7 @@
 """The streaming jobs batch by batch. Each delivery is processed by a new run, so every step is also a restart."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,15 +54,21 @@ def test_files_are_loaded_once_and_bad_ones_do_not_stop_the_stream(spark, tmp_pa
     write_file(landing / "2.txt", ["a made-up file that is no settlement report"])
     catch_up(ingest.watch_folder, spark, str(landing), profiles=[US], files_per_batch=1)
 
-    write_file(landing / "3.txt", settlement_file(posting(units="two"), posting(units=2)))
+    downloaded_long_ago = write_file(landing / "3.txt", settlement_file(posting(units="two"), posting(units=2)))
+    os.utime(downloaded_long_ago, (1e9, 1e9))
     store = catch_up(ingest.watch_folder, spark, str(landing), profiles=[US])
 
     assert rows_of(ingest.loaded_totals(store)) == [(1, "", 1, 10, 1), (1, "202501", 1, 10, 1), (3, "202501", 1, 10, 2)]
-    assert rows_of(stored_rejects(store), "file_id", "line_no", "reason") == [(2, 1, "missing_columns"), (3, 2, "bad_number")]
+    assert rows_of(stored_rejects(store), "file_id", "line_no", "reason") == [
+        (2, 1, "missing_columns"),
+        (3, 2, "bad_number"),
+    ]
 
 
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
-def test_a_crash_on_either_side_of_publishing_neither_loses_nor_doubles_rows(ledger, catch_up, monkeypatch, crash_after_publishing):
+def test_a_crash_on_either_side_of_publishing_neither_loses_nor_doubles_rows(
+    ledger, catch_up, monkeypatch, crash_after_publishing
+):
     publish = Store.publish
 
     def crash(store, *writes, **notes):

@@ -83,7 +83,16 @@ def test_summary(spark):
 
 def test_canadian_order_details(spark, lookups):
     report = details.order_details(settlement(spark, "CA"), lookups.sku_map, [CA], lookups.tax_locations)
-    shown = ["product_amount", "product_tax", "tax_rate", "total_shipping", "total_amount", "qty", "master_sku", "tax_code"]
+    shown = [
+        "product_amount",
+        "product_tax",
+        "tax_rate",
+        "total_shipping",
+        "total_amount",
+        "qty",
+        "master_sku",
+        "tax_code",
+    ]
     assert rows_of(report, "month_key", "order_id", *shown) == [
         ("202501", "O1", 80, 10, "12%", D("5.65"), 90, 2, "MA", "HST ON"),
         ("202501", "O2", 0, -3, "0%", 0, -3, 3, "MB", ""),
