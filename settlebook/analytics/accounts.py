@@ -10,7 +10,7 @@ from settlebook.distributed.joins import lookup_join
 from settlebook.distributed.running import with_running_totals
 from settlebook.functions.dates import month_starts
 from settlebook.functions.money import ratio, total
-from settlebook.functions.rows import is_booked, is_dated, is_order, is_refund, is_sale, is_summary, of_type
+from settlebook.functions.rows import is_booked, is_dated, is_home_price, is_order, is_refund, is_summary, of_type
 from settlebook.functions.rules import leading_day
 from settlebook.functions.text import or_empty
 from settlebook.operators.details import with_tax_code
@@ -39,7 +39,7 @@ def monthly_expenses(postings: DataFrame) -> DataFrame:
     is_expense = ~of_type(*BUYER_AMOUNT_TYPES)
     kind = ["amount_type", "amount_description"]
     sums = (
-        postings.where((is_expense & is_dated()) | is_sale())
+        postings.where((is_expense | is_home_price()) & is_dated())
         .withColumn("amount_description", or_empty("amount_description"))
         .groupBy("country", "month_key", *kind)
         .agg(total().alias("amount"))
@@ -59,7 +59,8 @@ def overhead_allocation(postings: DataFrame) -> DataFrame:
     """
     store_month = ["store_code", "month_key"]
     has_sku = F.col("sku").isNotNull()
-    rows = postings.where((has_sku & is_sale()) | (~has_sku & F.col("order_id").isNull() & is_dated()))
+    is_overhead = ~has_sku & F.col("order_id").isNull()
+    rows = postings.where(((has_sku & is_home_price()) | is_overhead) & is_dated())
     sums = rows.groupBy(*store_month, "sku").agg(total().alias("amount")).where(~has_sku | (F.col("amount") > 0))
     sums = materialize(sums, "sales")
     stores = sums.groupBy(store_month).agg(

@@ -1,6 +1,6 @@
 """Conditions on ledger rows. Text is matched exactly, case and padding included.
 
-`is_dated`, `is_booked` and `is_sale` read columns that `operators.postings.classify` adds.
+The conditions from `is_dated` on read columns that `operators.postings.classify` adds.
 """
 
 from pyspark.sql import Column
@@ -59,6 +59,11 @@ def is_booked() -> Column:
     return F.col("is_home") & is_dated()
 
 
+def is_home_price() -> Column:
+    """The principal row of an order in the home marketplace, dated or not."""
+    return is_order() & is_principal() & F.col("is_home")
+
+
 def is_sale() -> Column:
     """The booked principal row of an order."""
-    return is_order() & is_principal() & is_booked()
+    return is_home_price() & is_dated()

@@ -45,7 +45,6 @@ def repeated_deliveries(ledger: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(ledger: DataFrame) -> DataFrame:
-    """The rows of each settlement's highest `file_id`. Rows without a settlement belong to no delivery."""
-    rows = ledger.where(F.col("settlement_id").isNotNull())
-    placed = lookup_join(rows, repeated_deliveries(rows), DELIVERY_KEY)
+    """The ledger without the rows of deliveries that a higher `file_id` of their settlement has superseded."""
+    placed = lookup_join(ledger, repeated_deliveries(ledger), DELIVERY_KEY)
     return placed.where(F.col("after").isNull()).select(ledger.columns)

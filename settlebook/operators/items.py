@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import percent_text, total, total_units
-from settlebook.functions.rows import has_item, is_order, is_principal, is_refund
+from settlebook.functions.rows import has_item, is_home_price, is_refund
 from settlebook.functions.text import named
 from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import MEASURE_NAMES, Measures
@@ -88,7 +88,7 @@ def with_amount_columns(measures: DataFrame, key: Sequence[str], *trailing: str)
 
 def item_quantities(postings: DataFrame, period: Period = ALL_TIME, key: Sequence[str] = MONTH_ITEM_KEY) -> DataFrame:
     """The `quantity_purchased` per `key`. Reports repeat it on every component, so only principal rows count."""
-    sales = postings.where(is_order() & is_principal() & F.col("is_home") & has_item() & posted_in(period))
+    sales = postings.where(is_home_price() & has_item() & posted_in(period))
     return sales.groupBy(*key).agg(total_units().alias("quantity_purchased"))
 
 

@@ -33,12 +33,13 @@ def with_posting_day(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES)
     if {"posting_day", "month_key"} <= set(ledger.columns):
         return ledger
     require_columns(ledger, DATE_COLUMNS, "the ledger")
-    dated = ledger.withColumn("posting_day", country_day(F.col("posted_date"), profiles))
-    return dated.withColumn("month_key", month_key("posting_day"))
+    # Spark copies a plain expression into every filter on it. Through a one-row generator, each date is parsed once.
+    posting_day = F.explode(F.array(country_day(F.col("posted_date"), profiles)))
+    return ledger.withColumn("posting_day", posting_day).withColumn("month_key", month_key("posting_day"))
 
 
 def classify(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
-    """Label every ledger row; none is dropped. Spark computes only the labels that a later step reads.
+    """Label every ledger row; none is dropped.
 
     Besides those of `with_posting_day`, the labels are:
 

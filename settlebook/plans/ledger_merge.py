@@ -44,7 +44,8 @@ def store_ledger(
     require_columns(ledger, columns, "the ledger")
     buckets = buckets or min(1 + estimated_bytes(ledger) // _BYTES_PER_BUCKET, _MAX_BUCKETS)
     store = Store(ledger.sparkSession, output)
-    lines = each_line_once(latest_deliveries(ledger.where(~is_summary()).select(columns)))
+    held = ledger.where(~is_summary() & F.col("settlement_id").isNotNull()).select(columns)
+    lines = each_line_once(latest_deliveries(held))
     rows = _with_bucket(with_posting_day(lines, profiles), buckets)
     # Loaded rows come file by file and so nearly month by month. Only buckets would scatter a task's output.
     store.publish(store.stage(LEDGER, rows, partition_by=_LAYOUT, rebalance=buckets > 1), buckets=buckets)

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.operators import details, imports, items, layout, lookups, summary
+from settlebook.operators import deliveries, details, imports, items, layout, lookups, summary
+from settlebook.operators.postings import REQUIRED_COLUMNS
 from settlebook.profiles import CA, NET_SHIPPING_TAX, US, Measures
 from settlebook.queries.inputs import Inputs
 
@@ -123,6 +124,14 @@ def custom_marketplace_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.for_profile(imports.order_import(inputs.ledger, inputs.lookups(), [MEXICO]), MEXICO)
 
 
+def deduplicated_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both countries' import with each settlement in its latest delivery and each line once, so nothing is doubled."""
+    inputs = Inputs(spark, data_dir)
+    rows = inputs.ledger.select(*deliveries.DELIVERY_KEY, "line_no", *REQUIRED_COLUMNS)
+    ledger = deliveries.each_line_once(deliveries.latest_deliveries(rows))
+    return imports.order_import(ledger, inputs.lookups(with_tax_report=True))
+
+
 def refund_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly credit lines from refunds per master SKU and tax code, in both countries."""
     inputs = Inputs(spark, data_dir)

@@ -1,5 +1,7 @@
 -- uses: clean_sku_mapping
-WITH RECURSIVE steps AS (SELECT sku AS name, master_sku AS next FROM clean_sku_mapping WHERE master_sku NOT IN (sku, '')),
+WITH RECURSIVE steps AS (
+    SELECT sku AS name, master_sku AS next FROM clean_sku_mapping WHERE master_sku NOT IN (sku, '')
+),
 visited(sku, name) AS (
     SELECT sku, sku FROM clean_sku_mapping
     UNION

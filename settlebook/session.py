@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One close generates more classes than the default cache holds, and a stream reuses them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

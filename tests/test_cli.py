@@ -1,10 +1,12 @@
 """The command line, from files as a user has them to exported reports."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from settlebook.cli import main
+from settlebook.queries.catalog import all_queries
 from settlebook.storage.store import Store
 from tests.builders import declared, ledger, posting, settlement_file, write_file
 
@@ -82,6 +84,11 @@ def test_queries_can_be_listed_and_run(sample_dir, capsys):
     assert "min_date" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_query_with_its_description():
+    listed = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {query.__doc__} |" not in listed] == []
+
+
 def test_unusable_input_ends_with_a_message_and_a_failure_status(tmp_path, sheets, settlements, capsys):
     narrow = ["--landed-costs", write_file(tmp_path / "narrow.csv", ["sku,cost", "MA,1"])]
     assert main(["close", "--profile", "CA", *settlements, *sheets, *narrow, "--output", str(tmp_path / "books")]) == 2

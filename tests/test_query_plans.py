@@ -6,6 +6,9 @@ import pytest
 
 from settlebook.queries import analyses, checks, reports
 from settlebook.queries.catalog import all_queries
+from settlebook.session import session_settings
+from settlebook.sources.settlement_files import parse_lines
+from settlebook.sources.tables import Tables
 
 REPORTS = {name: query for name, query in all_queries().items() if query.__module__ == reports.__name__}
 
@@ -72,6 +75,16 @@ def test_the_preview_is_limited_before_its_shuffle(plan_of):
     assert any("Partial" in step for step in steps(plan_of(reports.order_preview), "WindowGroupLimit"))
 
 
+def test_a_posting_date_is_parsed_once_although_it_is_both_filtered_and_grouped_on(plan_of):
+    assert plan_of(reports.order_amounts_us).count("RLIKE") == 1
+
+
+def test_the_file_parser_generates_no_method_too_long_for_the_jit_compiler(spark, sample_dir, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parse_lines(Tables(spark, sample_dir).settlement_file_lines).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_nothing_is_broadcast_beyond_the_limit_of_the_session(plan_of):
     assert "Broadcast" not in plan_of(reports.order_details_ca)

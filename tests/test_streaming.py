@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from settlebook import US
 from settlebook.plans.ingest import stored_rejects
 from settlebook.storage.store import Store
-from settlebook.streaming import ingest, lookups, order_import, totals
+from settlebook.streaming import ingest, lookups, order_import, sink, totals
+from settlebook.streaming.replay import replay, table_feed
 from tests import builders
 from tests.builders import declared, ledger_rows, posting, settlement_file, write_file
 from tests.comparison import rows_of
@@ -161,3 +162,18 @@ def test_an_older_mapping_row_that_arrives_later_does_not_win(spark, tmp_path, c
     assert mapping_after(9) == [("M9", None, 1)]
     assert mapping_after(2, 5, 3) == [("M9", "M5", 4)]
     assert mapping_after(4) == [("M9", "M5", 5)]
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_over_several_batches(spark, tmp_path, files):
+    spark.range(60, numPartitions=files).write.parquet(str(tmp_path / "table"))
+    batches = []
+
+    def record(_store, batch):
+        batches.append([row.id for row in batch.collect()])
+        return []
+
+    replay(lambda rows: sink.start(rows, str(tmp_path / "out"), record), table_feed(spark, str(tmp_path / "table")))
+
+    assert len(batches) == 3
+    assert sorted(number for batch in batches for number in batch) == list(range(60))
