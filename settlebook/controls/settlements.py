@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.graphs import connected_components
 from settlebook.distributed.joins import lookup_join
+from settlebook.distributed.running import with_earlier_max
 from settlebook.functions.dates import utc_midnight
 from settlebook.functions.money import total, total_units
 from settlebook.functions.rows import has_item, is_dated, is_order, is_summary
@@ -120,12 +121,10 @@ def period_gaps(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES) -> Da
         .groupBy("store_code", "settlement_id")
         .agg(*(latest[name].alias(name) for name in days))
     )
-    # The window holds one row per payout of a store: a few dozen a year, whatever the store sells.
-    earlier = Window.partitionBy("store_code").orderBy("start_day", "settlement_id")
-    covered_until = F.max("end_day").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    covered = with_earlier_max(periods, ["store_code"], ["start_day", "settlement_id"], "end_day", "covered_until")
     offset = F.datediff("start_day", "covered_until")
     return (
-        periods.select("store_code", "settlement_id", "start_day", covered_until.alias("covered_until"))
+        covered.select("store_code", "settlement_id", "start_day", "covered_until")
         .where(offset != 0)
         .withColumns({"finding": F.when(offset > 0, "gap").otherwise("overlap"), "day_count": F.abs(offset)})
     )

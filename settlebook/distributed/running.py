@@ -1,38 +1,39 @@
-"""Running totals over groups that are too large for one window partition."""
+"""Ordered windows over groups that are too large for one task.
+
+The rows are cut into evenly sized slices of the sort order, so a large group spans many tasks. Each slice
+runs the window over its own rows and combines the result with that of the slices before it, which takes
+only one row per slice. `order_by` must leave no ties in a group, and group columns must not be null.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from settlebook.storage.scratch import checkpoint
 
+Ordering = Sequence[Column | str]
+
 _ALL, _SLICE = "_all", "_slice"
 
 
 def with_running_totals(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], values: Mapping[str, Column]
+    rows: DataFrame, group_by: Sequence[str], order_by: Ordering, values: Mapping[str, Column]
 ) -> DataFrame:
-    """For each named value, add `running_<name>`, its sum up to and including the row, and `group_<name>`.
+    """For each named, non-null value, add `running_<name>`, its sum up to and including the row, and `group_<name>`.
 
-    The rows are cut into evenly sized slices of the sort order, so a large group spans many tasks. Each
-    slice sums its own rows and adds the subtotals of the slices before it. Summing the value 1 gives a
-    rank. `order_by` must leave no ties in a group; group columns and values must not be null.
+    Summing the value 1 gives a rank.
     """
     if not group_by:
         return with_running_totals(rows.withColumn(_ALL, F.lit(0)), [_ALL], order_by, values).drop(_ALL)
 
-    # Range boundaries come from a sample, so they are fixed before the slices are read twice.
-    sliced = checkpoint(rows.repartitionByRange(*group_by, *order_by).withColumn(_SLICE, F.spark_partition_id()))
-    slice_key = [*group_by, _SLICE]
-
-    group = Window.partitionBy(*group_by)
-    earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sliced, slice_key = _slices(rows, group_by, order_by), [*group_by, _SLICE]
     subtotals = sliced.groupBy(slice_key).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    earlier_slices = _rows_before(group_by, [_SLICE])
     offsets = subtotals.select(
         *slice_key,
         *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"running_{name}") for name in values),
-        *(F.sum(name).over(group).alias(f"group_{name}") for name in values),
+        *(F.sum(name).over(Window.partitionBy(*group_by)).alias(f"group_{name}") for name in values),
     )
 
     so_far = Window.partitionBy(slice_key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
@@ -40,3 +41,21 @@ def with_running_totals(
         f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in values.items()
     }
     return sliced.join(offsets, slice_key).withColumns(running).drop(_SLICE)
+
+
+def with_earlier_max(rows: DataFrame, group_by: Sequence[str], order_by: Ordering, value: str, name: str) -> DataFrame:
+    """Add the column `name`: the greatest `value` among the rows before this one in its group, null for the first."""
+    sliced, slice_key = _slices(rows, group_by, order_by), [*group_by, _SLICE]
+    peaks = sliced.groupBy(slice_key).agg(F.max(value).alias(name))
+    carried = peaks.withColumn(name, F.max(name).over(_rows_before(group_by, [_SLICE])))
+    within_slice = F.max(value).over(_rows_before(slice_key, order_by))
+    return sliced.join(carried, slice_key).withColumn(name, F.greatest(name, within_slice)).drop(_SLICE)
+
+
+def _slices(rows: DataFrame, group_by: Sequence[str], order_by: Ordering) -> DataFrame:
+    """Range boundaries come from a sample, so a checkpoint fixes them before the slices are read twice."""
+    return checkpoint(rows.repartitionByRange(*group_by, *order_by).withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _rows_before(partition_by: Sequence[str], order_by: Ordering) -> WindowSpec:
+    return Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)

@@ -30,12 +30,9 @@ def unusual_settlements(postings: DataFrame, history_length: int = 26, min_histo
     earlier settlements there is no score, and the settlement ranks last.
     """
     figures = ["line_count", *(f"{part}_share" for part in PARTS)]
-    # The window holds one row per payout of a store: a few dozen a year, whatever the store sells.
-    in_order = Window.partitionBy("store_code").orderBy(F.asc_nulls_last("last_day"), "settlement_id")
-    history = F.collect_list(F.struct(*figures)).over(in_order.rowsBetween(-history_length, -1))
     medians = F.struct(*(_median(F.col(f"history.{name}")).alias(name) for name in figures))
     settlements = _mixes(postings)
-    compared = settlements.withColumn("history", history).withColumn("usual", medians)
+    compared = _with_history(settlements, figures, history_length).withColumn("usual", medians)
 
     def deviation(part: str) -> Column:
         usual = F.col(f"usual.{part}_share")
@@ -85,5 +82,22 @@ def _mixes(postings: DataFrame) -> DataFrame:
     )
 
 
+def _with_history(settlements: DataFrame, figures: list[str], length: int) -> DataFrame:
+    """Add `history`, the `figures` of the store's previous `length` settlements.
+
+    A store's settlements are cut into blocks of that length, and each block is copied in front of the next,
+    so a window holds two blocks however many settlements the store has.
+    """
+    in_order = [F.asc_nulls_last("last_day"), "settlement_id"]
+    placed = with_running_totals(settlements, ["store_code"], in_order, {"place": F.lit(1)})
+    own_block = F.floor(F.col("running_place") / length)
+    previous = Window.partitionBy("store_code", "block").orderBy("running_place").rowsBetween(-length, -1)
+    return (
+        placed.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .withColumn("history", F.collect_list(F.struct(*figures)).over(previous))
+        .where(F.col("block") == own_block)
+    )
+
+
 def _median(values: Column) -> Column:
     return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))

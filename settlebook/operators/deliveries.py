@@ -4,7 +4,7 @@ A close counts every row, because a report can hold identical lines that are bot
 are for the jobs that want each physical line, or each settlement, only once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
@@ -14,16 +14,24 @@ from settlebook.storage.scratch import materialize
 DELIVERY_KEY = ("settlement_id", "file_id")
 
 
+def line_word() -> Column:
+    """In a bitmap of a file's line numbers, the index of the 64-bit word that holds `line_no`."""
+    return F.shiftright("line_no", 6)
+
+
+def line_bit() -> Column:
+    """The word of `line_word` with only this line's bit set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("line_no").bitwiseAND(63).cast("int"))
+
+
 def each_line_once(rows: DataFrame) -> DataFrame:
     """`rows` with one copy of each (`file_id`, `line_no`).
 
     Few files repeat a line. They are found with one bit per line number, which shrinks the shuffle 64-fold,
     and only their rows are shuffled. If they are too many to broadcast, all rows are.
     """
-    line_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("line_no").bitwiseAND(63).cast("int"))
-    words = rows.groupBy("file_id", F.shiftright("line_no", 6)).agg(
-        (F.bit_count(F.bit_or(line_bit)) < F.count("*")).alias("has_repeats")
-    )
+    has_repeats = F.bit_count(F.bit_or(line_bit())) < F.count("*")
+    words = rows.groupBy("file_id", line_word()).agg(has_repeats.alias("has_repeats"))
     repeating_files = materialize(words.where("has_repeats").select("file_id", "has_repeats").distinct(), "files")
     if not fits_broadcast(repeating_files):
         return rows.distinct()

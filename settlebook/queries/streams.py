@@ -14,7 +14,7 @@ from settlebook.queries.inputs import Inputs
 from settlebook.schemas import REQUIRED_TAX_COLUMNS
 from settlebook.storage.scratch import scratch_path
 from settlebook.storage.store import Store
-from settlebook.streaming import ingest, lookups, order_import, totals
+from settlebook.streaming import ingest, lookups, order_import, settlements, totals
 from settlebook.streaming.replay import Feed, grouped_feed, replay, table_feed
 
 
@@ -32,8 +32,8 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_settlement_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each settlement's latest delivery balances, tracked while its lines arrive."""
-    rows = _ledger_feed(spark, data_dir, totals.SETTLEMENT_COLUMNS)
-    return totals.SETTLEMENT_STATUS.read(_run(spark, totals.track_settlements, rows))
+    rows = _ledger_feed(spark, data_dir, settlements.TRACKED_COLUMNS)
+    return settlements.SETTLEMENT_STATUS.read(_run(spark, settlements.track_settlements, rows))
 
 
 def stream_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Amounts simply add up, but units do not: a late principal row displaces units that were recovered from
 withheld tax, and a late withheld-tax row changes them in every month of its item. The store therefore
 keeps each batch's item totals. A batch settles the items it touches with and without its own rows and
-adds the difference to their import lines. No other item is shuffled and no other line is written.
+adds the difference to their import lines. No other item is settled again and no other line is written.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,8 @@ def track_order_import(
         moved = details.with_tax_code(_item_movements(store, new_totals), lookups.tax_locations, profiles, new_totals)
         changes = imports.line_totals(imports.sku_totals(moved, lookups.sku_map))
         lines = imports.price_lines(_add_to_stored_lines(store, changes), lookups.costs, profiles)
-        return [arrived, IMPORT_LINES.stage(store, lines, delete_where=imports.is_empty_shipping_line())]
+        revised = IMPORT_LINES.stage(store, lines, delete_where=imports.is_empty_shipping_line())
+        return [sink.compacted(store, arrived), revised]
 
     return sink.start(ledger, output, revise, once=once)
 

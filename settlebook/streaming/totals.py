@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.analytics.refunds import PURCHASE_KEY, purchase_rows
-from settlebook.controls.settlements import control_totals
 from settlebook.functions.money import total, total_units
 from settlebook.functions.rows import is_booked, is_order, is_principal, is_refund
 from settlebook.operators.postings import classify
@@ -24,11 +23,6 @@ from settlebook.streaming import sink
 MONTHLY_TOTALS = KeyedTable("monthly_totals", CELL_KEY)
 ROLLING_SALES = KeyedTable("rolling_sales", ("store_code", "period_start"))
 OVER_REFUNDS = KeyedTable("over_refunds", PURCHASE_KEY)
-SETTLEMENT_STATUS = KeyedTable("settlement_status", ("settlement_id",))
-
-SETTLEMENT_COLUMNS = ("settlement_id", "file_id", "line_no", "transaction_type", "total_amount", "amount")
-
-_DELIVERIES = KeyedTable("deliveries", ("settlement_id", "file_id"))
 
 
 def track_monthly_totals(
@@ -79,35 +73,3 @@ def track_over_refunds(
         return [OVER_REFUNDS.stage(store, changed.where(F.col("refund_rows") > 0), delete_where=F.col("excess") <= 0)]
 
     return sink.start(purchases, output, update_alerts, once=once, large_state=True)
-
-
-def track_settlements(ledger: DataFrame, output: str, *, once: bool = False) -> StreamingQuery:
-    """Keep in `SETTLEMENT_STATUS` whether each settlement's latest delivery balances. A repeated line counts once."""
-    deliveries = (
-        ledger.select(*SETTLEMENT_COLUMNS)
-        .where(F.col("settlement_id").isNotNull())
-        .dropDuplicates(["file_id", "line_no"])
-        .groupBy(*_DELIVERIES.key)
-        .agg(F.count("*").alias("row_count"), *control_totals())
-    )
-
-    def update_status(store: Store, changed: DataFrame) -> list[StagedWrite]:
-        staged = _DELIVERIES.stage(store, changed)
-        touched = store.read_staged(staged).select("settlement_id")
-        return [staged, SETTLEMENT_STATUS.stage(store, _latest_status(_DELIVERIES.read(store, touched, staged)))]
-
-    return sink.start(deliveries, output, update_status, once=once, large_state=True)
-
-
-def _latest_status(deliveries: DataFrame) -> DataFrame:
-    declared = F.col("declared_total")
-    status = F.when(declared.isNull(), "no_total").when(declared == F.col("computed_total"), "balanced")
-    return (
-        deliveries.groupBy("settlement_id")
-        .agg(
-            F.max("file_id").alias("file_id"),
-            F.count("*").alias("deliveries"),
-            *(F.max_by(name, "file_id").alias(name) for name in ("row_count", "declared_total", "computed_total")),
-        )
-        .withColumn("status", status.otherwise("unbalanced"))
-    )

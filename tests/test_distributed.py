@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from settlebook.distributed.graphs import connected_components, follow_chains
 from settlebook.distributed.joins import lookup_join
-from settlebook.distributed.running import with_running_totals
+from settlebook.distributed.running import with_earlier_max, with_running_totals
 from settlebook.distributed.similarity import near_matches
 from settlebook.distributed.sizing import fits_broadcast, measured
 from settlebook.session import session_settings
@@ -80,6 +80,21 @@ def test_running_totals_continue_across_tasks_and_through_ties(spark):
     assert rows_of(totals, "number", "running_sum", "group_sum") == [(n, expected[n], so_far[g]) for g, _, n in rows]
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_an_early_peak_is_carried_through_later_tasks(spark):
+    random = Random(5)
+    groups, values = random.choices("aaab", k=300), [random.randrange(10 + place) for place in range(300)]
+    values[40] = 200
+    rows = frame(spark, group=groups, value=values, place=range(300))
+
+    found = with_earlier_max(rows, ["group"], ["place"], "value", "peak")
+
+    def peak_before(place):
+        return max((values[other] for other in range(place) if groups[other] == groups[place]), default=None)
+
+    assert rows_of(found, "place", "peak") == [(place, peak_before(place)) for place in range(300)]
+
+
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
     random = Random(2)
     links = [

@@ -128,7 +128,8 @@ class TestAccuracy:
         assert (distances.argmin(axis=1) == listings.segment).mean() >= 0.95
         assert distances[np.arange(len(points)), listings.segment].sum() <= 0.5 * (points.to_numpy() ** 2).sum()
 
-    def test_a_wave_of_refunds_ranks_first_only_where_it_is_unusual_for_the_store(self, spark):
+    @pytest.mark.parametrize("history_length", [4, 26])
+    def test_a_wave_of_refunds_ranks_first_only_where_it_is_unusual_for_the_store(self, spark, history_length):
         def settlement(store, number, refunded):
             keys = {"store_code": store, "settlement_id": number, "day": f"2024-{number}-15"}
             return [posting(amount="1000", **keys), posting(amount=str(-refunded), transaction_type="Refund", **keys)]
@@ -136,7 +137,7 @@ class TestAccuracy:
         calm = [row for n in range(1, 11) for row in settlement("calm", n, 600 if n == 8 else 50 + n)]
         used_to_refunds = [row for n in range(1, 11) for row in settlement("used to refunds", n, 700 + n)]
         postings = classify(ledger(spark, *calm, *used_to_refunds))
-        ranked = anomalies.unusual_settlements(postings).orderBy("review_rank").collect()
+        ranked = anomalies.unusual_settlements(postings, history_length).orderBy("review_rank").collect()
 
         assert [row.review_rank for row in ranked] == list(range(1, 21))
         assert (ranked[0].store_code, ranked[0].settlement_id) == ("calm", 8)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from settlebook import US
 from settlebook.plans.ingest import stored_rejects
 from settlebook.storage.store import Store
-from settlebook.streaming import ingest, lookups, order_import, sink, totals
+from settlebook.streaming import ingest, lookups, order_import, settlements, sink, totals
 from settlebook.streaming.replay import replay, table_feed
 from tests import builders
 from tests.builders import declared, ledger_rows, posting, settlement_file, write_file
@@ -97,7 +97,9 @@ def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path, led
         catch_up(totals.track_monthly_totals, ledger.stream)
 
 
-def test_import_lines_are_inserted_revised_and_deleted(spark, ledger, catch_up):
+@pytest.mark.parametrize("max_appends", [1, sink.MAX_APPENDS])
+def test_import_lines_are_inserted_revised_and_deleted(spark, ledger, catch_up, monkeypatch, max_appends):
+    monkeypatch.setattr(sink, "MAX_APPENDS", max_appends)
     sheets = builders.simple_lookups(spark)
 
     def lines_after(*rows):
@@ -123,8 +125,8 @@ def test_an_alert_opens_changes_and_clears(ledger, catch_up):
 def test_a_settlement_ignores_repeated_lines_and_follows_its_latest_delivery(ledger, catch_up):
     def status_after(*rows):
         ledger.deliver(*rows)
-        store = catch_up(totals.track_settlements, ledger.stream)
-        return rows_of(totals.SETTLEMENT_STATUS.read(store), "file_id", "deliveries", "row_count", "status")
+        store = catch_up(settlements.track_settlements, ledger.stream)
+        return rows_of(settlements.SETTLEMENT_STATUS.read(store), "file_id", "deliveries", "row_count", "status")
 
     first_line = posting(file_id=5, line_no=3)
     assert status_after(declared("20", file_id=5, line_no=2), first_line) == [(5, 1, 2, "unbalanced")]
