@@ -99,7 +99,7 @@ def tax_liability(ledger: DataFrame, tax_locations: DataFrame | None, profile: P
         *(total(where=condition).alias(name) for name, condition in figures.items())
     )
     return (
-        with_tax_code(orders, tax_locations, [profile], keys_from=rows)
+        with_tax_code(orders, tax_locations, [profile], keys_from=ledger)
         .groupBy("month_key", "tax_code")
         .agg(*(total(name).alias(name) for name in figures))
         .withColumn("payable", (F.col("collected") + F.col("refunded") + F.col("withheld")).cast(TOTAL))

@@ -1,8 +1,11 @@
-"""Order statistics from mergeable sketches: each task sends a few kilobytes per group instead of its rows."""
+"""Order statistics from mergeable sketches: each task sends a few kilobytes per group instead of its rows.
+
+A large scan has too many tasks for one to merge all their sketches, so they are merged in shards first.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import total
@@ -11,6 +14,7 @@ from settlebook.functions.rows import is_sale
 ALL = "all"
 
 _MONTH = ["country", "month_key"]
+_SHARDS = 1_024
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -26,12 +30,12 @@ def distinct_orders(postings: DataFrame, precision_bits: int = 14) -> DataFrame:
         F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), precision_bits).alias(name)
         for name, column in counted.items()
     ]
-    months = postings.where(is_sale()).groupBy(_MONTH).agg(F.count("*").alias("row_count"), *sketches)
+    shards = postings.where(is_sale()).groupBy(*_MONTH, _shard()).agg(F.count("*").alias("row_count"), *sketches)
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in counted]
-    return months.rollup(_MONTH).agg(F.sum("row_count").alias("row_count"), *estimates).fillna(ALL, _MONTH)
+    return shards.rollup(_MONTH).agg(F.sum("row_count").alias("row_count"), *estimates).fillna(ALL, _MONTH)
 
 
-def order_value_quantiles(postings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def order_value_quantiles(postings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median, 90th and 99th percentile of order value per country and month, to within `rank_error` in rank."""
     sales = postings.where(is_sale() & F.col("order_id").isNotNull())
     orders = sales.groupBy(*_MONTH, "order_id").agg(total().alias("value"))
@@ -48,11 +52,20 @@ def frequent_skus(postings: DataFrame, share: float = 0.005, error: float = 0.00
     """
     # A frequent-items sketch that tracks n items is off by less than 3.5 / n of all rows.
     tracked, reported = math.ceil(7 / error), math.ceil(1 / (share - error))
-    top = F.call_function("approx_top_k", F.col("sku"), F.lit(reported), F.lit(max(tracked, reported)))
+    capacity = F.lit(max(tracked, reported))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("sku"), capacity)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), capacity)
     countries = (
         postings.where(is_sale() & F.col("sku").isNotNull())
+        .groupBy("country", _shard())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("country")
-        .agg(top.alias("top"), F.count("*").alias("country_rows"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("country_rows"))
     )
-    skus = countries.select("country", F.inline("top").alias("sku", "row_estimate"), "country_rows")
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
+    skus = countries.select("country", F.inline(top).alias("sku", "row_estimate"), "country_rows")
     return skus.where(F.col("row_estimate") >= F.col("country_rows") * (share - error / 2))
+
+
+def _shard() -> Column:
+    return (F.spark_partition_id() % _SHARDS).alias("shard")

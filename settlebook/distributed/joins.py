@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.sizing import fits_broadcast, measured, shuffle_partitions
 
-# No key below this share of the rows is salted, so at most 1,000 are. Adaptive execution splits lesser skew.
-_MIN_HOT_SHARE = 0.001
+# Every key with over a thousandth of the rows is among the commonest thousand. Adaptive execution splits lesser skew.
+_MAX_SALTED_KEYS = 1_000
+_COUNTED_FRACTION = 0.01
 _SALT = "_salt"
 
 
@@ -47,10 +48,15 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Spread each common key over all shuffle partitions and repeat only its lookup row in each."""
     salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*on)
-    hot_share = max(0.5 / salts, _MIN_HOT_SHARE)
-    (hot_hashes,) = keys_from.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()
-    copies = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
+    copies = F.when(key_hash.isin(_commonest(keys_from, key_hash, 2 * salts)), salts).otherwise(1)
     # The input partition splits even identical rows and, unlike a random salt, is the same when a task is retried.
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % copies)
     salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted_rows.join(salted_lookup, [*on, _SALT], how)
+
+
+def _commonest(rows: DataFrame, key: Column, wanted: int) -> list[int]:
+    """The most frequent keys, judged from a fraction of the rows. The choice affects the speed, never the result."""
+    counts = rows.select(key.alias("key")).sample(_COUNTED_FRACTION, seed=0).groupBy("key").count()
+    top = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(min(wanted, _MAX_SALTED_KEYS))
+    return [row.key for row in top]

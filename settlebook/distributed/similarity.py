@@ -22,7 +22,9 @@ from settlebook.storage.scratch import materialize
 
 MAX_DISTANCE = 2
 
-_FIRST_BLOCK_COUNT = 8
+_FIRST_BLOCK_COUNT = 5
+
+# How many characters the edits can add to, or take from, the first and the second masked block.
 _SHIFTS = [
     shifts
     for shifts in product(range(-MAX_DISTANCE, MAX_DISTANCE + 1), repeat=2)

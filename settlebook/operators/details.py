@@ -40,8 +40,8 @@ def order_details(
     period: Period = ALL_TIME,
 ) -> DataFrame:
     """The order amounts of the profiles' countries with `qty`, `master_sku` and, where taxed, the tax columns."""
-    postings = postings_of(ledger, *profiles)
-    return with_lookups(order_items(postings, period).drop("is_recovered"), postings, sku_map, profiles, tax_locations)
+    items = order_items(postings_of(ledger, *profiles), period).drop("is_recovered")
+    return with_lookups(items, ledger, sku_map, profiles, tax_locations)
 
 
 def order_items(postings: DataFrame, period: Period = ALL_TIME) -> DataFrame:

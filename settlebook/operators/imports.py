@@ -37,7 +37,7 @@ def order_import(
     """The priced import lines of the profiles' countries. With a `scope`, each part of the ledger gets its own."""
     postings = postings_of(ledger, *profiles)
     items = settle_units(item_totals(postings, period, scope, BOOKED_TOTALS), scope)
-    coded = with_tax_code(items, lookups.tax_locations, profiles, keys_from=postings)
+    coded = with_tax_code(items, lookups.tax_locations, profiles, keys_from=ledger)
     return import_from_details(sku_totals(coded, lookups.sku_map, scope), lookups.costs, profiles, scope)
 
 
@@ -57,7 +57,7 @@ def refund_import(
 ) -> DataFrame:
     """Credit lines from refunds, to book beside the order import. Refunds carry no units, so they have no cost."""
     postings = postings_of(ledger, *profiles)
-    refunds = with_tax_code(refund_amounts(postings, period), tax_locations, profiles, keys_from=postings)
+    refunds = with_tax_code(refund_amounts(postings, period), tax_locations, profiles, keys_from=ledger)
     lines = line_totals(sku_totals(refunds.withColumn("qty", F.lit(0)), sku_map))
     return lines.where(~is_empty_shipping_line()).drop("total_qty")
 
@@ -66,7 +66,7 @@ def shipping_by_tax_code(ledger: DataFrame, tax_locations: DataFrame | None, pro
     """The breakdown of the import's shipping lines into fees and tax, with the number of items charged."""
     postings = postings_of(ledger, profile)
     shipping_rows = postings.where(is_shipping_amount())
-    items = with_tax_code(order_amounts(shipping_rows), tax_locations, [profile], keys_from=shipping_rows)
+    items = with_tax_code(order_amounts(shipping_rows), tax_locations, [profile], keys_from=ledger)
     totals = items.groupBy("month_key", "tax_code").agg(
         F.count_if(F.col("total_shipping") != 0).alias("charged_items"),
         *(total(name).alias(name) for name in ("shipping", "shipping_tax", "total_shipping")),

@@ -48,8 +48,10 @@ def stage_reports(
 ) -> list[StagedWrite]:
     """Write the reports of `close` without publishing them."""
     postings = postings_of(ledger, profile)
+    items = details.order_items(postings, period)
+    items = details.with_lookups(items, ledger, lookups.sku_map, [profile], lookups.tax_locations)
     steps = [
-        partial(_stage_item_reports, store, postings, lookups, profile, period),
+        partial(_stage_item_reports, store, items, lookups.costs, profile, period),
         partial(_stage_summary, store, postings, period),
     ]
     if profile.tax_codes:
@@ -96,11 +98,9 @@ def report_totals(store: Store) -> DataFrame:
 
 
 def _stage_item_reports(
-    store: Store, postings: DataFrame, lookups: Lookups, profile: Profile, period: Period
+    store: Store, items: DataFrame, costs: DataFrame, profile: Profile, period: Period
 ) -> list[StagedWrite]:
     """The four reports that share their items come from one pass over the ledger and one range shuffle."""
-    items = details.order_items(postings, period)
-    items = details.with_lookups(items, postings, lookups.sku_map, [profile], lookups.tax_locations)
     items = checkpoint(items.repartitionByRange(*layout.MONTH_ITEM_ORDER))
 
     def stage(table: str, report: DataFrame) -> StagedWrite:
@@ -109,7 +109,7 @@ def _stage_item_reports(
 
     key = ["month_key", *ITEM_KEY]
     quantities = items.where(~F.col("is_recovered")).select(*key, F.col("qty").alias("quantity_purchased"))
-    lines = imports.import_from_details(items, lookups.costs, [profile])
+    lines = imports.import_from_details(items, costs, [profile])
     return side_by_side(
         store.spark,
         partial(_stage_import, store, lines, profile, period),

@@ -52,9 +52,9 @@ def number_lines(scan: DataFrame) -> DataFrame:
     Each block of a file is numbered by the task that read it and then shifted by the size of the blocks
     before it, so no file has to pass through one task.
 
-    `file_id` is the last number in the file's name, as in `report-50145.txt`; a higher one means a later
-    delivery. A file without a number, or sharing it with another file of the scan, gets a negative id
-    made from its path and so never supersedes a numbered file.
+    `file_id` is the digits of the file's name, as in `report-50145.txt` or `tax-2025-01-31.csv`; a higher id
+    means a later delivery. A file without digits, or with the same as another file of the scan, gets a
+    negative id made from its path and so never supersedes a numbered file.
     """
     rows = materialize(scan.withColumn("read_order", F.monotonically_increasing_id()), "lines")
     block_key = ["source_file", "block_start"]
@@ -71,7 +71,7 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
 def _file_id() -> Column:
     file_name = F.substring_index(_decoded_path(), "/", -1)
-    number = F.regexp_extract(file_name, r"([0-9]++)[^0-9]*+\z", 1).try_cast("bigint")
+    number = or_null(F.regexp_replace(file_name, "[^0-9]", "")).try_cast("bigint")
     substitute = F.xxhash64("source_file").bitwiseOR(F.lit(-(2**63)))
     preferred = F.coalesce(number, substitute)
     rivals = Window.partitionBy(preferred)
@@ -102,7 +102,7 @@ def line_text() -> Column:
 def split_lines(lines: DataFrame, split: Splitter) -> DataFrame:
     """Add each line's `fields`, null where empty, and `is_data_line`: it follows the header and is not empty."""
     is_data_line = (F.col("line_no") > HEADER_LINE) & ~F.col("raw_line").isin("", "\r")
-    # Done here for the whole array, not column by column, the generated code stays small enough for the JIT compiler.
+    # One pass over the array, not a test per column, keeps the generated code small enough for the JIT compiler.
     fields = F.transform(split(line_text()), or_null)
     return lines.withColumns({"fields": fields, "is_data_line": is_data_line})
 

@@ -43,10 +43,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
 
 
 def test_files_without_a_number_of_their_own_are_still_told_apart(spark, tmp_path):
-    for name in ("a/5.txt", "b/5.txt", "final copy.txt", "6.txt"):
+    for name in ("a/5.txt", "b/5.txt", "final copy.txt", "tax-2025-01-31.csv"):
         write_file(tmp_path / name, [name])
     ids = dict(rows_of(tax_files.read_lines(spark, str(tmp_path)), "raw_line", "file_id"))
-    assert ids.pop("6.txt") == 6
+    assert ids.pop("tax-2025-01-31.csv") == 20250131
     assert len(set(ids.values())) == 3
     assert max(ids.values()) < 0
 
