@@ -8,14 +8,19 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.distributed.running import exact_quantiles
 from settlebook.functions.money import total
 from settlebook.functions.rows import is_sale
+from settlebook.storage.scratch import materialize
 
 ALL = "all"
 
 _MONTH = ["country", "month_key"]
 _SHARDS = 1_024
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
+
+# The quantile sketch holds doubles, which tell cents apart only in amounts below this.
+_MAX_SKETCHED_AMOUNT = 10**13
 
 
 def distinct_orders(postings: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -39,10 +44,15 @@ def order_value_quantiles(postings: DataFrame, rank_error: float = 0.001) -> Dat
     """The median, 90th and 99th percentile of order value per country and month, to within `rank_error` in rank."""
     sales = postings.where(is_sale() & F.col("order_id").isNotNull())
     orders = sales.groupBy(*_MONTH, "order_id").agg(total().alias("value"))
-    quantiles = F.percentile_approx("value", list(_QUANTILES.values()), math.ceil(1 / rank_error))
-    return orders.groupBy(_MONTH).agg(
-        F.count("*").alias("order_count"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES))
+    shares = [percent / 100 for percent in _PERCENTS.values()]
+    quantiles = F.percentile_approx("value", shares, math.ceil(1 / rank_error))
+    estimates = orders.groupBy(_MONTH).agg(
+        F.count("*").alias("order_count"), *(quantiles[index].alias(name) for index, name in enumerate(_PERCENTS))
     )
+    estimates = materialize(estimates, "quantiles")
+    if estimates.where(F.greatest(*map(F.abs, _PERCENTS)) >= _MAX_SKETCHED_AMOUNT).isEmpty():
+        return estimates
+    return exact_quantiles(orders, _MONTH, "value", _PERCENTS).withColumnRenamed("row_count", "order_count")
 
 
 def frequent_skus(postings: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:

@@ -17,6 +17,7 @@ from settlebook.operators import layout
 from settlebook.operators.lookups import Lookups
 from settlebook.periods import Period
 from settlebook.plans import file_close, monthly_close
+from settlebook.plans.exports import export_quantities
 from settlebook.profiles import PROFILES, Profile
 from settlebook.queries.catalog import all_queries
 from settlebook.session import build_session
@@ -78,6 +79,19 @@ def _import(args: argparse.Namespace) -> None:
     layout.in_report_order(store.read(monthly_close.ORDER_IMPORT)).show(args.rows, truncate=False)
 
 
+def _quantities(args: argparse.Namespace) -> None:
+    """Write the units of every order item over a range of days as one Parquet table, sorted by shipment."""
+    (profile,) = _profiles(args)
+    period = Period(args.start, args.end)
+    spark = build_session()
+    if args.ledger:
+        ledger = spark.read.parquet(args.ledger)
+    else:
+        lines = settlement_files.read_lines(spark, args.settlements, [profile])
+        ledger = settlement_files.ledger_rows(settlement_files.parse_lines(lines, [profile]))
+    layout.in_report_order(export_quantities(ledger, args.output, profile, period)).show(args.rows, truncate=False)
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Load each settlement file that lands in a folder into a stored ledger, exactly once."""
     profiles = _profiles(args)
@@ -142,21 +156,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check, _raw_file_options, _delivery_options)
 
-    close = command(_close, _sheet_options, _store_option, _rows_option)
-    close.add_argument("--profile", nargs=1, required=True, help="US, CA or a JSON file of settings")
-    source = close.add_mutually_exclusive_group(required=True)
-    source.add_argument("--settlements", help="a raw settlement file, or a folder of them")
-    source.add_argument("--ledger", help="a loaded ledger, as Parquet")
+    close = command(_close, _marketplace_options, _sheet_options, _output_option, _rows_option)
     tax = close.add_mutually_exclusive_group()
     tax.add_argument("--tax-files", help="a raw tax report, or a folder of them")
     tax.add_argument("--tax-report", help="a loaded tax report, as Parquet or a single .csv file")
-    close.add_argument("--start", type=date.fromisoformat, help="the first posting day to close, as YYYY-MM-DD")
-    close.add_argument("--end", type=date.fromisoformat, help="the last posting day to close")
 
-    from_files = command(_import, _raw_file_options, _sheet_options, _store_option, _rows_option)
+    from_files = command(_import, _raw_file_options, _sheet_options, _output_option, _rows_option)
     from_files.add_argument("--tax-files", help="a raw tax report, or a folder of them")
 
-    watch = command(_watch, _raw_file_options, _store_option)
+    command(_quantities, _marketplace_options, _output_option, _rows_option)
+
+    watch = command(_watch, _raw_file_options, _output_option)
     watch.add_argument("--once", action="store_true", help="stop after the files that are there now")
 
     show = command(_show, _delivery_options)
@@ -171,6 +181,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _marketplace_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--profile", nargs=1, required=True, help="US, CA or a JSON file of settings")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--settlements", help="a raw settlement file, or a folder of them")
+    source.add_argument("--ledger", help="a loaded ledger, as Parquet")
+    options.add_argument("--start", type=date.fromisoformat, help="the first posting day, as YYYY-MM-DD")
+    options.add_argument("--end", type=date.fromisoformat, help="the last posting day")
+
+
 def _raw_file_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--settlements", required=True, help="the raw settlement files, in folders such as country=CA")
     options.add_argument("--profile", action="append", help="US, CA or a JSON file; repeatable (default: US and CA)")
@@ -181,8 +200,8 @@ def _sheet_options(options: argparse.ArgumentParser) -> None:
         options.add_argument(sheet, required=True, help="the sheet, as .csv, .tsv or Parquet")
 
 
-def _store_option(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--output", required=True, help="the folder to publish to")
+def _output_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--output", required=True, help="the folder to write to")
 
 
 def _rows_option(options: argparse.ArgumentParser) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
-from settlebook.distributed.running import with_running_totals
+from settlebook.distributed.running import exact_quantiles, with_running_totals
 from settlebook.functions.money import divide_half_even, total
 from settlebook.functions.rows import is_sale
 from settlebook.operators.deliveries import each_line_once
@@ -23,13 +23,8 @@ def unit_price_outliers(postings: DataFrame, factor: int = 3, min_lines: int = 5
         "file_id", "line_no", *product, unit_price.alias("unit_price")
     )
 
-    prices = lines.distinct().groupBy(*product, "unit_price").agg(F.count("*").alias("lines"))
-    counted = with_running_totals(prices, product, ["unit_price"], {"lines": F.col("lines")})
-    reached, everything = F.col("running_lines"), F.col("group_lines")
-    holds_middle = (reached * 2 >= everything) & ((reached - F.col("lines")) * 2 < everything)
-    medians = counted.where(holds_middle & (everything >= min_lines)).select(
-        *product, F.col("unit_price").alias("median_price")
-    )
+    products = exact_quantiles(lines.distinct(), product, "unit_price", {"median_price": 50})
+    medians = products.where(F.col("row_count") >= min_lines).drop("row_count")
 
     price, median = F.col("unit_price"), F.col("median_price")
     is_outlier = (price > median * factor) | (price * factor < median)

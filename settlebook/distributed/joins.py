@@ -52,7 +52,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     # The input partition splits even identical rows and, unlike a random salt, is the same when a task is retried.
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % copies)
     salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted_rows.join(salted_lookup, [*on, _SALT], how)
+    return salted_rows.join(salted_lookup.hint("merge"), [*on, _SALT], how)
 
 
 def _commonest(rows: DataFrame, key: Column, wanted: int) -> list[int]:

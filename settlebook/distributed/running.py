@@ -52,6 +52,18 @@ def with_earlier_max(rows: DataFrame, group_by: Sequence[str], order_by: Orderin
     return sliced.join(carried, slice_key).withColumn(name, F.greatest(name, within_slice)).drop(_SLICE)
 
 
+def exact_quantiles(rows: DataFrame, group_by: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per group, `row_count` and for each named percent the least `value` that so many of the rows do not exceed."""
+    counts = rows.groupBy(*group_by, value).agg(F.count("*").alias("rows"))
+    reached, everything = F.col("running_rows"), F.col("group_rows")
+    quantiles = [
+        F.min(F.when(reached * 100 >= everything * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    counted = with_running_totals(counts, group_by, [value], {"rows": F.col("rows")})
+    return counted.groupBy(*group_by).agg(F.sum("rows").alias("row_count"), *quantiles)
+
+
 def _slices(rows: DataFrame, group_by: Sequence[str], order_by: Ordering) -> DataFrame:
     """Range boundaries come from a sample, so a checkpoint fixes them before the slices are read twice."""
     return checkpoint(rows.repartitionByRange(*group_by, *order_by).withColumn(_SLICE, F.spark_partition_id()))

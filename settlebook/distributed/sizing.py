@@ -1,9 +1,14 @@
 """Finding out how large a table is before deciding how to join or store it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlebook.storage.scratch import materialize
 
+# The broadcast limit applies to compressed files. Their rows may take this many times as much room.
+_MAX_EXPANSION = 16
+_BYTES_PER_FIELD = 16
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size statistic: the size of the files for a plain scan, a generous guess for anything else."""
@@ -11,21 +16,35 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Parquet can pack a hundred million regular rows into a few megabytes. Unless the table is far below the
+    limit, its rows are therefore measured as well.
+    """
+    size, limit = estimated_bytes(table), _broadcast_limit(table.sparkSession)
+    return size <= limit and (size * _MAX_EXPANSION <= limit or _row_bytes(table) <= limit * _MAX_EXPANSION)
 
 
 def measured(lookup: DataFrame) -> DataFrame:
-    """`lookup` itself if it is surely small, else a scratch copy, whose real size Spark knows.
+    """`lookup` itself if Spark already takes it for small, else a scratch copy, whose real size Spark knows.
 
     Estimates after a filter or an aggregation are far too high, so the copy can often be broadcast after
     all. If not, it still lets adaptive execution split the skewed partitions of a join, which it does not
     do when one side comes straight from an aggregation on the join key.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+    is_small = estimated_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
+    return lookup if is_small else materialize(lookup, "lookup")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _row_bytes(table: DataFrame) -> int:
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    return table.agg(F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns))))).first()[0] or 0

@@ -64,7 +64,9 @@ def _item_sums(rows: DataFrame) -> DataFrame:
     sale_line = F.when(is_principal(), F.xxhash64("file_id", "line_no"))
     copies = F.when(F.min(sale_line) == F.max(sale_line), F.count(sale_line)).otherwise(1)
     price = money(is_principal()) / copies + money(of_type(PROMOTION) & (description == "Principal"))
-    units = F.sum(F.when(is_principal(), F.greatest("quantity_purchased", F.lit(1))).otherwise(0)) / copies
+    # Reports repeat the quantity on every component, so another row can stand in where the sale line has none.
+    quantity = F.when(~is_fee & (F.col("quantity_purchased") > 0), F.col("quantity_purchased"))
+    units = F.coalesce(F.sum(F.when(is_principal(), quantity)) / copies, F.max(quantity), F.lit(1.0))
 
     return rows.groupBy(*COUNTRY_ITEM_KEY, "is_past").agg(
         F.min(F.when(is_principal(), F.col("posting_day"))).alias("sale_day"),

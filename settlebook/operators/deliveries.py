@@ -35,9 +35,9 @@ def each_line_once(rows: DataFrame) -> DataFrame:
     repeating_files = materialize(words.where("has_repeats").select("file_id", "has_repeats").distinct(), "files")
     if not fits_broadcast(repeating_files):
         return rows.distinct()
-    flagged = lookup_join(rows, repeating_files, ["file_id"])
+    flagged = rows.join(F.broadcast(repeating_files), "file_id", "left")
     is_clean = F.col("has_repeats").isNull()
-    return flagged.where(is_clean).union(flagged.where(~is_clean).distinct()).drop("has_repeats")
+    return flagged.where(is_clean).union(flagged.where(~is_clean).distinct()).select(rows.columns)
 
 
 def repeated_deliveries(ledger: DataFrame) -> DataFrame:

@@ -31,17 +31,17 @@ _NUMBER_COLUMNS = sorted(name for name, kind in REPORT_COLUMNS.items() if kind i
 
 def read_lines(spark: SparkSession, folder: str, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
     """The lines of one UTF-8 settlement file or of all below a folder; see `label_lines`."""
-    return label_lines(text_files.scan_text(spark, folder), profiles)
+    return label_lines(text_files.read_lines(spark, folder), profiles)
 
 
-def label_lines(scan: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
-    """Turn a text scan into `file_id`, `line_no`, `store_code`, `country`, `raw_line` and `source_file`.
+def label_lines(lines: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
+    """Add `store_code` and `country` to the result of `text_files.number_lines`.
 
     A report does not say whose it is; folders named like `country=CA` and `store_code=north` on its path
     do. Without them the value is '', except that a run with a single profile assumes its country.
     """
     country = profiles[0].country if len(profiles) == 1 else ""
-    return text_files.number_lines(scan).select(
+    return lines.select(
         "file_id",
         "line_no",
         or_empty(text_files.folder_label("store_code")).alias("store_code"),

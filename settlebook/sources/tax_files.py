@@ -19,7 +19,7 @@ _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_id`, `line_no`, `raw_line` and `source_file` of one UTF-8 tax report or of all below a folder."""
-    return text_files.number_lines(text_files.scan_text(spark, folder))
+    return text_files.read_lines(spark, folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

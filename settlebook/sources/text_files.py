@@ -4,6 +4,7 @@ Spark's CSV reader binds columns by position and gives a whole folder one header
 column order from file to file, and a rejected line must be traceable, so they are read as text instead.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,8 @@ from settlebook.distributed.joins import lookup_join
 from settlebook.functions.text import header_name, or_null
 from settlebook.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 HEADER_LINE = 1
 
 # Reasons for rejecting a line that apply to every kind of report.
@@ -25,13 +28,17 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 Splitter = Callable[[Column], Column]
 
 
-def scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below `folder`, ready for `number_lines`. Large files are read in parallel blocks."""
-    return with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)).withColumnRenamed("value", "raw_line")
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `number_lines` of all files below `folder`, as `raw_line`. Large files are read in parallel blocks."""
+    scan = with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)).withColumnRenamed("value", "raw_line")
+    lines = number_lines(scan)
+    if empty_files := len(scan.inputFiles()) - lines.select("file_id").distinct().count():
+        logger.warning("%d of the files in %s are empty and appear in no result", empty_files, folder)
+    return lines
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """`scan_text` as a stream of the files that land below `folder`. A file is never divided between batches."""
+    """The lines of the files that land below `folder`, ready for `number_lines`. A batch holds whole files."""
     # By default Spark skips files a week older than the newest, and a file that is moved here keeps its old date.
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
     if files_per_batch:

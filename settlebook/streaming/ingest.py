@@ -32,7 +32,8 @@ def watch_folder(
     """
 
     def load(store: Store, scan: DataFrame) -> list[StagedWrite]:
-        return [stage_settlement_files(store, settlement_files.label_lines(scan, profiles), profiles, nothing)]
+        lines = settlement_files.label_lines(text_files.number_lines(scan), profiles)
+        return [stage_settlement_files(store, lines, profiles, nothing)]
 
     return sink.start(text_files.stream_text(spark, folder, files_per_batch), output, load, once=once)
 

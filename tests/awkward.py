@@ -41,7 +41,7 @@ AMOUNTS = ["0", "0.01", "0.05", "1", "1", "2", "8", "8", "12.50", "40", "100", "
 HUGE_AMOUNTS = ["9999999999999999.99", "-9999999999999999.99"]
 COMPONENTS = [
     *["Principal:ItemPrice"] * 14,
-    *["Tax:ItemPrice"] * 4,
+    *["Tax:ItemPrice"] * 10,
     *(component for listed in CA.measures.by_name().values() for component in listed),
     *NET_SHIPPING_TAX,
     *["Commission:ItemFees", "Levy:ItemPrice", "Other:Tax", "Storage:other-transaction", ":Coupons", "x:Grand Total"],
@@ -59,6 +59,7 @@ BAD_NUMBERS = [
     *["n/a", "1,204.50", "12.345", " 1", "+1", "1.", "2.0", "2.00", "two", "1e3", "-0", "007"],
     *["1" * 17, "1" * 19],
 ]
+SAME_ITEM_COLUMNS = ["transaction_type", "marketplace_name", "posted_date", "order_id", "shipment_id", "sku"]
 CUTOFF_DAYS = [(2024, 3, 21), (2024, 10, 1), (2025, 2, 21), (2025, 3, 1)]
 
 
@@ -109,7 +110,7 @@ def _order_id(random):
 
 
 def _report_rows(random, country, settlement_id, count):
-    """The rows of one settlement: mostly postings, with summary rows anywhere and nulls in every column."""
+    """One settlement: postings in runs of one item, with summary rows anywhere and nulls in every column."""
     rows = []
     shipments = ["S1", "s1", ""] if random.random() < 0.6 else [f"S-{settlement_id // 2}"]
     for _ in range(count):
@@ -128,6 +129,8 @@ def _report_rows(random, country, settlement_id, count):
         if random.random() < 0.92:
             sku = random.choice(["A"] * 8 + SKUS)
             row |= {"order_id": _order_id(random), "shipment_id": random.choice(shipments), "sku": sku}
+        if rows and random.random() < 0.55:
+            row |= {name: rows[-1][name] for name in SAME_ITEM_COLUMNS if name in rows[-1]}
         if random.random() < 0.04:
             names = ["settlement_start_date", "settlement_end_date", "deposit_date"]
             days = {name: _date_text(random, country) + random.choice([" 14:03:11 UTC", ""]) for name in names}
@@ -142,7 +145,7 @@ def _ledger(random):
     for file_id in range(1, 41):
         settlement_id = random.randrange(25)
         country = ["US", "CA", "US", "CA", "MX"][settlement_id % 5]
-        rows = _report_rows(random, country, settlement_id, random.choice([0, 1, 3, 100, 150]))
+        rows = _report_rows(random, country, settlement_id, 250 if file_id % 6 else random.randrange(3))
         rows = delivered[settlement_id] = rows + delivered.get(settlement_id, [])[random.randrange(2) :]
         near_a_cutoff = datetime(*random.choice(CUTOFF_DAYS), tzinfo=UTC)
         origin = {
@@ -178,7 +181,7 @@ def _settlement_files(random):
         columns = _columns(random, REPORT_COLUMNS)
         header = "\t".join(_title(random, name) for name in columns)
         lines = []
-        for row in _report_rows(random, country, random.randrange(15, 35), random.choice([0, 1, 40, 60])):
+        for row in _report_rows(random, country, random.randrange(15, 35), 100 if file_id % 6 else file_id % 4):
             for name in ("amount", "total_amount", "quantity_purchased", "order_item_code"):
                 if random.random() < 0.04:
                     row[name] = random.choice(BAD_NUMBERS)
@@ -211,7 +214,7 @@ def _tax_files(random):
         columns = _columns(random, TAX_REPORT_COLUMNS)
         header = ",".join(field(_title(random, name)) for name in columns)
         lines = []
-        for _ in range(random.choice([0, 25, 25])):
+        for _ in range(40 if file_id else 0):
             row = _tax_row(random)
             line = ",".join(field(row.get(name)) for name in columns)
             lines.append(random.choice([*[line] * 12, line[:-3], line + ",", '"' + line, '"x"' + line, "", header]))

@@ -30,13 +30,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """The same column names, column types and rows, in any order. Only doubles may differ, in their last digits."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(name, name) for name in (str(kind).lower() for kind in expected.types)]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
         wanted = Counter(expected.fetchall())
+    assert wanted or may_be_empty, "these tables give no rows, so the comparison would prove nothing"
     table = result.toArrow()
     found = Counter(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns), strict=True))
 

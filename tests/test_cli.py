@@ -71,6 +71,11 @@ def test_check_prints_the_status_of_each_file(settlements, capsys):
     assert "payout-17.txt" in printed
 
 
+def test_quantities_are_written_from_raw_files(spark, tmp_path, settlements):
+    assert main(["quantities", "--profile", "CA", *settlements, "--output", str(tmp_path / "units")]) == 0
+    assert spark.read.parquet(str(tmp_path / "units")).collect() == [("O1", "S1", "A", 2)]
+
+
 def test_watch_loads_the_files_that_are_there(tmp_path, settlements, capsys):
     assert main(["watch", *settlements, "--output", str(tmp_path / "ledger"), "--once"]) == 0
     assert main(["show", str(tmp_path / "ledger"), "settlement_lines"]) == 0

@@ -51,7 +51,7 @@ def test_on_awkward_tables_in_an_unhelpful_session(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
 def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(EXACT_QUERIES[name](spark, empty_dir), sql.definition(name), empty_dir)
+    assert_matches_sql(EXACT_QUERIES[name](spark, empty_dir), sql.definition(name), empty_dir, may_be_empty=True)
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from settlebook.distributed.graphs import connected_components, follow_chains
 from settlebook.distributed.joins import lookup_join
 from settlebook.distributed.running import with_earlier_max, with_running_totals
 from settlebook.distributed.similarity import near_matches
-from settlebook.distributed.sizing import fits_broadcast, measured
+from settlebook.distributed.sizing import estimated_bytes, fits_broadcast, measured
 from settlebook.session import session_settings
 from settlebook.storage.scratch import materialize
 from tests.builders import frame
@@ -61,6 +61,15 @@ def test_only_a_lookup_within_the_session_limit_counts_as_small(spark):
         assert not fits_broadcast(lookup)
 
 
+def test_a_small_file_that_holds_very_many_rows_is_not_broadcast(spark, capsys):
+    keys = spark.range(2**21, numPartitions=1).select(F.shiftright("id", 8).alias("a"), (F.col("id") % 256).alias("b"))
+    lookup = materialize(keys, "test")
+    assert estimated_bytes(lookup) < 2**20
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1mb"}):
+        lookup_join(keys, lookup, ["a", "b"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_running_totals_continue_across_tasks_and_through_ties(spark):
     random = Random(1)

@@ -51,6 +51,13 @@ def test_files_without_a_number_of_their_own_are_still_told_apart(spark, tmp_pat
     assert max(ids.values()) < 0
 
 
+def test_an_empty_download_is_pointed_out(spark, tmp_path, caplog):
+    write_file(tmp_path / "1.txt", [])
+    write_file(tmp_path / "2.txt", settlement_file())
+    assert settlement_files.read_lines(spark, str(tmp_path)).count() == 1
+    assert "1 of the files" in caplog.text
+
+
 def test_a_load_finds_columns_by_name_and_stores_rows_summaries_and_rejects_apart(spark, tmp_path):
     reordered = ["note", *reversed(REPORT_COLUMNS)]
     rows = [posting(day="2025-04-03", country="CA", units="2.0"), declared("20.00"), posting(day="soon", sku='24" "x')]
