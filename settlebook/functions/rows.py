@@ -6,6 +6,7 @@ The conditions from `is_dated` on read columns that `operators.postings.classify
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import ITEM_PRICE
 
 
@@ -54,6 +55,12 @@ def is_dated() -> Column:
     return F.col("posting_day").isNotNull()
 
 
+def posted_in(period: Period) -> Column:
+    """A row whose posting day lies in `period`. Naming the months too lets a ledger stored by month skip the others."""
+    inside = period.contains(F.col("posting_day"))
+    return inside if period == ALL_TIME else inside & F.col("month_key").between(*period.month_range())
+
+
 def is_booked() -> Column:
     """A dated row of its country's home marketplace: one that belongs in a month's books."""
     return F.col("is_home") & is_dated()

@@ -12,17 +12,10 @@ from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
 from settlebook.functions.money import sums_of_other_columns, total_units
-from settlebook.functions.rows import has_item, is_order, is_principal, of_type
+from settlebook.functions.rows import has_item, is_order, is_principal, of_type, posted_in
 from settlebook.functions.rules import by_country, tax_code
 from settlebook.functions.text import or_empty
-from settlebook.operators.items import (
-    EACH_MEASURE,
-    MONTH_ITEM_KEY,
-    is_item_amount,
-    measure_totals,
-    posted_in,
-    with_amount_columns,
-)
+from settlebook.operators.items import EACH_MEASURE, MONTH_ITEM_KEY, is_item_amount, measure_totals, with_amount_columns
 from settlebook.operators.postings import postings_of
 from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import PROFILES, WITHHELD_TAX, Profile
@@ -71,6 +64,7 @@ def item_totals(
     report_month = F.when(is_item_amount() & posted_in(period), F.col("month_key"))
     return (
         postings.where(is_item_amount() | is_withheld_tax())
+        .where(posted_in(period) | is_withheld)
         .withColumn("month_key", report_month)
         .groupBy(*scope, *MONTH_ITEM_KEY)
         .agg(
@@ -121,12 +115,8 @@ def fill_missing_quantities(items: DataFrame, postings: DataFrame) -> DataFrame:
     suits a few months of items against a long history. `items` is read twice.
     """
     lacking = items.where(F.col("qty").isNull()).select(*COUNTRY_ITEM_KEY).distinct()
-    withheld = postings.where(is_withheld_tax()).select(*COUNTRY_ITEM_KEY, "quantity_purchased")
-    recovered = (
-        lookup_join(withheld, lacking, COUNTRY_ITEM_KEY, "inner")
-        .groupBy(*COUNTRY_ITEM_KEY)
-        .agg(total_units().alias("recovered_units"))
-    )
+    withheld = lookup_join(postings.where(is_withheld_tax()), lacking, COUNTRY_ITEM_KEY, "inner")
+    recovered = withheld.groupBy(*COUNTRY_ITEM_KEY).agg(total_units().alias("recovered_units"))
     filled = items.join(recovered, list(COUNTRY_ITEM_KEY), "left")
     return filled.withColumn("qty", F.coalesce("qty", "recovered_units", F.lit(0))).select(items.columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import percent_text, total, total_units
-from settlebook.functions.rows import has_item, is_home_price, is_refund
+from settlebook.functions.rows import has_item, is_home_price, is_refund, posted_in
 from settlebook.functions.text import named
 from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import MEASURE_NAMES, Measures
@@ -64,11 +64,6 @@ def is_item_amount() -> Column:
     return F.col("is_order_amount") & has_item() & F.col("amount_description").isNotNull()
 
 
-def posted_in(period: Period) -> Column:
-    """A row whose posting day lies in `period`."""
-    return period.contains(F.col("posting_day"))
-
-
 def is_shipping_amount() -> Column:
     """A row whose component is booked on a shipping line."""
     return F.col("measure").isin(*BOOKED_TOTALS["total_shipping"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import clipped_month, month_key, month_starts
 from settlebook.functions.money import total
-from settlebook.functions.rows import is_categorised, is_dated
+from settlebook.functions.rows import is_categorised, is_dated, posted_in
 from settlebook.operators.postings import DATE_COLUMNS, with_posting_day
 from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import PROFILES, Profile
@@ -31,7 +31,7 @@ def summary_cells(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES, per
     This is the only step that reads the ledger; the layouts below work on its few rows.
     """
     require_columns(ledger, SUMMED_COLUMNS, "the ledger")
-    rows = with_posting_day(ledger, profiles).where(is_categorised() & period.contains(F.col("posting_day")))
+    rows = with_posting_day(ledger, profiles).where(is_categorised() & posted_in(period))
     return rows.groupBy(*CELL_KEY).agg(F.count("*").alias("row_count"), total().alias("amount"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlebook.functions.money import total, total_units
+from settlebook.functions.money import sums_of_other_columns
 from settlebook.operators import details, imports
 from settlebook.operators.items import BOOKED_TOTALS
 from settlebook.operators.lookups import Lookups
@@ -33,14 +33,19 @@ def track_order_import(
     ledger: DataFrame, lookups: Lookups, output: str, profiles: Sequence[Profile] = (US,), *, once: bool = False
 ) -> StreamingQuery:
     """Insert, revise and delete the lines of `IMPORT_LINES` after each batch. The `lookups` must stay fixed."""
+    # Cleaned once here instead of in every batch.
+    sku_map, costs, tax_locations = (
+        None if lookup is None else materialize(lookup, "lookup")
+        for lookup in (lookups.sku_map, lookups.costs, lookups.tax_locations)
+    )
 
     def revise(store: Store, batch: DataFrame) -> list[StagedWrite]:
         batch_totals = details.item_totals(postings_of(batch, *profiles), money=BOOKED_TOTALS)
         arrived = store.stage(_ITEM_TOTALS, batch_totals, replaces=nothing)
         new_totals = store.read_staged(arrived)
-        moved = details.with_tax_code(_item_movements(store, new_totals), lookups.tax_locations, profiles, new_totals)
-        changes = imports.line_totals(imports.sku_totals(moved, lookups.sku_map))
-        lines = imports.price_lines(_add_to_stored_lines(store, changes), lookups.costs, profiles)
+        moved = details.with_tax_code(_item_movements(store, new_totals), tax_locations, profiles, new_totals)
+        changes = imports.line_totals(imports.sku_totals(moved, sku_map))
+        lines = imports.price_lines(_add_to_stored_lines(store, changes), costs, profiles)
         revised = IMPORT_LINES.stage(store, lines, delete_where=imports.is_empty_shipping_line())
         return [sink.compacted(store, arrived), revised]
 
@@ -63,8 +68,4 @@ def _add_to_stored_lines(store: Store, changes: DataFrame) -> DataFrame:
         return changes
     changes = materialize(changes, "changes")
     stored = IMPORT_LINES.read(store, matching=changes.select(*imports.LINE_KEY)).select(changes.columns)
-    return (
-        changes.unionByName(stored)
-        .groupBy(*imports.LINE_KEY)
-        .agg(total_units("total_qty").alias("total_qty"), total("total_amount").alias("total_amount"))
-    )
+    return changes.union(stored).groupBy(*imports.LINE_KEY).agg(*sums_of_other_columns(changes, imports.LINE_KEY))

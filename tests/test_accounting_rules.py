@@ -143,6 +143,14 @@ def test_joining_the_reports_step_by_step_gives_the_same_details(spark, awkward_
     assert_matches_sql(report.drop("country"), sql.definition("order_details_us"), awkward_dir)
 
 
+def test_a_period_of_whole_months_gives_the_same_details_as_a_full_close(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    period = Period(date(2024, 12, 1), date(2025, 1, 31))
+    report = details.order_details(inputs.ledger, inputs.sku_map, [US, CA], inputs.tax_locations, period)
+    expected = f"SELECT * FROM ({sql.definition('order_details_export')}) WHERE month_key IN ('202412', '202501')"
+    assert_matches_sql(report, expected, awkward_dir)
+
+
 def test_the_bridge_accounts_for_the_whole_ledger_and_the_whole_import(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     bridge = ledger_to_import_bridge(inputs.postings, inputs.sku_map)

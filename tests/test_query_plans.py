@@ -1,9 +1,13 @@
 """The shape of the physical plans: what is read, how often, and what is shuffled."""
 
 import re
+from datetime import date
 
 import pytest
 
+from settlebook import Period
+from settlebook.operators.summary import summary_cells
+from settlebook.plans.ingest import load_settlement_files, stored_ledger
 from settlebook.queries import analyses, checks, reports
 from settlebook.queries.catalog import all_queries
 from settlebook.session import session_settings
@@ -71,6 +75,12 @@ def test_the_date_bounds_read_two_columns(plan_of):
     assert "struct<country:string,posted_date:string>" in scan
 
 
+def test_a_period_skips_the_other_months_of_a_stored_ledger(spark, sample_dir, tmp_path, capsys):
+    store = load_settlement_files(Tables(spark, sample_dir).settlement_file_lines, str(tmp_path))
+    summary_cells(stored_ledger(store), period=Period(start=date(2025, 2, 1))).explain("formatted")
+    assert re.search(r"PartitionFilters: .*month_key#\d+ >= 202502", capsys.readouterr().out)
+
+
 def test_the_preview_is_limited_before_its_shuffle(plan_of):
     assert any("Partial" in step for step in steps(plan_of(reports.order_preview), "WindowGroupLimit"))
 
