@@ -16,10 +16,10 @@ from settlebook.controls.settlements import file_preflight
 from settlebook.operators import layout
 from settlebook.operators.lookups import Lookups
 from settlebook.periods import Period
-from settlebook.plans import file_close, monthly_close
+from settlebook.plans import file_close, ledger_merge, monthly_close
 from settlebook.plans.exports import export_quantities
 from settlebook.profiles import PROFILES, Profile
-from settlebook.queries.catalog import all_queries
+from settlebook.queries.registry import all_queries
 from settlebook.session import build_session
 from settlebook.sources import settlement_files
 from settlebook.sources.sheets import read_sheet, read_tax_report
@@ -27,10 +27,27 @@ from settlebook.storage.exports import export_csv, export_parquet
 from settlebook.storage.scratch import scratch_scope
 from settlebook.storage.store import Store
 from settlebook.streaming.ingest import watch_folder
+from settlebook.streaming.lookups import CURRENT_MAPPING, ORDER_LOCATIONS
+from settlebook.streaming.order_import import IMPORT_LINES
+from settlebook.streaming.settlements import SETTLEMENT_STATUS
+from settlebook.streaming.totals import MONTHLY_TOTALS, OVER_REFUNDS, ROLLING_SALES
 from settlebook.validation import InputError
 
 _EXPORTERS = {"csv": export_csv, "parquet": export_parquet}
 
+# The tables that hold several versions of a row, of which only the current one is to be shown.
+_KEYED_TABLES = (
+    file_close.FILE_IMPORTS,
+    ledger_merge.QUARANTINE,
+    CURRENT_MAPPING,
+    ORDER_LOCATIONS,
+    IMPORT_LINES,
+    MONTHLY_TOTALS,
+    OVER_REFUNDS,
+    ROLLING_SALES,
+    SETTLEMENT_STATUS,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0 if it succeeded, 2 if its input was unusable."""
@@ -100,7 +117,9 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _show(args: argparse.Namespace) -> None:
     """Print or export a table that a job has published."""
-    _deliver(layout.in_report_order(Store(build_session(), args.store).read(args.table)), args)
+    store = Store(build_session(), args.store)
+    keyed = {table.name: table for table in _KEYED_TABLES}.get(args.table)
+    _deliver(layout.in_report_order(keyed.read(store) if keyed else store.read(args.table)), args)
 
 
 def _query(args: argparse.Namespace) -> None:

@@ -47,6 +47,7 @@ def run_diagnostics(
 
 
 def _ledger_checks(postings: DataFrame) -> DataFrame:
+    """One pass over the ledger: rows are summed per file and combination of findings, and then per check."""
     is_lost = is_booked() & ~_is_complete()
     conditions = {
         "ledger_rows": F.lit(True),

@@ -17,7 +17,6 @@ from settlebook.functions.money import total
 from settlebook.functions.rows import is_summary
 from settlebook.operators.deliveries import DELIVERY_KEY, each_line_once, latest_deliveries
 from settlebook.operators.postings import with_posting_day
-from settlebook.plans.ingest import SETTLEMENT_REJECTS
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import ORIGIN_COLUMNS, REPORT_COLUMNS
 from settlebook.sources import settlement_files
@@ -29,7 +28,7 @@ from settlebook.validation import require_columns
 
 LEDGER = "ledger"
 LAST_MERGE = "last_merge"
-QUARANTINE = KeyedTable(SETTLEMENT_REJECTS, ("file_id", "line_no"))
+QUARANTINE = KeyedTable("merge_rejects", ("file_id", "line_no"))
 
 _LAYOUT = ("month_key", "bucket")
 _BYTES_PER_BUCKET = 16 * 2**30

@@ -27,7 +27,7 @@ QUANTITIES = "qty"
 ORDERS = "order"
 ORDER_DETAILS = "order_details"
 ORDER_IMPORT = "order_import"
-TAX_STATE_ROWS = "tax_report_filter"
+TAX_REPORT_FILTER = "tax_report_filter"
 
 _SUMMARY_CELLS = "summary_cells"
 
@@ -89,10 +89,10 @@ def report_totals(store: Store) -> DataFrame:
         store.read(name).select(F.lit(name).alias("report"), "month_key", control.cast(TOTAL).alias("amount"))
         for name, control in controls.items()
     ]
-    if TAX_STATE_ROWS in store:
-        states = store.read(TAX_STATE_ROWS)
+    if TAX_REPORT_FILTER in store:
+        states = store.read(TAX_REPORT_FILTER)
         tax = F.col("tax_amount") if "tax_amount" in states.columns else F.lit(None)
-        reports.append(states.select(F.lit(TAX_STATE_ROWS), F.lit("all"), tax.try_cast(TOTAL)))
+        reports.append(states.select(F.lit(TAX_REPORT_FILTER), F.lit("all"), tax.try_cast(TOTAL)))
     rows = reduce(DataFrame.union, reports)
     return rows.groupBy("report", "month_key").agg(F.count("*").alias("row_count"), total().alias("control_total"))
 
@@ -135,10 +135,13 @@ def _stage_summary(store: Store, postings: DataFrame, period: Period) -> list[St
 
 
 def _stage_tax_rows(store: Store, states: DataFrame | None) -> list[StagedWrite]:
+    """Without a tax report, an earlier close's state rows are emptied, as they would not explain this one."""
     if states is None:
         logger.warning("closing without a tax report: all tax locations and codes are empty")
-        return [store.stage(TAX_STATE_ROWS, store.read(TAX_STATE_ROWS).limit(0))] if TAX_STATE_ROWS in store else []
-    staged = store.stage(TAX_STATE_ROWS, states)
+        if TAX_REPORT_FILTER not in store:
+            return []
+        return [store.stage(TAX_REPORT_FILTER, store.read(TAX_REPORT_FILTER).limit(0))]
+    staged = store.stage(TAX_REPORT_FILTER, states)
     if store.read_staged(staged).isEmpty():
         logger.warning("the tax report has no State row: all tax locations and codes are empty")
     return [staged]

@@ -24,7 +24,7 @@ from settlebook.storage.scratch import materialize
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.streaming import sink
 
-IMPORT_LINES = KeyedTable("order_import", imports.LINE_KEY)
+IMPORT_LINES = KeyedTable("import_lines", imports.LINE_KEY)
 
 _ITEM_TOTALS = "item_totals"
 

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from settlebook.cli import main
-from settlebook.queries.catalog import all_queries
+from settlebook.plans.file_close import close_each_file
+from settlebook.queries.registry import all_queries
 from settlebook.storage.store import Store
-from tests.builders import declared, ledger, posting, settlement_file, write_file
+from tests.builders import declared, ledger, posting, settlement_file, simple_lookups, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -82,6 +83,15 @@ def test_watch_loads_the_files_that_are_there(tmp_path, settlements, capsys):
     assert "2025-01-15" in capsys.readouterr().out
 
 
+def test_show_gives_only_the_current_version_of_a_revised_row(spark, tmp_path, capsys):
+    for amount in ("11.11", "22.22"):
+        close_each_file(ledger(spark, posting(amount=amount)), simple_lookups(spark), str(tmp_path))
+    assert main(["show", str(tmp_path), "file_imports"]) == 0
+    printed = capsys.readouterr().out
+    assert "22.22" in printed
+    assert "11.11" not in printed
+
+
 def test_queries_can_be_listed_and_run(sample_dir, capsys):
     assert main(["queries"]) == 0
     assert "posting_date_bounds" in capsys.readouterr().out

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.queries import reports, sql
-from settlebook.queries.catalog import all_queries
+from settlebook.queries.registry import all_queries
 from settlebook.session import session_settings
 from tests.comparison import assert_matches_sql
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from settlebook.models import anomalies, costs, demand, features, fees, refunds, segments
 from settlebook.operators.postings import classify
 from settlebook.queries import analyses, predictions, sql
-from settlebook.queries.catalog import all_queries
 from settlebook.queries.inputs import Inputs
 from settlebook.queries.predictions import FORECAST_MONTH, TRAINING_CUTOFF
+from settlebook.queries.registry import all_queries
 from tests.builders import ledger, posting
 from tests.comparison import assert_matches_sql, connect, rows_of
 

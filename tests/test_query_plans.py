@@ -9,7 +9,7 @@ from settlebook import Period
 from settlebook.operators.summary import summary_cells
 from settlebook.plans.ingest import load_settlement_files, stored_ledger
 from settlebook.queries import analyses, checks, reports
-from settlebook.queries.catalog import all_queries
+from settlebook.queries.registry import all_queries
 from settlebook.session import session_settings
 from settlebook.sources.settlement_files import parse_lines
 from settlebook.sources.tables import Tables
