@@ -83,8 +83,12 @@ def suggest_mappings(ledger: DataFrame, sku_map: DataFrame) -> DataFrame:
         .agg(F.min("sku").alias("similar_sku"), F.min_by("master_sku", "sku").alias("suggested_master_sku"))
     )
     candidates = materialize(candidates, "candidates")
+    # A SKU that differs only in case or padding cannot be matched more closely, so it is not searched for.
+    texts = unmapped.select("text").distinct()
+    same = texts.join(candidates, "text", "left_semi").select("text", "text", F.lit(0))
     nearest = (
-        near_matches(unmapped.select("text").distinct(), candidates.select("text"))
+        near_matches(texts.join(candidates, "text", "left_anti"), candidates.select("text"))
+        .union(same)
         .join(candidates.withColumnRenamed("text", "match"), "match")
         .groupBy(F.col("probe").alias("text"))
         .agg(F.min(F.struct("distance", "similar_sku", "suggested_master_sku")).alias("best"))

@@ -1 +1,4 @@
-"""The accounting itself, as functions from DataFrames to DataFrames: from ledger rows to import lines."""
+"""The accounting itself, as functions from DataFrames to DataFrames: from ledger rows to import lines.
+
+They only build plans, except that a lookup which may be too large to broadcast is measured when it is joined.
+"""
