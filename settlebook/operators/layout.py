@@ -1,6 +1,6 @@
 """How reports are presented: which columns they show and in which order their rows stand."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.profiles import Profile
@@ -21,14 +21,14 @@ def for_profile(report: DataFrame, profile: Profile) -> DataFrame:
     return report.drop("country", *(() if profile.tax_codes else ("tax_location", "tax_code")))
 
 
-def in_report_order(report: DataFrame) -> DataFrame:
+def in_report_order(report: DataFrame, *tie_breakers: Column) -> DataFrame:
     """Sort a summary with its grand totals last, an import with its shipping lines last and items by shipment.
 
     Any other table is returned as it is.
     """
     for marker, order in _ORDER_BY_MARKER.items():
         if marker in report.columns:
-            return report.orderBy([name for name in order if name in report.columns])
+            return report.orderBy(*(name for name in order if name in report.columns), *tie_breakers)
     return report
 
 

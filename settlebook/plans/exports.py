@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from settlebook.operators import details, estimates, items, summary
 from settlebook.operators.layout import in_report_order
@@ -21,9 +22,10 @@ def export_quantities(ledger: DataFrame, path: str, profile: Profile = US, perio
 
 
 def export_flat_rate_estimate(ledger: DataFrame, path: str, profile: Profile = US) -> DataFrame:
-    """`estimates.flat_rate_estimate`, sorted by shipment. The line is part of the order, so a huge item is divided."""
+    """`estimates.flat_rate_estimate`, sorted by shipment."""
     estimate = estimates.flat_rate_estimate(postings_of(ledger, profile))
-    return export_parquet(in_report_order(estimate), path)
+    # Rows that sort as equal go to one task, so even the copies of one line are told apart by where they were read.
+    return export_parquet(in_report_order(estimate, F.spark_partition_id()), path)
 
 
 def export_net_item_amounts(rows: DataFrame, path: str, profile: Profile = US) -> DataFrame:

@@ -6,13 +6,13 @@ month is finished exactly when the manifest lists it.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators import imports, layout
 from settlebook.operators.details import is_withheld_tax
 from settlebook.operators.lookups import Lookups
-from settlebook.operators.postings import with_posting_day
+from settlebook.operators.postings import postings_of
 from settlebook.plans.monthly_close import ORDER_IMPORT, open_books
 from settlebook.profiles import CA, Profile
 from settlebook.storage.partitions import BY_MONTH, months_in, nothing
@@ -28,20 +28,28 @@ class RunStopped(RuntimeError):
 
 
 def publish_import(
-    ledger: DataFrame, lookups: Lookups, output: str, profile: Profile = CA, should_stop: StopRequest | None = None
+    ledger: DataFrame,
+    lookups: Lookups,
+    output: str,
+    profile: Profile = CA,
+    *,
+    months_per_pass: int | None = None,
+    should_stop: StopRequest | None = None,
 ) -> Store:
     """Publish the months of the import that are not finished yet, earliest first, each marked with its `run_no`.
 
-    The months are computed in one pass and then shown to readers one at a time. What a failed run wrote
-    but did not publish is never read. A run that finds everything finished changes nothing.
+    Readers see each month whole or not at all. What a failed run wrote but did not publish is never read.
+    A run that finds everything finished changes nothing.
 
     Args:
         ledger: The ledger to close.
         lookups: The cleaned sheets and tax report.
         output: The store; a run learns from it alone what is left to do.
         profile: The marketplace to close.
-        should_stop: Asked before each month, with the number of months that this run has published and
-            the number it set out to. True ends the run with `RunStopped`, say when a deadline has passed.
+        months_per_pass: How many months to compute at a time; by default all. A failure costs at most one
+            pass, but every pass reads the ledger.
+        should_stop: Asked before each month is published, with the numbers of months that this run has
+            published and has written. True ends the run with `RunStopped`, say when a deadline has passed.
     """
     store = open_books(ledger.sparkSession, profile, output)
     # A run that was killed could not record its failure, so the next one does.
@@ -50,28 +58,47 @@ def publish_import(
     def record(status: str, *writes: StagedWrite) -> None:
         store.publish(*writes, runs=[*earlier, status], marketplace=profile.marketplace)
 
+    # After a complete run, this one goes on record only if it finds a new month.
+    follows_complete_run = earlier[-1:] == [COMPLETE]
+    if not follows_complete_run:
+        record(RUNNING)
+
+    published = 0
     try:
-        staged = _stage_unfinished(store, ledger, lookups, profile, run_no=len(earlier) + 1)
-        months = staged.months()
-        if not months and earlier[-1:] == [COMPLETE]:
-            return store
-        record(RUNNING, staged.only(nothing))
-        for published, month in enumerate(months):
-            if should_stop and should_stop(published, len(months)):
-                raise RunStopped(f"stopped before month {month}, with {published} of {len(months)} months published")
-            record(RUNNING, staged.only(months_in([month])))
+        postings = postings_of(ledger, profile)
+        for in_pass in _passes(postings, store.months(ORDER_IMPORT), months_per_pass):
+            staged = _stage_months(store, postings, in_pass, lookups, profile, run_no=len(earlier) + 1)
+            written = published + len(staged.months())
+            for month in staged.months():
+                if should_stop and should_stop(published, written):
+                    raise RunStopped(f"stopped before month {month}, with {published} months published")
+                record(RUNNING, staged.only(months_in([month])))
+                published += 1
     except Exception:
         record(FAILED)
         raise
-    record(COMPLETE)
+    if published or not follows_complete_run:
+        # The empty write creates the table if the import has no months at all.
+        record(COMPLETE, staged.only(nothing))
     return store
 
 
-def _stage_unfinished(store: Store, ledger: DataFrame, lookups: Lookups, profile: Profile, run_no: int) -> StagedWrite:
-    # Withheld tax of a finished month can still supply units to an open one, so its rows stay, as undated rows.
-    is_open = ~F.col("month_key").isin(store.months(ORDER_IMPORT))
-    rows = with_posting_day(ledger, [profile]).where(is_open | is_withheld_tax())
-    rows = rows.withColumn("posting_day", F.when(is_open, F.col("posting_day")))
+def _passes(postings: DataFrame, finished: list[str], months_per_pass: int | None) -> list[Column]:
+    """For each pass, the condition that selects its months. There is always at least one."""
+    month = F.col("month_key")
+    is_open = ~month.isin(finished)
+    if months_per_pass is None:
+        return [is_open]
+    months = sorted(row.month_key for row in postings.select(month).dropna().where(is_open).distinct().collect())
+    starts = range(0, len(months), months_per_pass)
+    return [month.isin(months[start : start + months_per_pass]) for start in starts] or [is_open]
+
+
+def _stage_months(
+    store: Store, postings: DataFrame, in_pass: Column, lookups: Lookups, profile: Profile, run_no: int
+) -> StagedWrite:
+    # Withheld tax of other months can still supply units to these, so its rows stay, as undated rows.
+    rows = postings.where(in_pass | is_withheld_tax()).withColumn("posting_day", F.when(in_pass, F.col("posting_day")))
     lines = layout.for_profile(imports.order_import(rows, lookups, [profile]), profile)
     report = layout.in_report_order(lines.withColumn("run_no", F.lit(run_no)))
     return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, rebalance=False)

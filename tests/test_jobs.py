@@ -233,6 +233,18 @@ class TestResumableImport:
         ]
         assert resumable.publish_import(rows, lookups, output).version == finished.version
 
+    def test_a_failure_while_computing_costs_only_the_current_pass(self, spark, rows, lookups, output, monkeypatch):
+        def break_later_passes(_published, _written):
+            fail_when_staging(patch, "order_import")
+            return False
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="disk is full"):
+            resumable.publish_import(rows, lookups, output, months_per_pass=3, should_stop=break_later_passes)
+
+        store = resumable.publish_import(rows, lookups, output, months_per_pass=3)
+        assert store.notes["runs"] == ["failed", "complete"]
+        assert rows_of(store.read("order_import"), "run_no", "total_qty") == [(1, 1), (1, 1), (1, 1), (2, 5)]
+
     def test_a_run_that_was_killed_is_recorded_as_failed_by_the_next(self, spark, rows, lookups, output):
         def kill(_published, _months):
             raise SystemExit
@@ -253,6 +265,14 @@ def test_exports_are_sorted_by_shipment_across_their_files(spark, awkward_dir, o
     assert shipments == sorted(shipments) != []
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_the_copies_of_one_line_are_not_all_sorted_by_one_task(spark, output):
+    copies = ledger(spark, *[posting(line_no=2)] * 400).repartition(4)
+    estimate = exports.export_flat_rate_estimate(copies, output)
+    assert estimate.count() == 400
+    assert max(pq.read_metadata(path).num_rows for path in Path(output).glob("*.parquet")) < 200
+
+
 def test_the_summary_export_has_its_months_in_order_and_each_grand_total_last(spark, awkward_dir, output):
     exports.export_summary(Inputs(spark, awkward_dir).ledger, output)
     rows = stored_order(output, "country", "month_key", "is_total")
