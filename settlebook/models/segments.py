@@ -23,13 +23,15 @@ def sku_segments(postings: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     settle on a poor grouping, so the tightest of several `starts` is kept.
     """
     listings = materialize(_listings(postings), "listings")
-    count, *spreads = listings.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
-    if not count:
+    spreads = listings.agg(*map(F.stddev_pop, FEATURES)).first()
+    if not any(spreads):
         return listings.withColumn("segment", F.lit(0))
 
     scaled = {f"scaled_{name}": F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads, strict=True)}
     points = with_features(listings.withColumns(scaled), list(scaled))
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(starts)]
+    # The default solver fails when there are fewer different points than segments.
+    learners = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row") for seed in range(starts))
+    fits = [partial(learner.fit, points) for learner in learners]
     model = min(side_by_side(listings.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).select(*listings.columns, F.col("prediction").alias("segment"))
 

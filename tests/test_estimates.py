@@ -13,7 +13,8 @@ from settlebook.queries import analyses, predictions, sql
 from settlebook.queries.inputs import Inputs
 from settlebook.queries.predictions import FORECAST_MONTH, TRAINING_CUTOFF
 from settlebook.queries.registry import all_queries
-from tests.builders import ledger, posting
+from tests.awkward import write_tables
+from tests.builders import ledger, ledger_rows, posting, sheet_rows
 from tests.comparison import assert_matches_sql, connect, rows_of
 
 POSTINGS = f"({sql.definition('mapped_postings')})"
@@ -204,6 +205,26 @@ def test_a_model_scores_exactly_the_right_rows_of_awkward_tables(spark, awkward_
     assert np.isfinite(as_pandas(scored.select(learned))[learned]).all()
 
 
+@pytest.mark.parametrize("amounts", [["10"], ["10", "10", "10"], ["10", "99"], ["10", "10", "20", "99"]])
+def test_with_fewer_kinds_of_listing_than_segments_each_kind_gets_its_own(spark, amounts):
+    rows = ledger(spark, *(posting(amount=amount, sku=f"S{number}") for number, amount in enumerate(amounts)))
+    found = set(rows_of(segments.sku_segments(classify(rows)), "segment", "log_sales"))
+    assert len(found) == len(dict(found)) == len(set(amounts))
+
+
+@pytest.mark.parametrize("name", ["refund_risk", "sku_demand_forecast", "expected_item_fees", "missing_cost_estimate"])
+def test_a_model_copes_with_a_single_example(spark, tmp_path, name):
+    cost_rows = sheet_rows(["sku", "unit_cost"], [("MA", "2")])
+    tables = {
+        "settlement_ledger": ledger_rows(posting(day="2024-02-01"), posting(day="2025-02-01", order_id="O2")),
+        "sku_mapping": sheet_rows(["channel_sku", "sku_backup"], [("A", "MA")]),
+        "landed_costs": cost_rows,
+        "fallback_costs": cost_rows,
+    }
+    ((*_, prediction),) = all_queries()[name](spark, write_tables(tmp_path, tables)).collect()
+    assert 0 <= prediction < np.inf
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if not sql.is_defined(name)])
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []

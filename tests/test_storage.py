@@ -90,24 +90,8 @@ def test_a_keyed_table_gives_the_same_rows_before_and_after_it_is_rewritten(spar
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
     texts = [
-        None,
-        "",
-        " ",
-        "007",
-        " padded\t",
-        "a,b",
-        '"',
-        '""',
-        'say "hi"',
-        "a\nb",
-        "a\r\nb",
-        "a\rb",
-        "\r",
-        "\\",
-        "\\N",
-        "null",
-        "#1",
-        "é新😀",
+        *[None, "", " ", "007", " padded\t", "null", "#1", "é新😀"],
+        *["a,b", '"', '""', 'say "hi"', '"\0', "a\nb", "a\r\nb", "a\rb", "\r", "\\", "\\N"],
     ]
     rows = frame(spark, first=texts, amount=[D("1.50")] * len(texts), last=texts)
     assert rows_of(export_csv(rows, str(tmp_path / "out"))) == rows_of(rows)
