@@ -60,9 +60,8 @@ def _item_sums(rows: DataFrame) -> DataFrame:
     def money(where: Column) -> Column:
         return F.coalesce(F.sum(F.when(where, F.col("amount").cast("double"))), F.lit(0.0))
 
-    # A sale line that was loaded twice is not a second sale, so it earns no second fee.
-    sale_line = F.when(is_principal(), F.xxhash64("file_id", "line_no"))
-    copies = F.when(F.min(sale_line) == F.max(sale_line), F.count(sale_line)).otherwise(1)
+    # An item that was loaded twice repeats its tax and its fees too. A sale line repeated on its own earns no more.
+    copies = F.greatest(_copies(is_principal()) / _copies(F.col("component") == "Tax:ItemPrice"), F.lit(1))
     price = money(is_principal()) / copies + money(of_type(PROMOTION) & (description == "Principal"))
     # Reports repeat the quantity on every component, so another row can stand in where the sale line has none.
     quantity = F.when(~is_fee & (F.col("quantity_purchased") > 0), F.col("quantity_purchased"))
@@ -80,6 +79,12 @@ def _item_sums(rows: DataFrame) -> DataFrame:
     )
 
 
+def _copies(where: Column) -> Column:
+    """Aggregate: the number of rows matching `where` if they are all copies of one line, else 1."""
+    line = F.when(where, F.xxhash64("file_id", "line_no"))
+    return F.when(F.min(line) == F.max(line), F.count(line)).otherwise(1)
+
+
 def _rate_quartiles(examples: DataFrame) -> DataFrame:
     """The quartiles of each kind's rate in every group of every `depth`; null where a single item is all there is."""
 
