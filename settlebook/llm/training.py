@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.batches import readable
+from settlebook.storage.scratch import materialize
 
 _NEWTON_STEPS = 100
 
@@ -30,16 +31,16 @@ def labelled_sample(
     identity = F.col(key).alias("id")
     texts = documents.select(identity, readable(text).alias("text"))
     known = labels.select(identity, F.col(label).try_cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    sizes = texts.groupBy("id").agg(F.max(F.length("text")).alias("size"))
-    candidates = sizes.join(known.groupBy("id").agg(F.max("label").alias("label")), "id")
-    drawn = candidates.where(F.col("size") <= bounds.characters).withColumn("draw", F.xxhash64("id"))
-    drawn = drawn.orderBy("draw").limit(bounds.rows).toArrow().sort_by("draw")
-    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= bounds.characters)
-    if not len(drawn):
-        return [], np.empty(0, bool)
-
-    chosen = texts.join(F.broadcast(documents.sparkSession.createDataFrame(drawn)), "id")
-    sample = chosen.groupBy("draw", "id", "label").agg(F.max("text").alias("text")).toArrow().sort_by("draw")
+    candidates = known.groupBy("id").agg(F.max("label").alias("label")).join(texts.select("id"), "id", "left_semi")
+    drawn = candidates.withColumn("draw", F.xxhash64("id")).orderBy("draw").limit(bounds.rows)
+    drawn = texts.join(F.broadcast(drawn), "id").groupBy("draw", "id", "label").agg(F.max("text").alias("text"))
+    drawn = materialize(drawn.where(F.length("text") <= bounds.characters), "sample")
+
+    sizes = drawn.select("draw", F.length("text").alias("size")).toArrow().sort_by("draw")
+    too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > bounds.characters]
+    if len(too_many):
+        drawn = drawn.where(F.col("draw") < int(too_many[0]))
+    sample = drawn.toArrow().sort_by("draw")
     return sample["text"].to_pylist(), sample["label"].to_numpy() == 1
 
 
@@ -49,7 +50,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(evidence: np.ndarray, is_positive: np.ndarray, prior: np.ndarray, stiffness: float) -> np.ndarray:
-    """Logistic regression with one weight per column of `evidence`, pulled towards `prior`, which no rows leave as is."""
+    """Logistic regression with one weight per column of `evidence`, pulled towards `prior` by `stiffness`."""
 
     def loss(weights: np.ndarray) -> float:
         log_odds = evidence @ weights
