@@ -220,11 +220,12 @@ def _telling_terms(toxic: Counter, clean: Counter, max_terms: int) -> dict[str,
             against = misses * math.log((1 - precision) / (1 - base_rate)) if misses else 0.0
             strength[term] = hits * math.log(precision / base_rate) + against
 
-    # A stem has to tell more than any one of the words and longer stems under it.
+    # A stem has to tell more than any one of the words and longer stems under it, and then replaces those stems.
     needless = {stem for term in strength for stem in _stems(term) if strength.get(stem, math.inf) <= strength[term]}
-    chosen = [term for term in strength if strength[term] >= _MIN_LOG_LIKELIHOOD_RATIO and term not in needless]
-    chosen.sort(key=lambda term: (-strength[term], term))
-    return {term: in_toxic[term] / (in_toxic[term] + in_clean[term] + 1) for term in chosen[:max_terms]}
+    chosen = {term for term in strength if strength[term] >= _MIN_LOG_LIKELIHOOD_RATIO} - needless
+    chosen -= {term for term in chosen if term.endswith(ANY_ENDING) and not chosen.isdisjoint(_stems(term))}
+    strongest = sorted(chosen, key=lambda term: (-strength[term], term))[:max_terms]
+    return {term: in_toxic[term] / (in_toxic[term] + in_clean[term] + 1) for term in strongest}
 
 
 def _stems(term: str) -> list[str]:
