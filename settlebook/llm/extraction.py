@@ -31,7 +31,7 @@ FEATURES = (
 
 
 def train_block_classifier(
-    labelled: DataFrame, max_depth: int = 9, min_leaf: int = 4, max_blocks: int = 200_000
+    labelled: DataFrame, max_depth: int = 9, min_leaf: int = 12, max_blocks: int = 200_000
 ) -> decision_tree.Tree:
     """Grow the tree from pages (`html`) and the text that should come out of each (`main_text`).
 
@@ -50,7 +50,9 @@ def train_block_classifier(
     return decision_tree.grow(features, np.array(table["is_main"], bool), max_depth, min_leaf)
 
 
-def extract_main_text(pages: DataFrame, tree: decision_tree.Tree, separator: str = " ", html: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, tree: decision_tree.Tree, separator: str = " ", html: str = "html"
+) -> DataFrame:
     """Add each page's `text`: the blocks that `tree` takes for the article, in page order, joined by `separator`.
 
     Scripts, styles, comments and tags are dropped, character references are decoded, and Unicode white space inside
@@ -85,9 +87,14 @@ def _in_context(blocks: Column) -> Column:
                 block = block.withField(f"{side}_{figure}", F.coalesce(neighbour[figure], F.lit(0)))
         return block.withField("levels_below_best", best_level - F.get(blocks, position)["content_level"])
 
+    def paragraph_level(block: Column) -> Column:
+        # A box named after the article that holds only its title or date does not show where the article is.
+        is_paragraph = (block["is_prose"] == 1) & (block["is_headline"] == 0) & (block["in_furniture"] == 0)
+        return F.when(is_paragraph, block["content_level"])
+
     return F.aggregate(
         blocks,
         F.lit(0),
-        lambda best, block: F.greatest(best, block["content_level"] * (1 - block["in_furniture"])),
+        lambda best, block: F.greatest(best, paragraph_level(block)),
         lambda best: F.transform(blocks, lambda block, position: describe(block, position, best)),
     )

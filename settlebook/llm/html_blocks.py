@@ -60,7 +60,8 @@ class Block(NamedTuple):
         content_level: 2 inside something marked as an article, 1 inside the page's main area, else 0.
         is_headline: 1 for a top-level heading.
         is_prose: 1 for a paragraph, heading, list item or the like.
-        in_densest: 1 inside the element whose own paragraphs hold most of the page's unlinked words.
+        in_densest: 2 inside the element whose own paragraphs hold most of the page's unlinked words, but only 1 if
+            that element is the whole page and so sets nothing apart; else 0.
     """
 
     text: str
@@ -184,12 +185,14 @@ class _Flattener:
         while self._stack:
             self._pop()
         densest = self._densest[1]
-        return [block._replace(in_densest=int(number in densest)) for number, block in enumerate(self._blocks)]
+        inside = 2 if len(densest) < len(self._blocks) else 1
+        return [block._replace(in_densest=inside * (number in densest)) for number, block in enumerate(self._blocks)]
 
     def _describe(self, name: str, attributes: str) -> _Element:
         parent, place = self._stack[-1], len(self._stack)
         words, is_hidden = _marks(attributes if name not in ("html", "body") else "")
-        level = max(_CONTENT_LEVELS.get(word, 0) for word in (name, *words))
+        is_container = name in _BLOCKS and name not in _PROSE
+        level = max(_CONTENT_LEVELS.get(word, 0) for word in (name, *words)) * is_container
         own = (words & _FURNITURE_NAMES) | ({name} & _FURNITURE_TAGS) | ({"hidden"} if is_hidden else set())
         furniture = parent.furniture
         # Whole pages are wrapped in a form or in a box named after its sidebar, and headlines sit in a header.
@@ -201,7 +204,7 @@ class _Flattener:
             furniture -= {"header"}
 
         box = place if name in _BLOCKS else parent.box
-        container = parent.container if name in _PROSE or name not in _BLOCKS else place
+        container = place if is_container else parent.container
         level, in_link = max(level, parent.content_level), parent.in_link or name == "a"
         return _Element(name, furniture | own, level, in_link, box, container, len(self._blocks))
 

@@ -26,7 +26,7 @@ _MENU = _Part("nav", "menu", (3, 8), (1, 3), (1.0, 1.0))
 _NOTICE = _Part("", "cookie-notice", (1, 1), (8, 40), (0.0, 0.2))
 _ADVERT = _Part("", "ad", (1, 1), (2, 25), (0.0, 0.6))
 _LINKS = _Part("", "related", (1, 5), (2, 12), (0.8, 1.0))
-_SIDEBAR = _Part("aside", "sidebar", (1, 3), (3, 40), (0.0, 0.8))
+_SIDEBAR = _Part("aside", "sidebar", (1, 3), (3, 70), (0.0, 0.8))
 _COMMENTS = _Part("", "comments", (1, 4), (3, 50), (0.0, 0.1))
 _FORM = _Part("form", "newsletter", (1, 2), (2, 15), (0.0, 0.0))
 _FOOTER = _Part("footer", "footer", (1, 3), (3, 25), (0.0, 0.7))
@@ -42,6 +42,7 @@ _ARTICLE_MARKUP = {
     "boxed": "<div>{}</div>",
     "flat": "{}",
 }
+_WITH_NAMES = ("tagged", "named", "main")
 _MAIN_WORD, _OTHER_WORD = "story", "other"
 
 
@@ -55,7 +56,7 @@ def labelled_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> Data
 
 
 def _page(chance: random.Random, style: str) -> str:
-    has_names = style in ("tagged", "named", "main")
+    has_names = style in _WITH_NAMES
 
     def furniture(parts: tuple[_Part, ...]) -> str:
         chosen = [part for part in parts if chance.random() < 0.6]
@@ -67,7 +68,12 @@ def _page(chance: random.Random, style: str) -> str:
         if chance.random() < 0.15:
             part = chance.choice(_INSIDE) if has_names else _LINKS
             article.append(_furniture(chance, part, style, has_names and (part != _LINKS or chance.random() < 0.5)))
-    return f"<body>{furniture(_BEFORE)}{_ARTICLE_MARKUP[style].format(''.join(article))}{furniture(_AFTER)}</body>"
+    if has_names and chance.random() < 0.3:
+        article = [f"<section>{piece}</section>" for piece in article]
+    middle = _ARTICLE_MARKUP[style].format("".join(article))
+    if style in ("tagged", "named") and chance.random() < 0.4:
+        middle = f"<main>{middle}{furniture(_INSIDE)}</main>"
+    return f"<body>{furniture(_BEFORE)}{middle}{furniture(_AFTER)}</body>"
 
 
 def _passage(chance: random.Random) -> str:
@@ -82,13 +88,15 @@ def _passage(chance: random.Random) -> str:
 
 def _furniture(chance: random.Random, part: _Part, style: str, is_marked: bool) -> str:
     tag = "li" if part.linked[0] else chance.choice(["p", "div"])
-    count = chance.randint(*part.blocks)
-    inner = "".join(
-        _block(tag, _OTHER_WORD, chance.randint(*part.words), chance.choice(part.linked)) for _ in range(count)
-    )
+    # On pages with names, furniture is at times as wordy as an article, so that the classifier learns to trust them.
+    stretch = chance.choice([1, 1, 4]) if style in _WITH_NAMES else 1
+    sizes = [chance.randint(*part.words) * stretch for _ in range(chance.randint(*part.blocks))]
+    inner = "".join(_block(tag, _OTHER_WORD, words, chance.choice(part.linked)) for words in sizes)
     if not is_marked:
         return inner if style == "flat" else f"<div>{inner}</div>"
-    return f"<{part.tag}>{inner}</{part.tag}>" if part.tag and style == "tagged" else f'<div class="{part.name}">{inner}</div>'
+    if part.tag and style == "tagged":
+        return f"<{part.tag}>{inner}</{part.tag}>"
+    return f'<div class="{part.name}">{inner}</div>'
 
 
 def _block(tag: str, word: str, words: int, linked: float) -> str:
