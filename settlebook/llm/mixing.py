@@ -75,7 +75,9 @@ def _level(value: Column) -> Column:
     return F.xxhash64(value.cast("string"))
 
 
-def _rake(cells: DataFrame, targets: dict[str, Target], fraction: float, tolerance: float, max_sweeps: int) -> DataFrame:
+def _rake(
+    cells: DataFrame, targets: dict[str, Target], fraction: float, tolerance: float, max_sweeps: int
+) -> DataFrame:
     """Each cell's `probability`: the product of one factor for each of its values, at most 1."""
     cells = materialize(cells, "cells")
     count, total = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()

@@ -8,6 +8,7 @@ number of trees needed for a recall can be computed. Hyperplanes come from a see
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -30,7 +31,7 @@ class Forest:
     seed: int = 0
 
     @classmethod
-    def plan(cls, count: int, cosines: np.ndarray, threshold: float, recall: float, spill: float, seed: int) -> "Forest":
+    def plan(cls, count: int, cosines: np.ndarray, threshold: float, recall: float, spill: float, seed: int) -> Self:
         """The cheapest forest over `count` vectors that finds a pair at the `threshold` with probability `recall`.
 
         `cosines` are those of random pairs of the vectors. They say how fast the leaves shrink with depth, and so

@@ -166,7 +166,7 @@ def _character_class(character: str) -> int:
 
 
 def _shapes(words: Words, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A code for the classes of each word's first, middle and last character, and whether it repeats the word before."""
+    """A code for the classes of each word's first, middle and last character, and whether it repeats the last word."""
     shapes = ((hashes == np.roll(hashes, 1)) & (places(sizes) > 0)).astype(np.uint64)
     for position in (words.starts, (words.starts + words.ends) // 2, words.ends - 1):
         shapes = shapes << 21 | respell(words.letters[position], _character_class)

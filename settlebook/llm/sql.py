@@ -46,7 +46,10 @@ WITH split AS (
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed FROM numbered
 ), boilerplate AS (
-    SELECT trimmed, true AS is_removed FROM lines WHERE trimmed <> '' GROUP BY trimmed HAVING count(DISTINCT source) >= 5
+    SELECT trimmed, true AS is_removed
+    FROM lines
+    WHERE trimmed <> ''
+    GROUP BY trimmed HAVING count(DISTINCT source) >= 5
 ), cleaned AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_removed IS NULL), '') AS text,
         count(*) AS n_lines, count(is_removed) AS n_removed

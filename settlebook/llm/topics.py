@@ -31,7 +31,8 @@ def tag_topics(
     case. Of topics that tie, the first listed wins. A text without keywords is `general`, and a null or empty one
     has no tokens. Every row is returned; the new columns replace any of the same names.
     """
-    forms = sorted({form(word) for words in keywords.values() for word in words for form in (str, str.title, str.upper)})
+    listed = {word for words in keywords.values() for word in words}
+    forms = sorted({form for word in listed for form in (word, word.title(), word.upper())})
     split = pack(documents, tokens=F.split(F.concat(F.lit(" "), readable(text), F.lit(" ")), _SEPARATORS))
     present = F.transform(F.array_intersect("tokens", F.lit(forms)), lambda word: F.lower(word))
     # The padding gives exactly one empty piece at either end.
