@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from settlebook.distributed.running import exact_quantiles
 from settlebook.functions.money import total
 from settlebook.functions.rows import is_sale
-from settlebook.storage.scratch import materialize
 
 ALL = "all"
 
@@ -19,9 +18,6 @@ _MONTH = ["country", "month_key"]
 _SHARDS = 1_024
 _PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
 
-# The quantile sketch holds doubles, which tell cents apart only in amounts below this.
-_MAX_SKETCHED_AMOUNT = 10**13
-
 
 def distinct_orders(postings: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Estimated distinct orders and SKUs sold per country and month, with `all` for the wider totals.
@@ -40,18 +36,14 @@ def distinct_orders(postings: DataFrame, precision_bits: int = 14) -> DataFrame:
     return shards.rollup(_MONTH).agg(F.sum("row_count").alias("row_count"), *estimates).fillna(ALL, _MONTH)
 
 
-def order_value_quantiles(postings: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per country and month, to within `rank_error` in rank."""
+def order_value_quantiles(postings: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of order value per country and month.
+
+    They are exact. Prices repeat, so the counts per distinct value are a small summary already, and a quantile
+    sketch holds doubles, which cannot tell the cents of a large amount apart.
+    """
     sales = postings.where(is_sale() & F.col("order_id").isNotNull())
     orders = sales.groupBy(*_MONTH, "order_id").agg(total().alias("value"))
-    shares = [percent / 100 for percent in _PERCENTS.values()]
-    quantiles = F.percentile_approx("value", shares, math.ceil(1 / rank_error))
-    estimates = orders.groupBy(_MONTH).agg(
-        F.count("*").alias("order_count"), *(quantiles[index].alias(name) for index, name in enumerate(_PERCENTS))
-    )
-    estimates = materialize(estimates, "quantiles")
-    if estimates.where(F.greatest(*map(F.abs, _PERCENTS)) >= _MAX_SKETCHED_AMOUNT).isEmpty():
-        return estimates
     return exact_quantiles(orders, _MONTH, "value", _PERCENTS).withColumnRenamed("row_count", "order_count")
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from settlebook.schemas import TOTAL, UNIT_COST
 
-# Longer exponents give no usable cost either, and expanding one could take minutes.
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER_PARTS = ("([0-9.]+)", r"\.([0-9]+)", "[eE](.+)")
+# A unit cost has twelve digits before the point and six after it; one more decides the rounding.
+_COST_DIGITS, _COST_PLACES = 12, 6
 
 
 def total(amount: Column | str = "amount", where: Column | None = None) -> Column:
@@ -67,5 +69,15 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def parse_cost(text: Column) -> Column:
-    """A plain or scientific number as a unit cost; null for anything else, such as `1,234.5`, `nan` or `1e12`."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(UNIT_COST))
+    """A plain or scientific number as a unit cost; null for anything else, such as `1,234.5`, `nan` or `1e12`.
+
+    The size is judged before the cast, which rejects `0e50` and could take minutes to expand a long exponent.
+    """
+    mantissa, fraction, exponent = (F.regexp_extract(text, part, 1) for part in _NUMBER_PARTS)
+    digits = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    magnitude = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    sign = F.when(text.startswith("-"), "-0.").otherwise("0.")
+    leading = F.substring(digits, 1, _COST_DIGITS + _COST_PLACES + 1)
+    short = F.concat(sign, leading, F.lit("e"), magnitude.try_cast("int"))
+    cost = F.when((digits == "") | (magnitude < -_COST_PLACES), "0").when(magnitude <= _COST_DIGITS, short)
+    return F.when(text.rlike(_NUMBER), cost.try_cast(UNIT_COST))

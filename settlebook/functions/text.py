@@ -1,5 +1,7 @@
 """Cleaning of hand-typed text and column headers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,16 @@ def column_name(title: str) -> str:
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def distinct_names(titles: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each title, unlike any other. Names ignore case, so `order` beside `Order` becomes `order_`."""
+    used = {name.casefold() for name in taken}
+    names = {}
+    for title in titles:
+        name = title
+        while not name or name.casefold() in used:
+            name += "_"
+        used.add(name.casefold())
+        names[title] = name
+    return names

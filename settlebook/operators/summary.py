@@ -1,6 +1,6 @@
 """The monthly summary: money by amount type and transaction type, over all marketplaces of a country."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import clipped_month, month_key, month_starts
 from settlebook.functions.money import total
 from settlebook.functions.rows import is_categorised, is_dated, posted_in
+from settlebook.functions.text import distinct_names
 from settlebook.operators.postings import DATE_COLUMNS, with_posting_day
 from settlebook.periods import ALL_TIME, Period
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import TOTAL
-from settlebook.validation import InputError, require_columns
+from settlebook.validation import require_columns
 
 GRAND_TOTAL = "Grand Total"
 SUMMED_COLUMNS = (*DATE_COLUMNS, "transaction_type", "amount_type", "amount")
 CELL_KEY = ("country", "month_key", "amount_type", "transaction_type")
 
-# More distinct transaction types than this means that some other text has slipped into the column.
-MAX_TYPE_COLUMNS = 2_000
-
 _MONTH = ["country", "month_key"]
 _FIXED_COLUMNS = (*_MONTH, "amount_type", "is_total", "grand_total", "write_id")
 
@@ -62,32 +60,18 @@ def cross_table(cells: DataFrame, type_columns: Mapping[str, str] | None = None)
             types left out. By default, every type that occurs gets a column, which takes a pass over `cells`.
     """
     if type_columns is None:
-        type_columns = _column_names(_transaction_types(cells))
-    sums = [total(where=F.col("transaction_type") == kind).alias(name) for kind, name in type_columns.items()]
-    table = cells.groupingSets([[*_MONTH, "amount_type"], _MONTH], *_MONTH, "amount_type").agg(
-        (F.grouping("amount_type") == 1).alias("is_total"), *sums, total().alias("grand_total")
+        found = cells.select("transaction_type").distinct().collect()
+        type_columns = distinct_names(sorted(row.transaction_type for row in found), taken=_FIXED_COLUMNS)
+    row_key = [*_MONTH, "amount_type", "is_total"]
+    sums = cells.groupingSets([list(CELL_KEY), [*_MONTH, "transaction_type"]], *CELL_KEY).agg(
+        (F.grouping("amount_type") == 1).alias("is_total"), total().alias("amount")
     )
-    return table.withColumn("amount_type", F.coalesce("amount_type", F.lit(GRAND_TOTAL)))
-
-
-def _transaction_types(cells: DataFrame) -> list[str]:
-    found = cells.select("transaction_type").distinct().take(MAX_TYPE_COLUMNS + 1)
-    if len(found) > MAX_TYPE_COLUMNS:
-        raise InputError(f"over {MAX_TYPE_COLUMNS} transaction types do not fit a cross-table; list the ones to show")
-    return sorted(row.transaction_type for row in found)
-
-
-def _column_names(transaction_types: Iterable[str]) -> dict[str, str]:
-    """Name each column after its type. Column names ignore case, so `order` beside `Order` becomes `order_`."""
-    taken = set(_FIXED_COLUMNS)
-    names = {}
-    for transaction_type in transaction_types:
-        name = transaction_type
-        while not name or name.casefold() in taken:
-            name += "_"
-        taken.add(name.casefold())
-        names[transaction_type] = name
-    return names
+    # One map per row, not one aggregate per type, so that thousands of types cost little more than ten.
+    by_type = F.map_from_entries(F.collect_list(F.struct("transaction_type", "amount")))
+    rows = sums.groupBy(row_key).agg(by_type.alias("by_type"), total().alias("grand_total"))
+    zero = F.lit(0).cast(TOTAL)
+    shown = [F.coalesce(F.col("by_type")[kind], zero).alias(name) for kind, name in type_columns.items()]
+    return rows.fillna(GRAND_TOTAL, ["amount_type"]).select(*row_key, *shown, "grand_total")
 
 
 def month_calendar(postings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from settlebook.controls.diagnostics import ledger_to_import_bridge
 from settlebook.operators import details, estimates, imports, items, summary
 from settlebook.operators.lookups import Lookups, clean_sku_mapping, unit_costs
 from settlebook.operators.postings import classify, postings_of
-from settlebook.queries import sql
+from settlebook.queries import jobs, sql
 from settlebook.queries.inputs import Inputs
 from tests.builders import cost_sheet, frame, ledger, mapping, posting, simple_lookups, tax_report
 from tests.comparison import assert_matches_sql, rows_of
@@ -109,10 +109,23 @@ def test_transaction_types_that_would_clash_as_column_names_get_their_own_column
     }.items()
 
 
-def test_a_cross_table_refuses_more_types_than_it_can_show(spark, monkeypatch):
-    monkeypatch.setattr(summary, "MAX_TYPE_COLUMNS", 1)
-    with pytest.raises(InputError, match="list the ones to show"):
-        summary.cross_table(summary.summary_cells(ledger(spark, posting(), posting(transaction_type="Refund"))))
+def test_the_written_cross_table_has_every_type_and_both_grand_totals(spark, tmp_path):
+    rows = [
+        posting(amount="10"),
+        posting(amount="-4", transaction_type="Refund"),
+        posting("Commission:ItemFees", "-1.50"),
+        posting(amount="7", day="2025-02-01", country="CA"),
+    ]
+    ledger(spark, *rows).write.parquet(str(tmp_path / "settlement_ledger.parquet"))
+    table = jobs.monthly_summary_cross_table(spark, str(tmp_path))
+    assert table.columns == ["country", "month_key", "amount_type", "is_total", "Order", "Refund", "grand_total"]
+    assert rows_of(table) == [
+        ("CA", "202502", "Grand Total", True, 7, 0, 7),
+        ("CA", "202502", "ItemPrice", False, 7, 0, 7),
+        ("US", "202501", "Grand Total", True, 8.5, -4, 4.5),
+        ("US", "202501", "ItemFees", False, -1.5, 0, -1.5),
+        ("US", "202501", "ItemPrice", False, 10, -4, 6),
+    ]
 
 
 def test_net_amounts_of_items_that_have_a_column_per_component(spark):

@@ -70,6 +70,12 @@ def test_costs_are_plain_or_scientific_numbers(spark):
     assert_maps(spark, money.parse_cost, valid | invalid)
 
 
+def test_a_cost_is_judged_by_its_size_and_not_by_its_exponent(spark):
+    zeros = dict.fromkeys(["1e-10000", "0e99999", "0e50", "-0.0e" + "9" * 400, "4e-7", "7e-" + "9" * 400], 0)
+    long_forms = {"0." + "0" * 20_000 + "25e20001": 2.5, "-3" + "0" * 20_000 + "e-20000": -3}
+    assert_maps(spark, money.parse_cost, zeros | long_forms | {"1e10000": None})
+
+
 def test_tax_codes_ignore_case_but_not_spelling(spark):
     cases = {"ontario": "HST ON", "Yukon Territory": "GST", "Yukon": "", "québec": "", "": "", None: ""}
     assert_maps(spark, lambda place: rules.tax_code(place, CANADIAN_TAX_CODES), cases | CANADIAN_TAX_CODES)
