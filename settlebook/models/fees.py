@@ -35,16 +35,18 @@ def expected_fees(postings: DataFrame, listings: DataFrame, cutoff: date) -> Dat
     rows = postings.where(is_order() & has_item() & is_booked())
     sides = _item_sums(rows.withColumn("is_past", F.col("posting_day") < F.lit(cutoff)))
     sides = materialize(with_product(sides, listings, postings), "fees")
-    quartiles = materialize(_rate_quartiles(sides.where(F.col("is_past") & (F.col("sales") > 0))), "fee-rates")
+    examples = _with_handling_base(sides.where(F.col("is_past") & (F.col("sales") > 0)))
+    quartiles = materialize(_rate_quartiles(examples), "fee-rates")
 
     items = sides.groupBy(*COUNTRY_ITEM_KEY, "product_group", "product").agg(
         F.min("sale_day").alias("sale_day"),
         total("sales").alias("sales"),
         total("fees").alias("fees"),
         F.max("is_seller_shipped").alias("is_seller_shipped"),
-        *(F.sum(f"{kind}_base").alias(f"{kind}_base") for kind in _KINDS),
+        F.max("quantity").alias("quantity"),
+        *(F.sum(name).alias(name) for name in (f"{_COMMISSION}_base", f"{_CHARGEBACK}_base", "sold_units")),
     )
-    items = items.where((F.col("sales") > 0) & (F.col("sale_day") >= F.lit(cutoff)))
+    items = _with_handling_base(items.where((F.col("sales") > 0) & (F.col("sale_day") >= F.lit(cutoff))))
     for depth in range(1, len(_LEVELS) + 1):
         items = _apply_level(items, quartiles, depth, keys_from=sides)
     expected = reduce(add, (F.col(f"{kind}_rate") * F.col(f"{kind}_base") for kind in _KINDS))
@@ -52,7 +54,7 @@ def expected_fees(postings: DataFrame, listings: DataFrame, cutoff: date) -> Dat
 
 
 def _item_sums(rows: DataFrame) -> DataFrame:
-    """Per item and side of the cutoff: its sales and fees, and the fee and the base of each kind."""
+    """Per item and side of the cutoff: its sales and fees, the fee of each kind, and what the bases need."""
     description, is_fee = F.col("amount_description"), of_type(ITEM_FEES)
     kind = F.when(description == "Commission", _COMMISSION).when(description == "ShippingChargeback", _CHARGEBACK)
     kind = F.when(is_fee, kind.otherwise(_HANDLING))
@@ -60,12 +62,8 @@ def _item_sums(rows: DataFrame) -> DataFrame:
     def money(where: Column) -> Column:
         return F.coalesce(F.sum(F.when(where, F.col("amount").cast("double"))), F.lit(0.0))
 
-    # An item that was loaded twice repeats its tax and its fees too. A sale line repeated on its own earns no more.
-    copies = F.greatest(_copies(is_principal()) / _copies(F.col("component") == "Tax:ItemPrice"), F.lit(1))
-    price = money(is_principal()) / copies + money(of_type(PROMOTION) & (description == "Principal"))
-    # Reports repeat the quantity on every component, so another row can stand in where the sale line has none.
+    price = money(is_principal()) + money(of_type(PROMOTION) & (description == "Principal"))
     quantity = F.when(~is_fee & (F.col("quantity_purchased") > 0), F.col("quantity_purchased"))
-    units = F.coalesce(F.sum(F.when(is_principal(), quantity)) / copies, F.max(quantity), F.lit(1.0))
 
     return rows.groupBy(*COUNTRY_ITEM_KEY, "is_past").agg(
         F.min(F.when(is_principal(), F.col("posting_day"))).alias("sale_day"),
@@ -75,14 +73,14 @@ def _item_sums(rows: DataFrame) -> DataFrame:
         *((-money(kind == name)).alias(f"{name}_fee") for name in _KINDS),
         F.greatest(price, F.lit(0.0)).alias(f"{_COMMISSION}_base"),
         F.greatest(money(F.col("measure") == "shipping"), F.lit(0.0)).alias(f"{_CHARGEBACK}_base"),
-        units.alias(f"{_HANDLING}_base"),
+        F.sum(F.when(is_principal(), quantity)).alias("sold_units"),
+        F.max(quantity).alias("quantity"),
     )
 
 
-def _copies(where: Column) -> Column:
-    """Aggregate: the number of rows matching `where` if they are all copies of one line, else 1."""
-    line = F.when(where, F.xxhash64("file_id", "line_no"))
-    return F.when(F.min(line) == F.max(line), F.count(line)).otherwise(1)
+def _with_handling_base(items: DataFrame) -> DataFrame:
+    """An item's units. Reports repeat the quantity on every component, so any row can stand in for the sale line."""
+    return items.withColumn(f"{_HANDLING}_base", F.coalesce("sold_units", "quantity", F.lit(1)))
 
 
 def _rate_quartiles(examples: DataFrame) -> DataFrame:
