@@ -5,6 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -12,19 +13,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.controls.settlements import file_preflight
+from settlebook.controls.settlements import OK, file_preflight
 from settlebook.operators import layout
-from settlebook.operators.lookups import Lookups
+from settlebook.operators.lookups import Lookups, clean_sku_mapping, state_rows
 from settlebook.periods import Period
-from settlebook.plans import file_close, ledger_merge, monthly_close
-from settlebook.plans.exports import export_quantities
+from settlebook.plans import file_close, guard, incremental, ledger_merge, monthly_close
+from settlebook.plans.exports import export_quantities, export_tax_report
 from settlebook.profiles import PROFILES, Profile
 from settlebook.queries.registry import all_queries
 from settlebook.session import build_session
-from settlebook.sources import settlement_files
-from settlebook.sources.sheets import read_sheet, read_tax_report
+from settlebook.sources import settlement_files, tax_files
+from settlebook.sources.sheets import read_sheet, read_tax_files, read_tax_report
 from settlebook.storage.exports import export_csv, export_parquet
-from settlebook.storage.scratch import scratch_scope
+from settlebook.storage.scratch import materialize, scratch_scope
 from settlebook.storage.store import Store
 from settlebook.streaming.ingest import watch_folder
 from settlebook.streaming.lookups import CURRENT_MAPPING, ORDER_LOCATIONS
@@ -39,6 +40,7 @@ _EXPORTERS = {"csv": export_csv, "parquet": export_parquet}
 _KEYED_TABLES = (
     file_close.FILE_IMPORTS,
     ledger_merge.QUARANTINE,
+    monthly_close.MAPPING_CORRECTIONS,
     CURRENT_MAPPING,
     ORDER_LOCATIONS,
     IMPORT_LINES,
@@ -50,25 +52,27 @@ _KEYED_TABLES = (
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 0 if it succeeded, 2 if its input was unusable."""
+    """Run one command and return the exit status: 0 if it succeeded, 1 if files failed, 2 if input was unusable."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
         with scratch_scope():
             args.command(args)
-    except (InputError, AnalysisException) as error:
+    except (guard.FilesFailed, InputError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
-        return 2
+        return 1 if isinstance(error, guard.FilesFailed) else 2
     return 0
 
 
 def _check(args: argparse.Namespace) -> None:
-    """Say whether each raw settlement file is readable, dated and balanced."""
+    """Say whether each raw settlement file is readable, dated and balanced, and fail if one is not."""
     profiles = _profiles(args)
     lines = settlement_files.read_lines(build_session(), args.settlements, profiles)
-    checks = file_preflight(settlement_files.parse_lines(lines, profiles))
-    _deliver(checks.orderBy(F.col("status") == "ok", "file_id"), args)
+    checks = materialize(file_preflight(settlement_files.parse_lines(lines, profiles)), "checks")
+    _deliver(checks.orderBy(F.col("status") == OK, "source_file"), args)
+    if failure := guard.objection(checks, guard.STOP):
+        raise guard.FilesFailed(failure)
 
 
 def _close(args: argparse.Namespace) -> None:
@@ -80,10 +84,10 @@ def _close(args: argparse.Namespace) -> None:
     spark = build_session()
     lookups = _lookups(spark, args, args.tax_report)
     if args.ledger:
-        store = monthly_close.close(spark.read.parquet(args.ledger), lookups, profile, args.output, period)
+        store = monthly_close.close(spark.read.parquet(args.ledger), lookups, profile, args.output, period, args.policy)
     else:
         lines = file_close.read_folders(spark, args.settlements, args.tax_files, [profile])
-        store = file_close.close_marketplace(*lines, lookups, profile, args.output, period)
+        store = file_close.close_marketplace(*lines, lookups, profile, args.output, period, args.policy)
     monthly_close.report_totals(store).orderBy("report", "month_key").show(args.rows, truncate=False)
 
 
@@ -92,20 +96,36 @@ def _import(args: argparse.Namespace) -> None:
     profiles = _profiles(args)
     spark = build_session()
     lookups = _lookups(spark, args)
-    store = file_close.close_folders(spark, args.settlements, args.tax_files, lookups, args.output, profiles)
+    folders = (args.settlements, args.tax_files)
+    store = file_close.close_folders(spark, *folders, lookups, args.output, profiles, args.policy)
     layout.in_report_order(store.read(monthly_close.ORDER_IMPORT)).show(args.rows, truncate=False)
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Add late files and mapping corrections to closed books, and print the adjusting import lines."""
+    (profile,) = _profiles(args)
+    spark = build_session()
+    corrections = clean_sku_mapping(read_sheet(spark, args.corrections)) if args.corrections else None
+    lookups = _lookups(spark, args, args.tax_report)
+    if args.tax_files:
+        lookups = replace(lookups, tax_states=state_rows(read_tax_files(spark, args.tax_files)))
+    store = incremental.update_books(args.output, _ledger(spark, args, profile), corrections, lookups, profile)
+    adjustments = store.read(incremental.ADJUSTMENTS).where(F.col("update_no") == store.notes["updates"])
+    layout.in_report_order(adjustments).show(args.rows, truncate=False)
+
+
+def _tax(args: argparse.Namespace) -> None:
+    """Write the province-level rows of raw tax reports as one comma-separated table."""
+    written, _ = export_tax_report(tax_files.read_lines(build_session(), args.tax_files), args.output)
+    written.show(args.rows, truncate=False)
+
+
 def _quantities(args: argparse.Namespace) -> None:
     """Write the units of every order item over a range of days as one Parquet table, sorted by shipment."""
     (profile,) = _profiles(args)
     period = Period(args.start, args.end)
     spark = build_session()
-    if args.ledger:
-        ledger = spark.read.parquet(args.ledger)
-    else:
-        lines = settlement_files.read_lines(spark, args.settlements, [profile])
-        ledger = settlement_files.ledger_rows(settlement_files.parse_lines(lines, [profile]))
+    ledger = _ledger(spark, args, profile)
     layout.in_report_order(export_quantities(ledger, args.output, profile, period)).show(args.rows, truncate=False)
 
 
@@ -150,6 +170,13 @@ def _read_profile(name: str) -> Profile:
     return built_in[settings.pop("based_on")].with_settings(settings)
 
 
+def _ledger(spark: SparkSession, args: argparse.Namespace, profile: Profile) -> DataFrame:
+    if args.ledger:
+        return spark.read.parquet(args.ledger)
+    lines = settlement_files.read_lines(spark, args.settlements, [profile])
+    return settlement_files.ledger_rows(settlement_files.parse_lines(lines, [profile]))
+
+
 def _lookups(spark: SparkSession, args: argparse.Namespace, tax_report: str | None = None) -> Lookups:
     sheets = (read_sheet(spark, path) for path in (args.sku_mapping, args.landed_costs, args.fallback_costs))
     return Lookups.from_sheets(*sheets, read_tax_report(spark, tax_report) if tax_report else None)
@@ -175,15 +202,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check, _raw_file_options, _delivery_options)
 
-    close = command(_close, _marketplace_options, _sheet_options, _output_option, _rows_option)
-    tax = close.add_mutually_exclusive_group()
-    tax.add_argument("--tax-files", help="a raw tax report, or a folder of them")
-    tax.add_argument("--tax-report", help="a loaded tax report, as Parquet or a single .csv file")
+    closing = (_sheet_options, _policy_option, _output_option, _rows_option)
+    command(_close, _marketplace_options, _period_options, _tax_options, *closing)
 
-    from_files = command(_import, _raw_file_options, _sheet_options, _output_option, _rows_option)
+    from_files = command(_import, _raw_file_options, *closing)
     from_files.add_argument("--tax-files", help="a raw tax report, or a folder of them")
 
-    command(_quantities, _marketplace_options, _output_option, _rows_option)
+    update = command(_update, _marketplace_options, _tax_options, _sheet_options, _output_option, _rows_option)
+    update.add_argument("--corrections", help="new rows of the SKU mapping, as .csv, .tsv or Parquet")
+
+    command(_quantities, _marketplace_options, _period_options, _output_option, _rows_option)
+
+    tax_export = command(_tax, _output_option, _rows_option)
+    tax_export.add_argument("--tax-files", required=True, help="a raw tax report, or a folder of them")
 
     watch = command(_watch, _raw_file_options, _output_option)
     watch.add_argument("--once", action="store_true", help="stop after the files that are there now")
@@ -205,6 +236,20 @@ def _marketplace_options(options: argparse.ArgumentParser) -> None:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--settlements", help="a raw settlement file, or a folder of them")
     source.add_argument("--ledger", help="a loaded ledger, as Parquet")
+
+
+def _tax_options(options: argparse.ArgumentParser) -> None:
+    tax = options.add_mutually_exclusive_group()
+    tax.add_argument("--tax-files", help="a raw tax report, or a folder of them")
+    tax.add_argument("--tax-report", help="a loaded tax report, as Parquet or a single .csv file")
+
+
+def _policy_option(options: argparse.ArgumentParser) -> None:
+    meaning = "for files that are refused, undated or unbalanced: book them anyway (default), hold them back, or stop"
+    options.add_argument("--policy", choices=guard.POLICIES, default=guard.BOOK, help=meaning)
+
+
+def _period_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--start", type=date.fromisoformat, help="the first posting day, as YYYY-MM-DD")
     options.add_argument("--end", type=date.fromisoformat, help="the last posting day")
 

@@ -88,12 +88,9 @@ def _is_complete() -> Column:
     return has_item() & F.col("amount_type").isNotNull() & F.col("amount_description").isNotNull()
 
 
-def ledger_to_import_bridge(postings: DataFrame, sku_map: DataFrame) -> DataFrame:
-    """Put every ledger row in one `bucket`: the first reason that keeps it out of the import, or where it enters.
-
-    The buckets add up to the control total, and the two imported ones to the import.
-    """
-    without_mapping = (
+def bucket_before_mapping() -> Column:
+    """A posting's bucket in `ledger_to_import_bridge`; null for a product amount, which is imported if mapped."""
+    return (
         F.when(~is_dated(), "undated")
         .when(~is_order().eqNullSafe(True), "not_order")
         .when(~F.col("is_home").eqNullSafe(True), "other_marketplace")
@@ -101,8 +98,15 @@ def ledger_to_import_bridge(postings: DataFrame, sku_map: DataFrame) -> DataFram
         .when(F.col("measure").isNull(), "unused_component")
         .when(is_shipping_amount(), "imported_shipping")
     )
+
+
+def ledger_to_import_bridge(postings: DataFrame, sku_map: DataFrame) -> DataFrame:
+    """Put every ledger row in one `bucket`: the first reason that keeps it out of the import, or where it enters.
+
+    The buckets add up to the control total, and the two imported ones to the import.
+    """
     per_sku = (
-        postings.withColumn("bucket", without_mapping)
+        postings.withColumn("bucket", bucket_before_mapping())
         .groupBy("country", "month_key", "bucket", F.when(F.col("bucket").isNull(), F.col("sku")).alias("sku"))
         .agg(F.count("*").alias("row_count"), total().alias("amount"))
     )

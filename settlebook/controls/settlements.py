@@ -9,6 +9,7 @@ from settlebook.distributed.graphs import connected_components
 from settlebook.distributed.joins import lookup_join
 from settlebook.distributed.running import with_earlier_max
 from settlebook.functions.dates import utc_midnight
+from settlebook.functions.files import delivery_order, path_column
 from settlebook.functions.money import total, total_units
 from settlebook.functions.rows import has_item, is_dated, is_order, is_summary
 from settlebook.functions.rules import leading_day
@@ -16,9 +17,11 @@ from settlebook.operators.deliveries import DELIVERY_KEY, repeated_deliveries
 from settlebook.operators.postings import with_posting_day
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import ITEM_KEY, REPORT_COLUMNS, TOTAL
-from settlebook.sources.text_files import MISSING_COLUMNS, path_column
+from settlebook.sources.text_files import is_file_refused
 from settlebook.storage.scratch import materialize
 
+OK, REFUSED, NO_DATES, NO_TOTAL, UNBALANCED = FILE_STATUSES = ("ok", "refused", "no_dates", "no_total", "unbalanced")
+
 
 def control_totals() -> list[Column]:
     """Aggregates: the payout that the summary rows declare, and the sum of all amounts with no filter at all."""
@@ -60,22 +63,33 @@ def file_preflight(parsed: DataFrame) -> DataFrame:
     """For each file of `settlement_files.parse_lines`: its line counts, totals, dates and the first thing wrong."""
     is_good = F.col("reason").isNull()
     files = parsed.groupBy("file_id", *path_column(parsed)).agg(
-        F.bool_or(F.col("reason") == MISSING_COLUMNS).alias("is_refused"),
+        F.bool_or(is_file_refused()).alias("is_refused"),
         F.count_if(F.col("is_data_line") & is_good).alias("good_lines"),
         F.count_if(F.col("is_data_line") & ~is_good).alias("bad_lines"),
         *control_totals(),
         *_date_bounds(),
     )
-    status = (
-        F.when(F.col("is_refused"), "refused")
-        .when(F.col("min_date").isNull(), "no_dates")
-        .when(F.col("declared_total").isNull(), "no_total")
-        .when(F.col("declared_total") != F.col("computed_total"), "unbalanced")
-        .otherwise("ok")
-    )
+    status = F.when(F.col("is_refused"), REFUSED).otherwise(_status())
     return files.select("file_id", status.alias("status"), *files.drop("file_id", "is_refused").columns)
 
 
+def ledger_preflight(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
+    """`file_preflight` for the files of a loaded ledger, in which every line is good."""
+    files = with_posting_day(ledger, profiles).groupBy("file_id", *path_column(ledger))
+    no_lines = F.lit(0).cast("bigint")
+    files = files.agg(F.count("*").alias("good_lines"), no_lines.alias("bad_lines"), *control_totals(), *_date_bounds())
+    return files.select("file_id", _status().alias("status"), *files.drop("file_id").columns)
+
+
+def _status() -> Column:
+    return (
+        F.when(F.col("min_date").isNull(), NO_DATES)
+        .when(F.col("declared_total").isNull(), NO_TOTAL)
+        .when(F.col("declared_total") != F.col("computed_total"), UNBALANCED)
+        .otherwise(OK)
+    )
+
+
 def redelivery_differences(ledger: DataFrame) -> DataFrame:
     """How each delivery of a settlement differs from the one before, comparing their lines as multisets.
 
@@ -113,7 +127,7 @@ def period_gaps(ledger: DataFrame, profiles: Sequence[Profile] = PROFILES) -> Da
         "start_day": leading_day("settlement_start_date", profiles),
         "end_day": leading_day("settlement_end_date", profiles),
     }
-    latest = F.max(F.struct("file_id", "line_no", *days))
+    latest = F.max(F.struct(delivery_order(ledger), "line_no", *days))
     periods = (
         ledger.where(is_summary() & F.col("settlement_id").isNotNull())
         .withColumns(days)

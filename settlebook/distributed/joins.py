@@ -1,11 +1,13 @@
 """Looking rows up in a table that may be too large to broadcast, by a key that may be very common."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.sizing import fits_broadcast, measured, shuffle_partitions
+from settlebook.storage.scratch import materialize
 
 # Every key with over a thousandth of the rows is among the commonest thousand. Adaptive execution splits lesser skew.
 _MAX_SALTED_KEYS = 1_000
@@ -13,12 +15,24 @@ _COUNTED_FRACTION = 0.01
 _SALT = "_salt"
 
 
+class KeySample:
+    """A sample of the key columns of a large table that several joins share. It is drawn only if one is salted."""
+
+    def __init__(self, rows: DataFrame, *columns: str) -> None:
+        self._keys = rows.select(*columns)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The sampled keys, from one pass over the table."""
+        return materialize(_sampled(self._keys), "keys")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
     is_measured: bool = False,
 ) -> DataFrame:
     """Append the columns of a `lookup` with one row per key to `rows`, without sending a common key to one task.
@@ -40,23 +54,28 @@ def lookup_join(
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(on), how)
     else:
-        joined = _salted_join(rows, lookup, on, how, rows if keys_from is None else keys_from)
+        keys = rows if keys_from is None else keys_from
+        joined = _salted_join(rows, lookup, on, how, keys.rows if isinstance(keys, KeySample) else _sampled(keys))
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in on))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, keys_from: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, sample: DataFrame) -> DataFrame:
     """Spread each common key over all shuffle partitions and repeat only its lookup row in each."""
     salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*on)
-    copies = F.when(key_hash.isin(_commonest(keys_from, key_hash, 2 * salts)), salts).otherwise(1)
+    copies = F.when(key_hash.isin(_commonest(sample, key_hash, 2 * salts)), salts).otherwise(1)
     # The input partition splits even identical rows and, unlike a random salt, is the same when a task is retried.
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % copies)
     salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted_rows.join(salted_lookup.hint("merge"), [*on, _SALT], how)
 
 
-def _commonest(rows: DataFrame, key: Column, wanted: int) -> list[int]:
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(_COUNTED_FRACTION, seed=0)
+
+
+def _commonest(sample: DataFrame, key: Column, wanted: int) -> list[int]:
     """The most frequent keys, judged from a fraction of the rows. The choice affects the speed, never the result."""
-    counts = rows.select(key.alias("key")).sample(_COUNTED_FRACTION, seed=0).groupBy("key").count()
+    counts = sample.groupBy(key.alias("key")).count()
     top = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(min(wanted, _MAX_SALTED_KEYS))
     return [row.key for row in top]

@@ -1,16 +1,19 @@
-"""Ranking settlements by how far their mix of money departs from their store's recent history.
+"""Ranking settlements by how far their mix of money departs from their store's whole history.
 
-A settlement is compared only with settlements before it, so its score does not change as later ones
-arrive. Medians and median deviations keep one wild settlement from hiding the next.
+Medians and median deviations keep one wild settlement from hiding itself or another.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.distributed.running import with_running_totals
+from settlebook.distributed.joins import lookup_join
+from settlebook.distributed.running import exact_quantiles, with_running_totals
+from settlebook.functions.files import path_column
 from settlebook.functions.money import ratio, total
 from settlebook.functions.rows import is_order, is_refund, is_summary, of_type
+from settlebook.operators.deliveries import last_delivery
 from settlebook.profiles import BUYER_AMOUNT_TYPES, COLLECTED_TAX, TAX, WITHHELD_TAX
+from settlebook.storage.scratch import materialize
 
 PARTS = ("sales", "refunds", "fees", "tax", "other")
 
@@ -18,40 +21,45 @@ PARTS = ("sales", "refunds", "fees", "tax", "other")
 _DEVIATION_TO_SIGMA = 1.4826
 # A share that has never moved is still allowed to move by this much without raising an alarm.
 _MIN_SIGMA = 0.01
+_SETTLEMENT = ["store_code", "settlement_id"]
 
 
-def unusual_settlements(postings: DataFrame, history_length: int = 26, min_history: int = 4) -> DataFrame:
+def unusual_settlements(postings: DataFrame, min_history: int = 4) -> DataFrame:
     """One row per store and settlement, in its latest delivery, with `review_rank` 1 for the most unusual.
 
     Each of the `PARTS` has a signed share of the money that the settlement moved. `score` is the distance
-    of those shares, in standard deviations, from the medians of the store's previous `history_length`
-    settlements, and `main_cause` names the part that is furthest off. A settlement with fewer lines than
-    usual may stray further by chance and is scored down accordingly. With fewer than `min_history`
-    earlier settlements there is no score, and the settlement ranks last.
+    of those shares, in standard deviations, from the medians of all the store's settlements, and
+    `main_cause` names the part that is furthest off. A settlement with fewer lines than usual may stray
+    further by chance and is scored down accordingly. If the store has fewer than `min_history` other
+    settlements there is no score, and the settlement ranks last.
     """
-    figures = ["line_count", *(f"{part}_share" for part in PARTS)]
-    medians = F.struct(*(_median(F.col(f"history.{name}")).alias(name) for name in figures))
-    settlements = _mixes(postings)
-    compared = _with_history(settlements, figures, history_length).withColumn("usual", medians)
-
-    def deviation(part: str) -> Column:
-        usual = F.col(f"usual.{part}_share")
-        spread = _median(F.transform(f"history.{part}_share", lambda share: F.abs(share - usual)))
-        size = F.abs(F.col(f"{part}_share") - usual) / F.greatest(spread * _DEVIATION_TO_SIGMA, F.lit(_MIN_SIGMA))
-        return F.struct(size.alias("size"), F.lit(part).alias("part"))
-
-    deviations = F.when(F.size("history") >= min_history, F.array(*map(deviation, PARTS)))
-    squares = F.aggregate("deviations.size", F.lit(0.0), lambda so_far, size: so_far + size * size)
-    evidence = F.least(F.col("line_count") / F.col("usual.line_count"), F.lit(1.0))
-    scored = compared.withColumn("deviations", deviations).select(
-        *settlements.columns,
-        F.sqrt(squares * evidence).alias("score"),
-        F.array_max("deviations")["part"].alias("main_cause"),
+    settlements = materialize(_mixes(postings), "mixes")
+    figures = [F.col("line_count").cast("double"), *(F.col(f"{part}_share").alias(part) for part in PARTS)]
+    values = _with_median(settlements.unpivot(_SETTLEMENT, figures, "figure", "value"), "value", "usual")
+    values = _with_median(values.withColumn("offset", F.abs(F.col("value") - F.col("usual"))), "offset", "spread")
+
+    is_share = F.col("figure").isin(*PARTS)
+    size = F.col("offset") / F.greatest(F.col("spread") * _DEVIATION_TO_SIGMA, F.lit(_MIN_SIGMA))
+    evidence = F.least(F.max(F.when(~is_share, F.try_divide("value", "usual"))), F.lit(1.0))
+    scores = (
+        values.where(F.col("row_count") > min_history)
+        .groupBy(_SETTLEMENT)
+        .agg(
+            F.sqrt(F.sum(F.when(is_share, size * size)) * evidence).alias("score"),
+            F.max(F.when(is_share, F.struct(size, "figure")))["figure"].alias("main_cause"),
+        )
     )
-    ranked = with_running_totals(scored, [], [F.desc("score"), "store_code", "settlement_id"], {"rank": F.lit(1)})
+    scored = settlements.join(scores, _SETTLEMENT, "left")
+    ranked = with_running_totals(scored, [], [F.desc("score"), *_SETTLEMENT], {"rank": F.lit(1)})
     return ranked.select(F.col("running_rank").alias("review_rank"), *scored.columns)
 
 
+def _with_median(values: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the median of `value` for the row's store and figure as `name`, and the `row_count` behind it."""
+    key = ["store_code", "figure"]
+    return lookup_join(values.drop("row_count"), exact_quantiles(values, key, value, {name: 50}), key)
+
+
 def _mixes(postings: DataFrame) -> DataFrame:
     part = (
         F.when(~of_type(*BUYER_AMOUNT_TYPES), "fees")
@@ -60,44 +68,21 @@ def _mixes(postings: DataFrame) -> DataFrame:
         .when(is_refund(), "refunds")
         .otherwise("other")
     )
-    settlement = ["store_code", "settlement_id"]
     deliveries = (
         postings.where(F.col("settlement_id").isNotNull() & ~is_summary())
         .withColumn("part", part)
-        .groupBy(*settlement, "file_id")
+        .groupBy(*_SETTLEMENT, "file_id", *path_column(postings))
         .agg(
             F.max("posting_day").alias("last_day"),
             F.count("*").alias("line_count"),
             *(total(where=F.col("part") == name).alias(name) for name in PARTS),
         )
     )
-    latest = deliveries.groupBy(settlement).agg(F.max(F.struct(deliveries.drop(*settlement).columns)).alias("latest"))
     moved = sum(F.abs(name) for name in PARTS)
-    return latest.select(*settlement, "latest.*").select(
-        *settlement,
+    return last_delivery(deliveries, _SETTLEMENT).select(
+        *_SETTLEMENT,
         "file_id",
         "last_day",
         "line_count",
         *(F.coalesce(ratio(F.col(name), moved), F.lit(0.0)).alias(f"{name}_share") for name in PARTS),
     )
-
-
-def _with_history(settlements: DataFrame, figures: list[str], length: int) -> DataFrame:
-    """Add `history`, the `figures` of the store's previous `length` settlements.
-
-    A store's settlements are cut into blocks of that length, and each block is copied in front of the next,
-    so a window holds two blocks however many settlements the store has.
-    """
-    in_order = [F.asc_nulls_last("last_day"), "settlement_id"]
-    placed = with_running_totals(settlements, ["store_code"], in_order, {"place": F.lit(1)})
-    own_block = F.floor(F.col("running_place") / length)
-    previous = Window.partitionBy("store_code", "block").orderBy("running_place").rowsBetween(-length, -1)
-    return (
-        placed.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-        .withColumn("history", F.collect_list(F.struct(*figures)).over(previous))
-        .where(F.col("block") == own_block)
-    )
-
-
-def _median(values: Column) -> Column:
-    return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))

@@ -4,11 +4,13 @@ A close counts every row, because a report can hold identical lines that are bot
 are for the jobs that want each physical line, or each settlement, only once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
-from settlebook.distributed.sizing import fits_broadcast
+from settlebook.functions.files import delivery_order, path_column
 from settlebook.storage.scratch import materialize
 
 DELIVERY_KEY = ("settlement_id", "file_id")
@@ -28,31 +30,56 @@ def each_line_once(rows: DataFrame) -> DataFrame:
     """`rows` with one copy of each (`file_id`, `line_no`).
 
     Few files repeat a line. They are found with one bit per line number, which shrinks the shuffle 64-fold,
-    and only their rows are shuffled. If they are too many to broadcast, all rows are.
+    and only their rows are made distinct.
+    """
+    return _without_repeats(rows, materialize(_files(rows, ["file_id"]).where("has_repeats"), "files"), ["file_id"])
+
+
+def latest_lines_once(ledger: DataFrame) -> DataFrame:
+    """`each_line_once` for the latest delivery of each settlement. Rows without a settlement id all stay.
+
+    One pass over the key columns finds both the superseded deliveries and those that repeat lines.
     """
+    keyed = ledger.withColumn("settlement_key", F.xxhash64("settlement_id"))
+    files = _files(keyed, ["settlement_key", *DELIVERY_KEY, *path_column(ledger)])
+    # Files without a settlement id each stand alone.
+    in_order = Window.partitionBy("settlement_id", F.when(F.col("settlement_id").isNull(), F.col("file_id")))
+    successor = F.lead("file_id").over(in_order.orderBy(delivery_order(files)))
+    files = files.withColumn("is_superseded", successor.isNotNull())
+    flagged = files.where("has_repeats OR is_superseded").drop("settlement_id", *path_column(ledger))
+    return _without_repeats(keyed, materialize(flagged, "files"), ["settlement_key", "file_id"]).drop("settlement_key")
+
+
+def _files(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each file, by `key`, and whether it `has_repeats` of a line number."""
     has_repeats = F.bit_count(F.bit_or(line_bit())) < F.count("*")
-    words = rows.groupBy("file_id", line_word()).agg(has_repeats.alias("has_repeats"))
-    repeating_files = materialize(words.where("has_repeats").select("file_id", "has_repeats").distinct(), "files")
-    if not fits_broadcast(repeating_files):
-        return rows.distinct()
-    flagged = rows.join(F.broadcast(repeating_files), "file_id", "left")
-    is_clean = F.col("has_repeats").isNull()
-    return flagged.where(is_clean).union(flagged.where(~is_clean).distinct()).select(rows.columns)
+    words = rows.groupBy(*key, line_word()).agg(has_repeats.alias("has_repeats"))
+    return words.groupBy(*key).agg(F.bool_or("has_repeats").alias("has_repeats"))
+
+
+def _without_repeats(rows: DataFrame, flagged_files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of unflagged files as they are, and the distinct rows of flagged ones that are not superseded."""
+    if flagged_files.isEmpty():
+        return rows
+    marked = lookup_join(rows, flagged_files, key, is_measured=True)
+    repeating = marked.where(~F.col("is_superseded") if "is_superseded" in marked.columns else F.col("has_repeats"))
+    return marked.where(F.col("has_repeats").isNull()).union(repeating.distinct()).select(rows.columns)
 
 
 def repeated_deliveries(ledger: DataFrame) -> DataFrame:
     """The deliveries of settlements that came more than once, with the file ids `before` and `after` each."""
-    in_order = Window.partitionBy("settlement_id").orderBy("file_id")
+    in_order = Window.partitionBy("settlement_id").orderBy(delivery_order(ledger))
     return (
-        ledger.select(*DELIVERY_KEY)
+        ledger.select(*DELIVERY_KEY, *path_column(ledger))
         .dropna()
         .distinct()
         .withColumns({"before": F.lag("file_id").over(in_order), "after": F.lead("file_id").over(in_order)})
         .where(F.col("before").isNotNull() | F.col("after").isNotNull())
+        .drop(*path_column(ledger))
     )
 
 
-def latest_deliveries(ledger: DataFrame) -> DataFrame:
-    """The ledger without the rows of deliveries that a higher `file_id` of their settlement has superseded."""
-    placed = lookup_join(ledger, repeated_deliveries(ledger), DELIVERY_KEY)
-    return placed.where(F.col("after").isNull()).select(ledger.columns)
+def last_delivery(deliveries: DataFrame, key: Sequence[str] = ("settlement_id",)) -> DataFrame:
+    """Of a table with one row per delivery, the row of the latest delivery for each `key`."""
+    latest = F.max_by(F.struct(deliveries.drop(*key, *path_column(deliveries)).columns), delivery_order(deliveries))
+    return deliveries.groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*")

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.distributed.joins import lookup_join
+from settlebook.distributed.joins import KeySample, lookup_join
 from settlebook.functions.money import sums_of_other_columns, total_units
 from settlebook.functions.rows import has_item, is_order, is_principal, of_type, posted_in
 from settlebook.functions.rules import by_country, tax_code
@@ -33,8 +33,15 @@ def order_details(
     period: Period = ALL_TIME,
 ) -> DataFrame:
     """The order amounts of the profiles' countries with `qty`, `master_sku` and, where taxed, the tax columns."""
-    items = order_items(postings_of(ledger, *profiles), period).drop("is_recovered")
-    return with_lookups(items, ledger, sku_map, profiles, tax_locations)
+    postings = postings_of(ledger, *profiles)
+    items = order_items(postings, period).drop("is_recovered")
+    return with_lookups(items, item_keys(postings, period), sku_map, profiles, tax_locations)
+
+
+def item_keys(postings: DataFrame, period: Period = ALL_TIME) -> KeySample:
+    """The SKUs and orders of the period's items, from which their lookups learn which keys are common."""
+    rows = postings.where(is_item_amount())
+    return KeySample(rows if period == ALL_TIME else rows.where(posted_in(period)), "sku", "order_id")
 
 
 def order_items(postings: DataFrame, period: Period = ALL_TIME) -> DataFrame:
@@ -82,16 +89,20 @@ def merge_totals(totals: DataFrame) -> DataFrame:
 
 
 def settle_units(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The `item_totals` on the order report, with `qty`, `is_recovered` and the withheld totals of all months.
+    """The `item_totals` that are on the order report, `with_units`."""
+    return with_units(totals, scope).where(F.col("month_key").isNotNull())
+
+
+def with_units(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add `qty` and `is_recovered` to `item_totals`, and make their withheld totals those of all months.
 
     The window holds one row per month of an item, however many ledger rows the item has.
     """
     all_months = Window.partitionBy(*scope, *COUNTRY_ITEM_KEY)
     principal_units = F.col("principal_units")
-    return (
-        totals.withColumns({name: F.sum(name).over(all_months) for name in ("withheld_units", "withheld_rows")})
-        .where(F.col("month_key").isNotNull())
-        .withColumns({"qty": F.coalesce(principal_units, "withheld_units"), "is_recovered": principal_units.isNull()})
+    summed = totals.withColumns({name: F.sum(name).over(all_months) for name in ("withheld_units", "withheld_rows")})
+    return summed.withColumns(
+        {"qty": F.coalesce(principal_units, "withheld_units"), "is_recovered": principal_units.isNull()}
     )
 
 
@@ -111,8 +122,8 @@ def join_quantities(amounts: DataFrame, quantities: DataFrame) -> DataFrame:
 def fill_missing_quantities(items: DataFrame, postings: DataFrame) -> DataFrame:
     """Replace each null `qty` with the units recovered from `postings`, or with 0.
 
-    Few items lack units, so the postings are narrowed to those items before anything is shuffled. That
-    suits a few months of items against a long history. `items` is read twice.
+    Few items lack units, so the postings are narrowed to those items before anything is shuffled. `items` is
+    read twice.
     """
     lacking = items.where(F.col("qty").isNull()).select(*COUNTRY_ITEM_KEY).distinct()
     withheld = lookup_join(postings.where(is_withheld_tax()), lacking, COUNTRY_ITEM_KEY, "inner")
@@ -123,7 +134,7 @@ def fill_missing_quantities(items: DataFrame, postings: DataFrame) -> DataFrame:
 
 def with_lookups(
     items: DataFrame,
-    keys_from: DataFrame,
+    keys_from: DataFrame | KeySample,
     sku_map: DataFrame,
     profiles: Sequence[Profile],
     tax_locations: DataFrame | None = None,
@@ -135,7 +146,7 @@ def with_lookups(
     return details
 
 
-def with_master_sku(rows: DataFrame, sku_map: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def with_master_sku(rows: DataFrame, sku_map: DataFrame, keys_from: DataFrame | KeySample | None = None) -> DataFrame:
     """Add the `master_sku` of the row's exact, unstripped `sku`; null if it is unmapped."""
     return lookup_join(rows, sku_map.select("sku", "master_sku"), ["sku"], keys_from=keys_from)
 
@@ -144,7 +155,7 @@ def with_tax_code(
     rows: DataFrame,
     tax_locations: DataFrame | None,
     profiles: Sequence[Profile] = PROFILES,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Add the order's `tax_location` and `tax_code`: '' if unknown, null in a country without tax codes."""
     taxed = [profile for profile in profiles if profile.tax_codes]

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.distributed.joins import KeySample
 from settlebook.distributed.sizing import measured
 from settlebook.functions.dates import clipped_month, month_start
 from settlebook.functions.money import divide_half_even, total, total_units
+from settlebook.functions.rows import is_refund
 from settlebook.functions.rules import SHIPPING_SKU, by_country, is_shipping_sku
 from settlebook.functions.text import or_empty
-from settlebook.operators.details import item_totals, settle_units, with_tax_code
+from settlebook.operators.details import item_keys, item_totals, settle_units, with_tax_code
 from settlebook.operators.items import BOOKED_TOTALS, is_shipping_amount, order_amounts, refund_amounts
 from settlebook.operators.lookups import Lookups
 from settlebook.operators.postings import postings_of
@@ -37,7 +39,18 @@ def order_import(
     """The priced import lines of the profiles' countries. With a `scope`, each part of the ledger gets its own."""
     postings = postings_of(ledger, *profiles)
     items = settle_units(item_totals(postings, period, scope, BOOKED_TOTALS), scope)
-    coded = with_tax_code(items, lookups.tax_locations, profiles, keys_from=ledger)
+    return import_from_items(items, lookups, profiles, scope, item_keys(postings, period))
+
+
+def import_from_items(
+    items: DataFrame,
+    lookups: Lookups,
+    profiles: Sequence[Profile],
+    scope: Sequence[str] = (),
+    keys_from: KeySample | None = None,
+) -> DataFrame:
+    """The priced import lines of items that have their units and booked totals, but no lookups yet."""
+    coded = with_tax_code(items, lookups.tax_locations, profiles, keys_from)
     return import_from_details(sku_totals(coded, lookups.sku_map, scope), lookups.costs, profiles, scope)
 
 
@@ -57,7 +70,7 @@ def refund_import(
 ) -> DataFrame:
     """Credit lines from refunds, to book beside the order import. Refunds carry no units, so they have no cost."""
     postings = postings_of(ledger, *profiles)
-    refunds = with_tax_code(refund_amounts(postings, period), tax_locations, profiles, keys_from=ledger)
+    refunds = with_tax_code(refund_amounts(postings, period), tax_locations, profiles, postings.where(is_refund()))
     lines = line_totals(sku_totals(refunds.withColumn("qty", F.lit(0)), sku_map))
     return lines.where(~is_empty_shipping_line()).drop("total_qty")
 
@@ -66,7 +79,7 @@ def shipping_by_tax_code(ledger: DataFrame, tax_locations: DataFrame | None, pro
     """The breakdown of the import's shipping lines into fees and tax, with the number of items charged."""
     postings = postings_of(ledger, profile)
     shipping_rows = postings.where(is_shipping_amount())
-    items = with_tax_code(order_amounts(shipping_rows), tax_locations, [profile], keys_from=ledger)
+    items = with_tax_code(order_amounts(shipping_rows), tax_locations, [profile], keys_from=shipping_rows)
     totals = items.groupBy("month_key", "tax_code").agg(
         F.count_if(F.col("total_shipping") != 0).alias("charged_items"),
         *(total(name).alias(name) for name in ("shipping", "shipping_tax", "total_shipping")),

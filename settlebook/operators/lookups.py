@@ -31,11 +31,13 @@ class Lookups:
         sku_map: `clean_sku_mapping`.
         costs: `unit_costs`.
         tax_states: The `state_rows` of the tax report; None leaves every location and tax code empty.
+        sheets: The raw mapping and cost sheets, if the lookups came from them, so that a close can report their flaws.
     """
 
     sku_map: DataFrame
     costs: DataFrame
     tax_states: DataFrame | None = None
+    sheets: tuple[DataFrame, ...] = ()
 
     @property
     def tax_locations(self) -> DataFrame | None:
@@ -59,7 +61,8 @@ class Lookups:
                 states = state_rows(tax_report)
             except InputError as error:
                 logger.warning("going on with empty tax locations and codes: %s", error)
-        return cls(sku_map, unit_costs(landed_costs, fallback_costs), states)
+        sheets = (sku_mapping, landed_costs, fallback_costs)
+        return cls(sku_map, unit_costs(landed_costs, fallback_costs), states, sheets)
 
 
 def select_by_header(sheet: DataFrame, names: Sequence[str], what: str) -> DataFrame:

@@ -9,10 +9,12 @@ from settlebook.operators import details, estimates, items, summary
 from settlebook.operators.layout import in_report_order
 from settlebook.operators.postings import postings_of
 from settlebook.periods import ALL_TIME, Period
+from settlebook.plans import ingest
 from settlebook.profiles import PROFILES, US, Profile
 from settlebook.schemas import ITEM_KEY
 from settlebook.storage.exports import export_csv, export_parquet
-from settlebook.storage.scratch import materialize
+from settlebook.storage.scratch import materialize, scratch_path
+from settlebook.storage.store import Store
 
 
 def export_quantities(ledger: DataFrame, path: str, profile: Profile = US, period: Period = ALL_TIME) -> DataFrame:
@@ -52,3 +54,13 @@ def export_order_details(
     """The order details of all months and countries as CSV that reads back unchanged, sorted by month and shipment."""
     report = details.order_details(ledger, sku_map, profiles, tax_locations, period)
     return export_csv(in_report_order(report), path)
+
+
+def export_tax_report(lines: DataFrame, path: str) -> tuple[DataFrame, dict[str, str]]:
+    """The province-level rows of raw tax files as one flat CSV table, with every column that any of the files has.
+
+    `lines` come from a table or `tax_files.read_lines`. Also returns each column's name in the export.
+    """
+    spark = lines.sparkSession
+    load = ingest.stage_tax_files(Store(spark, scratch_path(spark, "tax")), lines)
+    return export_csv(load.state_rows.drop("row_seq"), path), load.notes["tax_columns"]

@@ -1,34 +1,31 @@
 """Closes that follow the delivered files: straight from raw files, or one import per file.
 
-A close from raw files treats all accepted files as one ledger. It publishes the loaded rows, the
-quarantines and each file's comparison with its declared total (`FILE_CHECKS`) together with the reports.
-An unbalanced file is still booked: the check is for a person to act on.
+A close from raw files treats all accepted files as one ledger. It publishes the loaded rows and the quarantines
+together with the reports. Its `policy` says what becomes of files that fail their checks; see `guard`.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.controls.settlements import file_preflight
+from settlebook.controls.settlements import FILE_STATUSES, file_preflight
 from settlebook.distributed.concurrent import side_by_side
+from settlebook.functions.money import total
 from settlebook.operators import imports, layout
 from settlebook.operators.lookups import Lookups
 from settlebook.periods import ALL_TIME, Period
-from settlebook.plans import ingest, monthly_close
+from settlebook.plans import guard, ingest, monthly_close
 from settlebook.profiles import PROFILES, Profile
 from settlebook.sources import settlement_files, tax_files
 from settlebook.storage.keyed import KeyedTable
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.validation import require_columns
 
-logger = logging.getLogger(__name__)
-
-FILE_CHECKS = "file_checks"
-FILE_IMPORTS = KeyedTable("file_imports", ("file_id", *imports.LINE_KEY))
+FILE_IMPORTS = KeyedTable("file_imports", ("file_id", *imports.LINE_KEY), bucket_by="file_id")
 
 
 def read_folders(
@@ -46,9 +43,10 @@ def close_folders(
     lookups: Lookups,
     output: str,
     profiles: Sequence[Profile] = PROFILES,
+    policy: str = guard.BOOK,
 ) -> Store:
     """`close_lines` for the files that `read_folders` finds."""
-    return close_lines(*read_folders(spark, settlement_folder, tax_folder, profiles), lookups, output, profiles)
+    return close_lines(*read_folders(spark, settlement_folder, tax_folder, profiles), lookups, output, profiles, policy)
 
 
 def close_lines(
@@ -57,6 +55,7 @@ def close_lines(
     lookups: Lookups,
     output: str,
     profiles: Sequence[Profile] = PROFILES,
+    policy: str = guard.BOOK,
 ) -> Store:
     """From raw files to the import of all the profiles' countries, stored by country and month."""
     store = Store(settlement_lines.sparkSession, output)
@@ -65,7 +64,7 @@ def close_lines(
         lines = layout.in_report_order(imports.order_import(ledger, with_tax, profiles))
         return [store.stage(monthly_close.ORDER_IMPORT, lines, partition_by=["country", "month_key"], rebalance=False)]
 
-    store.publish(*_load_and_report(store, settlement_lines, tax_lines, lookups, profiles, stage_import))
+    _load_and_publish(store, settlement_lines, tax_lines, lookups, profiles, policy, stage_import)
     return store
 
 
@@ -76,23 +75,28 @@ def close_marketplace(
     profile: Profile,
     output: str,
     period: Period = ALL_TIME,
+    policy: str = guard.BOOK,
 ) -> Store:
-    """From raw files to all the reports of `monthly_close.close`."""
+    """From raw files to all the reports of `monthly_close.close`. Files of the other built-in countries are skipped."""
     store = monthly_close.open_books(settlement_lines.sparkSession, profile, output)
+    others = [other.country for other in PROFILES if other.country != profile.country]
+    lines = settlement_lines.where(~F.col("country").isin(others))
     stage_reports = partial(monthly_close.stage_reports, store, profile=profile, period=period)
-    writes = _load_and_report(store, settlement_lines, tax_lines, lookups, [profile], stage_reports)
-    store.publish(*writes, marketplace=profile.marketplace)
+    notes = monthly_close.closing_notes(profile, period)
+    _load_and_publish(store, lines, tax_lines, lookups, [profile], policy, stage_reports, **notes)
     return store
 
 
-def _load_and_report(
+def _load_and_publish(
     store: Store,
     settlement_lines: DataFrame,
     tax_lines: DataFrame | None,
     lookups: Lookups,
     profiles: Sequence[Profile],
+    policy: str,
     stage_reports: Callable[[DataFrame, Lookups], list[StagedWrite]],
-) -> list[StagedWrite]:
+    **notes: Any,
+) -> None:
     loaded, tax_load = side_by_side(
         store.spark,
         partial(ingest.stage_settlement_files, store, settlement_lines, profiles),
@@ -100,23 +104,35 @@ def _load_and_report(
     )
     writes = [loaded]
     if tax_load:
-        writes += [tax_load.state_rows, tax_load.rejects]
-        lookups = replace(lookups, tax_states=ingest.as_tax_report(store.read_staged(tax_load.state_rows)))
+        writes.append(tax_load.lines)
+        notes |= tax_load.notes
+        lookups = replace(lookups, tax_states=tax_load.state_rows)
+
+    def stage(ledger: DataFrame) -> list[StagedWrite]:
+        return [*writes, *stage_reports(ledger, lookups)]
 
     parsed = store.read_staged(loaded)
-    reports, checks = side_by_side(
-        store.spark,
-        partial(stage_reports, settlement_files.ledger_rows(parsed), lookups),
-        partial(_stage_file_checks, store, parsed),
-    )
-    return [*writes, *reports, checks]
+    ledger = settlement_files.ledger_rows(parsed)
+    guard.publish_checked(store, ledger, file_preflight(parsed), lookups, policy, stage, **notes)
 
 
-def _stage_file_checks(store: Store, parsed: DataFrame) -> StagedWrite:
-    checks = store.stage(FILE_CHECKS, file_preflight(parsed))
-    if not store.read_staged(checks).where(F.col("status") != "ok").isEmpty():
-        logger.warning("some settlement files are refused, undated or do not balance; see the table %s", FILE_CHECKS)
-    return checks
+def run_report(store: Store) -> DataFrame:
+    """The `outcome` of the last `close_lines` into a store, with a `row_count` and `amount` per `section` and `name`.
+
+    The sections are the files by status, each sheet's issues, and each country's published import by month.
+    """
+    statuses = store.spark.range(1).select(F.explode(F.lit(list(FILE_STATUSES))).alias("status"))
+    checks = statuses.unionByName(store.read(guard.FILE_CHECKS), allowMissingColumns=True)
+    report = checks.groupBy(F.lit("files").alias("section"), F.col("status").alias("name")).agg(
+        F.count("file_id").alias("row_count"), total("computed_total").alias("amount")
+    )
+    if guard.SHEET_ISSUES in store:
+        report = report.union(store.read(guard.SHEET_ISSUES).groupBy("sheet", "issue").agg(F.count("*"), F.lit(None)))
+    if monthly_close.ORDER_IMPORT in store:
+        lines = store.read(monthly_close.ORDER_IMPORT)
+        months = lines.groupBy(F.concat(F.lit("import_"), F.lower("country")), "month_key")
+        report = report.union(months.agg(F.count("*"), total("total_amount")))
+    return report.select(F.lit(store.notes["outcome"]).alias("outcome"), "*")
 
 
 def close_each_file(ledger: DataFrame, lookups: Lookups, output: str, profiles: Sequence[Profile] = PROFILES) -> Store:

@@ -1,31 +1,137 @@
-"""Keeping stored order details current without closing every month again."""
+"""Keeping stored reports current, as late files and mapping corrections arrive, without closing every month again.
+
+An update never reads the earlier ledger. Amounts add up, so the stored details stand in for it. Units do not: a late
+principal row displaces recovered units, and a late withheld-tax row changes them in every month of its item. For
+that the books keep each item's withheld units, and a list of the items whose units were recovered.
+"""
 
 import logging
-from functools import partial
+from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.concurrent import side_by_side
 from settlebook.distributed.joins import lookup_join
-from settlebook.operators import details, layout
-from settlebook.operators.items import MONTH_ITEM_KEY, is_item_amount, with_amount_columns
-from settlebook.operators.lookups import keyed_mapping_entries
+from settlebook.functions.money import sums_of_other_columns, total, total_units
+from settlebook.operators import details, imports, layout, summary
+from settlebook.operators.items import MONTH_ITEM_KEY, with_amount_columns
+from settlebook.operators.lookups import Lookups, keyed_mapping_entries
 from settlebook.operators.postings import REQUIRED_COLUMNS, postings_of
-from settlebook.plans.monthly_close import ORDER_DETAILS, open_books
-from settlebook.profiles import US, Profile
-from settlebook.schemas import ITEM_KEY
-from settlebook.storage.partitions import BY_MONTH, PartitionTest, nothing, partitions_of
+from settlebook.plans import monthly_close
+from settlebook.plans.monthly_close import (
+    MAPPING_CORRECTIONS,
+    ORDER_DETAILS,
+    ORDER_IMPORT,
+    RECOVERED_ITEMS,
+    SUMMARY,
+    SUMMARY_CELLS,
+    WITHHELD_UNITS,
+    open_books,
+)
+from settlebook.profiles import MEASURE_NAMES, US, Profile
+from settlebook.schemas import ITEM_KEY, TOTAL_COST
+from settlebook.storage.partitions import BY_MONTH, PartitionTest, partitions_of
 from settlebook.storage.scratch import materialize
-from settlebook.storage.store import Store
+from settlebook.storage.store import StagedWrite, Store
+from settlebook.validation import InputError
 
 logger = logging.getLogger(__name__)
 
 LOADED_ROWS = "loaded_rows"
 MOVED_ITEMS = "moved_items"
+ADJUSTMENTS = "import_adjustments"
+
+_STORED_ITEM_KEY = ("month_key", *ITEM_KEY)
+
+
+def update_books(
+    output: str,
+    late_rows: DataFrame,
+    corrections: DataFrame | None,
+    lookups: Lookups,
+    profile: Profile,
+    load_id: str | None = None,
+) -> Store:
+    """Bring every report of a finished `monthly_close.close` up to date, all in one publication.
 
-# The items whose units were recovered from withheld tax: the only ones that a row of another month can change.
-_RECOVERED_ITEMS = "recovered_items"
+    The books then equal a fresh close of their period over all rows so far, with the corrected mapping. Months that
+    the update cannot affect are not rewritten. The lines to post on top of the booked import are added to
+    `ADJUSTMENTS` under the next `update_no`. Applying the same update again changes nothing.
+
+    Args:
+        output: The folder of the close.
+        late_rows: Ledger rows that are not in the books yet; there may be none.
+        corrections: One new `master_sku` per `sku`. The books remember them for later updates.
+        lookups: The lookups that the books were closed with.
+        profile: Their marketplace.
+        load_id: A name by which `late_rows` are known if they are offered again; by default a digest of them.
+    """
+    store = open_books(late_rows.sparkSession, profile, output)
+    period = monthly_close.closed_period(store)
+    if period is None or not all(map(period.touches_month, store.months(SUMMARY))):
+        raise InputError(f"the reports in {output} do not stem from one full close; close all their months again")
+    if profile.tax_codes and lookups.tax_states is None and store.folders(monthly_close.TAX_REPORT_FILTER):
+        raise InputError(f"the books in {output} were closed with a tax report, so their update needs it too")
+
+    postings = postings_of(late_rows, profile)
+    loads, load_id = store.notes["loads"], load_id or _digest(postings)
+    if load_id in loads:
+        postings = postings.limit(0)
+    sku_map = lookups.sku_map.select("sku", "master_sku")
+    if MAPPING_CORRECTIONS.name in store:
+        sku_map = _corrected(sku_map, MAPPING_CORRECTIONS.read(store))
+    changes = sku_map.limit(0) if corrections is None else corrections.select(sku_map.columns).subtract(sku_map)
+    changes = materialize(changes, "corrections")
+    has_changes = not changes.isEmpty()
+    if load_id in loads and not has_changes:
+        logger.info("this update is already in the books")
+        return store
+
+    update_no = store.notes.get("updates", 0) + 1
+
+    def stage_items() -> list[StagedWrite]:
+        totals = materialize(details.item_totals(postings, period), "totals")
+        moved = [lookup_join(store.read(ORDER_DETAILS), changes.select("sku"), ["sku"], "inner")] if has_changes else []
+        months = _affected_months(store, totals, *moved)
+        withheld = WITHHELD_UNITS.append(store, monthly_close.withheld_units(totals))
+        current_map = _corrected(sku_map, changes)
+        items = _revised_items(store, totals, withheld, months, profile, current_map, lookups.tax_locations)
+        lines = imports.import_from_details(items, lookups.costs, [profile])
+        booked, reports = side_by_side(
+            store.spark,
+            partial(monthly_close.stage_import, store, lines, profile, months),
+            partial(monthly_close.stage_item_reports, store, items, profile, months),
+        )
+        adjustments = import_changes(store.read(ORDER_IMPORT, months), store.read_staged(booked))
+        adjustments = store.stage(ADJUSTMENTS, adjustments.withColumn("update_no", F.lit(update_no)))
+        return [withheld, booked, *reports, store.appended(adjustments), MAPPING_CORRECTIONS.stage(store, changes)]
+
+    def stage_summary() -> list[StagedWrite]:
+        added = materialize(summary.summary_cells(postings, period=period), "cells")
+        cells = added.unionByName(store.read(SUMMARY_CELLS))
+        cells = cells.groupBy(*summary.CELL_KEY).agg(*sums_of_other_columns(cells, summary.CELL_KEY))
+        return monthly_close.stage_summary(store, cells, partitions_of(added))
+
+    item_writes, summary_writes = side_by_side(store.spark, stage_items, stage_summary)
+    store.publish(*item_writes, *summary_writes, loads=sorted({*loads, load_id}), updates=update_no)
+    return store
+
+
+def import_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lines of a stored import that were `added`, `removed` or `changed` in units or amount, and by how much."""
+    key = [name for name in imports.LINE_KEY if name in after.columns]
+    sign = F.col("sign")
+    both = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    changes = both.groupBy(key).agg(
+        F.when(F.sum(sign) > 0, "added").when(F.sum(sign) < 0, "removed").otherwise("changed").alias("change_type"),
+        total_units(F.col("total_qty") * sign).alias("qty_change"),
+        total(F.col("total_amount") * sign).alias("amount_change"),
+        F.sum(F.coalesce("total_cost", F.lit(0)) * sign).cast(TOTAL_COST).alias("cost_change"),
+    )
+    differs = (F.col("change_type") != "changed") | (F.col("qty_change") != 0) | (F.col("amount_change") != 0)
+    return changes.where(differs)
 
 
 def add_load(
@@ -38,10 +144,13 @@ def add_load(
 ) -> Store:
     """Append `load` to the stored ledger and bring the stored order details up to date, both in one publication.
 
-    The stored ledger, `LOADED_ROWS`, keeps the profile's country and the columns that a close reads. A
-    `load_id` that was added before is ignored. Only the months that the load can affect are rewritten.
+    This is for a folder that loads alone have filled; closed books take `update_books`. The stored ledger,
+    `LOADED_ROWS`, keeps the profile's country and the columns that a close reads. A `load_id` that was added
+    before is ignored. Only the months that the load can affect are rewritten.
     """
     store = open_books(load.sparkSession, profile, output)
+    if ORDER_IMPORT in store or (ORDER_DETAILS in store and LOADED_ROWS not in store):
+        raise InputError(f"{output} holds reports that were not built from loads; closed books take update_books")
     loads = store.notes.get("loads", [])
     if load_id in loads:
         logger.info("load %s is already in the ledger", load_id)
@@ -49,33 +158,66 @@ def add_load(
 
     rows = postings_of(load, profile).select("file_id", "line_no", *REQUIRED_COLUMNS, "posting_day", "month_key")
     # A load comes file by file and so nearly month by month; it needs no shuffle to be stored that way.
-    appended = store.stage(LOADED_ROWS, rows, partition_by=BY_MONTH, replaces=nothing, rebalance=False)
-    affected = _affected_months(store, postings_of(store.read_staged(appended), profile))
-
-    totals = details.item_totals(postings_of(store.read_with(appended, affected), profile).where(is_item_amount()))
-    items = materialize(totals.withColumnRenamed("principal_units", "qty"), "items")
-    filled = details.fill_missing_quantities(items, postings_of(store.read_with(appended), profile))
-    amounts = with_amount_columns(filled, MONTH_ITEM_KEY, "qty")
-    report = layout.for_profile(details.with_lookups(amounts, items, sku_map, [profile], tax_locations), profile)
-
-    stage = partial(store.stage, partition_by=BY_MONTH, replaces=affected)
-    rewritten = side_by_side(
-        store.spark,
-        partial(stage, ORDER_DETAILS, report),
-        partial(stage, _RECOVERED_ITEMS, items.where(F.col("qty").isNull()).select("month_key", *ITEM_KEY)),
-    )
-    store.publish(appended, *rewritten, loads=[*loads, load_id], marketplace=profile.marketplace)
+    loaded = store.stage(LOADED_ROWS, rows, partition_by=BY_MONTH, rebalance=False)
+    totals = materialize(details.item_totals(postings_of(store.read_staged(loaded), profile)), "totals")
+    months = _affected_months(store, totals)
+    withheld = WITHHELD_UNITS.append(store, monthly_close.withheld_units(totals))
+    items = _revised_items(store, totals, withheld, months, profile, sku_map, tax_locations)
+    reports = monthly_close.stage_item_reports(store, items, profile, months, [ORDER_DETAILS])
+    store.publish(store.appended(loaded), withheld, *reports, loads=[*loads, load_id], marketplace=profile.marketplace)
     return store
 
 
-def _affected_months(store: Store, new_postings: DataFrame) -> PartitionTest:
-    """The months with new order rows, and those with an item whose recovered units the load adds to."""
-    affected = new_postings.where(is_item_amount()).select("month_key").dropna()
-    if _RECOVERED_ITEMS in store:
-        withheld = new_postings.where(details.is_withheld_tax() & (F.col("quantity_purchased") != 0))
-        revised = store.read(_RECOVERED_ITEMS).join(withheld.select(*ITEM_KEY).distinct(), list(ITEM_KEY))
-        affected = affected.union(revised.select("month_key"))
-    return partitions_of(affected)
+def _digest(postings: DataFrame) -> str:
+    """The same text for the same rows, in whatever order they come."""
+    columns = [name for name in ("file_id", "line_no") if name in postings.columns]
+    row_hash = F.xxhash64(*columns, *REQUIRED_COLUMNS).cast("decimal(20)")
+    rows, hashes = postings.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{rows}:{hashes}"
+
+
+def _corrected(sku_map: DataFrame, corrections: DataFrame) -> DataFrame:
+    return sku_map.join(corrections, "sku", "left_anti").unionByName(corrections)
+
+
+def _affected_months(store: Store, new_totals: DataFrame, *moved_items: DataFrame) -> PartitionTest:
+    """The months with new order rows or `moved_items`, and those with an item whose recovered units change."""
+    affected = [new_totals, *moved_items]
+    if RECOVERED_ITEMS in store:
+        withheld = monthly_close.withheld_units(new_totals)
+        affected.append(store.read(RECOVERED_ITEMS).join(withheld, list(ITEM_KEY), "left_semi"))
+    return partitions_of(reduce(DataFrame.union, (rows.select("month_key") for rows in affected)).dropna())
+
+
+def _revised_items(
+    store: Store,
+    new_totals: DataFrame,
+    withheld: StagedWrite,
+    months: PartitionTest,
+    profile: Profile,
+    sku_map: DataFrame,
+    tax_locations: DataFrame | None,
+) -> DataFrame:
+    """The details of `months` with `new_totals` added. Only items without a principal row look up withheld units."""
+    units = F.col("principal_units")
+    parts = new_totals.where(F.col("month_key").isNotNull())
+    sold = units.isNotNull().cast("long").alias("sold")
+    parts = parts.select(*_STORED_ITEM_KEY, *MEASURE_NAMES, units.alias("qty"), sold)
+    if ORDER_DETAILS in store:
+        # Every stored item counts as sold, and then the recovered ones are taken out again.
+        stored = store.read(ORDER_DETAILS, months).withColumn("sold", F.lit(1)).select(parts.columns)
+        recovered = store.read(RECOVERED_ITEMS, months).withColumns({"qty": -F.col("qty"), "sold": F.lit(-1)})
+        parts = parts.unionByName(stored).unionByName(recovered, allowMissingColumns=True)
+    sums = materialize(parts.groupBy(*_STORED_ITEM_KEY).agg(*sums_of_other_columns(parts, _STORED_ITEM_KEY)), "items")
+
+    is_recovered = F.col("sold") == 0
+    lacking = sums.where(is_recovered)
+    found = WITHHELD_UNITS.read(store, lacking.select(*ITEM_KEY), withheld)
+    filled = lacking.join(found, list(ITEM_KEY), "left").withColumn("qty", F.coalesce("withheld_units", F.lit(0)))
+    items = sums.where(~is_recovered).union(filled.select(sums.columns))
+    items = items.withColumns({"country": F.lit(profile.country), "is_recovered": is_recovered})
+    items = with_amount_columns(items, MONTH_ITEM_KEY, "qty", "is_recovered")
+    return monthly_close.in_slices(details.with_lookups(items, sums, sku_map, [profile], tax_locations))
 
 
 def store_details(report: DataFrame, output: str) -> Store:
@@ -103,9 +245,12 @@ def split_corrections(sku_mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
 def correct_master_skus(corrections: DataFrame, output: str) -> DataFrame:
     """Apply a table of one new `master_sku` per `sku` to the stored order details and return the items that moved.
 
-    The ledger is not read, and months in which nothing moves are not rewritten.
+    The ledger is not read, and months in which nothing moves are not rewritten. Closed books are refused, since
+    their import has to change too; they take `update_books`.
     """
     store = Store(corrections.sparkSession, output)
+    if ORDER_IMPORT in store:
+        raise InputError(f"{output} holds an import, which must change with its details; use update_books")
     corrections = corrections.select("sku", F.col("master_sku").alias("new_master_sku"))
     moved = (
         lookup_join(store.read(ORDER_DETAILS), corrections, ["sku"], "inner")

@@ -1,30 +1,25 @@
 """Loading raw settlement and tax report files into stored, typed tables. Bad input is set aside, never fatal."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.distributed.concurrent import side_by_side
 from settlebook.operators.lookups import is_state_row
 from settlebook.profiles import PROFILES, Profile
-from settlebook.schemas import TAX_REPORT_COLUMNS
 from settlebook.sources import settlement_files, tax_files, text_files
-from settlebook.storage.partitions import PartitionTest, everything
-from settlebook.storage.scratch import materialize
 from settlebook.storage.store import StagedWrite, Store
 
 logger = logging.getLogger(__name__)
 
 SETTLEMENT_LINES = "settlement_lines"
 SETTLEMENT_REJECTS = "settlement_rejects"
-TAX_STATE_ROWS = "tax_state_rows"
-TAX_REJECTS = "tax_rejects"
+TAX_LINES = "tax_lines"
 
 _LINE_LAYOUT = ("record_type", "country", "month_key")
+_STATE, _OTHER = "state", "other"
 
 
 def load_settlement_files(lines: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES) -> Store:
@@ -37,12 +32,10 @@ def load_settlement_files(lines: DataFrame, output: str, profiles: Sequence[Prof
     return store
 
 
-def stage_settlement_files(
-    store: Store, lines: DataFrame, profiles: Sequence[Profile] = PROFILES, replaces: PartitionTest = everything
-) -> StagedWrite:
+def stage_settlement_files(store: Store, lines: DataFrame, profiles: Sequence[Profile] = PROFILES) -> StagedWrite:
     """Parse and write in one pass. Postings, summary rows and the quarantine each get folders of their own."""
     parsed = settlement_files.parse_lines(lines, profiles)
-    return store.stage(SETTLEMENT_LINES, parsed, partition_by=_LINE_LAYOUT, replaces=replaces)
+    return store.stage(SETTLEMENT_LINES, parsed, partition_by=_LINE_LAYOUT)
 
 
 def stored_ledger(store: Store) -> DataFrame:
@@ -69,47 +62,59 @@ def quarantine_settlement_files(lines: DataFrame, output: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TaxLoad:
-    """The staged tables of a load of tax files, and the `counts` of lines `read`, `kept` and `rejected`."""
+    """A staged load of tax files.
 
-    state_rows: StagedWrite
-    rejects: StagedWrite
-    counts: dict[str, int]
+    Attributes:
+        lines: The parsed lines.
+        state_rows: The province-level rows among them, as a flat report.
+        notes: What to publish with them: `tax_rows`, the lines `read`, `kept` and `rejected`, and `tax_columns`,
+            the `tax_files.report_columns`.
+    """
+
+    lines: StagedWrite
+    state_rows: DataFrame
+    notes: dict[str, dict]
 
 
 def load_tax_files(lines: DataFrame, output: str) -> Store:
-    """Publish the state rows and the rejects of tax report files, from a table or `tax_files.read_lines`.
+    """Publish the parsed `lines` of tax report files, from a table or `tax_files.read_lines`.
 
-    The counts of the `TaxLoad` are logged and kept in the store's notes under `tax_rows`.
+    Read the result with `stored_state_rows` and `stored_tax_rejects`. The counts are logged and kept in the notes.
     """
     store = Store(lines.sparkSession, output)
     load = stage_tax_files(store, lines)
-    store.publish(load.state_rows, load.rejects, tax_rows=load.counts)
+    store.publish(load.lines, **load.notes)
     return store
 
 
 def stage_tax_files(store: Store, lines: DataFrame) -> TaxLoad:
-    """Write the state rows, with unknown columns in `other_columns`, and the rejects."""
-    parsed = materialize(tax_files.parse_lines(lines), "tax-lines")
-    kept = parsed.where(is_state_row()).select("file_id", "line_no", *TAX_REPORT_COLUMNS, "other_columns")
-    tally = parsed.agg(
-        F.count_if("is_data_line").alias("read"),
-        F.count_if(is_state_row()).alias("kept"),
-        F.count("reason").alias("rejected"),
-    )
-    states, rejects, counts = side_by_side(
-        store.spark,
-        partial(store.stage, TAX_STATE_ROWS, kept),
-        partial(store.stage, TAX_REJECTS, text_files.rejects(parsed)),
-        tally.first,
-    )
-    logger.info("tax files: %d rows read, %d State rows kept", counts.read, counts.kept)
-    if counts.rejected:
-        logger.warning("tax files: %d lines set aside; see the table %s", counts.rejected, TAX_REJECTS)
-    if not counts.kept:
+    """Parse and write in one pass. State rows, the quarantine and all other lines each get a folder of their own."""
+    record_type = F.when(F.col("reason").isNotNull(), settlement_files.QUARANTINE).when(is_state_row(), _STATE)
+    parsed = tax_files.parse_lines(lines).withColumn("record_type", record_type.otherwise(_OTHER))
+    staged = store.stage(TAX_LINES, parsed, partition_by=["record_type"], rebalance=False)
+    parsed = store.read_staged(staged)
+    tally = [F.count_if("is_data_line"), F.count_if(is_state_row()), F.count("reason"), tax_files.all_titles()]
+    read, kept, rejected, titles = parsed.agg(*tally).first()
+
+    logger.info("tax files: %d rows read, %d State rows kept", read, kept)
+    if rejected:
+        logger.warning("tax files: %d lines set aside; see the table %s", rejected, TAX_LINES)
+    if not kept:
         logger.warning("the tax files have no State row: all tax locations and codes are empty")
-    return TaxLoad(states, rejects, counts.asDict())
+    columns = tax_files.report_columns(titles)
+    notes = {"tax_rows": {"read": read, "kept": kept, "rejected": rejected}, "tax_columns": columns}
+    return TaxLoad(staged, _state_rows(parsed, columns), notes)
+
+
+def stored_state_rows(store: Store, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """The loaded province-level rows as a flat tax report, by default with every column that a loaded file has."""
+    return _state_rows(store.read(TAX_LINES), columns or store.notes["tax_columns"])
+
+
+def stored_tax_rejects(store: Store) -> DataFrame:
+    """The refused tax files and bad lines, with their text and the reason."""
+    return settlement_files.rejects(store.read(TAX_LINES))
 
 
-def as_tax_report(states: DataFrame) -> DataFrame:
-    """Loaded state rows as a tax report, in which a higher file, then a higher line, is later."""
-    return states.withColumn("row_seq", F.struct("file_id", "line_no"))
+def _state_rows(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return tax_files.as_report(parsed.where(F.col("record_type") == _STATE), columns)

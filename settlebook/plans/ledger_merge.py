@@ -1,7 +1,8 @@
 """A stored ledger that holds each settlement once, in its latest delivery.
 
-Summary rows and rows without a settlement id are not part of it. It is stored by month and, once it is
-large, by a hash bucket of the settlement, so that replacing a few settlements rewrites only a small part.
+Summary rows and rows without a settlement id are not part of it. It is stored by month and by a hash bucket
+of the settlement, with an index of where each settlement lies, so that replacing a few settlements reads and
+rewrites only their partitions.
 """
 
 from collections.abc import Sequence
@@ -12,42 +13,37 @@ from pyspark.sql import functions as F
 
 from settlebook.distributed.concurrent import side_by_side
 from settlebook.distributed.joins import lookup_join
-from settlebook.distributed.sizing import estimated_bytes
+from settlebook.functions.files import path_column
 from settlebook.functions.money import total
 from settlebook.functions.rows import is_summary
-from settlebook.operators.deliveries import DELIVERY_KEY, each_line_once, latest_deliveries
+from settlebook.operators.deliveries import DELIVERY_KEY, last_delivery, latest_lines_once
 from settlebook.operators.postings import with_posting_day
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import ORIGIN_COLUMNS, REPORT_COLUMNS
 from settlebook.sources import settlement_files
 from settlebook.storage.keyed import KeyedTable
-from settlebook.storage.partitions import partitions_of
+from settlebook.storage.partitions import BUCKET, partitions_of
 from settlebook.storage.scratch import materialize
 from settlebook.storage.store import Store
 from settlebook.validation import require_columns
 
 LEDGER = "ledger"
 LAST_MERGE = "last_merge"
-QUARANTINE = KeyedTable("merge_rejects", ("file_id", "line_no"))
+QUARANTINE = KeyedTable("merge_rejects", ("file_id", "line_no"), bucket_by="file_id")
 
-_LAYOUT = ("month_key", "bucket")
-_BYTES_PER_BUCKET = 16 * 2**30
-_MAX_BUCKETS = 1024
+_PLACES = "settlement_places"
+_LAYOUT = ("month_key", BUCKET)
 
 
-def store_ledger(
-    ledger: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES, buckets: int | None = None
-) -> Store:
-    """Start the stored ledger from loaded rows, which may be none. `buckets` defaults to what suits their size."""
+def store_ledger(ledger: DataFrame, output: str, profiles: Sequence[Profile] = PROFILES) -> Store:
+    """Start the stored ledger from loaded rows, which may be none."""
     columns = [*ORIGIN_COLUMNS, *REPORT_COLUMNS]
     require_columns(ledger, columns, "the ledger")
-    buckets = buckets or min(1 + estimated_bytes(ledger) // _BYTES_PER_BUCKET, _MAX_BUCKETS)
     store = Store(ledger.sparkSession, output)
-    held = ledger.where(~is_summary() & F.col("settlement_id").isNotNull()).select(columns)
-    lines = each_line_once(latest_deliveries(held))
-    rows = _with_bucket(with_posting_day(lines, profiles), buckets)
-    # Loaded rows come file by file and so nearly month by month. Only buckets would scatter a task's output.
-    store.publish(store.stage(LEDGER, rows, partition_by=_LAYOUT, rebalance=buckets > 1), buckets=buckets)
+    held = ledger.where(~is_summary() & F.col("settlement_id").isNotNull()).select(*columns, *path_column(ledger))
+    rows = with_posting_day(latest_lines_once(held).select(columns), profiles)
+    staged = store.stage(LEDGER, rows.select("*", store.bucket("settlement_id")), partition_by=_LAYOUT)
+    store.publish(staged, store.stage(_PLACES, _places(store.read_staged(staged)), partition_by=[BUCKET]))
     return store
 
 
@@ -58,26 +54,30 @@ def merge_files(lines: DataFrame, output: str, profiles: Sequence[Profile] = PRO
     changes nothing and can be run again.
     """
     store = Store(lines.sparkSession, output)
-    places = store.read(LEDGER).select("settlement_id", *_LAYOUT).distinct()
     parsed = materialize(settlement_files.parse_lines(lines, profiles), "settlement-lines")
     delivered = settlement_files.ledger_rows(parsed).where(F.col("settlement_id").isNotNull())
+    arrivals = last_delivery(delivered.select(*DELIVERY_KEY, *path_column(delivered)).distinct())
 
-    arrivals = delivered.groupBy("settlement_id").agg(F.max("file_id").alias("file_id"))
+    touched = store.buckets_of(delivered, "settlement_id")
+    places = store.read(_PLACES, touched)
     old_places = materialize(arrivals.join(places, "settlement_id", "left"), "arrivals")
-    was_stored = F.col("bucket").isNotNull()
+    was_stored = F.col(BUCKET).isNotNull()
     outcome = F.when(was_stored, "replaced").otherwise("added")
     outcomes = old_places.select(*DELIVERY_KEY, outcome.alias("outcome")).distinct()
 
     rewritten = partitions_of(old_places.where(was_stored), _LAYOUT)
     old_rows = lookup_join(store.read(LEDGER, rewritten), outcomes.drop("file_id"), ["settlement_id"])
-    new_rows = _with_bucket(lookup_join(delivered, outcomes, DELIVERY_KEY, "inner"), store.notes["buckets"])
+    new_rows = lookup_join(delivered.drop(*path_column(delivered)), outcomes, DELIVERY_KEY, "inner")
+    new_rows = new_rows.select("*", store.bucket("settlement_id"))
     # The rows that stay are read partition by partition and need no shuffle to be written the same way.
     rows = old_rows.where(F.col("outcome").isNull()).unionByName(new_rows.hint("rebalance", *_LAYOUT)).drop("outcome")
+    places = places.join(outcomes, "settlement_id", "left_anti").unionByName(_places(new_rows))
 
     files = parsed.select("file_id").distinct()
     writes = side_by_side(
         store.spark,
         partial(store.stage, LEDGER, rows, partition_by=_LAYOUT, replaces=rewritten, rebalance=False),
+        partial(store.stage, _PLACES, places, partition_by=[BUCKET], replaces=touched),
         partial(store.stage, LAST_MERGE, outcomes),
         partial(QUARANTINE.stage_replacement, store, settlement_files.rejects(parsed), matching=files),
     )
@@ -95,5 +95,5 @@ def held_settlements(store: Store) -> DataFrame:
     return held.select("settlement_id", "outcome", "file_id", "row_count", "amount")
 
 
-def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("settlement_id"), F.lit(buckets)))
+def _places(rows: DataFrame) -> DataFrame:
+    return rows.select("settlement_id", *_LAYOUT).distinct()

@@ -1,21 +1,27 @@
 """The monthly close of one marketplace: from the ledger and the lookups to its stored reports."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.controls.settlements import ledger_preflight
 from settlebook.distributed.concurrent import side_by_side
 from settlebook.functions.money import total
 from settlebook.operators import details, imports, layout, summary
-from settlebook.operators.items import AMOUNT_COLUMNS
+from settlebook.operators.items import AMOUNT_COLUMNS, MONTH_ITEM_KEY, with_amount_columns
 from settlebook.operators.lookups import Lookups
 from settlebook.operators.postings import postings_of
 from settlebook.periods import ALL_TIME, Period
+from settlebook.plans import guard
 from settlebook.profiles import Profile
 from settlebook.schemas import ITEM_KEY, TOTAL
-from settlebook.storage.partitions import BY_MONTH, months_of
+from settlebook.storage.keyed import KeyedTable, SummedTable
+from settlebook.storage.partitions import BY_MONTH, PartitionTest, months_of, nothing
 from settlebook.storage.scratch import checkpoint
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.validation import InputError
@@ -28,35 +34,65 @@ ORDERS = "order"
 ORDER_DETAILS = "order_details"
 ORDER_IMPORT = "order_import"
 TAX_REPORT_FILTER = "tax_report_filter"
-
-_SUMMARY_CELLS = "summary_cells"
-
-
-def close(ledger: DataFrame, lookups: Lookups, profile: Profile, output: str, period: Period = ALL_TIME) -> Store:
+ITEM_REPORTS = (QUANTITIES, ORDERS, ORDER_DETAILS)
+
+# What the books keep besides their reports, so that `incremental` can update them without the ledger.
+SUMMARY_CELLS = "summary_cells"
+RECOVERED_ITEMS = "recovered_items"
+WITHHELD_UNITS = SummedTable("withheld_units", ITEM_KEY, bucket_by="order_id")
+MAPPING_CORRECTIONS = KeyedTable("mapping_corrections", ("sku",), bucket_by="sku")
+
+
+def close(
+    ledger: DataFrame,
+    lookups: Lookups,
+    profile: Profile,
+    output: str,
+    period: Period = ALL_TIME,
+    policy: str | None = None,
+) -> Store:
     """Close the months of `period` and publish the reports under `output`, all together or not at all.
 
     The summary, quantities, orders, order details and import are stored by month; stored months outside
-    `period` stay as they are. A profile with tax codes also gets the tax report's state rows.
+    `period` stay as they are. A profile with tax codes also gets the tax report's state rows. Flaws in the
+    sheets are stored and logged. With one of the `guard.POLICIES`, the country's files are checked first,
+    which takes one more pass over the ledger.
     """
     store = open_books(ledger.sparkSession, profile, output)
-    store.publish(*stage_reports(store, ledger, lookups, profile, period), marketplace=profile.marketplace)
+    checks = ledger_preflight(postings_of(ledger, profile), [profile]) if policy else None
+    stage = partial(stage_reports, store, lookups=lookups, profile=profile, period=period)
+    guard.publish_checked(store, ledger, checks, lookups, policy or guard.BOOK, stage, **closing_notes(profile, period))
     return store
 
 
+def closing_notes(profile: Profile, period: Period) -> dict[str, Any]:
+    """What the books record about a full close. It starts them afresh, so no later load is in them."""
+    days = [day and day.isoformat() for day in (period.start, period.end)]
+    return {"marketplace": profile.marketplace, "period": days, "loads": []}
+
+
+def closed_period(store: Store) -> Period | None:
+    """The period of the last full close; None if there was none, or the import has been replaced on its own since."""
+    days = store.notes.get("period")
+    return days and Period(*(day and date.fromisoformat(day) for day in days))
+
+
 def stage_reports(
     store: Store, ledger: DataFrame, lookups: Lookups, profile: Profile, period: Period = ALL_TIME
 ) -> list[StagedWrite]:
     """Write the reports of `close` without publishing them."""
     postings = postings_of(ledger, profile)
-    items = details.order_items(postings, period)
-    items = details.with_lookups(items, ledger, lookups.sku_map, [profile], lookups.tax_locations)
+    cells = summary.summary_cells(postings, period=period)
+    if SUMMARY_CELLS in store:
+        cells = cells.unionByName(store.read(SUMMARY_CELLS).where(~F.col("month_key").between(*period.month_range())))
     steps = [
-        partial(_stage_item_reports, store, items, lookups.costs, profile, period),
-        partial(_stage_summary, store, postings, period),
+        partial(_stage_items, store, postings, lookups, profile, period),
+        partial(stage_summary, store, cells, months_of(period)),
     ]
     if profile.tax_codes:
         steps.append(partial(_stage_tax_rows, store, lookups.tax_states))
-    return [write for staged in side_by_side(store.spark, *steps) for write in staged]
+    writes = [write for staged in side_by_side(store.spark, *steps) for write in staged]
+    return [*writes, *store.emptied(MAPPING_CORRECTIONS.name)]
 
 
 def close_import(
@@ -65,7 +101,7 @@ def close_import(
     """Publish only the import, with the days that each line covers. Stored months outside `period` stay as they are."""
     store = open_books(ledger.sparkSession, profile, output)
     lines = imports.with_period_bounds(imports.order_import(ledger, lookups, [profile], period), period)
-    store.publish(_stage_import(store, lines, profile, period), marketplace=profile.marketplace)
+    store.publish(stage_import(store, lines, profile, months_of(period)), marketplace=profile.marketplace, period=None)
     return store
 
 
@@ -97,51 +133,81 @@ def report_totals(store: Store) -> DataFrame:
     return rows.groupBy("report", "month_key").agg(F.count("*").alias("row_count"), total().alias("control_total"))
 
 
-def _stage_item_reports(
-    store: Store, items: DataFrame, costs: DataFrame, profile: Profile, period: Period
+def in_slices(items: DataFrame) -> DataFrame:
+    """Compute items once, cut into ranges of the report order, so that all item reports share one shuffle."""
+    return checkpoint(items.repartitionByRange(*layout.MONTH_ITEM_ORDER))
+
+
+def stage_item_reports(
+    store: Store, items: DataFrame, profile: Profile, months: PartitionTest, tables: Collection[str] = ITEM_REPORTS
 ) -> list[StagedWrite]:
-    """The four reports that share their items come from one pass over the ledger and one range shuffle."""
-    items = checkpoint(items.repartitionByRange(*layout.MONTH_ITEM_ORDER))
+    """Replace `months` of the item reports in `tables`, and of `RECOVERED_ITEMS`, by details that come `in_slices`."""
+    key, is_recovered = ["month_key", *ITEM_KEY], F.col("is_recovered")
+    reports = {
+        QUANTITIES: items.where(~is_recovered).select(*key, F.col("qty").alias("quantity_purchased")),
+        ORDERS: items.select(*key, *AMOUNT_COLUMNS),
+        ORDER_DETAILS: layout.for_profile(items.drop("is_recovered"), profile),
+        RECOVERED_ITEMS: items.where(is_recovered).select(*key, "qty"),
+    }
 
-    def stage(table: str, report: DataFrame) -> StagedWrite:
-        in_order = report.sortWithinPartitions(*layout.MONTH_ITEM_ORDER)
-        return store.stage(table, in_order, partition_by=BY_MONTH, replaces=months_of(period), rebalance=False)
+    def stage(table: str) -> StagedWrite:
+        in_order = reports[table].sortWithinPartitions(*layout.MONTH_ITEM_ORDER)
+        return store.stage(table, in_order, partition_by=BY_MONTH, replaces=months, rebalance=False)
 
-    key = ["month_key", *ITEM_KEY]
-    quantities = items.where(~F.col("is_recovered")).select(*key, F.col("qty").alias("quantity_purchased"))
-    lines = imports.import_from_details(items, costs, [profile])
-    return side_by_side(
-        store.spark,
-        partial(_stage_import, store, lines, profile, period),
-        partial(stage, QUANTITIES, quantities),
-        partial(stage, ORDERS, items.select(*key, *AMOUNT_COLUMNS)),
-        partial(stage, ORDER_DETAILS, layout.for_profile(items.drop("is_recovered"), profile)),
-    )
+    return side_by_side(store.spark, *(partial(stage, table) for table in (*tables, RECOVERED_ITEMS)))
 
 
-def _stage_import(store: Store, lines: DataFrame, profile: Profile, period: Period) -> StagedWrite:
+def stage_import(store: Store, lines: DataFrame, profile: Profile, months: PartitionTest) -> StagedWrite:
+    """Replace `months` of the import by priced `lines`."""
     report = layout.in_report_order(layout.for_profile(lines, profile))
-    return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, replaces=months_of(period), rebalance=False)
+    return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, replaces=months, rebalance=False)
 
 
-def _stage_summary(store: Store, postings: DataFrame, period: Period) -> list[StagedWrite]:
-    """The cross-table is laid out anew from the cells of all closed months, so that they share one set of columns."""
-    cells = summary.summary_cells(postings, period=period)
-    if _SUMMARY_CELLS in store:
-        cells = cells.unionByName(store.read(_SUMMARY_CELLS).where(~F.col("month_key").between(*period.month_range())))
-    staged_cells = store.stage(_SUMMARY_CELLS, cells)
+def stage_summary(store: Store, cells: DataFrame, months: PartitionTest) -> list[StagedWrite]:
+    """Replace `months` of the summary, given the `cells` of all months. A new column makes it replace every month."""
+    staged_cells = store.stage(SUMMARY_CELLS, cells)
     table = layout.in_report_order(summary.cross_table(store.read_staged(staged_cells)).drop("country"))
-    return [staged_cells, store.stage(SUMMARY, table, partition_by=BY_MONTH, rebalance=False)]
+    staged = store.stage(SUMMARY, table, partition_by=BY_MONTH, rebalance=False)
+    has_same_columns = SUMMARY in store and store.read(SUMMARY, nothing).columns == table.columns
+    return [staged_cells, staged.only(months) if has_same_columns else staged]
+
+
+def withheld_units(totals: DataFrame, column: str = "withheld_units") -> DataFrame:
+    """What item totals add to `WITHHELD_UNITS`."""
+    return totals.where(F.col(column) != 0).select(*ITEM_KEY, F.col(column).alias("withheld_units"))
+
+
+def _stage_items(
+    store: Store, postings: DataFrame, lookups: Lookups, profile: Profile, period: Period
+) -> list[StagedWrite]:
+    """The item reports, the import and the withheld units all come from one pass over the ledger."""
+    totals = details.item_totals(postings, period).withColumn("own_withheld_units", F.col("withheld_units"))
+    items = with_amount_columns(details.with_units(totals), MONTH_ITEM_KEY, "own_withheld_units", "qty", "is_recovered")
+    keys = details.item_keys(postings, period)
+    items = in_slices(details.with_lookups(items, keys, lookups.sku_map, [profile], lookups.tax_locations))
+    reported = items.where(F.col("month_key").isNotNull()).drop("own_withheld_units")
+
+    def stage_lines() -> StagedWrite:
+        lines = imports.import_from_details(reported, lookups.costs, [profile])
+        return stage_import(store, lines, profile, months_of(period))
+
+    *writes, reports = side_by_side(
+        store.spark,
+        stage_lines,
+        partial(WITHHELD_UNITS.overwrite, store, withheld_units(items, "own_withheld_units")),
+        partial(stage_item_reports, store, reported, profile, months_of(period)),
+    )
+    return [*writes, *reports]
 
 
 def _stage_tax_rows(store: Store, states: DataFrame | None) -> list[StagedWrite]:
     """Without a tax report, an earlier close's state rows are emptied, as they would not explain this one."""
     if states is None:
         logger.warning("closing without a tax report: all tax locations and codes are empty")
-        if TAX_REPORT_FILTER not in store:
-            return []
-        return [store.stage(TAX_REPORT_FILTER, store.read(TAX_REPORT_FILTER).limit(0))]
-    staged = store.stage(TAX_REPORT_FILTER, states)
+        return store.emptied(TAX_REPORT_FILTER)
+    # Rows of raw files are placed by their file and line, which the report shows as plain columns.
+    is_from_files = dict(states.dtypes)["row_seq"].startswith("struct")
+    staged = store.stage(TAX_REPORT_FILTER, states.drop("row_seq") if is_from_files else states)
     if store.read_staged(staged).isEmpty():
         logger.warning("the tax report has no State row: all tax locations and codes are empty")
     return [staged]

@@ -1,16 +1,18 @@
 """Publishing the import month by month, so that a run which stops can be finished by the next one.
 
 The store's manifest is the lasting record: its notes hold the `status` of every run under `runs`, and a
-month is finished exactly when the manifest lists it.
+month is finished exactly when the manifest lists it. The two costly steps on the way, summing the ledger into
+item totals and turning those into import lines, are each recorded there as soon as they are done, so the next run
+starts after them.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators import imports, layout
-from settlebook.operators.details import is_withheld_tax
+from settlebook.operators import details, imports, layout
+from settlebook.operators.items import BOOKED_TOTALS
 from settlebook.operators.lookups import Lookups
 from settlebook.operators.postings import postings_of
 from settlebook.plans.monthly_close import ORDER_IMPORT, open_books
@@ -20,6 +22,8 @@ from settlebook.storage.store import StagedWrite, Store
 
 RUNNING, COMPLETE, FAILED = "running", "complete", "failed"
 
+_ITEM_TOTALS, _PENDING_LINES = "pending_item_totals", "pending_lines"
+
 StopRequest = Callable[[int, int], bool]
 
 
@@ -28,77 +32,51 @@ class RunStopped(RuntimeError):
 
 
 def publish_import(
-    ledger: DataFrame,
-    lookups: Lookups,
-    output: str,
-    profile: Profile = CA,
-    *,
-    months_per_pass: int | None = None,
-    should_stop: StopRequest | None = None,
+    ledger: DataFrame, lookups: Lookups, output: str, profile: Profile = CA, *, should_stop: StopRequest | None = None
 ) -> Store:
     """Publish the months of the import that are not finished yet, earliest first, each marked with its `run_no`.
 
-    Readers see each month whole or not at all. What a failed run wrote but did not publish is never read.
-    A run that finds everything finished changes nothing.
+    Readers see each month whole or not at all. What a failed run wrote but did not record is never read. What it
+    did record is not computed again, so all months rest on the inputs as they were then. A run that finds
+    everything finished changes nothing.
 
     Args:
         ledger: The ledger to close.
         lookups: The cleaned sheets and tax report.
         output: The store; a run learns from it alone what is left to do.
         profile: The marketplace to close.
-        months_per_pass: How many months to compute at a time; by default all. A failure costs at most one
-            pass, but every pass reads the ledger.
         should_stop: Asked before each month is published, with the numbers of months that this run has
-            published and has written. True ends the run with `RunStopped`, say when a deadline has passed.
+            published and has to publish. True ends the run with `RunStopped`, say when a deadline has passed.
     """
     store = open_books(ledger.sparkSession, profile, output)
     # A run that was killed could not record its failure, so the next one does.
     earlier = [FAILED if status == RUNNING else status for status in store.notes.get("runs", [])]
+    is_open = ~F.col("month_key").isin(store.months(ORDER_IMPORT))
 
-    def record(status: str, *writes: StagedWrite) -> None:
-        store.publish(*writes, runs=[*earlier, status], marketplace=profile.marketplace)
-
-    # After a complete run, this one goes on record only if it finds a new month.
-    follows_complete_run = earlier[-1:] == [COMPLETE]
-    if not follows_complete_run:
-        record(RUNNING)
+    def record(status: str, *writes: StagedWrite, **notes: list[str]) -> None:
+        store.publish(*writes, runs=[*earlier, status], marketplace=profile.marketplace, **notes)
 
-    published = 0
     try:
-        postings = postings_of(ledger, profile)
-        for in_pass in _passes(postings, store.months(ORDER_IMPORT), months_per_pass):
-            staged = _stage_months(store, postings, in_pass, lookups, profile, run_no=len(earlier) + 1)
-            written = published + len(staged.months())
-            for month in staged.months():
-                if should_stop and should_stop(published, written):
-                    raise RunStopped(f"stopped before month {month}, with {published} months published")
-                record(RUNNING, staged.only(months_in([month])))
-                published += 1
+        if _ITEM_TOTALS not in store.notes.get("steps_done", []):
+            totals = details.item_totals(postings_of(ledger, profile), money=BOOKED_TOTALS)
+            items = store.stage(_ITEM_TOTALS, details.settle_units(totals).where(is_open))
+            if earlier[-1:] == [COMPLETE] and store.read_staged(items).isEmpty():
+                return store
+            record(RUNNING, items, steps_done=[_ITEM_TOTALS])
+        if _PENDING_LINES not in store.notes["steps_done"]:
+            lines = imports.import_from_items(store.read(_ITEM_TOTALS), lookups, [profile])
+            record(RUNNING, store.stage(_PENDING_LINES, lines), steps_done=[_ITEM_TOTALS, _PENDING_LINES])
+
+        lines = layout.for_profile(store.read(_PENDING_LINES).where(is_open), profile)
+        report = layout.in_report_order(lines.withColumn("run_no", F.lit(len(earlier) + 1)))
+        staged = store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, rebalance=False)
+        for published, month in enumerate(staged.months()):
+            if should_stop and should_stop(published, len(staged.months())):
+                raise RunStopped(f"stopped before month {month}, with {published} months published")
+            record(RUNNING, staged.only(months_in([month])))
     except Exception:
         record(FAILED)
         raise
-    if published or not follows_complete_run:
-        # The empty write creates the table if the import has no months at all.
-        record(COMPLETE, staged.only(nothing))
+    # The empty write creates the table if the import has no months at all.
+    record(COMPLETE, staged.only(nothing), steps_done=[])
     return store
-
-
-def _passes(postings: DataFrame, finished: list[str], months_per_pass: int | None) -> list[Column]:
-    """For each pass, the condition that selects its months. There is always at least one."""
-    month = F.col("month_key")
-    is_open = ~month.isin(finished)
-    if months_per_pass is None:
-        return [is_open]
-    months = sorted(row.month_key for row in postings.select(month).dropna().where(is_open).distinct().collect())
-    starts = range(0, len(months), months_per_pass)
-    return [month.isin(months[start : start + months_per_pass]) for start in starts] or [is_open]
-
-
-def _stage_months(
-    store: Store, postings: DataFrame, in_pass: Column, lookups: Lookups, profile: Profile, run_no: int
-) -> StagedWrite:
-    # Withheld tax of other months can still supply units to these, so its rows stay, as undated rows.
-    rows = postings.where(in_pass | is_withheld_tax()).withColumn("posting_day", F.when(in_pass, F.col("posting_day")))
-    lines = layout.for_profile(imports.order_import(rows, lookups, [profile]), profile)
-    report = layout.in_report_order(lines.withColumn("run_no", F.lit(run_no)))
-    return store.stage(ORDER_IMPORT, report, partition_by=BY_MONTH, rebalance=False)

@@ -66,7 +66,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of order value per month and country."""
+    """The median and upper percentiles of order value per month and country."""
     return sketches.order_value_quantiles(Inputs(spark, data_dir).postings)
 
 

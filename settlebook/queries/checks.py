@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.controls import audit, catalog, diagnostics, settlements, tax
+from settlebook.controls import audit, catalog, diagnostics, payouts, settlements, tax
 from settlebook.profiles import CA
 from settlebook.queries.inputs import Inputs
 from settlebook.sources import settlement_files
@@ -43,6 +43,19 @@ def linked_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlements.linked_settlements(Inputs(spark, data_dir).ledger)
 
 
+def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each declared payout against the money that the bank received, and the deposits that no payout explains."""
+    inputs = Inputs(spark, data_dir)
+    return payouts.bank_reconciliation(inputs.ledger, inputs.bank_statement)
+
+
+def payout_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One balanced journal entry per settlement, which sets its sales, refunds, fees and tax against the deposit."""
+    inputs = Inputs(spark, data_dir)
+    reconciliation = payouts.bank_reconciliation(inputs.ledger, inputs.bank_statement)
+    return payouts.payout_journal(inputs.ledger, reconciliation, inputs.sku_map)
+
+
 def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen counts of what a close reads, drops and repairs, with the money involved."""
     inputs = Inputs(spark, data_dir)

@@ -1,19 +1,24 @@
 """Queries that run a batch job from start to finish and return what it stored."""
 
 import logging
+from dataclasses import replace
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.distributed.concurrent import side_by_side
 from settlebook.functions.dates import utc_midnight
-from settlebook.operators import details, layout, summary
+from settlebook.functions.text import named
+from settlebook.operators import details, imports, layout, summary
 from settlebook.periods import Period
-from settlebook.plans import exports, file_close, incremental, ingest, ledger_merge, monthly_close, resumable
+from settlebook.plans import exports, file_close, guard, incremental, ingest, ledger_merge, monthly_close, resumable
 from settlebook.plans.monthly_close import ORDER_DETAILS, ORDER_IMPORT
-from settlebook.profiles import CA, US
+from settlebook.profiles import CA, US, Profile
 from settlebook.queries.inputs import Inputs
+from settlebook.schemas import TAX_REPORT_COLUMNS
 from settlebook.storage.scratch import scratch_path
 from settlebook.storage.store import Store
 
@@ -22,6 +27,7 @@ logger = logging.getLogger(__name__)
 QUANTITY_PERIOD = Period(date(2024, 2, 15), date(2025, 4, 15))
 IMPORT_PERIOD = Period(date(2024, 2, 20), date(2025, 1, 10))
 LOAD_CUTOFFS = (date(2024, 10, 1), date(2025, 3, 1))
+CLOSING_DAY = date(2025, 3, 1)
 
 
 def monthly_close_us(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +59,21 @@ def close_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ORDER_IMPORT)
 
 
+def guarded_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the raw files unattended, first holding back the files that fail and then stopping; report both runs."""
+    inputs = Inputs(spark, data_dir)
+    arguments = (inputs.settlement_file_lines, inputs.tax_file_lines, inputs.lookups(), scratch_path(spark, "close"))
+
+    def run(policy: str) -> DataFrame:
+        try:
+            file_close.close_lines(*arguments, policy=policy)
+        except guard.FilesFailed as failure:
+            logger.warning("the close under the policy %r stopped: %s", policy, failure)
+        return file_close.run_report(Store(spark, arguments[-1])).select(F.lit(policy).alias("policy"), "*")
+
+    return run(guard.HOLD).union(run(guard.STOP))
+
+
 def per_file_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate accounting import for every settlement file, so that each payout can be booked on its own."""
     inputs = Inputs(spark, data_dir)
@@ -87,6 +108,24 @@ def incremental_close(spark: SparkSession, data_dir: str, cutoffs: tuple[date, .
     return Store(spark, output).read(ORDER_DETAILS)
 
 
+def closed_books_update(spark: SparkSession, data_dir: str, closing_day: date = CLOSING_DAY) -> DataFrame:
+    """Close both countries, then apply the later files and mapping corrections; return the adjusting import lines."""
+    inputs = Inputs(spark, data_dir)
+    first_mapping, corrections = incremental.split_corrections(inputs.sku_mapping)
+    lookups = replace(inputs.lookups(with_tax_report=True), sku_map=first_mapping)
+    ledger, is_late = inputs.ledger, F.col("received_at") >= utc_midnight(F.lit(closing_day))
+
+    def close_and_update(profile: Profile) -> DataFrame:
+        output = scratch_path(spark, "close")
+        monthly_close.close(ledger.where(~is_late), lookups, profile, output)
+        store = incremental.update_books(output, ledger.where(is_late), corrections, lookups, profile)
+        return store.read(incremental.ADJUSTMENTS).withColumn("country", F.lit(profile.country))
+
+    us, ca = side_by_side(spark, partial(close_and_update, US), partial(close_and_update, CA))
+    adjustments = ca.unionByName(us.withColumn("tax_code", F.lit("")))
+    return adjustments.select(*imports.LINE_KEY, "change_type", "qty_change", "amount_change", "cost_change")
+
+
 def mapping_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the US order details under each SKU's first mapping, apply the later ones, and list what moved."""
     inputs = Inputs(spark, data_dir)
@@ -111,7 +150,14 @@ def settlement_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def tax_file_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw tax report files and return the known columns of their stored province-level rows."""
     store = ingest.load_tax_files(Inputs(spark, data_dir).tax_file_lines, scratch_path(spark, "tax"))
-    return store.read(ingest.TAX_STATE_ROWS).drop("other_columns")
+    return ingest.stored_state_rows(store, {name: name for name in TAX_REPORT_COLUMNS}).drop("row_seq")
+
+
+def tax_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw tax reports' province-level rows as CSV, unknown columns included; return each written cell."""
+    written, columns = exports.export_tax_report(Inputs(spark, data_dir).tax_file_lines, scratch_path(spark, "csv"))
+    cells = [value for title, name in columns.items() for value in (F.lit(title), named(name))]
+    return written.select("file_id", "line_no", F.stack(F.lit(len(columns)), *cells).alias("column_name", "cell_value"))
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def deduplicated_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both countries' import with each settlement in its latest delivery and each line once, so nothing is doubled."""
     inputs = Inputs(spark, data_dir)
     rows = inputs.ledger.select(*deliveries.DELIVERY_KEY, "line_no", *REQUIRED_COLUMNS)
-    ledger = deliveries.each_line_once(deliveries.latest_deliveries(rows))
+    ledger = deliveries.latest_lines_once(rows)
     return imports.order_import(ledger, inputs.lookups(with_tax_report=True))
 
 

@@ -1,20 +1,4 @@
--- uses: white_space
-WITH texts AS (
-    SELECT *, regexp_replace(if(line_no = 1, regexp_replace(raw_line, '^\x{FEFF}', ''), raw_line), '\r$', '') AS text
-    FROM tax_file_lines
-),
-lines AS (
-    SELECT
-        *,
-        [if(starts_with(field, '"'), replace(field[2:-3], '""', '"'), field[:-2])
-         FOR field IN regexp_extract_all(text || ',', '"([^"]|"")*",|[^",][^,]*,|,')] AS fields
-    FROM texts
-    WHERE regexp_full_match(text || ',', '("([^"]|"")*",|[^",][^,]*,|,)*')
-),
-headers AS (
-    SELECT file_id, [regexp_replace(lower(trim(title, chars)), '[ -]', '_', 'g') FOR title IN fields] AS names
-    FROM (SELECT *, (SELECT chars FROM white_space) AS chars FROM lines WHERE line_no = 1)
-)
+-- uses: tax_file_records
 SELECT
     file_id,
     line_no,
@@ -28,7 +12,5 @@ SELECT
     nullif(fields[list_position(names, 'jurisdiction_name')], '') AS jurisdiction_name,
     nullif(fields[list_position(names, 'taxable_amount')], '') AS taxable_amount,
     nullif(fields[list_position(names, 'tax_amount')], '') AS tax_amount
-FROM lines
-JOIN headers USING (file_id)
-WHERE line_no > 1 AND text <> '' AND len(fields) = len(names) AND jurisdiction_level = 'State'
-  AND list_has_all(names, ['order_id', 'jurisdiction_level', 'jurisdiction_name'])
+FROM tax_file_records
+WHERE is_state_row

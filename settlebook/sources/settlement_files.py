@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
+from settlebook.functions.files import folder_label, path_column
 from settlebook.functions.rows import is_summary
 from settlebook.functions.text import or_empty
 from settlebook.operators.postings import with_posting_day
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import AMOUNT, ORIGIN_COLUMNS, REPORT_COLUMNS
 from settlebook.sources import text_files
-from settlebook.sources.text_files import FIELD_COUNT, MISSING_COLUMNS
+from settlebook.sources.text_files import FIELD_COUNT, MISSING_COLUMNS, UNKNOWN_COUNTRY
 from settlebook.validation import require_columns
 
 # What `record_type` says about a line. Headers and empty lines of an accepted file are skipped.
@@ -44,8 +45,8 @@ def label_lines(lines: DataFrame, profiles: Sequence[Profile] = PROFILES) -> Dat
     return lines.select(
         "file_id",
         "line_no",
-        or_empty(text_files.folder_label("store_code")).alias("store_code"),
-        F.coalesce(text_files.folder_label("country"), F.lit(country)).alias("country"),
+        or_empty(folder_label("store_code")).alias("store_code"),
+        F.coalesce(folder_label("country"), F.lit(country)).alias("country"),
         "raw_line",
         "source_file",
     )
@@ -56,7 +57,7 @@ def parse_lines(lines: DataFrame, profiles: Sequence[Profile] = PROFILES) -> Dat
 
     Good lines carry the typed report columns, `posting_day` and `month_key`. Quarantined lines carry
     `reason`, `detail` and `raw_line` instead. All lines of a file whose header lacks a report column are
-    quarantined.
+    quarantined, and so are those of a file in a folder that names none of the profiles' countries.
     """
     require_columns(lines, [*ORIGIN_COLUMNS, "raw_line"], "the table of settlement file lines")
     names = list(REPORT_COLUMNS)
@@ -65,10 +66,12 @@ def parse_lines(lines: DataFrame, profiles: Sequence[Profile] = PROFILES) -> Dat
 
     is_quarantined = F.col("reason").isNotNull()
     is_good = F.col("is_data_line") & ~is_quarantined
-    judged = _with_verdict(laid_out).withColumns(
+    countries = [profile.country for profile in profiles]
+    has_country = F.col("country").isin(countries) if path_column(lines) else F.lit(True)
+    judged = _with_verdict(laid_out, has_country).withColumns(
         {"fields": F.when(is_good, F.col("fields")), "raw_line": F.when(is_quarantined, F.col("raw_line"))}
     )
-    origin = [*ORIGIN_COLUMNS, *text_files.path_column(lines)]
+    origin = [*ORIGIN_COLUMNS, *path_column(lines)]
     typed = judged.select(*origin, *map(_typed, names), "is_data_line", "reason", "detail", "raw_line")
     record_type = F.when(is_quarantined, QUARANTINE).when(~is_good, SKIPPED).when(is_summary(), SUMMARY)
     return with_posting_day(typed.withColumn("record_type", record_type.otherwise(POSTING)), profiles)
@@ -78,7 +81,7 @@ def _split(text: Column) -> Column:
     return F.split(text, "\t")
 
 
-def _with_verdict(lines: DataFrame) -> DataFrame:
+def _with_verdict(lines: DataFrame, has_country: Column) -> DataFrame:
     """Add the `reason` for rejecting a line, null if there is none, and in `detail` the columns at fault."""
     missing, malformed = F.col("missing"), F.col("malformed")
     bad_numbers = [
@@ -87,6 +90,7 @@ def _with_verdict(lines: DataFrame) -> DataFrame:
     findings = {"missing": text_files.missing_columns(REPORT_COLUMNS), "malformed": F.concat_ws(",", *bad_numbers)}
     reason = (
         F.when(missing != "", MISSING_COLUMNS)
+        .when(~has_country, UNKNOWN_COUNTRY)
         .when(~F.col("is_data_line"), None)
         .when(F.array_size("fields") != F.col("width"), FIELD_COUNT)
         .when(malformed != "", BAD_NUMBER)
@@ -114,7 +118,7 @@ def _typed_rows(parsed: DataFrame, record_type: str) -> DataFrame:
     rows = parsed.where(F.col("record_type") == record_type)
     # A table stored by country reads an empty country back as null.
     return rows.withColumn("country", or_empty("country")).select(
-        *ORIGIN_COLUMNS, *REPORT_COLUMNS, "posting_day", "month_key"
+        *ORIGIN_COLUMNS, *path_column(parsed), *REPORT_COLUMNS, "posting_day", "month_key"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.sources import text_files
+from settlebook.sources import tax_files, text_files
 from settlebook.validation import InputError, require_columns
 
 logger = logging.getLogger(__name__)
@@ -40,9 +40,21 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_tax_report(spark: SparkSession, path: str) -> DataFrame | None:
-    """`read_sheet` for a tax report. A close can do without one, so if it cannot be opened this only warns."""
+    """A tax report with its `row_seq`. A close can do without one, so if it cannot be opened this only warns.
+
+    A report grows with the orders, so a `.csv` file is read in parallel blocks and not as a sheet.
+    """
     try:
-        return read_sheet(spark, path)
+        return read_tax_files(spark, path) if str(path).lower().endswith(".csv") else read_sheet(spark, path)
     except (AnalysisException, InputError) as error:
         logger.warning("the tax report cannot be read: %s", error)
         return None
+
+
+def read_tax_files(spark: SparkSession, path: str) -> DataFrame:
+    """A raw tax report, or a folder of them, as one flat report. Lines that cannot be read are left out."""
+    parsed = tax_files.parse_lines(tax_files.read_lines(spark, str(path)))
+    titles, rejected = parsed.agg(tax_files.all_titles(), F.count("reason")).first()
+    if rejected:
+        logger.warning("%d lines of the tax report cannot be read and are left out", rejected)
+    return tax_files.as_report(parsed, tax_files.report_columns(titles))

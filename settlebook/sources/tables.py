@@ -47,6 +47,11 @@ class Tables:
         """The text lines of tax reports that are not loaded yet."""
         return self._read("tax_file_lines")
 
+    @cached_property
+    def bank_statement(self) -> DataFrame:
+        """The entries of the stores' bank accounts, as downloaded."""
+        return self._read("bank_statement")
+
     def path(self, name: str) -> str:
         """Where the table called `name` lies."""
         return f"{self.folder}/{name}.parquet"

@@ -1,10 +1,13 @@
 """Parsing raw, comma-separated tax reports whose headers vary from file to file."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
-from settlebook.functions.text import or_null
+from settlebook.functions.files import SOURCE_FILE, delivery_order, path_column
+from settlebook.functions.text import distinct_names, or_null
 from settlebook.schemas import REQUIRED_TAX_COLUMNS, TAX_REPORT_COLUMNS
 from settlebook.sources import text_files
 from settlebook.sources.text_files import FIELD_COUNT, MISSING_COLUMNS
@@ -15,6 +18,7 @@ BAD_QUOTES = "bad_quotes"
 # One field and the comma after it, starting where the previous match ended. A field is either wrapped in
 # quotes, with inner ones doubled, or does not start with a quote.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+_OWN_COLUMNS = ("file_id", "line_no", "row_seq", "write_id", SOURCE_FILE)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,10 +31,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Good data lines carry the known columns as text and any others in the map `other_columns`. Bad ones,
     and all lines of a file that lacks a required column, carry `reason`, `detail` and `raw_line` instead.
+    The header line of an accepted file carries its column names in `titles`.
     """
     require_columns(lines, ["file_id", "line_no", "raw_line"], "the table of tax file lines")
     layouts = text_files.header_layouts(lines, split_fields, TAX_REPORT_COLUMNS, REQUIRED_TAX_COLUMNS)
-    layouts = layouts.withColumn("other_positions", _other_positions()).drop("names")
+    layouts = layouts.withColumn("other_positions", _other_positions())
     laid_out = lookup_join(text_files.split_lines(lines, split_fields), layouts, ["file_id"], keys_from=lines)
 
     missing = or_null(text_files.missing_columns(REQUIRED_TAX_COLUMNS))
@@ -48,8 +53,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return laid_out.withColumns({"reason": reason, "detail": missing}).select(
         "file_id",
         "line_no",
-        *text_files.path_column(lines),
+        *path_column(lines),
         *(F.when(is_good, value).alias(name) for name, value in values.items()),
+        F.when((F.col("line_no") == text_files.HEADER_LINE) & missing.isNull(), F.col("names")).alias("titles"),
         "is_data_line",
         "reason",
         "detail",
@@ -57,6 +63,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def all_titles() -> Column:
+    """Aggregate over parsed lines: the names of all columns of the accepted files, for `report_columns`."""
+    return F.array_distinct(F.flatten(F.collect_set("titles")))
+
+
+def report_columns(titles: list[str]) -> dict[str, str]:
+    """The name under which each titled column stands in a flat report: the known ones first, then the others by name.
+
+    A title that the report needs for itself, such as `line_no`, gets an underscore appended.
+    """
+    known = [name for name in TAX_REPORT_COLUMNS if name in (*titles, *REQUIRED_TAX_COLUMNS)]
+    return distinct_names([*known, *sorted({*titles} - {*known, ""})], taken=_OWN_COLUMNS)
+
+
+def as_report(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Good parsed lines as a flat tax report with the `report_columns`. By `row_seq`, later files and lines win."""
+    cells = [
+        (F.col(title) if title in TAX_REPORT_COLUMNS else F.col("other_columns")[title]).alias(name)
+        for title, name in columns.items()
+    ]
+    row_seq = F.struct(delivery_order(parsed).alias("delivery"), "line_no").alias("row_seq")
+    return parsed.where(F.col("is_data_line") & F.col("reason").isNull()).select("file_id", "line_no", *cells, row_seq)
+
+
 def split_fields(text: Column) -> Column:
     """The unquoted fields of a comma-separated line; null if a quoted field does not close at a field's end."""
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
+from settlebook.functions.files import path_column, path_id
 from settlebook.functions.text import header_name, or_null
 from settlebook.storage.scratch import materialize
 
@@ -18,8 +19,8 @@ logger = logging.getLogger(__name__)
 
 HEADER_LINE = 1
 
-# Reasons for rejecting a line that apply to every kind of report.
-MISSING_COLUMNS, FIELD_COUNT = "missing_columns", "field_count"
+# Reasons for rejecting all lines of a file, and one for a single line, in any kind of report.
+MISSING_COLUMNS, UNKNOWN_COUNTRY, FIELD_COUNT = "missing_columns", "unknown_country", "field_count"
 
 # Only a line feed ends a line, so a stray carriage return inside a field does not split it.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -31,8 +32,8 @@ Splitter = Callable[[Column], Column]
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `number_lines` of all files below `folder`, as `raw_line`. Large files are read in parallel blocks."""
     scan = with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)).withColumnRenamed("value", "raw_line")
-    lines = number_lines(scan)
-    if empty_files := len(scan.inputFiles()) - lines.select("file_id").distinct().count():
+    lines, blocks = _number_blocks(scan)
+    if empty_files := len(scan.inputFiles()) - blocks.where(F.col("block_start") == 0).count():
         logger.warning("%d of the files in %s are empty and appear in no result", empty_files, folder)
     return lines
 
@@ -58,46 +59,22 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
     Each block of a file is numbered by the task that read it and then shifted by the size of the blocks
     before it, so no file has to pass through one task.
-
-    `file_id` is the digits of the file's name, as in `report-50145.txt` or `tax-2025-01-31.csv`; a higher id
-    means a later delivery. A file without digits, or with the same as another file of the scan, gets a
-    negative id made from its path and so never supersedes a numbered file.
     """
+    return _number_blocks(scan)[0]
+
+
+def _number_blocks(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered lines, and the small table of their blocks."""
     rows = materialize(scan.withColumn("read_order", F.monotonically_increasing_id()), "lines")
     block_key = ["source_file", "block_start"]
     blocks = rows.groupBy(block_key).agg(F.min("read_order").alias("first_read"), F.count("*").alias("size"))
 
     earlier_blocks = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0))
-    shifts = blocks.select(
-        *block_key, _file_id().alias("file_id"), (lines_before + 1 - F.col("first_read")).alias("shift")
-    )
-    numbered = lookup_join(rows, shifts, block_key).withColumn("line_no", F.col("read_order") + F.col("shift"))
-    return numbered.drop("block_start", "read_order", "shift")
-
-
-def _file_id() -> Column:
-    file_name = F.substring_index(_decoded_path(), "/", -1)
-    number = or_null(F.regexp_replace(file_name, "[^0-9]", "")).try_cast("bigint")
-    substitute = F.xxhash64("source_file").bitwiseOR(F.lit(-(2**63)))
-    preferred = F.coalesce(number, substitute)
-    rivals = Window.partitionBy(preferred)
-    is_unique = F.min("source_file").over(rivals) == F.max("source_file").over(rivals)
-    return F.when(is_unique, preferred).otherwise(substitute)
-
-
-def path_column(lines: DataFrame) -> list[str]:
-    """`source_file` if the lines were read from a folder, so that findings can name the file; else nothing."""
-    return ["source_file"] if "source_file" in lines.columns else []
-
-
-def folder_label(name: str) -> Column:
-    """The value of a `<name>=<value>` folder on the path of the line's file; null without one."""
-    return or_null(F.regexp_extract(_decoded_path(), f"/{name}=([^/]*)/", 1))
-
-
-def _decoded_path() -> Column:
-    return F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+    shifts = materialize(blocks.select(*block_key, (lines_before + 1 - F.col("first_read")).alias("shift")), "blocks")
+    numbered = lookup_join(rows, shifts, block_key, is_measured=True)
+    numbered = numbered.withColumns({"file_id": path_id(), "line_no": F.col("read_order") + F.col("shift")})
+    return numbered.drop("block_start", "read_order", "shift"), shifts
 
 
 def line_text() -> Column:
@@ -147,9 +124,14 @@ def field(name: str) -> Column:
     return F.get("fields", f"{name}_position")
 
 
+def is_file_refused() -> Column:
+    """A parsed line whose `reason` concerns its whole file."""
+    return F.col("reason").isin(MISSING_COLUMNS, UNKNOWN_COUNTRY)
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
     """Of parsed lines with a `reason`: one row per bad line, and one per refused file that points at its header."""
-    line_no = F.when(F.col("reason") == MISSING_COLUMNS, HEADER_LINE).otherwise(F.col("line_no"))
+    line_no = F.when(is_file_refused(), HEADER_LINE).otherwise(F.col("line_no"))
     raw_line = F.when(F.col("line_no") == line_no, F.col("raw_line"))
     return (
         parsed.where(F.col("reason").isNotNull())

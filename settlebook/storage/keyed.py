@@ -1,11 +1,13 @@
-"""Stored tables whose rows are inserted, updated and deleted by key."""
+"""Stored tables that are looked up by key, so that a small change reads and writes only the buckets it touches."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.storage.partitions import nothing
+from settlebook.functions.money import sums_of_other_columns
+from settlebook.storage.partitions import BUCKET
 from settlebook.storage.store import StagedWrite, Store
 
 _VERSION = "_version"
@@ -13,29 +15,61 @@ _DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table of a `Store` with one row per key. Key columns are never null.
-
-    A change appends only the rows that changed, and reading takes the newest version of each key, so a
-    small change costs little however large the table is. After `max_appends` changes the next one
-    rewrites the table, which also bounds the number of versions that a key can have.
-    """
+class BucketedTable:
+    """A table of a `Store` that only gains rows, stored in hash buckets of `bucket_by`, one of its `key` columns."""
 
     name: str
     key: tuple[str, ...]
-    max_appends: int = 16
+    bucket_by: str
+
+    def stored_rows(self, store: Store, matching: DataFrame, staged: StagedWrite | None = None) -> DataFrame:
+        """The rows, `staged` ones too, that agree with `matching`: a table of `bucket_by` and other key columns."""
+        touched = store.buckets_of(matching, self.bucket_by)
+        rows = store.read(self.name, touched) if staged is None else store.read_with(staged, touched)
+        return rows.join(matching, matching.columns, "left_semi").select(rows.columns).drop(BUCKET)
+
+    def overwrite(self, store: Store, rows: DataFrame) -> StagedWrite:
+        """Stage `rows` in place of all stored ones."""
+        return store.stage(self.name, rows.select("*", store.bucket(self.bucket_by)), partition_by=[BUCKET])
+
+    def append(self, store: Store, rows: DataFrame) -> StagedWrite:
+        """Stage `rows` beside the stored ones, and merge the buckets in which appends have piled up."""
+        return store.appended(self.overwrite(store, rows), self._combine)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
-    def read(self, store: Store, matching: DataFrame | None = None, staged: StagedWrite | None = None) -> DataFrame:
-        """The current rows, or those after a `staged` change.
+class SummedTable(BucketedTable):
+    """A table whose other columns are sums per key. A change appends what is to be added."""
 
-        With `matching`, a table of some of the key columns, only the rows that have those values.
-        """
-        versions = store.read(self.name) if staged is None else store.read_with(staged)
+    def read(self, store: Store, matching: DataFrame, staged: StagedWrite | None = None) -> DataFrame:
+        """The sums of the `stored_rows`, one row per key."""
+        return self._combine(self.stored_rows(store, matching, staged))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        key = [name for name in rows.columns if name in (*self.key, BUCKET)]
+        return rows.groupBy(key).agg(*sums_of_other_columns(rows, key))
+
+
+class KeyedTable(BucketedTable):
+    """A table with one row per key, which is inserted, updated and deleted. Key columns are never null.
+
+    A change appends only the rows that changed, and reading takes the newest version of each key.
+    """
+
+    def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or with `matching` those among the `stored_rows`."""
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi").select(versions.columns)
-        if len(store.folders(self.name)) + (staged is not None) > 1:
-            versions = self._newest(versions)
-        return versions.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+            current = self._combine(self.stored_rows(store, matching))
+        else:
+            # A bucket that was written once has one version of each key and need not be shuffled.
+            writes = Counter(partition[BUCKET] for partition in store.partitions(self.name))
+            current = store.read(self.name, lambda partition: writes[partition[BUCKET]] == 1)
+            if max(writes.values(), default=1) > 1:
+                revised = store.read(self.name, lambda partition: writes[partition[BUCKET]] > 1)
+                current = current.union(self._combine(revised))
+        return current.where(~F.col(_DELETED)).drop(_VERSION, _DELETED, BUCKET)
 
     def stage(self, store: Store, changes: DataFrame, delete_where: Column | None = None) -> StagedWrite:
         """Stage one change per key: the row is inserted or updated, or its key deleted if `delete_where` holds."""
@@ -50,14 +84,10 @@ class KeyedTable:
         return self._stage(store, changes)
 
     def _stage(self, store: Store, changes: DataFrame) -> StagedWrite:
-        versions = changes.withColumn(_VERSION, F.lit(store.version + 1))
-        if len(store.folders(self.name)) < self.max_appends:
-            return store.stage(self.name, versions, replaces=nothing)
-        current = self._newest(store.read(self.name).unionByName(versions)).where(~F.col(_DELETED))
-        return store.stage(self.name, current)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return self._first(versions, F.desc(_VERSION))
+        return self.append(store, changes.withColumn(_VERSION, F.lit(store.version + 1)))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return self._first(rows, F.desc(_VERSION))
 
     def _first(self, versions: DataFrame, order: Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy(order))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from settlebook.periods import Period
 
 BY_MONTH = ("month_key",)
+BUCKET = "bucket"
 
 # A partition's value, as text, under each column that the table is stored by.
 Partition = dict[str, str | None]

@@ -14,19 +14,25 @@ changed in place. A store takes one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlebook.functions.text import named
 from settlebook.storage.filesystem import Folder
-from settlebook.storage.partitions import Partition, PartitionTest, everything
+from settlebook.storage.partitions import BUCKET, Partition, PartitionTest, everything, partitions_of
 from settlebook.validation import InputError
 
+# Tables that are looked up by key are stored in this many hash buckets. A store keeps the number it began with.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.settlebook.buckets", 8
+MAX_APPENDS = 16
+
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,6 +64,7 @@ class Store:
         self.version = self._newest_version()
         manifest = json.loads(self.folder.read_text(_manifest_name(self.version))) if self.version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
+        self.buckets: int = manifest.get("buckets") or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
@@ -67,10 +74,22 @@ class Store:
         """The published folders of a table; none if it does not exist."""
         return list(self._tables[table]["folders"]) if table in self else []
 
+    def partitions(self, table: str) -> list[Partition]:
+        """The partition of each published folder of a table."""
+        return [_partition(folder) for folder in self.folders(table)]
+
     def months(self, table: str) -> list[str | None]:
         """The published months of a table that is stored by month, earliest first."""
         return _months(self.folders(table))
 
+    def bucket(self, key: str) -> Column:
+        """The hash bucket of a row by its column `key`, to store the row under."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).alias(BUCKET)
+
+    def buckets_of(self, rows: DataFrame, key: str) -> PartitionTest:
+        """The partitions in which a table that is stored by `bucket(key)` holds the keys of `rows`."""
+        return partitions_of(rows.select(self.bucket(key)), [BUCKET])
+
     def read(self, table: str, only: PartitionTest = everything) -> DataFrame:
         """The published rows of a table. The result stays readable, and the same, after later publications."""
         if table not in self:
@@ -93,6 +112,7 @@ class Store:
         partition_by: Sequence[str] = (),
         replaces: PartitionTest = everything,
         rebalance: bool = True,
+        generation: int = 0,
     ) -> StagedWrite:
         """Write `rows` to a new folder of `table` without showing them to readers.
 
@@ -103,18 +123,40 @@ class Store:
             replaces: Which published partitions the rows will replace.
             rebalance: Shuffle the rows into evenly sized files per partition, which also spreads a large
                 partition over many tasks. Turn it off for rows that are sorted or grouped by partition.
+            generation: How often the rows have been merged by `appended`.
         """
-        target = f"{table}/{_WRITE_ID}={uuid.uuid4().hex}"
+        target = f"{table}/{_WRITE_ID}={generation}-{uuid.uuid4().hex}"
         arranged = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
         arranged.write.partitionBy(*partition_by).parquet(self.folder.path(target))
         return StagedWrite(table, rows.schema, tuple(self.folder.subfolders(target, len(partition_by))), replaces)
 
+    def emptied(self, table: str) -> list[StagedWrite]:
+        """What to publish so that a table, if there is one, has no rows."""
+        return [StagedWrite(table, self._schema(table), (), everything)] if table in self else []
+
+    def appended(self, write: StagedWrite, combine: Callable[[DataFrame], DataFrame] | None = None) -> StagedWrite:
+        """`write` as an addition to its table. `MAX_APPENDS` folders of one partition and generation are merged.
+
+        Merged rows, reduced by `combine` if given, form one folder of the next generation. So the folders of a
+        partition, and the times that a row is rewritten, grow only with the logarithm of the number of appends.
+        """
+        piles = Counter(_pile(_partition(folder)) for folder in self.folders(write.table))
+        full = {pile for pile, size in piles.items() if size >= MAX_APPENDS}
+        folders = list(write.folders)
+        for generation in sorted({generation for generation, _ in full}):
+            merged = {pile for pile in full if pile[0] == generation}
+            rows = self.read(write.table, _in_piles(merged))
+            layout = [column for column, _ in next(iter(merged))[1]]
+            rows = combine(rows) if combine else rows
+            folders += self.stage(write.table, rows, partition_by=layout, generation=generation + 1).folders
+        return replace(write, folders=tuple(folders), replaces=_in_piles(full))
+
     def publish(self, *writes: StagedWrite, **notes: Any) -> None:
         """Show `writes` to readers and record `notes`, small JSON values about the job, all at once."""
         tables = dict(self._tables)
         for write in writes:
             tables[write.table] = {"schema": write.schema.jsonValue(), "folders": self._folders_with(write)}
-        manifest = {"tables": tables, "notes": {**self.notes, **notes}}
+        manifest = {"buckets": self.buckets, "tables": tables, "notes": {**self.notes, **notes}}
         self.folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest))
         self.version, self._tables, self.notes = self.version + 1, tables, manifest["notes"]
 
@@ -160,10 +202,20 @@ def _manifest_name(version: int) -> str:
 
 
 def _partition(folder: str) -> Partition:
-    pairs = (level.split("=", 1) for level in folder.split("/")[2:])
+    pairs = (level.split("=", 1) for level in folder.split("/")[1:])
     return {column: None if value == _NULL_PARTITION else unquote(value) for column, value in pairs}
 
 
+def _pile(partition: Partition) -> tuple[int, tuple]:
+    """The generation of a folder and the partition that it belongs to."""
+    values = dict(partition)
+    return int(values.pop(_WRITE_ID).rpartition("-")[0] or 0), tuple(values.items())
+
+
+def _in_piles(piles: set[tuple[int, tuple]]) -> PartitionTest:
+    return lambda partition: _pile(partition) in piles
+
+
 def _passing(folders: Sequence[str], test: PartitionTest) -> tuple[str, ...]:
     return tuple(folder for folder in folders if test(_partition(folder)))
 

@@ -11,7 +11,6 @@ from settlebook.functions.text import or_empty
 from settlebook.plans.ingest import stage_settlement_files, stored_ledger
 from settlebook.profiles import PROFILES, Profile
 from settlebook.sources import settlement_files, text_files
-from settlebook.storage.partitions import nothing
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.streaming import sink
 
@@ -28,12 +27,13 @@ def watch_folder(
     """Append each settlement file that appears below `folder` to the stored ledger, or to its quarantine.
 
     Files must appear complete, for instance by being moved into place, and lie in folders such as
-    `country=CA` unless there is a single profile.
+    `country=CA` unless there is a single profile. The small folders of each country and month are merged as they
+    pile up.
     """
 
     def load(store: Store, scan: DataFrame) -> list[StagedWrite]:
         lines = settlement_files.label_lines(text_files.number_lines(scan), profiles)
-        return [stage_settlement_files(store, lines, profiles, nothing)]
+        return [store.appended(stage_settlement_files(store, lines, profiles))]
 
     return sink.start(text_files.stream_text(spark, folder, files_per_batch), output, load, once=once)
 
@@ -44,7 +44,7 @@ def load_lines(
     """Like `watch_folder`, for a stream of numbered lines in which each file arrives within one batch."""
 
     def load(store: Store, batch: DataFrame) -> list[StagedWrite]:
-        return [stage_settlement_files(store, batch, profiles, nothing)]
+        return [store.appended(stage_settlement_files(store, batch, profiles))]
 
     return sink.start(lines, output, load, once=once)
 

@@ -15,8 +15,8 @@ from settlebook.storage.keyed import KeyedTable
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.streaming import sink
 
-CURRENT_MAPPING = KeyedTable("current_mapping", ("sku",))
-ORDER_LOCATIONS = KeyedTable("order_locations", ("order_id",))
+CURRENT_MAPPING = KeyedTable("current_mapping", ("sku",), bucket_by="sku")
+ORDER_LOCATIONS = KeyedTable("order_locations", ("order_id",), bucket_by="order_id")
 
 
 def track_mapping(sku_mapping: DataFrame, output: str, *, once: bool = False) -> StreamingQuery:

@@ -2,8 +2,8 @@
 
 Amounts simply add up, but units do not: a late principal row displaces units that were recovered from
 withheld tax, and a late withheld-tax row changes them in every month of its item. The store therefore
-keeps each batch's item totals. A batch settles the items it touches with and without its own rows and
-adds the difference to their import lines. No other item is settled again and no other line is written.
+keeps the item totals, in buckets by order. A batch reads the buckets of its own items, settles those items
+with and without its rows and adds the difference to their import lines. No other line is written.
 """
 
 from collections.abc import Sequence
@@ -14,19 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.money import sums_of_other_columns
 from settlebook.operators import details, imports
-from settlebook.operators.items import BOOKED_TOTALS
+from settlebook.operators.items import BOOKED_TOTALS, MONTH_ITEM_KEY
 from settlebook.operators.lookups import Lookups
 from settlebook.operators.postings import postings_of
 from settlebook.profiles import US, Profile
-from settlebook.storage.keyed import KeyedTable
-from settlebook.storage.partitions import nothing
+from settlebook.storage.keyed import KeyedTable, SummedTable
 from settlebook.storage.scratch import materialize
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.streaming import sink
 
-IMPORT_LINES = KeyedTable("import_lines", imports.LINE_KEY)
+IMPORT_LINES = KeyedTable("import_lines", imports.LINE_KEY, bucket_by="month_key")
 
-_ITEM_TOTALS = "item_totals"
+_ITEM_TOTALS = SummedTable("item_totals", MONTH_ITEM_KEY, bucket_by="order_id")
 
 
 def track_order_import(
@@ -40,25 +39,22 @@ def track_order_import(
     )
 
     def revise(store: Store, batch: DataFrame) -> list[StagedWrite]:
-        batch_totals = details.item_totals(postings_of(batch, *profiles), money=BOOKED_TOTALS)
-        arrived = store.stage(_ITEM_TOTALS, batch_totals, replaces=nothing)
-        new_totals = store.read_staged(arrived)
+        new_totals = materialize(details.item_totals(postings_of(batch, *profiles), money=BOOKED_TOTALS), "totals")
         moved = details.with_tax_code(_item_movements(store, new_totals), tax_locations, profiles, new_totals)
         changes = imports.line_totals(imports.sku_totals(moved, sku_map))
         lines = imports.price_lines(_add_to_stored_lines(store, changes), costs, profiles)
         revised = IMPORT_LINES.stage(store, lines, delete_where=imports.is_empty_shipping_line())
-        return [sink.compacted(store, arrived), revised]
+        return [_ITEM_TOTALS.append(store, new_totals), revised]
 
     return sink.start(ledger, output, revise, once=once)
 
 
 def _item_movements(store: Store, new_totals: DataFrame) -> DataFrame:
     """The touched items as they are now, plus the negative of what they were, so that sums give the change."""
-    if _ITEM_TOTALS not in store:
+    if _ITEM_TOTALS.name not in store:
         return details.settle_units(new_totals)
-    history = store.read(_ITEM_TOTALS).join(new_totals, list(details.COUNTRY_ITEM_KEY), "left_semi")
-    history = materialize(history, "history")
-    before = details.settle_units(details.merge_totals(history))
+    history = materialize(_ITEM_TOTALS.read(store, new_totals.select(*details.COUNTRY_ITEM_KEY)), "history")
+    before = details.settle_units(history)
     after = details.settle_units(details.merge_totals(history.unionByName(new_totals)))
     return after.unionByName(before.withColumns({name: -F.col(name) for name in ("qty", *BOOKED_TOTALS)}))
 

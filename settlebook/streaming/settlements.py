@@ -2,7 +2,7 @@
 
 A repeated line counts once however late the repeat comes, so the job has to remember every line. Streaming
 deduplication would keep a state row for each. This job stores one row per 64 line numbers instead, with a
-bit for every line seen and the totals of those lines.
+bit for every line seen, and apart from those the totals per delivery. A batch reads only its own files' buckets.
 """
 
 from pyspark.sql import DataFrame
@@ -13,15 +13,16 @@ from settlebook.controls.settlements import control_totals
 from settlebook.distributed.joins import lookup_join
 from settlebook.functions.money import total
 from settlebook.operators.deliveries import DELIVERY_KEY, each_line_once, line_bit, line_word
-from settlebook.storage.keyed import KeyedTable
-from settlebook.storage.partitions import nothing
+from settlebook.storage.keyed import BucketedTable, KeyedTable
+from settlebook.storage.scratch import materialize
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.streaming import sink
 
-SETTLEMENT_STATUS = KeyedTable("settlement_status", ("settlement_id",))
+SETTLEMENT_STATUS = KeyedTable("settlement_status", ("settlement_id",), bucket_by="settlement_id")
 TRACKED_COLUMNS = (*DELIVERY_KEY, "line_no", "transaction_type", "total_amount", "amount")
 
-_SEEN_LINES = "seen_lines"
+_SEEN_LINES = BucketedTable("seen_lines", ("file_id", "word"), bucket_by="file_id")
+_DELIVERY_TOTALS = BucketedTable("delivery_totals", DELIVERY_KEY, bucket_by="settlement_id")
 
 
 def track_settlements(ledger: DataFrame, output: str, *, once: bool = False) -> StreamingQuery:
@@ -31,36 +32,38 @@ def track_settlements(ledger: DataFrame, output: str, *, once: bool = False) ->
 
 
 def _update_status(store: Store, batch: DataFrame) -> list[StagedWrite]:
-    words = (
-        _unseen_lines(store, batch)
-        .groupBy(*DELIVERY_KEY, "word")
-        .agg(F.bit_or(line_bit()).alias("seen"), *control_totals())
+    words = _unseen_lines(store, batch).groupBy(*DELIVERY_KEY, "word")
+    words = materialize(words.agg(F.bit_or(line_bit()).alias("seen"), *control_totals()), "words")
+    added = words.groupBy(*DELIVERY_KEY).agg(
+        F.sum(F.bit_count("seen")).alias("row_count"),
+        F.max("declared_total").alias("declared_total"),
+        total("computed_total").alias("computed_total"),
     )
-    arrived = store.stage(_SEEN_LINES, words, replaces=nothing)
-    touched = store.read_staged(arrived).select("settlement_id").distinct()
-    status = _latest_status(lookup_join(store.read_with(arrived), touched, ["settlement_id"], "inner"))
-    return [sink.compacted(store, arrived), SETTLEMENT_STATUS.stage(store, status)]
+    totals = _DELIVERY_TOTALS.append(store, added)
+    status = _latest_status(_DELIVERY_TOTALS.stored_rows(store, words.select("settlement_id").distinct(), totals))
+    seen = _SEEN_LINES.append(store, words.select("file_id", "word", "seen"))
+    return [seen, totals, SETTLEMENT_STATUS.stage(store, status)]
 
 
 def _unseen_lines(store: Store, batch: DataFrame) -> DataFrame:
     lines = each_line_once(batch).withColumn("word", line_word())
-    if _SEEN_LINES not in store:
+    if _SEEN_LINES.name not in store:
         return lines
-    earlier = lookup_join(store.read(_SEEN_LINES), batch.select("file_id").distinct(), ["file_id"], "inner")
+    earlier = _SEEN_LINES.stored_rows(store, materialize(batch.select("file_id").distinct(), "files"))
     seen = earlier.groupBy("file_id", "word").agg(F.bit_or("seen").alias("seen"))
     return lookup_join(lines, seen, ["file_id", "word"]).where(F.coalesce("seen", F.lit(0)).bitwiseAND(line_bit()) == 0)
 
 
-def _latest_status(words: DataFrame) -> DataFrame:
+def _latest_status(totals: DataFrame) -> DataFrame:
     figures = {
-        "row_count": F.sum(F.bit_count("seen")),
+        "row_count": F.sum("row_count"),
         "declared_total": F.max("declared_total"),
         "computed_total": total("computed_total"),
     }
     declared = F.col("declared_total")
     status = F.when(declared.isNull(), "no_total").when(declared == F.col("computed_total"), "balanced")
     return (
-        words.groupBy(*DELIVERY_KEY)
+        totals.groupBy(*DELIVERY_KEY)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy("settlement_id")
         .agg(

@@ -12,8 +12,6 @@ from settlebook.validation import InputError
 
 BatchStep = Callable[[Store, DataFrame], Sequence[StagedWrite]]
 
-MAX_APPENDS = 64
-
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -58,10 +56,3 @@ def start(
     use_disk = large_state and spark.conf.get(_STATE_PROVIDER, None) is None
     with session_settings(spark, _STATE_ON_DISK if use_disk else {}):
         return writer.foreachBatch(publish_batch).start()
-
-
-def compacted(store: Store, appended: StagedWrite) -> StagedWrite:
-    """`appended`, or after `MAX_APPENDS` batches a rewrite of its whole table, so that small files do not pile up."""
-    if len(store.folders(appended.table)) < MAX_APPENDS:
-        return appended
-    return store.stage(appended.table, store.read_with(appended))

@@ -17,12 +17,13 @@ from settlebook.operators.summary import CELL_KEY, summary_cells
 from settlebook.profiles import PROFILES, Profile
 from settlebook.schemas import TOTAL
 from settlebook.storage.keyed import KeyedTable
+from settlebook.storage.scratch import materialize
 from settlebook.storage.store import StagedWrite, Store
 from settlebook.streaming import sink
 
-MONTHLY_TOTALS = KeyedTable("monthly_totals", CELL_KEY)
-ROLLING_SALES = KeyedTable("rolling_sales", ("store_code", "period_start"))
-OVER_REFUNDS = KeyedTable("over_refunds", PURCHASE_KEY)
+MONTHLY_TOTALS = KeyedTable("monthly_totals", CELL_KEY, bucket_by="month_key")
+ROLLING_SALES = KeyedTable("rolling_sales", ("store_code", "period_start"), bucket_by="store_code")
+OVER_REFUNDS = KeyedTable("over_refunds", PURCHASE_KEY, bucket_by="order_id")
 
 
 def track_monthly_totals(
@@ -70,6 +71,8 @@ def track_over_refunds(
     )
 
     def update_alerts(store: Store, changed: DataFrame) -> list[StagedWrite]:
-        return [OVER_REFUNDS.stage(store, changed.where(F.col("refund_rows") > 0), delete_where=F.col("excess") <= 0)]
+        with_refunds = materialize(changed.where(F.col("refund_rows") > 0), "refunds")
+        alerts = with_refunds.where(F.col("excess") > 0)
+        return [OVER_REFUNDS.stage_replacement(store, alerts, matching=with_refunds.select(*PURCHASE_KEY))]
 
     return sink.start(purchases, output, update_alerts, once=once, large_state=True)

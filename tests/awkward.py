@@ -3,7 +3,7 @@
 Keys come from small pools, so that items collide across files, months and countries, and ties are common.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
@@ -64,7 +64,7 @@ CUTOFF_DAYS = [(2024, 3, 21), (2024, 10, 1), (2025, 2, 21), (2025, 3, 1)]
 
 
 def tables(seed):
-    """The rows of all seven input tables."""
+    """The rows of all eight input tables."""
     random = Random(seed)
     chain = [(f"old-{step}", f"old-{step + 1}") for step in range(20)]
     loops = [("p", "q"), ("q", "r"), ("r", "p"), ("into-loop", "p"), ("x", "y"), ("y", "x"), ("self", "self")]
@@ -77,6 +77,7 @@ def tables(seed):
         "sku_mapping": sheet_rows(["channel_sku", "sku_backup"], [*entries, *chain, *loops, (SKUS[-2], "ME")]),
         "landed_costs": _cost_sheet(random),
         "fallback_costs": _cost_sheet(random),
+        "bank_statement": _bank_statement(random),
     }
 
 
@@ -96,6 +97,19 @@ def _cost_sheet(random):
     return sheet_rows(["sku", "unit_cost"], [*known, *((f"unsold-{n}", cost) for n, cost in enumerate(COSTS))])
 
 
+def _bank_statement(random):
+    entries = []
+    for entry_id in range(400):
+        entry = {
+            "store_code": random.choice(["north", "North", "", "south"]),
+            "booked_on": date.fromisoformat(random.choice(DAYS[-4:])) + timedelta(random.choice([-1, 0, 7, 8, 30, 31])),
+            "amount": Decimal(random.choice([*AMOUNTS, "100", "100", "40"])),
+            "counterparty": _padded(random, ["Market Payments", "MARKET PAYMENTS", "Market Payments Ltd", ""]),
+        }
+        entries.append({"entry_id": entry_id, **{name: v for name, v in entry.items() if random.random() > 0.05}})
+    return entries + random.sample(entries, 40)
+
+
 def _date_text(random, country):
     if random.random() < 0.1:
         return random.choice(BAD_DATES)

@@ -38,6 +38,13 @@ SCHEMAS = {
     "sku_mapping": {"row_seq": _WHOLE, "channel_sku": _TEXT, "sku_backup": _TEXT, "note": _TEXT},
     "landed_costs": _COST_SHEET,
     "fallback_costs": _COST_SHEET,
+    "bank_statement": {
+        "entry_id": _WHOLE,
+        "store_code": _TEXT,
+        "booked_on": pa.date32(),
+        "amount": _MONEY,
+        "counterparty": _TEXT,
+    },
 }
 
 SETTLEMENT_HEADER = "\t".join(name.replace("_", "-") for name in REPORT_COLUMNS)

@@ -6,7 +6,8 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TABLES = (
     "settlement_ledger",
@@ -16,6 +17,7 @@ TABLES = (
     "sku_mapping",
     "landed_costs",
     "fallback_costs",
+    "bank_statement",
 )
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
@@ -46,12 +48,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty:
     assert are_equal, f"{len(missing)} rows missing: {missing[:3]}; {len(surplus)} too many: {surplus[:3]}"
 
 
-def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(table: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows of a small table as tuples, in a repeatable order with nulls first."""
     selected = table.select(*columns) if columns else table
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def file_name() -> Column:
+    """The name of the file that a row was read from."""
+    return F.substring_index("source_file", "/", -1)
+
+
 def _plain(value: object) -> object:
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

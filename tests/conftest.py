@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from settlebook.session import build_session, session_settings
+from settlebook.storage.store import Store
 from tests import awkward
 
 
@@ -18,22 +19,32 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.ui.retainedExecutions": "10",
+            # The tests run thousands of tiny jobs, whose generated code is not worth the optimising compiler's time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+def _samples(scale):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not Path(root, scale).is_dir():
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}", pytrace=False)
+    return str(Path(root, scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at the scale that most tests use."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The sample tables at a scale large enough to judge estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +71,16 @@ def many_tasks(spark):
     """Keep all shuffle partitions, which Spark would otherwise merge into one for so few rows."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The set of all folders of any store that are read from now on."""
+    scan, folders = Store._scan, set()
+
+    def record(store, table, schema, scanned):
+        folders.update(scanned)
+        return scan(store, table, schema, scanned)
+
+    monkeypatch.setattr(Store, "_scan", record)
+    return folders

@@ -14,6 +14,7 @@ from tests.builders import declared, ledger, posting, settlement_file, simple_lo
 pytestmark = pytest.mark.usefixtures("spark")
 
 COST_HEADER = ",".join(f"column {number}" for number in range(1, 12))
+TAX_LINES = ["Order ID,Jurisdiction Level,Jurisdiction Name,Line No,v1.2", 'O1,State,Ontario,007," a,b"']
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def settlements(tmp_path):
 
 
 def test_close_raw_files_and_export_the_import_by_month(tmp_path, sheets, settlements, capsys):
-    tax = write_file(tmp_path / "tax.csv", ["Order ID,Jurisdiction Level,Jurisdiction Name", "O1,State,Ontario"])
+    tax = write_file(tmp_path / "tax.csv", TAX_LINES)
     books = str(tmp_path / "books")
 
     assert main(["close", "--profile", "CA", *settlements, "--tax-files", tax, *sheets, "--output", books]) == 0
@@ -45,6 +46,39 @@ def test_close_raw_files_and_export_the_import_by_month(tmp_path, sheets, settle
         "Shipping,HST ON,true,1,5.00,5.00,0.000000,0.000000",
     ]
 
+    assert main(["show", books, "tax_report_filter", "--export", str(tmp_path / "filtered")]) == 0
+    assert main(["tax", "--tax-files", tax, "--output", str(tmp_path / "direct")]) == 0
+    for folder in ("filtered", "direct"):
+        (exported,) = tmp_path.glob(f"{folder}/*.csv")
+        assert [line.split(",", 1)[1] for line in exported.read_text().splitlines()] == [
+            "line_no,order_id,jurisdiction_level,jurisdiction_name,line_no_,v1.2",
+            '2,O1,State,Ontario,007," a,b"',
+        ]
+
+
+def test_closed_books_are_updated_from_a_late_file_and_a_sheet_of_corrections(tmp_path, sheets, settlements, capsys):
+    books = ["--profile", "CA", *sheets, "--output", str(tmp_path / "books")]
+    tax = ["--tax-report", write_file(tmp_path / "tax.csv", TAX_LINES)]
+    late = ["--settlements", write_file(tmp_path / "late.txt", settlement_file(posting(country="CA")))]
+    corrections = write_file(tmp_path / "corrections.csv", ["channel_sku,sku_backup", "A,NEW"])
+    assert main(["close", *books, *tax, *settlements]) == 0
+
+    assert main(["update", *books, *late]) == 2
+    assert "closed with a tax report" in capsys.readouterr().err
+    assert main(["update", *books, *tax, *late, "--corrections", corrections]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|MA|HSTON|false|removed|-2|-10.00|" in printed
+    assert "|NEW|HSTON|false|added|3|20.00|" in printed
+
+
+def test_an_unbalanced_file_fails_the_check_and_stops_a_close_that_is_told_to(tmp_path, sheets, settlements, capsys):
+    unbalanced = settlement_file(declared("1"), posting(country="CA"))
+    write_file(tmp_path / "settlements" / "country=CA" / "18.txt", unbalanced)
+    assert main(["check", *settlements]) == 1
+    assert "18.txt (unbalanced)" in capsys.readouterr().err
+    assert main(["import", *settlements, *sheets, "--policy", "stop", "--output", str(tmp_path / "books")]) == 1
+    assert "18.txt (unbalanced)" in capsys.readouterr().err
+
 
 def test_close_a_loaded_ledger_for_a_range_although_the_tax_report_is_missing(spark, tmp_path, sheets, caplog):
     rows = ledger(spark, posting(day="2025-01-31", country="CA"), posting(day="2025-02-01", country="CA"))
@@ -68,7 +102,7 @@ def test_import_with_a_profile_from_a_settings_file(tmp_path, sheets, settlement
 def test_check_prints_the_status_of_each_file(settlements, capsys):
     assert main(["check", *settlements]) == 0
     printed = capsys.readouterr().out.replace(" ", "")
-    assert "|17|ok|" in printed
+    assert "|ok|" in printed
     assert "payout-17.txt" in printed
 
 

@@ -21,6 +21,10 @@ UNHELPFUL_SESSION = {
 SENSITIVE_TO_EMPTY_INPUT = [
     "monthly_close_ca",
     "close_from_files",
+    "guarded_close",
+    "closed_books_update",
+    "tax_report_export",
+    "payout_journal",
     "resumable_close",
     "incremental_close",
     "mapping_correction_merge",

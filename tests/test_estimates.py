@@ -129,21 +129,26 @@ class TestAccuracy:
         assert (distances.argmin(axis=1) == listings.segment).mean() >= 0.95
         assert distances[np.arange(len(points)), listings.segment].sum() <= 0.5 * (points.to_numpy() ** 2).sum()
 
-    @pytest.mark.parametrize("history_length", [4, 26])
-    def test_a_wave_of_refunds_ranks_first_only_where_it_is_unusual_for_the_store(self, spark, history_length):
+    def test_a_wave_of_refunds_ranks_first_only_where_it_is_unusual_for_the_store(self, spark):
         def settlement(store, number, refunded):
             keys = {"store_code": store, "settlement_id": number, "day": f"2024-{number}-15"}
             return [posting(amount="1000", **keys), posting(amount=str(-refunded), transaction_type="Refund", **keys)]
 
         calm = [row for n in range(1, 11) for row in settlement("calm", n, 600 if n == 8 else 50 + n)]
         used_to_refunds = [row for n in range(1, 11) for row in settlement("used to refunds", n, 700 + n)]
-        postings = classify(ledger(spark, *calm, *used_to_refunds))
-        ranked = anomalies.unusual_settlements(postings, history_length).orderBy("review_rank").collect()
+        postings = classify(ledger(spark, *calm, *used_to_refunds, *settlement("new", 1, 900)))
+        ranked = anomalies.unusual_settlements(postings).orderBy("review_rank").collect()
 
-        assert [row.review_rank for row in ranked] == list(range(1, 21))
+        assert [row.review_rank for row in ranked] == list(range(1, 22))
         assert (ranked[0].store_code, ranked[0].settlement_id) == ("calm", 8)
         assert ranked[0].score > 10 * ranked[1].score
-        assert [row.score for row in ranked[-8:]] == [None] * 8
+        assert [row.store_code for row in ranked if row.score is None] == [ranked[-1].store_code] == ["new"]
+
+    def test_a_settlement_is_compared_with_the_whole_history_of_its_store(self, spark):
+        refunds = [posting(amount="-600", transaction_type="Refund", settlement_id=n) for n in range(60, 100)]
+        postings = classify(ledger(spark, *(posting(amount="1000", settlement_id=n) for n in range(100)), *refunds))
+        unusual = anomalies.unusual_settlements(postings).where("score > 1")
+        assert rows_of(unusual, "settlement_id") == [(number,) for number in range(60, 100)]
 
 
 class TestNoLeaks:

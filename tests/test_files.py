@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from settlebook import CA, InputError
+from settlebook import CA, US, InputError
 from settlebook.controls.settlements import file_preflight
-from settlebook.operators.lookups import clean_sku_mapping
-from settlebook.plans import file_close, ingest
+from settlebook.operators.lookups import clean_sku_mapping, order_locations
+from settlebook.plans import file_close, guard, ingest, ledger_merge
 from settlebook.queries import sql
 from settlebook.queries.inputs import Inputs
 from settlebook.schemas import REPORT_COLUMNS
@@ -30,7 +30,7 @@ from tests.builders import (
     settlement_line,
     write_file,
 )
-from tests.comparison import assert_matches_sql, connect, rows_of
+from tests.comparison import assert_matches_sql, connect, file_name, rows_of
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
@@ -38,17 +38,38 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     write_file(tmp_path / "report-7.txt", lines)
     write_file(tmp_path / "deeper" / "report 12.txt", ["carriage\rreturn"])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
-        found = rows_of(tax_files.read_lines(spark, str(tmp_path)), "file_id", "line_no", "raw_line")
-    assert found == [*((7, number, line) for number, line in enumerate(lines, start=1)), (12, 1, "carriage\rreturn")]
+        found = rows_of(tax_files.read_lines(spark, str(tmp_path)), file_name(), "line_no", "raw_line")
+    numbered = [("report-7.txt", number, line) for number, line in enumerate(lines, start=1)]
+    assert found == [("report%2012.txt", 1, "carriage\rreturn"), *numbered]
 
 
-def test_files_without_a_number_of_their_own_are_still_told_apart(spark, tmp_path):
-    for name in ("a/5.txt", "b/5.txt", "final copy.txt", "tax-2025-01-31.csv"):
+def test_a_file_has_an_id_of_its_own_whatever_is_read_with_it(spark, tmp_path):
+    for name in ("a/5.txt", "b/5.txt", "b/copy of 5.txt", "final.txt"):
         write_file(tmp_path / name, [name])
     ids = dict(rows_of(tax_files.read_lines(spark, str(tmp_path)), "raw_line", "file_id"))
-    assert ids.pop("tax-2025-01-31.csv") == 20250131
-    assert len(set(ids.values())) == 3
-    assert max(ids.values()) < 0
+    assert len(set(ids.values())) == 4
+    assert rows_of(tax_files.read_lines(spark, str(tmp_path / "a")), "file_id") == [(ids["a/5.txt"],)]
+
+
+def test_tax_files_follow_the_numbers_in_their_names_however_long(spark, tmp_path):
+    dated = [f"tax_20250{month}01_20250{month}28_120000" for month in range(1, 5)]
+    names = ["without number", "z 9", "report 010", "2025-9-30", "2025-10-1", *dated]
+    for name in names:
+        lines = ["order_id,jurisdiction_level,jurisdiction_name", f"O1,State,{name}"]
+        write_file(tmp_path / "in" / f"{name}.csv", lines)
+    store = ingest.load_tax_files(tax_files.read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    states = ingest.stored_state_rows(store)
+    assert [row.jurisdiction_name for row in states.orderBy("row_seq").collect()] == names
+    assert rows_of(order_locations(states)) == [("O1", names[-1])]
+
+
+def test_the_latest_delivery_in_a_folder_is_the_one_with_the_highest_number(spark, tmp_path):
+    for number in range(5, 13):
+        write_file(tmp_path / "in" / f"{number}.txt", settlement_file(posting(amount=str(number))))
+    lines = settlement_files.read_lines(spark, str(tmp_path / "in"), [US])
+    loaded = settlement_files.ledger_rows(settlement_files.parse_lines(lines))
+    assert rows_of(ledger_merge.store_ledger(loaded, str(tmp_path / "out")).read("ledger"), "amount") == [(12,)]
+    assert rows_of(ledger_merge.merge_files(lines, str(tmp_path / "out")).read("ledger"), "amount") == [(12,)]
 
 
 def test_an_empty_download_is_pointed_out(spark, tmp_path, caplog):
@@ -75,8 +96,8 @@ def test_a_load_finds_columns_by_name_and_stores_rows_summaries_and_rejects_apar
         (4, "maple leaf", '24" "x', 1, None),
     ]
     assert rows_of(ingest.stored_summary_rows(store), "line_no", "total_amount") == [(3, 20)]
-    ((file_id, path, *reject),) = rows_of(ingest.stored_rejects(store))
-    assert (file_id, *reject) == (9, 6, "field_count", None, "cut\tshort\r")
+    ((_, path, *reject),) = rows_of(ingest.stored_rejects(store))
+    assert reject == [6, "field_count", None, "cut\tshort\r"]
     assert path.endswith("/9.txt")
     assert list(tmp_path.glob("out/*/*/record_type=posting/country=CA/month_key=202504/*.parquet"))
 
@@ -121,14 +142,14 @@ def test_a_tax_load_keeps_unknown_columns_and_reports_what_it_set_aside(spark, t
 
     store = ingest.load_tax_files(tax_files.read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
 
-    kept = store.read(ingest.TAX_STATE_ROWS)
-    assert rows_of(kept, "order_id", "jurisdiction_name", "sku", "other_columns") == [
-        ("O1", "Ontario", None, {"export_flag": "Y"})
+    kept = ingest.stored_state_rows(store).drop("file_id", "line_no", "row_seq")
+    assert [row.asDict() for row in kept.collect()] == [
+        {"order_id": "O1", "jurisdiction_level": "State", "jurisdiction_name": "Ontario", "export_flag": "Y"}
     ]
-    assert rows_of(store.read(ingest.TAX_REJECTS), "file_id", "line_no", "reason", "detail") == [
-        (1, 4, "bad_quotes", None),
-        (1, 5, "field_count", None),
-        (2, 1, "missing_columns", "jurisdiction_name,order_id"),
+    assert rows_of(ingest.stored_tax_rejects(store), file_name(), "line_no", "reason", "detail") == [
+        ("1.csv", 4, "bad_quotes", None),
+        ("1.csv", 5, "field_count", None),
+        ("2.csv", 1, "missing_columns", "jurisdiction_name,order_id"),
     ]
     assert store.notes["tax_rows"] == {"read": 5, "kept": 1, "rejected": 4}
     assert "set aside" in caplog.text
@@ -157,10 +178,11 @@ def test_folders_of_files_close_like_the_tables_of_their_lines(spark, sample_dir
     store = file_close.close_folders(spark, *folders, Inputs(spark, sample_dir).lookups(), str(tmp_path / "out"))
 
     assert_matches_sql(store.read("order_import"), sql.definition("close_from_files"), sample_dir)
-    checks = store.read(file_close.FILE_CHECKS).drop("source_file")
+    number = F.substring_index(file_name(), ".", 1).cast("bigint")
+    checks = store.read(guard.FILE_CHECKS).withColumn("file_id", number).drop("source_file")
     assert_matches_sql(checks, sql.definition("settlement_file_preflight"), sample_dir)
     assert_matches_sql(
-        ingest.stored_rejects(store).drop("raw_line", "source_file"),
+        ingest.stored_rejects(store).withColumn("file_id", number).drop("raw_line", "source_file"),
         f"SELECT * EXCLUDE (raw_line) FROM ({sql.definition('settlement_file_rejects')})",
         sample_dir,
     )

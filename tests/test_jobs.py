@@ -1,12 +1,15 @@
 """What the batch jobs store, what they leave untouched, and how they behave when they fail."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from settlebook import CA, US, InputError, Period
+from settlebook.distributed import joins
 from settlebook.operators import details, layout
 from settlebook.plans import exports, file_close, incremental, ledger_merge, monthly_close, resumable
 from settlebook.queries.inputs import Inputs
@@ -107,6 +110,23 @@ class TestMonthlyClose:
         assert "without a tax report" in caplog.text
         assert rows_of(store.read("order_details"), "tax_location", "tax_code") == [("", "")]
 
+    def test_thousands_of_transaction_types_do_not_stop_a_close(self, spark, lookups, output):
+        stray = [posting(amount=str(number), transaction_type=f"type {number}") for number in range(2_500)]
+        store = monthly_close.close(ledger(spark, posting(), *stray), lookups, US, output)
+        totals = store.read("summary").where("is_total")
+        assert rows_of(totals, "Order", "type 2499", "grand_total") == [(10, 2_499, 10 + sum(range(2_500)))]
+        assert rows_of(store.read("order_import"), "total_amount") == [(10,)]
+
+    @pytest.mark.usefixtures("no_broadcast")
+    def test_common_keys_are_sought_once_and_only_among_the_rows_of_the_close(self, spark, output, monkeypatch):
+        sampled = []
+        monkeypatch.setattr(joins, "_sampled", lambda rows: sampled.append(rows) or rows)
+        outside = [posting(order_id="US"), posting(order_id="later", day=MARCH, country="CA")]
+        taxed = replace(simple_lookups(spark, tax_report(spark, ("O1", "State", "Ontario"))), sheets=())
+        rows = ledger(spark, posting(country="CA"), *outside)
+        monthly_close.close(rows, taxed, CA, output, Period(end=date(2025, 2, 1)))
+        assert [rows_of(rows) for rows in sampled] == [[("A", "O1")]]
+
     def test_two_marketplaces_cannot_share_a_folder(self, spark, lookups, output):
         monthly_close.close_import(ledger(spark), lookups, US, output)
         with pytest.raises(InputError, match="holds the reports of Market-US"):
@@ -136,6 +156,14 @@ def test_closing_one_file_again_replaces_its_lines_and_no_others(spark, lookups,
     ]
 
 
+def test_closing_one_file_again_reads_only_its_own_bucket(spark, lookups, output, folders_read):
+    before = file_close.close_each_file(ledger(spark, *(posting(file_id=n) for n in range(60))), lookups, output)
+    store = file_close.close_each_file(ledger(spark, posting(file_id=1)), lookups, output)
+    assert len(before.folders("file_imports")) == 8
+    assert len(folders_read & set(before.folders("file_imports"))) == 1
+    assert set(before.folders("file_imports")) < set(store.folders("file_imports"))
+
+
 def test_a_merge_replaces_settlements_whole_and_can_be_run_again_after_failing(spark, output, monkeypatch):
     stored = [posting(day=day, file_id=90) for day in (JANUARY, FEBRUARY, None)] + [posting(day=MARCH, settlement_id=2)]
     before = ledger_merge.store_ledger(ledger(spark, *stored), output)
@@ -166,24 +194,29 @@ def test_a_merge_replaces_settlements_whole_and_can_be_run_again_after_failing(s
     assert rows_of(ledger_merge.QUARANTINE.read(again), "file_id", "line_no", "reason") == [(8, 4, "field_count")]
 
 
-def test_a_merge_into_a_bucketed_ledger_rewrites_one_bucket_of_the_month(spark, output):
-    rows = ledger(spark, *(posting(settlement_id=number) for number in range(20)))
-    before = ledger_merge.store_ledger(rows, output, buckets=4)
+def test_a_ledger_that_began_empty_has_one_bucket_read_and_rewritten_by_a_merge(spark, output, folders_read):
+    ledger_merge.store_ledger(ledger(spark), output)
+    files = {number: settlement_file(posting(settlement_id=number)) for number in range(60)}
+    before = ledger_merge.merge_files(file_lines(spark, files), output)
+    folders_read.clear()
 
-    store = ledger_merge.merge_files(file_lines(spark, {7: settlement_file(posting(amount="1"))}), output)
+    store = ledger_merge.merge_files(file_lines(spark, {70: settlement_file(posting(amount="1"))}), output)
 
-    assert len(set(before.folders("ledger")) & set(store.folders("ledger"))) == 3
-    assert rows_of(store.read("ledger"), "settlement_id", "amount") == [(n, 1 if n == 1 else 10) for n in range(20)]
+    assert sorted(folder.split("/")[0] for folder in folders_read) == ["ledger", "settlement_places"]
+    assert len(set(before.folders("ledger")) & set(store.folders("ledger"))) == 7
+    assert rows_of(store.read("ledger"), "settlement_id", "amount") == [(n, 1 if n == 1 else 10) for n in range(60)]
 
 
-def test_a_load_is_added_once_and_rewrites_only_the_months_it_can_affect(spark, lookups, output):
+def test_a_load_is_added_once_and_rewrites_only_the_months_it_can_affect(spark, lookups, output, folders_read):
     first = ledger(spark, posting("Shipping:ItemPrice", day=JANUARY), posting(day=FEBRUARY), posting(day=MARCH))
     before = incremental.add_load(first, "first", lookups.sku_map, output)
     late = ledger(spark, posting(WITHHELD, day=None, units=4), posting(day=MARCH))
+    folders_read.clear()
 
     for _ in range(2):
         store = incremental.add_load(late, "late", lookups.sku_map, output)
 
+    assert not folders_read & set(before.folders(incremental.LOADED_ROWS))
     assert rows_of(store.read("order_details"), "month_key", "qty") == [("202501", 4), ("202502", 1), ("202503", 2)]
     assert month_folders(store, "order_details")["202502"] == month_folders(before, "order_details")["202502"]
     assert store.read(incremental.LOADED_ROWS).count() == 5
@@ -233,16 +266,19 @@ class TestResumableImport:
         ]
         assert resumable.publish_import(rows, lookups, output).version == finished.version
 
-    def test_a_failure_while_computing_costs_only_the_current_pass(self, spark, rows, lookups, output, monkeypatch):
-        def break_later_passes(_published, _written):
-            fail_when_staging(patch, "order_import")
-            return False
-
+    @pytest.mark.parametrize("failing_step", ["pending_lines", "order_import"])
+    def test_a_restart_does_not_sum_the_ledger_again(self, rows, lookups, output, monkeypatch, failing_step):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="disk is full"):
-            resumable.publish_import(rows, lookups, output, months_per_pass=3, should_stop=break_later_passes)
+            fail_when_staging(patch, failing_step)
+            resumable.publish_import(rows, lookups, output)
 
-        store = resumable.publish_import(rows, lookups, output, months_per_pass=3)
+        store = resumable.publish_import(rows.where(F.raise_error("read again").isNull()), lookups, output)
         assert store.notes["runs"] == ["failed", "complete"]
+        assert rows_of(store.read("order_import"), "run_no", "total_qty") == [(2, 1), (2, 1), (2, 1), (2, 5)]
+
+    def test_a_run_after_a_complete_one_adds_the_new_months(self, rows, lookups, output):
+        resumable.publish_import(rows.where(~F.col("posted_date").contains(".04.")), lookups, output)
+        store = resumable.publish_import(rows, lookups, output)
         assert rows_of(store.read("order_import"), "run_no", "total_qty") == [(1, 1), (1, 1), (1, 1), (2, 5)]
 
     def test_a_run_that_was_killed_is_recorded_as_failed_by_the_next(self, spark, rows, lookups, output):

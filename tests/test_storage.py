@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from settlebook import InputError
 from settlebook.distributed.concurrent import side_by_side
+from settlebook.session import session_settings
 from settlebook.storage import scratch
 from settlebook.storage.exports import export_csv, export_parquet
 from settlebook.storage.keyed import KeyedTable
@@ -76,16 +77,36 @@ def test_the_newest_manifest_is_found_however_many_there_are(store):
         assert reopened(store).version == version
 
 
-def test_a_keyed_table_gives_the_same_rows_before_and_after_it_is_rewritten(spark, store):
-    table = KeyedTable("stock", ("sku",), max_appends=3)
+def test_a_keyed_table_gives_the_same_rows_before_and_after_its_appends_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("settlebook.storage.store.MAX_APPENDS", 2)
+    store.buckets = 1
+    table = KeyedTable("stock", ("sku",), bucket_by="sku")
     expected = {}
-    for change in [{"A": 1, "B": 1}, {"A": 0, "C": 2}, {"B": 5}, {"C": 0, "D": 0}, {"A": 7}]:
+    for change in [{"A": 1, "B": 1}, {"A": 0, "C": 2}, {"B": 5}, {"C": 0, "D": 0}, {"A": 7}, {"B": 0}]:
         store.publish(
             table.stage(store, frame(spark, sku=list(change), units=list(change.values())), F.col("units") == 0)
         )
         expected = {sku: units for sku, units in (expected | change).items() if units}
         assert rows_of(table.read(store)) == sorted(expected.items())
-    assert len(store.folders("stock")) == 2
+    assert sorted(partition["write_id"][0] for partition in store.partitions("stock")) == ["0", "0", "2"]
+
+
+def test_a_change_of_one_key_reads_and_merges_only_its_own_bucket(spark, store, monkeypatch, folders_read):
+    monkeypatch.setattr("settlebook.storage.store.MAX_APPENDS", 2)
+    table = KeyedTable("stock", ("sku",), bucket_by="sku")
+    store.publish(table.stage(store, frame(spark, sku=[f"S{n}" for n in range(100)], units=[1] * 100)))
+    before = set(store.folders("stock"))
+    for units in (2, 3):
+        store.publish(table.stage_replacement(store, frame(spark, sku=["S1"], units=[units]), frame(spark, sku=["S1"])))
+    assert len(before) == 8
+    assert len(before & folders_read) == len(before - set(store.folders("stock"))) == 1
+    assert rows_of(table.read(store).where("units > 1")) == [("S1", 3)]
+
+
+def test_a_store_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path):
+    with session_settings(spark, {"spark.settlebook.buckets": "500"}):
+        Store(spark, str(tmp_path)).publish()
+    assert Store(spark, str(tmp_path)).buckets == 500
 
 
 def test_csv_reads_back_unchanged(spark, tmp_path):

@@ -1,19 +1,20 @@
 """The streaming jobs batch by batch. Each delivery is processed by a new run, so every step is also a restart."""
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from settlebook import US
-from settlebook.plans.ingest import stored_rejects
-from settlebook.storage.store import Store
+from settlebook.plans.ingest import stored_ledger, stored_rejects
+from settlebook.storage.store import MAX_APPENDS, Store
 from settlebook.streaming import ingest, lookups, order_import, settlements, sink, totals
 from settlebook.streaming.replay import replay, table_feed
 from tests import builders
 from tests.builders import declared, ledger_rows, posting, settlement_file, write_file
-from tests.comparison import rows_of
+from tests.comparison import file_name, rows_of
 
 WITHHELD = "MarketplaceFacilitatorTax-Principal:ItemWithheldTax"
 
@@ -59,35 +60,117 @@ def test_files_are_loaded_once_and_bad_ones_do_not_stop_the_stream(spark, tmp_pa
     os.utime(downloaded_long_ago, (1e9, 1e9))
     store = catch_up(ingest.watch_folder, spark, str(landing), profiles=[US])
 
-    assert rows_of(ingest.loaded_totals(store)) == [(1, "", 1, 10, 1), (1, "202501", 1, 10, 1), (3, "202501", 1, 10, 2)]
-    assert rows_of(stored_rejects(store), "file_id", "line_no", "reason") == [
-        (2, 1, "missing_columns"),
-        (3, 2, "bad_number"),
+    loaded = ingest.loaded_totals(store).drop("file_id")
+    assert rows_of(loaded) == [("", 1, 10, 1), ("202501", 1, 10, 1), ("202501", 1, 10, 2)]
+    assert rows_of(stored_rejects(store), file_name(), "line_no", "reason") == [
+        ("2.txt", 1, "missing_columns"),
+        ("3.txt", 2, "bad_number"),
     ]
 
 
-@pytest.mark.parametrize("crash_after_publishing", [False, True])
-def test_a_crash_on_either_side_of_publishing_neither_loses_nor_doubles_rows(
-    ledger, catch_up, monkeypatch, crash_after_publishing
-):
+def test_equally_named_files_load_the_same_one_by_one_and_all_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("settlebook.storage.store.MAX_APPENDS", 2)
+    for store_code in "abc":
+        write_file(tmp_path / "in" / f"store_code={store_code}" / "2025-01-31.txt", settlement_file(posting()))
+
+    def load(output, files_per_batch):
+        options = {"files_per_batch": files_per_batch, "once": True}
+        ingest.watch_folder(spark, str(tmp_path / "in"), str(output), [US], **options).awaitTermination()
+        return Store(spark, str(output))
+
+    one_by_one, all_at_once = load(tmp_path / "one", 1), load(tmp_path / "all", None)
+    assert rows_of(stored_ledger(one_by_one)) == rows_of(stored_ledger(all_at_once))
+    assert ingest.loaded_totals(one_by_one).count() == 3
+    assert len([folder for folder in one_by_one.folders("settlement_lines") if "202501" in folder]) == 2
+
+
+def _sale(number):
+    return posting(amount=str(number), line_no=number)
+
+
+def _over_refund(number):
+    return posting(amount=str(-number), transaction_type="Refund")
+
+
+def _mapping_row(number):
+    return {"row_seq": number, "channel_sku": "A"}
+
+
+# Each job with the row it is fed for the numbers 1, 2 and 4, and where it must then hold which figure.
+STATEFUL_JOBS = {
+    "monthly totals": (totals.track_monthly_totals, _sale, totals.MONTHLY_TOTALS.read, "amount", 7),
+    "rolling sales": (partial(totals.track_rolling_sales, days=1), _sale, totals.ROLLING_SALES.read, "sales", 7),
+    "over-refunds": (totals.track_over_refunds, _over_refund, totals.OVER_REFUNDS.read, "excess", 7),
+    "settlements": (settlements.track_settlements, _sale, settlements.SETTLEMENT_STATUS.read, "computed_total", 7),
+    "import": (order_import.track_order_import, _sale, order_import.IMPORT_LINES.read, "total_amount", 7),
+    "locations": (partial(lookups.track_order_locations, profile=US), _sale, lookups.ORDER_LOCATIONS.read, "sales", 7),
+    "mapping": (lookups.track_mapping, _mapping_row, lookups.CURRENT_MAPPING.read, "entries", 3),
+}
+
+
+@pytest.fixture
+def survive_crashes(catch_up, monkeypatch):
+    """Runs a job over three deliveries. Its second batch crashes just before it is published, and then just after."""
     publish = Store.publish
 
-    def crash(store, *writes, **notes):
-        if crash_after_publishing:
-            publish(store, *writes, **notes)
+    def crash_before(*_arguments, **_notes):
         raise OSError("the power went out")
 
-    ledger.deliver(posting(amount="1"))
-    catch_up(totals.track_monthly_totals, ledger.stream)
-    ledger.deliver(posting(amount="2"))
-    with monkeypatch.context() as patch:
-        patch.setattr(Store, "publish", crash)
-        with pytest.raises(StreamingQueryException, match="power went out"):
-            catch_up(totals.track_monthly_totals, ledger.stream)
+    def crash_after(*arguments, **notes):
+        publish(*arguments, **notes)
+        crash_before()
+
+    def run(deliver, job, *inputs):
+        deliver(1)
+        catch_up(job, *inputs)
+        deliver(2)
+        for crash in (crash_before, crash_after):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power went out"):
+                patch.setattr(Store, "publish", crash)
+                catch_up(job, *inputs)
+        deliver(4)
+        return catch_up(job, *inputs)
+
+    return run
+
+
+@pytest.mark.parametrize("name", STATEFUL_JOBS)
+def test_a_crash_on_either_side_of_publishing_neither_loses_nor_doubles_rows(spark, tmp_path, survive_crashes, name):
+    job, row, read, figure, expected = STATEFUL_JOBS[name]
+    inbox = Inbox(spark, tmp_path, "sku_mapping" if name == "mapping" else "settlement_ledger")
+    inputs = [inbox.stream]
+    if name == "import":
+        inputs.append(builders.simple_lookups(spark))
+    elif name == "locations":
+        inputs.append(Inbox(spark, tmp_path, "tax_report").stream)
+    store = survive_crashes(lambda number: inbox.deliver(row(number)), job, *inputs)
+    assert rows_of(read(store), figure) == [(expected,)]
+
+
+def test_a_crash_on_either_side_of_publishing_loads_each_file_once(spark, tmp_path, survive_crashes):
+    def deliver(number):
+        write_file(tmp_path / "in" / f"{number}.txt", settlement_file(_sale(number)))
+
+    store = survive_crashes(deliver, partial(ingest.watch_folder, profiles=[US]), spark, str(tmp_path / "in"))
+    assert rows_of(stored_ledger(store), "amount") == [(1,), (2,), (4,)]
+
+
+@pytest.mark.parametrize("name", ["import", "settlements"])
+def test_a_small_batch_reads_one_bucket_of_each_table_and_rewrites_nothing(spark, ledger, catch_up, folders_read, name):
+    job = STATEFUL_JOBS[name][0]
+    inputs = [ledger.stream, *([builders.simple_lookups(spark)] if name == "import" else [])]
+    history = ["item_totals"] if name == "import" else ["seen_lines", "delivery_totals"]
+    ledger.deliver(*(posting(order_id=f"O{n}", file_id=n, settlement_id=n) for n in range(60)))
+    before = catch_up(job, *inputs)
+    folders_read.clear()
+
+    ledger.deliver(posting(line_no=100))
+    after = catch_up(job, *inputs)
 
-    ledger.deliver(posting(amount="4"))
-    store = catch_up(totals.track_monthly_totals, ledger.stream)
-    assert rows_of(totals.MONTHLY_TOTALS.read(store), "row_count", "amount") == [(3, 7)]
+    for table in history:
+        assert len(before.folders(table)) == 8
+        assert len(folders_read & set(before.folders(table))) == 1
+        assert set(before.folders(table)) < set(after.folders(table))
 
 
 def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path, ledger, catch_up):
@@ -97,9 +180,9 @@ def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path, led
         catch_up(totals.track_monthly_totals, ledger.stream)
 
 
-@pytest.mark.parametrize("max_appends", [1, sink.MAX_APPENDS])
+@pytest.mark.parametrize("max_appends", [2, MAX_APPENDS])
 def test_import_lines_are_inserted_revised_and_deleted(spark, ledger, catch_up, monkeypatch, max_appends):
-    monkeypatch.setattr(sink, "MAX_APPENDS", max_appends)
+    monkeypatch.setattr("settlebook.storage.store.MAX_APPENDS", max_appends)
     sheets = builders.simple_lookups(spark)
 
     def lines_after(*rows):
