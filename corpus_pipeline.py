@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from settlebook.llm import decontamination, language, line_dedup, mixing, simhash, topics
 from settlebook.llm.batches import ROW, pack, unpack
 from settlebook.llm.queries import MIX_FRACTION, MIX_TARGETS, read_table
-from settlebook.storage.scratch import materialize
+from settlebook.storage.scratch import materialize, scratch_path, scratch_scope
 
 # Low enough for a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.3
@@ -61,8 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to shared scratch space and read back."""
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to shared scratch space and read back, and the stage's working tables are then removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
