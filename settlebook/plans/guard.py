@@ -55,26 +55,26 @@ def publish_checked(
     if policy not in POLICIES:
         raise InputError(f"the policy must be one of {', '.join(POLICIES)}, not {policy!r}")
 
-    stage_issues = partial(_stage_sheet_issues, store, lookups)
-    if checks is None:
-        reports, issues = side_by_side(store.spark, partial(stage_reports, ledger), stage_issues)
-        store.publish(*reports, *issues, *store.emptied(FILE_CHECKS), outcome=PUBLISHED, **notes)
-        return
-
-    def check_and_report() -> tuple[list[StagedWrite], str | None]:
+    def check() -> tuple[list[StagedWrite], str | None]:
+        if checks is None:
+            return store.emptied(FILE_CHECKS), None
         staged = store.stage(FILE_CHECKS, checks)
-        files = store.read_staged(staged)
-        if failure := objection(files, policy):
-            return [staged], failure
-        passing = files.where(F.col("status") == OK).select("file_id")
-        admitted = lookup_join(ledger, passing, ["file_id"], "inner", is_measured=True) if policy == HOLD else ledger
-        return [staged, *stage_reports(admitted)], None
-
-    (writes, failure), issues = side_by_side(store.spark, check_and_report, stage_issues)
+        return [staged], objection(store.read_staged(staged), policy)
+
+    # Where all rows are booked, the reports need not wait for the checks.
+    (checked, failure), issues, reports = side_by_side(
+        store.spark,
+        check,
+        partial(_stage_sheet_issues, store, lookups),
+        lambda: stage_reports(ledger) if policy == BOOK or checks is None else None,
+    )
     if failure:
-        store.publish(*writes, *issues, outcome=STOPPED)
+        store.publish(*checked, *issues, outcome=STOPPED)
         raise FilesFailed(failure)
-    store.publish(*writes, *issues, outcome=PUBLISHED, **notes)
+    if reports is None:
+        passing = store.read_staged(*checked).where(F.col("status") == OK).select("file_id")
+        reports = stage_reports(lookup_join(ledger, passing, ["file_id"], "inner") if policy == HOLD else ledger)
+    store.publish(*checked, *issues, *reports, outcome=PUBLISHED, **notes)
 
 
 def objection(checks: DataFrame, policy: str) -> str | None:

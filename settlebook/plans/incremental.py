@@ -6,7 +6,6 @@ that the books keep each item's withheld units, and a list of the items whose un
 """
 
 import logging
-from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from settlebook.distributed.concurrent import side_by_side
 from settlebook.distributed.joins import lookup_join
 from settlebook.functions.money import sums_of_other_columns, total, total_units
-from settlebook.operators import details, imports, layout, summary
+from settlebook.operators import details, imports, summary
 from settlebook.operators.items import MONTH_ITEM_KEY, with_amount_columns
 from settlebook.operators.lookups import Lookups, keyed_mapping_entries
 from settlebook.operators.postings import REQUIRED_COLUMNS, postings_of
