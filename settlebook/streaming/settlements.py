@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.controls.settlements import control_totals
 from settlebook.distributed.joins import lookup_join
+from settlebook.functions.files import delivery_order, path_column
 from settlebook.functions.money import total
 from settlebook.operators.deliveries import DELIVERY_KEY, each_line_once, line_bit, line_word
 from settlebook.storage.keyed import BucketedTable, KeyedTable
@@ -27,14 +28,15 @@ _DELIVERY_TOTALS = BucketedTable("delivery_totals", DELIVERY_KEY, bucket_by="set
 
 def track_settlements(ledger: DataFrame, output: str, *, once: bool = False) -> StreamingQuery:
     """Keep one row per settlement in `SETTLEMENT_STATUS`: `balanced`, `unbalanced` or `no_total`."""
-    lines = ledger.select(*TRACKED_COLUMNS).where(F.col("settlement_id").isNotNull())
+    lines = ledger.select(*TRACKED_COLUMNS, *path_column(ledger)).where(F.col("settlement_id").isNotNull())
     return sink.start(lines, output, _update_status, once=once)
 
 
 def _update_status(store: Store, batch: DataFrame) -> list[StagedWrite]:
-    words = _unseen_lines(store, batch).groupBy(*DELIVERY_KEY, "word")
+    delivery = [*DELIVERY_KEY, *path_column(batch)]
+    words = _unseen_lines(store, batch).groupBy(*delivery, "word")
     words = materialize(words.agg(F.bit_or(line_bit()).alias("seen"), *control_totals()), "words")
-    added = words.groupBy(*DELIVERY_KEY).agg(
+    added = words.groupBy(delivery).agg(
         F.sum(F.bit_count("seen")).alias("row_count"),
         F.max("declared_total").alias("declared_total"),
         total("computed_total").alias("computed_total"),
@@ -63,13 +65,13 @@ def _latest_status(totals: DataFrame) -> DataFrame:
     declared = F.col("declared_total")
     status = F.when(declared.isNull(), "no_total").when(declared == F.col("computed_total"), "balanced")
     return (
-        totals.groupBy(*DELIVERY_KEY)
+        totals.groupBy(*DELIVERY_KEY, *path_column(totals))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy("settlement_id")
         .agg(
-            F.max("file_id").alias("file_id"),
+            F.max_by("file_id", delivery_order(totals)).alias("file_id"),
             F.count("*").alias("deliveries"),
-            *(F.max_by(name, "file_id").alias(name) for name in figures),
+            *(F.max_by(name, delivery_order(totals)).alias(name) for name in figures),
         )
         .withColumn("status", status.otherwise("unbalanced"))
     )
