@@ -10,33 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Columns = Mapping[str, Any]
+from settlebook.llm.columns import pack, readable, unpack
 
-# The input row as one struct. Working columns beside it cannot clash with the caller's, whatever those are called.
-ROW = "row"
+Columns = Mapping[str, Any]
 
 # Arrays with one entry per character of such a chunk stay in the processor's cache.
 _CHARACTERS_PER_CHUNK = 1 << 19
 _BYTES_PER_CALL = 16 << 20
 
 
-def readable(text: str) -> Column:
-    """The column `text` with null as the empty text and U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col(text).cast("string")), F.lit(""))
-
-
-def pack(rows: DataFrame, **working: Column) -> DataFrame:
-    """Each row as the struct `ROW`, beside the `working` columns."""
-    return rows.select(F.struct("*").alias(ROW), *(value.alias(name) for name, value in working.items()))
-
-
-def unpack(packed: DataFrame, **results: Column) -> DataFrame:
-    """The columns of `ROW`, then `results`. A result takes the place of a column of the same name."""
-    columns = {name.lower(): F.col(ROW)[name].alias(name) for name in packed.schema[ROW].dataType.names}
-    columns.update({name.lower(): value.alias(name) for name, value in results.items()})
-    return packed.select(*columns.values())
-
-
 def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
     """`texts` in order, in lists of about half a million characters. A text is never cut."""
     chunk, size = [], 0

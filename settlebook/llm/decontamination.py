@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from settlebook.llm.batches import Columns, from_texts, pack, readable, unpack
+from settlebook.llm.batches import Columns, from_texts
+from settlebook.llm.columns import pack, readable, unpack
 from settlebook.llm.words import code_points, lower_alphanumeric, places, respell, single_spaced
 from settlebook.storage.scratch import materialize
 from settlebook.validation import InputError

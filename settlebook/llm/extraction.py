@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm import decision_tree
-from settlebook.llm.batches import ROW, Columns, from_texts, pack, readable, unpack
+from settlebook.llm.batches import Columns, from_texts
+from settlebook.llm.columns import ROW, pack, readable, unpack
 from settlebook.llm.html_blocks import BLOCK_TYPE, text_blocks
 
 FEATURES = (

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.batches import Columns, chunks, readable, with_text_columns
+from settlebook.llm.batches import Columns, chunks, with_text_columns
+from settlebook.llm.columns import readable
 from settlebook.llm.words import GOLDEN, Words, single_spaced, split_words
 from settlebook.validation import InputError
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
-from settlebook.llm.batches import ROW, pack, unpack
+from settlebook.llm.columns import ROW, pack, unpack
 from settlebook.storage.scratch import materialize
 from settlebook.validation import InputError
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.joins import lookup_join
-from settlebook.llm.batches import ROW, Columns, from_texts, map_groups, pack, readable, unpack
+from settlebook.llm.batches import Columns, from_texts, map_groups
+from settlebook.llm.columns import ROW, pack, readable, unpack
 from settlebook.llm.components import LINKS, smallest_reachable, stars
 from settlebook.storage.scratch import materialize
 from settlebook.validation import InputError

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.batches import ROW, pack, readable, unpack
+from settlebook.llm.columns import ROW, pack, readable, unpack
 
 GENERAL = "general"
 

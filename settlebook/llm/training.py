@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.batches import readable
+from settlebook.llm.columns import readable
 from settlebook.storage.scratch import materialize
 
 _NEWTON_STEPS = 100

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from settlebook.llm import batches
+from settlebook.llm.columns import readable
 from settlebook.llm.components import smallest_reachable, stars
 from settlebook.llm.training import SampleBounds, fit_logistic, labelled_sample
 from settlebook.llm.words import split_words
@@ -43,7 +44,7 @@ def test_groups_are_never_cut_between_calls(monkeypatch):
 
 def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark):
     damaged = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert damaged.select(batches.readable("text")).first()[0] == "a\N{REPLACEMENT CHARACTER}b"
+    assert damaged.select(readable("text")).first()[0] == "a\N{REPLACEMENT CHARACTER}b"
 
 
 @examples
