@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 _ORDERS = 4
 _BUCKET_BITS = 16
 _BUCKETS = _ORDERS << _BUCKET_BITS
+_LANGUAGES_HELD = 32
 # Every language borrows this share of its n-grams from the average language, so that none is impossible.
 _BORROWED = 0.01
 _UNSEEN_PROBABILITY = 1e-9
@@ -166,15 +167,21 @@ def _ngram_buckets(words: Words) -> Iterator[np.ndarray]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
+
+    def hand_over(name: str) -> pa.RecordBatch:
+        row = counts.pop(name)
+        seen = np.flatnonzero(row)
+        return pa.record_batch({"cell": names.index(name) * _BUCKETS + seen, "count": row[seen]})
+
     for batch in batches:
         for name in batch["language"].unique().to_pylist():
             for texts in chunks(batch["text"].filter(pc.equal(batch["language"], name)).to_pylist()):
                 for part in split_words(texts, _lower_letter)[0].parts():
                     for buckets in _ngram_buckets(part):
                         np.add.at(counts[name], buckets, 1)
-    for name, row in counts.items():
-        seen = np.flatnonzero(row)
-        yield pa.record_batch({"cell": names.index(name) * _BUCKETS + seen, "count": row[seen]})
+            if len(counts) > _LANGUAGES_HELD:
+                yield hand_over(name)
+    yield from map(hand_over, list(counts))
 
 
 def _weigh_words(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
