@@ -15,6 +15,8 @@ from settlebook.storage.scratch import materialize
 
 DELIVERY_KEY = ("settlement_id", "file_id")
 
+_MAX_LISTED_FILES = 1_000
+
 
 def line_word() -> Column:
     """In a bitmap of a file's line numbers, the index of the 64-bit word that holds `line_no`."""
@@ -59,10 +61,14 @@ def _files(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _without_repeats(rows: DataFrame, flagged_files: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of unflagged files as they are, and the distinct rows of flagged ones that are not superseded."""
-    if flagged_files.isEmpty():
+    file_ids = [row.file_id for row in flagged_files.take(_MAX_LISTED_FILES + 1)]
+    if not file_ids:
         return rows
     marked = lookup_join(rows, flagged_files, key, is_measured=True)
     repeating = marked.where(~F.col("is_superseded") if "is_superseded" in marked.columns else F.col("has_repeats"))
+    if len(file_ids) <= _MAX_LISTED_FILES:
+        # Naming the files lets the second scan skip the row groups of all others.
+        repeating = repeating.where(F.col("file_id").isin(file_ids))
     return marked.where(F.col("has_repeats").isNull()).union(repeating.distinct()).select(rows.columns)
 
 
