@@ -62,7 +62,10 @@ def _item_sums(rows: DataFrame) -> DataFrame:
     def money(where: Column) -> Column:
         return F.coalesce(F.sum(F.when(where, F.col("amount").cast("double"))), F.lit(0.0))
 
-    price = money(is_principal()) + money(of_type(PROMOTION) & (description == "Principal"))
+    # A sale line that was loaded twice is still one sale, and earns its fees once.
+    sale_line = F.when(is_principal(), F.struct("file_id", "line_no"))
+    once = F.coalesce(F.try_divide(F.count_distinct(sale_line), F.count(sale_line)), F.lit(1))
+    price = money(is_principal()) * once + money(of_type(PROMOTION) & (description == "Principal"))
     quantity = F.when(~is_fee & (F.col("quantity_purchased") > 0), F.col("quantity_purchased"))
 
     return rows.groupBy(*COUNTRY_ITEM_KEY, "is_past").agg(
@@ -73,7 +76,7 @@ def _item_sums(rows: DataFrame) -> DataFrame:
         *((-money(kind == name)).alias(f"{name}_fee") for name in _KINDS),
         F.greatest(price, F.lit(0.0)).alias(f"{_COMMISSION}_base"),
         F.greatest(money(F.col("measure") == "shipping"), F.lit(0.0)).alias(f"{_CHARGEBACK}_base"),
-        F.sum(F.when(is_principal(), quantity)).alias("sold_units"),
+        (F.sum(F.when(is_principal(), quantity)) * once).alias("sold_units"),
         F.max(quantity).alias("quantity"),
     )
 

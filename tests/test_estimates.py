@@ -14,7 +14,7 @@ from settlebook.queries.inputs import Inputs
 from settlebook.queries.predictions import FORECAST_MONTH, TRAINING_CUTOFF
 from settlebook.queries.registry import all_queries
 from tests.awkward import write_tables
-from tests.builders import ledger, ledger_rows, posting, sheet_rows
+from tests.builders import cost_sheet, ledger, ledger_rows, posting, sheet_rows, simple_lookups
 from tests.comparison import assert_matches_sql, connect, rows_of
 
 POSTINGS = f"({sql.definition('mapped_postings')})"
@@ -144,6 +144,17 @@ class TestAccuracy:
         assert ranked[0].score > 10 * ranked[1].score
         assert [row.store_code for row in ranked if row.score is None] == [ranked[-1].store_code] == ["new"]
 
+    def test_an_item_has_its_units_once_although_it_spans_the_cutoff_and_repeats_a_line(self, spark):
+        def sale(order_id, day):
+            return [posting(day=day, order_id=order_id), posting("Handling:ItemFees", "-3", day, order_id=order_id)]
+
+        early_shipping = posting("Shipping:ItemPrice", day="2024-12-31", order_id="late")
+        repeated = posting(day="2025-01-02", order_id="late", units=2, line_no=99)
+        rows = ledger(spark, *sale("a", "2024-06-01"), *sale("b", "2024-06-01"), early_shipping, repeated, repeated)
+        sheet = cost_sheet(spark, ("MA", "1"))
+        listings = features.describe_listings(simple_lookups(spark).sku_map, features.product_categories(sheet, sheet))
+        assert rows_of(fees.expected_fees(classify(rows), listings, TRAINING_CUTOFF), "expected_fees") == [(6,)]
+
     def test_a_settlement_is_compared_with_the_whole_history_of_its_store(self, spark):
         refunds = [posting(amount="-600", transaction_type="Refund", settlement_id=n) for n in range(60, 100)]
         postings = classify(ledger(spark, *(posting(amount="1000", settlement_id=n) for n in range(100)), *refunds))
