@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.distributed.sizing import shuffle_partitions
-from settlebook.llm.batches import chunks, readable
+from settlebook.llm.batches import Columns, chunks, from_texts
 from settlebook.llm.words import ngram_hashes, split_words
 from settlebook.validation import InputError
 
+_BYTES_PER_ROW = 16
 _NGRAMS = "block long, partition long, hash_gaps binary, counts binary"
 _JOINED = "block long, partition long, counts binary"
 _SCORES = "n_words long, n_backoffs long, log_score double"
@@ -57,12 +58,14 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise InputError("the order must be at least 1, and the backoff factor above 0 and at most 1")
-    texts = documents.select(F.col(key).alias("id"), readable(text).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 1
     count = max(math.ceil(size / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
     tasks = max(count, shuffle_partitions(documents.sparkSession))
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(count))
+    packed = from_texts("text", _compress_texts, "text binary")["text"]
     # Both uses of the blocks read this one shuffle.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count))).repartition(tasks, "block")
+    blocks = texts.select("id", block.alias("block"), packed.alias("text")).repartition(tasks, "block")
 
     explode = partial(_explode, order=order, partitions=count)
     score = partial(_score, order=order, backoff=backoff)
@@ -134,7 +137,8 @@ def _score(block: pa.Table, joined: pa.Table, order: int, backoff: float) -> pa.
 
 def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of the block, and the number of words in each document."""
-    texts = (text.as_py() for text in block["text"])
+    decompress = zstandard.ZstdDecompressor().decompress
+    texts = (decompress(text.as_py()).decode() for text in block["text"])
     hashes, sizes = zip(*((words.hashes(), sizes) for words, sizes in map(split_words, chunks(texts))), strict=True)
     return np.concatenate(hashes), np.concatenate(sizes)
 
@@ -152,6 +156,11 @@ def _repeats(values: np.ndarray) -> np.ndarray:
     return counts[entry]
 
 
+def _compress_texts(texts: list[str]) -> Columns:
+    compress = zstandard.ZstdCompressor().compress
+    return {"text": [compress(text.encode()) for text in texts]}
+
+
 def _compress(numbers: np.ndarray) -> bytes:
     """Store the first byte of every number, then every second byte, and so on; the high ones are mostly zero."""
     return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
