@@ -30,8 +30,8 @@ from settlebook.llm.words import ngram_hashes, split_words
 from settlebook.validation import InputError
 
 _BYTES_PER_ROW = 16
-_NGRAMS = "block long, partition long, hash_gaps binary, counts binary"
-_JOINED = "block long, partition long, counts binary"
+_NGRAMS = "block int, partition int, hash_gaps binary, counts binary"
+_JOINED = "block int, partition int, counts binary"
 _SCORES = "n_words long, n_backoffs long, log_score double"
 
 
@@ -62,18 +62,18 @@ def score_documents(
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 1
     count = max(math.ceil(size / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
     tasks = max(count, shuffle_partitions(documents.sparkSession))
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(count))
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int")
     packed = from_texts("text", _compress_texts, "text binary")["text"]
     # Both uses of the blocks read this one shuffle.
-    blocks = texts.select("id", block.alias("block"), packed.alias("text")).repartition(tasks, "block")
+    blocks = texts.select("id", block.alias("block"), packed.alias("text")).repartitionById(tasks, "block")
 
     explode = partial(_explode, order=order, partitions=count)
     score = partial(_score, order=order, backoff=backoff)
     ngrams = blocks.groupBy("block").applyInArrow(lambda block: explode(block), _NGRAMS)
-    joined = ngrams.repartition(tasks, "partition").groupBy("partition").applyInArrow(_join_count_table, _JOINED)
+    joined = ngrams.repartitionById(tasks, "partition").groupBy("partition").applyInArrow(_join_count_table, _JOINED)
     scores = (
         blocks.groupBy("block")
-        .cogroup(joined.repartition(tasks, "block").groupBy("block"))
+        .cogroup(joined.repartitionById(tasks, "block").groupBy("block"))
         .applyInArrow(lambda block, counts: score(block, counts), f"id {texts.dtypes[0][1]}, {_SCORES}")
     )
     perplexity = F.exp(-F.try_divide("log_score", "n_words"))
@@ -89,7 +89,7 @@ def _explode(block: pa.Table, order: int, partitions: int) -> pa.Table:
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(numbers)),
-            "partition": numbers.astype(np.int64),
+            "partition": numbers.astype(np.int32),
             "hash_gaps": [_compress(np.diff(hashes[part], prepend=np.uint64(0))) for part in ranges],
             "counts": [_compress(counts[part]) for part in ranges],
         }
