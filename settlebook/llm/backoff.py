@@ -12,16 +12,19 @@ No model is ever held in one place. The plan has three relational steps:
 
 A frequent n-gram is thus shuffled once per block, however often it occurs. The n-grams that go from one block to
 one partition travel as one row of compressed columns, since a row each would take several times the corpus in disk.
+With millions of blocks and partitions such rows would hold next to nothing, so step 2 then works in levels: groups of
+blocks are summed over wide ranges of hashes first, and only those sums go on to narrower ranges.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from settlebook.distributed.sizing import shuffle_partitions
@@ -30,8 +33,8 @@ from settlebook.llm.words import ngram_hashes, split_words
 from settlebook.validation import InputError
 
 _BYTES_PER_ROW = 16
-_NGRAMS = "block int, partition int, hash_gaps binary, counts binary"
-_JOINED = "block int, partition int, counts binary"
+_NGRAMS = "sender int, partition int, hash_gaps binary, counts binary"
+_JOINED = "sender int, partition int, counts binary"
 _SCORES = "n_words long, n_backoffs long, log_score double"
 
 
@@ -40,6 +43,7 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 12 << 20,
+    max_fanout: int = 4096,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -54,41 +58,65 @@ def score_documents(
     wordless text has no words, a log score of 0 and no perplexity. Repeated rows and rows without a key are
     documents like any other, so copies predict each other. Other columns are ignored.
 
-    `block_bytes` is the text that a task holds at a time. It changes the plan, never the result.
+    `block_bytes` is the text that a task holds at a time, and `max_fanout` the most partitions that it sends n-grams
+    to. They change the plan, never the result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise InputError("the order must be at least 1, and the backoff factor above 0 and at most 1")
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 1
     count = max(math.ceil(size / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(count, shuffle_partitions(documents.sparkSession))
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int")
+    levels = max(math.ceil(math.log(count, max_fanout)), 1)
+    fanout = math.ceil(count ** (1 / levels))
+    grouped = partial(_grouped, tasks=max(fanout**levels, shuffle_partitions(documents.sparkSession)))
+
     packed = from_texts("text", _compress_texts, "text binary")["text"]
-    # Both uses of the blocks read this one shuffle.
-    blocks = texts.select("id", block.alias("block"), packed.alias("text")).repartitionById(tasks, "block")
-
-    explode = partial(_explode, order=order, partitions=count)
-    score = partial(_score, order=order, backoff=backoff)
-    ngrams = blocks.groupBy("block").applyInArrow(lambda block: explode(block), _NGRAMS)
-    joined = ngrams.repartitionById(tasks, "partition").groupBy("partition").applyInArrow(_join_count_table, _JOINED)
-    scores = (
-        blocks.groupBy("block")
-        .cogroup(joined.repartitionById(tasks, "block").groupBy("block"))
-        .applyInArrow(lambda block, counts: score(block, counts), f"id {texts.dtypes[0][1]}, {_SCORES}")
-    )
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(count))
+    # Both uses of the blocks read the same shuffle.
+    blocks = grouped(texts.select("id", block.alias("group"), packed.alias("text")), F.col("group"))
+    ngrams = blocks.applyInArrow(lambda rows: _explode(rows, order, fanout), _NGRAMS)
+    joined = grouped(_with_totals(ngrams, grouped, fanout, levels), F.col("sender"))
+    schema = f"id {texts.dtypes[0][1]}, {_SCORES}"
+    scores = blocks.cogroup(joined).applyInArrow(lambda rows, totals: _score(rows, totals, order, backoff), schema)
     perplexity = F.exp(-F.try_divide("log_score", "n_words"))
     return scores.select(F.col("id").alias(key), "n_words", "n_backoffs", "log_score", perplexity.alias("perplexity"))
 
 
+def _grouped(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
+    """Group by a number below `tasks`. Each group gets a task of its own; hashing would give some tasks several."""
+    return rows.withColumn("group", number.cast("int")).repartitionById(tasks, "group").groupBy("group")
+
+
+def _with_totals(
+    ngrams: DataFrame, grouped: Callable[[DataFrame, Column], GroupedData], fanout: int, levels: int, level: int = 1
+) -> DataFrame:
+    """Replace the counts in each row of `ngrams` by those of the whole corpus."""
+    partitions, sender, partition = fanout**level, F.col("sender"), F.col("partition")
+    tables = grouped(ngrams, F.floor(sender / fanout) * partitions + partition)
+    if level == levels:
+        return tables.applyInArrow(lambda rows: _join(rows), _JOINED)
+    sums = tables.applyInArrow(lambda rows: _pass_on(rows, fanout, partitions * fanout), _NGRAMS)
+    summed = _with_totals(sums, grouped, fanout, levels, level + 1)
+    returned = grouped(summed, sender * partitions + F.floor(partition / fanout))
+    return tables.cogroup(returned).applyInArrow(_join, _JOINED)
+
+
 def _explode(block: pa.Table, order: int, partitions: int) -> pa.Table:
-    """One row for each partition of the count table, which is a range of hashes, with the block's n-grams in it."""
-    hashes, counts = _distinct_ngrams(*_tokens(block), order)
-    partition = (hashes >> 32) * np.uint64(partitions) >> 32
-    numbers, starts = np.unique(partition, return_index=True)
+    return _by_partition(block["group"][0].as_py(), *_distinct_ngrams(*_tokens(block), order), partitions)
+
+
+def _pass_on(ngrams: pa.Table, fanout: int, partitions: int) -> pa.Table:
+    hashes, counts, _ = _count_table(ngrams)
+    return _by_partition(ngrams["sender"][0].as_py() // fanout, hashes, counts, partitions)
+
+
+def _by_partition(sender: int, hashes: np.ndarray, counts: np.ndarray, partitions: int) -> pa.Table:
+    """Sorted n-grams and their counts as one row for each partition, which is a range of hashes, that they fall in."""
+    numbers, starts = np.unique((hashes >> 32) * np.uint64(partitions) >> 32, return_index=True)
     ranges = [slice(*ends) for ends in pairwise([*starts, len(hashes)])]
     return pa.table(
         {
-            "block": pa.repeat(block["block"][0], len(numbers)),
+            "sender": np.full(len(numbers), sender, np.int32),
             "partition": numbers.astype(np.int32),
             "hash_gaps": [_compress(np.diff(hashes[part], prepend=np.uint64(0))) for part in ranges],
             "counts": [_compress(counts[part]) for part in ranges],
@@ -96,20 +124,31 @@ def _explode(block: pa.Table, order: int, partitions: int) -> pa.Table:
     )
 
 
-def _join_count_table(ngrams: pa.Table) -> pa.Table:
-    """Sum one partition's counts per n-gram, and give each block those totals in place of its own counts."""
-    hashes = [np.cumsum(_expand(gaps)) for gaps in ngrams["hash_gaps"]]
-    ends = np.cumsum([len(part) for part in hashes])
-    entry = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-    table = np.bincount(entry, weights=np.concatenate([_expand(counts) for counts in ngrams["counts"]]))
-    totals = [_compress(table[entries]) for entries in np.split(entry, ends[:-1])]
-    return ngrams.select(["block", "partition"]).append_column("counts", pa.array(totals))
+def _count_table(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct hashes of some rows and their summed counts, and for each row where its n-grams are among them."""
+    sent = [np.cumsum(_expand(gaps)) for gaps in ngrams["hash_gaps"]]
+    hashes, entries = np.unique(np.concatenate(sent), return_inverse=True)
+    counts = np.bincount(entries, weights=np.concatenate([_expand(counts) for counts in ngrams["counts"]]))
+    return hashes, counts, np.split(entries, np.cumsum([len(part) for part in sent])[:-1])
+
+
+def _join(ngrams: pa.Table, totals: pa.Table | None = None) -> pa.Table:
+    """Join the rows to their count table, or to the `totals` that a further level has returned for that table."""
+    _, counts, entries = _count_table(ngrams)
+    counts = counts if totals is None else _in_order(totals)
+    joined = pa.array([_compress(counts[each]) for each in entries])
+    return ngrams.select(["sender", "partition"]).append_column("counts", joined)
+
+
+def _in_order(totals: pa.Table) -> np.ndarray:
+    """The counts that were returned to one sender, in the order of the hashes that it sent."""
+    return np.concatenate([_expand(counts) for counts in totals.sort_by("partition")["counts"]]).view(np.int64)
 
 
 def _score(block: pa.Table, joined: pa.Table, order: int, backoff: float) -> pa.Table:
     tokens, sizes = _tokens(block)
     hashes = _distinct_ngrams(tokens, sizes, order)[0]
-    totals = np.concatenate([_expand(counts) for counts in joined.sort_by("partition")["counts"]]).view(np.int64)
+    totals = _in_order(joined)
 
     document = np.repeat(np.arange(len(sizes)), sizes)
     context = (totals[0] - sizes)[document]

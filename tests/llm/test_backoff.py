@@ -30,9 +30,10 @@ def test_the_sample_documents_score_as_the_sql_states(spark, sample_dir):
     assert_matches_sql(queries.backoff_scores(spark, sample_dir), table)
 
 
-def test_small_blocks_and_very_frequent_ngrams_change_nothing(spark):
+@pytest.mark.parametrize("max_fanout", [4096, 3])
+def test_small_blocks_more_levels_and_very_frequent_ngrams_change_nothing(spark, max_fanout):
     texts = [*(prose(seed, seed % 40) for seed in range(80)), *["ka ki " * 30] * 40, None, "", "?!", "lonely"]
-    scores = backoff.score_documents(documents(spark, texts), block_bytes=1_000)
+    scores = backoff.score_documents(documents(spark, texts), block_bytes=1_000, max_fanout=max_fanout)
     assert_matches_sql(scores, corpus.arrow_documents(texts))
 
 
