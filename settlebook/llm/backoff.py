@@ -42,7 +42,7 @@ def score_documents(
     documents: DataFrame,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = 12 << 20,
+    block_bytes: int = 8 << 20,
     max_fanout: int = 4096,
     key: str = "doc_id",
     text: str = "text",
