@@ -18,7 +18,7 @@ _DIRECTION_BITS = 11
 _DEPTHS = range(1, 65)
 _MIN_TREES = 8
 # Sending a vector to a leaf costs about as much as comparing it with this many others.
-_SHUFFLE_COST = 128
+_SHUFFLE_COST = 2048
 
 
 @dataclass(frozen=True)
