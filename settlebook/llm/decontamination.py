@@ -1,8 +1,9 @@
 """Finding benchmark text in a corpus, also where it was edited, so that a model is not trained on its own test.
 
-By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least m + 1 - (k + 1) q of
-its q-grams with the text, all within k + 1 neighbouring diagonals of the alignment matrix. Shared q-grams are
-therefore counted in overlapping bands of diagonals, and only the bands that reach this bound are aligned (Rasmussen,
+A passage is any stretch of an item, at any offset, that has a minimum length. By the q-gram lemma, a passage of m
+characters that occurs with at most k edits shares at least m + 1 - (k + 1) q of its q-grams with the text, all within
+k + 1 neighbouring diagonals of the alignment matrix. Shared q-grams are therefore counted in a window that slides along
+overlapping bands of diagonals, and item and text are aligned only around the windows that reach this bound (Rasmussen,
 Stoye and Myers, "Efficient q-gram filters for finding all ε-matches over a given length", 2006). No occurrence
 within the edit budget is missed. The corpus is scanned where it lies and is not shuffled.
 """
@@ -26,10 +27,13 @@ _BETWEEN_TEXTS = 0x110000
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _POSITIONS_PER_STEP = 1 << 20
 _HITS_PER_STEP = 1 << 21
-_BANDS_PER_STEP = 1 << 12
+_SEEDS_PER_STEP = 1 << 12
+_ROWS_PER_STEP = 20
+# A reported stretch takes in a further edit only if that makes it longer by more characters than this.
+_EDIT_PENALTY = 4
 _LEAKS = "leaks array<struct<item_id: long, start: long, end: long, edits: int>>"
 
-Passage = tuple[int | None, np.ndarray]
+Item = tuple[int | None, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,14 +43,14 @@ class Matching:
     Attributes:
         error_rate: The edits allowed per character of a passage, but fewer than one per `q` characters.
         q: The length of the q-grams.
-        passage_length: An item of twice this length or more is searched for in overlapping passages of at least
-            this length, so that a partial leak is found too.
+        passage_length: Every stretch of an item that is at least this long is searched for, wherever in the item
+            it begins. A shorter item is searched for as a whole.
         min_length: Shorter items occur by chance and are not searched for.
     """
 
     error_rate: float = 0.1
     q: int = 8
-    passage_length: int = 100
+    passage_length: int = 50
     min_length: int = 24
 
     @property
@@ -54,10 +58,32 @@ class Matching:
         """Whether every passage must share at least one q-gram with a match."""
         return 1 <= self.q <= self.min_length <= self.passage_length and 0 <= self.error_rate * self.q < 1
 
+    @property
+    def window(self) -> int:
+        """The longest passage to look for. If a longer one is within the error rate, so is one of its halves."""
+        return 2 * self.passage_length - 1
+
+    @property
+    def most_edits(self) -> int:
+        """The edits allowed in the longest passage."""
+        return int(self.edit_budget(np.array(self.window)))
+
+    @property
+    def band(self) -> int:
+        """The diagonals in a band, a power of two. Bands overlap by half, so every alignment lies within one."""
+        return 2 << self.most_edits.bit_length()
+
     def edit_budget(self, length: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of the given lengths."""
         return np.minimum((self.error_rate * length).astype(int), length // self.q - 1)
 
+    def fewest_shared(self, item_length: np.ndarray) -> np.ndarray:
+        """The lemma's bound: how many q-grams any match shares with items of the given lengths."""
+        lengths = np.arange(self.window + 1)
+        shared = lengths + 1 - (self.edit_budget(lengths) + 1) * self.q
+        shared[self.passage_length :] = np.minimum.accumulate(shared[self.passage_length :])
+        return shared.take(item_length, mode="clip")
+
 
 def find_leaks(
     documents: DataFrame,
@@ -71,8 +97,8 @@ def find_leaks(
 
     The columns are `key`, `text_hash` (which tells apart rows whose key is repeated or null), `item_id`, `start`
     and `end` (code points of the text, from 0) and `edits`. Overlapping matches of one item are merged, with the
-    edits of the closest. Items that tie for a stretch are all listed, and a repeated document row is listed again.
-    Null and empty texts on either side match nothing. Other columns are ignored.
+    edits of the closest passage. Items that tie for a stretch are all listed, and a repeated document row is listed
+    again. Null and empty texts on either side match nothing. Other columns are ignored.
 
     The benchmark is indexed in blocks of `block_characters`, and each block takes one pass over the documents.
     That bounds what is broadcast, and never changes the result.
@@ -114,140 +140,199 @@ def decontaminate(
     return unpack(packed.join(leaked, ["key_hash", "text_hash"], "left_anti"))
 
 
-def _blocks(items: Iterable[Row], matching: Matching, block_characters: int) -> Iterator[list[Passage]]:
-    """The passages of whole items, in at least one block."""
-    block: list[Passage] = []
+def _blocks(items: Iterable[Row], matching: Matching, block_characters: int) -> Iterator[list[Item]]:
+    """The items that are searched for, in at least one block."""
+    block: list[Item] = []
     size = 0
     for item in items:
         if size >= block_characters:
             yield block
             block, size = [], 0
-        for passage in _passages(item.text, matching):
-            block.append((item.item_id, passage))
-            size += len(passage)
+        letters = _normalized(item.text)
+        if len(letters) >= matching.min_length:
+            block.append((item.item_id, letters))
+            size += len(letters)
     yield block
 
 
-def _passages(text: str, matching: Matching) -> list[np.ndarray]:
-    """Passages that overlap by half. Every other one tiles the item, so if it matches as a whole, one of them does."""
+def _normalized(text: str) -> np.ndarray:
     letters = respell(code_points([text])[0], lower_alphanumeric)
-    letters = letters[single_spaced(letters)][1:-1]
-    if len(letters) < matching.min_length:
-        return []
-    halves = 2 * max(len(letters) // matching.passage_length, 1)
-    cuts = [len(letters) * half // halves for half in range(halves + 1)]
-    return [letters[start:end] for start, end in zip(cuts, cuts[2:], strict=False)]
+    return letters[single_spaced(letters)][1:-1]
+
+
+def _gram_hashes(letters: np.ndarray, q: int) -> np.ndarray:
+    count = max(len(letters) - q + 1, 0)
+    hashes = np.zeros(count, np.uint32)
+    for shift in range(q):
+        hashes += letters[shift : shift + count]
+        hashes *= _MULTIPLIER
+    return hashes
 
 
 class _Index:
-    """The q-grams of a block of passages, by hash bucket. A collision adds a hit, so it cannot hide a match."""
+    """The q-grams of a block of items, by hash bucket. A collision adds a hit, so it cannot hide a match.
+
+    The items lie end to end in `letters`. An offset is a place in there, and a position is a place in the text.
+    """
 
-    def __init__(self, passages: list[Passage], matching: Matching) -> None:
-        self.q = matching.q
-        self.item_ids = [item_id for item_id, _ in passages]
-        self.letters = np.concatenate([np.empty(0, np.uint32), *(letters for _, letters in passages)])
-        self.lengths = np.array([len(letters) for _, letters in passages], int)
+    def __init__(self, items: list[Item], matching: Matching) -> None:
+        self.matching = matching
+        self.item_ids = [item_id for item_id, _ in items]
+        self.letters = np.concatenate([np.empty(0, np.uint32), *(letters for _, letters in items)])
+        self.lengths = np.array([len(letters) for _, letters in items], int)
         self.firsts = np.cumsum(self.lengths) - self.lengths
-        self.budgets = matching.edit_budget(self.lengths)
-        self.bounds = self.lengths + 1 - (self.budgets + 1) * self.q
-        # A band is two neighbouring strips of diagonals. Any alignment within budget lies in one band.
-        self.strip = int(self.budgets.max(initial=0)) + 1
-        self.longest = int(self.lengths.max(initial=0))
-        self.strips = (_POSITIONS_PER_STEP + 5 * self.longest) // self.strip + 6
-
-        grams = self.lengths - self.q + 1
-        passage, offset = np.repeat(np.arange(len(passages)), grams), places(grams)
-        self.bits = min(len(passage).bit_length() + 3, 22)
-        buckets = self._buckets(self.letters)[self.firsts[passage] + offset]
+        self.bounds = np.repeat(matching.fewest_shared(self.lengths).astype(np.int32), self.lengths)
+
+        grams = self.lengths - matching.q + 1
+        offsets = np.repeat(self.firsts, grams) + places(grams)
+        self.bits = min(len(offsets).bit_length() + 3, 22)
+        buckets = self._buckets(self.letters)[offsets]
         self.sizes = np.bincount(buckets, minlength=1 << self.bits).astype(np.int32)
         self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
-        # Added to a text position, this gives the hit's diagonal, in a range of numbers that is the passage's own.
-        self.to_diagonal = (passage * self.strips * self.strip + self.longest - offset)[np.argsort(buckets)]
+        self.offsets = offsets[np.argsort(buckets)]
 
     def search(self, letters: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The passage, start, end and edits of the best alignment in each band that has one within budget."""
-        passages, diagonals = np.hstack(list(self._bands(letters, 0)))
-        for first in range(0, len(passages), _BANDS_PER_STEP):
-            step = slice(first, first + _BANDS_PER_STEP)
-            aligned = np.stack([passages[step], *self._align(letters, passages[step], diagonals[step])])
-            yield from aligned.T[aligned[-1] <= self.budgets[passages[step]]].tolist()
+        """The item, start, end and edits of the match around each seed that lies in a passage within budget."""
+        for hits in self._dense_hits(letters, 0):
+            offsets, positions = self._seeds(letters, *hits)
+            for first in range(0, len(offsets), _SEEDS_PER_STEP):
+                step = slice(first, first + _SEEDS_PER_STEP)
+                yield from self._matches(letters, offsets[step], positions[step]).T.tolist()
 
     def _buckets(self, letters: np.ndarray) -> np.ndarray:
-        count = max(len(letters) - self.q + 1, 0)
-        hashes = np.zeros(count, np.uint32)
-        for shift in range(self.q):
-            hashes += letters[shift : shift + count]
-            hashes *= _MULTIPLIER
-        return hashes >> (32 - self.bits)
+        return _gram_hashes(letters, self.matching.q) >> (32 - self.bits)
 
-    def _bands(self, letters: np.ndarray, origin: int) -> Iterator[np.ndarray]:
-        """The passage and first diagonal of each band that reaches the lemma's bound.
+    def _dense_hits(self, letters: np.ndarray, origin: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The offsets and positions of the hits in every window in which a band reaches the lemma's bound.
 
         A stretch with too many positions or hits to hold is halved, with an overlap of the longest possible match.
         """
-        overlap = self.longest + self.strip
+        overlap = self.matching.window + self.matching.most_edits + self.matching.q
         can_halve = len(letters) > 4 * overlap
         if len(letters) <= _POSITIONS_PER_STEP or not can_halve:
             buckets = self._buckets(letters)
             hits = self.sizes.take(buckets)
             if hits.sum() <= _HITS_PER_STEP or not can_halve:
-                passages, diagonals = self._count_hits(buckets, hits)
-                yield np.stack([passages, diagonals + origin])
+                offsets, positions = self._count_hits(buckets, hits)
+                yield offsets, positions + origin
                 return
         middle = len(letters) // 2
-        yield from self._bands(letters[: middle + overlap], origin)
-        yield from self._bands(letters[middle:], origin + middle)
+        yield from self._dense_hits(letters[: middle + overlap], origin)
+        yield from self._dense_hits(letters[middle:], origin + middle)
 
     def _count_hits(self, buckets: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         positions = np.flatnonzero(hits > 0)
         hits = hits[positions]
-        entries = np.repeat(self.starts[buckets[positions]], hits) + places(hits)
-        diagonals = np.repeat(positions, hits) + self.to_diagonal[entries]
-        strips, shared = np.unique(diagonals // self.strip, return_counts=True)
-        shared[:-1] += shared[1:] * (np.diff(strips) == 1)
-        passages, strips = np.divmod(strips[shared >= self.bounds[strips // self.strips]], self.strips)
-        return passages, strips * self.strip - self.longest
-
-    def _align(self, letters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Align each passage with the text inside its band, all at once; return the starts, ends and edits.
-
-        A band is named after its first strip with hits, so the strip before it is searched too. A cell holds its
-        edits times the width plus the diagonal where its alignment began, so one minimum settles both.
+        offsets = self.offsets[np.repeat(self.starts[buckets[positions]], hits) + places(hits)]
+        diagonals = np.repeat(positions, hits) + len(self.letters) - offsets
+
+        window, band = self.matching.window, self.matching.band
+        band_bits, offset_bits = band.bit_length() - 1, (len(self.letters) + window).bit_length()
+        offset_mask = (1 << offset_bits) - 1
+        dense, ranks = [], np.arange(len(offsets))
+        for shift in (0, band // 2):
+            # One number orders the hits by band, then by offset, then by their diagonal within the band.
+            shifted = diagonals + shift
+            keys = np.sort((shifted & -band) << offset_bits | offsets << band_bits | shifted & (band - 1))
+            along = keys >> band_bits
+            closing = ranks + self.bounds.take(along & offset_mask) - 1
+            opens = (closing < len(keys)) & (along.take(closing, mode="clip") - along <= window)
+            keys = keys[np.maximum.accumulate(np.where(opens, closing, -1)) >= ranks]
+            diagonal = (keys >> offset_bits & -band | keys & (band - 1)) - shift
+            dense.append(diagonal << offset_bits | keys >> band_bits & offset_mask)
+        keys = np.sort(np.concatenate(dense))
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        offsets = keys & offset_mask
+        return offsets, (keys >> offset_bits) + offsets - len(self.letters)
+
+    def _seeds(self, letters: np.ndarray, offsets: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hits to align from: of each run of equal letters the first, and then one per passage length.
+
+        Collisions are left out, so that the bounds of a match depend on nothing but its item and its text.
+        """
+        in_item = offsets - self.firsts[self._items_at(offsets)]
+        kept = (self.letters[offsets - 1] != letters[positions - 1]) | (in_item % self.matching.passage_length == 0)
+        for shift in range(self.matching.q):
+            offsets, positions = offsets[kept], positions[kept]
+            kept = self.letters[offsets + shift] == letters[positions + shift]
+        return offsets[kept], positions[kept]
+
+    def _items_at(self, offsets: np.ndarray) -> np.ndarray:
+        return self.firsts.searchsorted(offsets, side="right") - 1
+
+    def _matches(self, letters: np.ndarray, offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Align to the left and right of each seed, and try every way of sharing the edits between the two sides."""
+        items = self._items_at(offsets)
+        before = offsets - self.firsts[items]
+        room = np.minimum([before, self.lengths[items] - before], self.matching.window)
+        shortest = np.minimum(self.lengths[items], self.matching.passage_length)
+        (left, right), _ = self._extend(letters, offsets, positions, room)
+
+        seeds = np.flatnonzero(left[-1] + right[-1] >= shortest)
+        on_left, on_right = np.indices((len(left), len(right))).reshape(2, -1)
+        lengths, edits = left[:, seeds][on_left] + right[:, seeds][on_right], (on_left + on_right)[:, None]
+        fits = (lengths >= shortest[seeds]) & (edits <= self.matching.edit_budget(lengths))
+        is_match = fits.any(axis=0)
+        fewest = np.where(fits, edits, edits.max()).min(axis=0)[is_match]
+        best = np.where(fits, lengths - _EDIT_PENALTY * edits, -np.inf).argmax(axis=0)[is_match]
+
+        seeds = seeds[is_match]
+        sides = np.stack([left[on_left[best], seeds], right[on_right[best], seeds]])
+        _, (behind, ahead) = self._extend(letters, offsets[seeds], positions[seeds], sides)
+        return np.stack([items[seeds], positions[seeds] - behind, positions[seeds] + ahead, fewest])
+
+    def _extend(
+        self, letters: np.ndarray, offsets: np.ndarray, positions: np.ndarray, room: np.ndarray
+    ) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Banded alignment of `room` letters of the item to the left (first row) and right (second row) of each seed.
+
+        For either side, this gives how many of those letters are reached with 0, 1, ... `most_edits` edits, and,
+        if all are reached, how many letters of the text they take.
         """
-        width = 3 * self.strip
-        lengths, origins = self.lengths[passages], diagonals - self.strip
-        steps = np.arange(lengths.max() + width)[:, None]
-        window = letters.take(origins + steps, mode="clip")
-        wanted = self.letters.take(self.firsts[passages] + steps, mode="clip")
-
-        columns = np.arange(width, dtype=np.int32)[:, None]
-        edit, insertions = np.int32(width), columns * width
-        cells = np.repeat(columns, len(passages), axis=1)
-        last_row = cells.copy()
-        for row in range(lengths.max()):
-            above, cells = cells, cells + (window[row : row + width] != wanted[row]) * edit
-            np.minimum(cells[:-1], above[1:] + edit, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - insertions) + insertions
-            np.copyto(last_row, cells, where=lengths == row + 1)
-        edits, began = np.divmod(last_row.min(axis=0), width)
-        return origins + began, origins + lengths + last_row.argmin(axis=0), edits
+        most = self.matching.most_edits
+        width, allowed = 2 * most + 1, np.arange(most + 1)
+        cell_type = np.min_scalar_type(self.matching.window + width + _ROWS_PER_STEP)
+        directions, room = np.repeat([-1, 1], len(offsets)), room.ravel()
+        offsets, positions = np.append(offsets - 1, offsets), np.append(positions - 1, positions)
+        reached, taken = np.zeros((most + 1, len(room)), np.int32), np.zeros(len(room), int)
+
+        running = np.flatnonzero(room > 0)
+        cells = np.repeat(abs(np.arange(-most, most + 1)).astype(cell_type)[:, None], len(running), axis=1)
+        done = 0
+        while len(running):
+            steps = np.arange(done - most, done + _ROWS_PER_STEP + most)[:, None] * directions[running]
+            found = letters.take(positions[running] + steps, mode="clip")
+            wanted = self.letters.take(offsets[running] + steps[most : most + _ROWS_PER_STEP], mode="clip")
+            fewest, remaining = np.empty(wanted.shape, cell_type), room[running] - done
+            for row in range(_ROWS_PER_STEP):
+                above, cells = cells, cells + (found[row : row + width] != wanted[row]).view(np.uint8)
+                np.minimum(cells[:-1], above[1:] + 1, out=cells[:-1])
+                for inserted in (1 << power for power in range(most.bit_length())):
+                    np.minimum(cells[inserted:], cells[:-inserted] + inserted, out=cells[inserted:])
+                fewest[row] = cells.min(axis=0)
+                ended = np.flatnonzero(remaining == row + 1)
+                taken[running[ended]] = done + row + 1 + cells[:, ended].argmin(axis=0) - most
+            reached[:, running] += (fewest <= allowed.astype(cell_type)[:, None, None]).sum(axis=1, dtype=cell_type)
+            goes_on = (fewest[-1] <= most) & (remaining > _ROWS_PER_STEP)
+            running, cells, done = running[goes_on], cells.compress(goes_on, axis=1), done + _ROWS_PER_STEP
+        return np.hsplit(np.minimum(reached, room), 2), np.hsplit(taken, 2)
 
 
 def _leaks(texts: list[str], index: _Index) -> Columns:
-    # Texts lie further apart than a band is wide, so the matches in one band all belong to one text.
-    gap = 4 * index.strip
+    # Texts lie further apart than the edits on both sides of a seed can bridge, so a match belongs to one text.
+    gap = 2 * index.matching.most_edits + 1
     codes, text_starts = code_points(texts, gap)
     letters = respell(codes, lower_alphanumeric)
     letters[np.append(text_starts, len(codes))[:, None] - np.arange(1, gap + 1)] = _BETWEEN_TEXTS
     original = np.flatnonzero(single_spaced(letters))
 
     matches: list[dict[int | None, list]] = [{} for _ in texts]
-    for passage, start, end, edits in index.search(letters[original]):
+    for item, start, end, edits in index.search(letters[original]):
         matched = original[max(start, 0) : end]
         matched = matched[letters[matched] != _BETWEEN_TEXTS]
         owner = text_starts.searchsorted(matched[0], side="right") - 1
         first, last = (matched[[0, -1]] - text_starts[owner]).tolist()
-        matches[owner].setdefault(index.item_ids[passage], []).append((first, last + 1, edits))
+        matches[owner].setdefault(index.item_ids[item], []).append((first, last + 1, edits))
     return {"leaks": [[(item, *span) for item, spans in each.items() for span in _merged(spans)] for each in matches]}
 
 

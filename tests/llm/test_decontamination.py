@@ -27,6 +27,20 @@ def fewest_edits(item, text):
     return row.min()
 
 
+def closest_passage(item, text, length=50):
+    """The fewest edits of any stretch of `item` that has `length` or more and is within budget in `text`, or None."""
+    length, found = min(length, len(item)), []
+    letters, steps = np.array(list(text)), np.arange(len(text) + 1)
+    rows = np.zeros((0, len(text) + 1), int)
+    for wanted in item:
+        rows = np.vstack([np.zeros_like(steps), rows])
+        rows = np.minimum(rows + 1, np.c_[rows[:, 0] + 1, rows[:, :-1] + (letters != wanted)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        lengths, edits = np.arange(1, len(rows) + 1), rows.min(axis=1)
+        found += edits[(lengths >= length) & (edits <= Matching().edit_budget(lengths))].tolist()
+    return min(found, default=None)
+
+
 def edited(text, edits, random):
     kind = random.choice(["any", "insert", "delete"])
     for _ in range(edits):
@@ -54,13 +68,48 @@ def test_exactly_the_occurrences_within_the_edit_budget_are_found(spark, monkeyp
         for extra in (-2, -1, 0, 0, 0, 1, 1, 2, 3)
     ]
     texts += [items[4][:60], items[4][60:]]
-    pairs = product(enumerate(texts), enumerate(items))
+    pairs = list(product(enumerate(texts), enumerate(items)))
     distances = [(doc_id, item_id, fewest_edits(item, text)) for (doc_id, text), (item_id, item) in pairs]
-    expected = [row for row in distances if row[2] <= Matching().edit_budget(np.array(len(items[row[1]])))]
+    whole = {row[:2] for row in distances if row[2] <= Matching().edit_budget(np.array(len(items[row[1]])))}
+    distances = [(doc_id, item_id, closest_passage(item, text)) for (doc_id, text), (item_id, item) in pairs]
+    expected = [row for row in distances if row[2] is not None]
 
     leaks = find_leaks(documents(spark, texts), benchmark(spark, items), block_characters=block_characters)
     assert sorted(leaks.groupBy("doc_id", "item_id").min("edits").collect()) == expected
-    assert len(texts) / 3 < len(expected) < len(texts) - 10
+    assert whole < {row[:2] for row in expected}
+    assert len(texts) / 3 < len(whole) < len(texts) - 10
+    assert len({row[0] for row in expected}) < len(texts)
+
+
+def test_verbatim_excerpts_are_located_at_every_offset(spark):
+    random = Random(6)
+    items = ["".join(random.choices("abcdefgh", k=length)) for length in (190, 390)]
+    excerpts = [
+        (item_id, item[offset : offset + length])
+        for item_id, item in enumerate(items)
+        for length in (44, 50, 100, 160)
+        for offset in range(len(item) - length + 1)
+    ]
+    docs = documents(spark, ["z" * 20 + excerpt + "z" * 20 for _, excerpt in excerpts])
+    expected = [(n, item_id, 20, 20 + len(text), 0) for n, (item_id, text) in enumerate(excerpts) if len(text) >= 50]
+    assert sorted(find_leaks(docs, benchmark(spark, items)).drop("text_hash").collect()) == expected
+
+
+def test_edited_excerpts_are_found_exactly_if_a_passage_is_within_budget(spark):
+    random = Random(7)
+    item = "".join(random.choices("abcd", k=170))
+    texts = []
+    for offset in range(len(item) - 49):
+        excerpt = item[offset : offset + random.randint(50, 99)]
+        texts.append(edited(excerpt, len(excerpt) // 10 + random.choice([0, 0, 1, 3]), random))
+        # An edit in every eighth place leaves no more q-grams than the lemma promises.
+        texts.append("".join("z" if n % 8 == 7 and n < 40 else item[offset + n] for n in range(50)))
+    distances = [(doc_id, closest_passage(item, text)) for doc_id, text in enumerate(texts)]
+    expected = [row for row in distances if row[1] is not None]
+
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [item]))
+    assert sorted(leaks.groupBy("doc_id").min("edits").collect()) == expected
+    assert len(texts) / 2 < len(expected) < len(texts) - 10
 
 
 def test_reformatted_and_partial_leaks_are_located_in_the_original_text(spark):
