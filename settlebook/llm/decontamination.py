@@ -5,16 +5,19 @@ characters that occurs with at most k edits shares at least m + 1 - (k + 1) q of
 k + 1 neighbouring diagonals of the alignment matrix. Shared q-grams are therefore counted in a window that slides along
 overlapping bands of diagonals, and item and text are aligned only around the windows that reach this bound (Rasmussen,
 Stoye and Myers, "Efficient q-gram filters for finding all ε-matches over a given length", 2006). No occurrence
-within the edit budget is missed. The corpus is scanned where it lies and is not shuffled.
+within the edit budget is missed. Unless the benchmark is too large to broadcast, the corpus is not shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from settlebook.llm.batches import Columns, from_texts
 from settlebook.llm.columns import pack, readable, unpack
@@ -33,7 +36,8 @@ _ROWS_PER_STEP = 20
 _EDIT_PENALTY = 4
 _LEAKS = "leaks array<struct<item_id: long, start: long, end: long, edits: int>>"
 
-Item = tuple[int | None, np.ndarray]
+# An item's id and its `_normalized` text.
+Item = tuple[int | None, str]
 
 
 @dataclass(frozen=True)
@@ -100,18 +104,19 @@ def find_leaks(
     edits of the closest passage. Items that tie for a stretch are all listed, and a repeated document row is listed
     again. Null and empty texts on either side match nothing. Other columns are ignored.
 
-    The benchmark is indexed in blocks of `block_characters`, and each block takes one pass over the documents.
-    That bounds what is broadcast, and never changes the result.
+    A benchmark of up to `block_characters` is indexed in a task and broadcast. A larger one is joined to the documents
+    by q-gram, which shuffles a row for each character of the corpus. The choice never changes the result.
     """
     if not matching.is_valid:
         raise InputError("matching needs 1 <= q <= min_length <= passage_length, and an error rate below 1 / q")
-    items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).distinct()
-    found = []
-    for block in _blocks(items.toLocalIterator(), matching, block_characters):
-        leaks = from_texts(text, partial(_leaks, index=_Index(block, matching)), _LEAKS)["leaks"]
-        scanned = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), leaks.alias("leaks"))
-        found.append(materialize(scanned.select(F.col("id").alias(key), "text_hash", F.inline("leaks")), "leaks"))
-    return reduce(DataFrame.union, found)
+    items = materialize(_searched_items(benchmark, matching), "items")
+    size = items.agg(F.sum(F.length("letters"))).first()[0] or 0
+    texts = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    if size <= block_characters:
+        found = _by_broadcast(texts, items, matching)
+    else:
+        found = _by_join(texts, items, matching, blocks=size // max(block_characters, 1) + 1)
+    return materialize(found.select(F.col("id").alias(key), "text_hash", F.inline("leaks")), "leaks")
 
 
 def summarize_leaks(documents: DataFrame, leaks: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,24 +145,75 @@ def decontaminate(
     return unpack(packed.join(leaked, ["key_hash", "text_hash"], "left_anti"))
 
 
-def _blocks(items: Iterable[Row], matching: Matching, block_characters: int) -> Iterator[list[Item]]:
-    """The items that are searched for, in at least one block."""
-    block: list[Item] = []
-    size = 0
-    for item in items:
-        if size >= block_characters:
-            yield block
-            block, size = [], 0
-        letters = _normalized(item.text)
-        if len(letters) >= matching.min_length:
-            block.append((item.item_id, letters))
-            size += len(letters)
-    yield block
+def _searched_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The `item_id` of each item that is long enough, its normalized `letters`, and the lemma's `bound` for it."""
+
+    def prepare(texts: list[str]) -> Columns:
+        letters = [_normalized(text)[1:-1].tobytes().decode("utf-32-le") for text in texts]
+        return {"letters": letters, "bound": matching.fewest_shared(np.fromiter(map(len, letters), int))}
+
+    items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).distinct()
+    items = items.select("item_id", from_texts("text", prepare, "letters string, bound long").alias("item"))
+    return items.select("item_id", "item.*").where(F.length("letters") >= matching.min_length)
+
+
+def _by_broadcast(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """`texts` with their `leaks`, from one index of all items."""
+    [index] = items.agg(_item_list()).rdd.map(lambda row: _Index(row["items"], matching)).collect()
+    return texts.withColumn("leaks", from_texts("text", partial(_leaks, index=index), _LEAKS)["leaks"])
+
+
+def _by_join(texts: DataFrame, items: DataFrame, matching: Matching, blocks: int) -> DataFrame:
+    """The `texts` that reach an item's bound in some band, with their `leaks`, in a row for each block of items.
+
+    Texts and items are known by hashes. A collision adds a candidate, which the alignment then turns down.
+    """
+
+    def grams(column: str, letters_of: Callable[[str], np.ndarray]) -> Column:
+        def hashes(chunk: list[str]) -> Columns:
+            return {"grams": [_gram_hashes(letters_of(text), matching.q).view(np.int32) for text in chunk]}
+
+        return F.posexplode(from_texts(column, hashes, "grams array<int>")["grams"])
+
+    texts = texts.withColumn("document", F.xxhash64("id", "text_hash"))
+    items = items.withColumn("item", F.xxhash64("item_id", "letters"))
+    postings = items.select("item", "bound", grams("letters", _codes).alias("offset", "gram"))
+    hits = texts.select("document", grams("text", _normalized).alias("position", "gram"))
+    hits = hits.join(postings.hint("merge"), "gram")
+
+    strip = F.floor((F.col("position") - F.col("offset")) / (matching.band // 2))
+    bands = hits.withColumn("band", F.explode(F.array(strip - 1, strip))).groupBy("document", "item", "bound", "band")
+    pairs = bands.count().where(F.col("count") >= F.col("bound")).select("document", "item").distinct()
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)).alias("block")
+    candidates = pairs.join(items.hint("merge"), "item").groupBy("document", block).agg(_item_list())
+
+    spark_type = StructType.fromDDL(_LEAKS)["leaks"].dataType
+    arrow_type = to_arrow_type(spark_type)
+
+    @F.arrow_udf(spark_type)
+    def align(documents: pa.Array, item_lists: pa.Array) -> pa.Array:
+        found = []
+        for text, listed in zip(documents, item_lists, strict=True):
+            index = _Index([(item["item_id"], item["letters"]) for item in listed.as_py()], matching)
+            found += _leaks([text.as_py()], index)["leaks"]
+        return pa.array(found, arrow_type)
+
+    leaks = align.asNondeterministic()(readable("text"), "items")
+    return texts.join(candidates.hint("merge"), "document").withColumn("leaks", leaks)
+
+
+def _item_list() -> Column:
+    return F.collect_list(F.struct("item_id", "letters")).alias("items")
 
 
 def _normalized(text: str) -> np.ndarray:
+    """The letters of `text` as they are compared, with one separator before and one after."""
     letters = respell(code_points([text])[0], lower_alphanumeric)
-    return letters[single_spaced(letters)][1:-1]
+    return letters[single_spaced(letters)]
+
+
+def _codes(letters: str) -> np.ndarray:
+    return np.frombuffer(letters.encode("utf-32-le"), np.uint32)
 
 
 def _gram_hashes(letters: np.ndarray, q: int) -> np.ndarray:
@@ -178,7 +234,7 @@ class _Index:
     def __init__(self, items: list[Item], matching: Matching) -> None:
         self.matching = matching
         self.item_ids = [item_id for item_id, _ in items]
-        self.letters = np.concatenate([np.empty(0, np.uint32), *(letters for _, letters in items)])
+        self.letters = _codes("".join(letters for _, letters in items))
         self.lengths = np.array([len(letters) for _, letters in items], int)
         self.firsts = np.cumsum(self.lengths) - self.lengths
         self.bounds = np.repeat(matching.fewest_shared(self.lengths).astype(np.int32), self.lengths)

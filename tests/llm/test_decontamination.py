@@ -1,10 +1,12 @@
 """Benchmark leaks against a full alignment of every item with every document."""
 
+from collections import Counter
 from itertools import product
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from settlebook import InputError
 from settlebook.llm import decontamination, queries
@@ -95,7 +97,8 @@ def test_verbatim_excerpts_are_located_at_every_offset(spark):
     assert sorted(find_leaks(docs, benchmark(spark, items)).drop("text_hash").collect()) == expected
 
 
-def test_edited_excerpts_are_found_exactly_if_a_passage_is_within_budget(spark):
+@pytest.mark.parametrize("block_characters", [10**6, 100])
+def test_edited_excerpts_are_found_exactly_if_a_passage_is_within_budget(spark, block_characters):
     random = Random(7)
     item = "".join(random.choices("abcd", k=170))
     texts = []
@@ -107,7 +110,7 @@ def test_edited_excerpts_are_found_exactly_if_a_passage_is_within_budget(spark):
     distances = [(doc_id, closest_passage(item, text)) for doc_id, text in enumerate(texts)]
     expected = [row for row in distances if row[1] is not None]
 
-    leaks = find_leaks(documents(spark, texts), benchmark(spark, [item]))
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [item]), block_characters=block_characters)
     assert sorted(leaks.groupBy("doc_id").min("edits").collect()) == expected
     assert len(texts) / 2 < len(expected) < len(texts) - 10
 
@@ -132,6 +135,31 @@ def test_odd_rows_on_both_sides(spark):
     assert corpus.has_clashing_columns_intact(kept + summary)
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks_without_being_collected(spark, monkeypatch):
+    texts = [prose(seed, 40, "xb") for seed in range(20)] + ["brü schl ung ach eit pf erz ört"]
+    random = Random(8)
+    leaked = [f"{prose(n)} {edited(text[n:], n % 8, random)}! {prose(99, 40, 'xb')}" for n, text in enumerate(texts)]
+    docs = documents(spark, [*leaked, (50, texts[0]), (50, texts[0]), (None, texts[1]), (51, None), (52, "")])
+    items = benchmark(spark, [*texts, texts[0], None, ""])
+    expected = Counter(find_leaks(docs, items).collect())
+
+    collect, fetched = type(items).collect, []
+
+    def record(table):
+        rows = collect(table)
+        fetched.extend(rows)
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(items), "collect", record)
+        patch.setattr(type(items), "toLocalIterator", record)
+        patch.setattr(RDD, "collect", lambda _: pytest.fail("the index was collected"))
+        leaks = find_leaks(docs, items, block_characters=2000)
+    assert len(fetched) == 1
+    assert Counter(leaks.collect()) == expected
+    assert {row.doc_id for row in expected} >= {*range(20), 50, None}
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, [prose(1)]), benchmark(spark, [])).count() == 1
     assert decontaminate(documents(spark), benchmark(spark, [prose(1)])).count() == 0
